@@ -253,7 +253,7 @@ FARE_RECONCILIATION_SQL = f"""
 SELECT vendor_id, payment_type, count(*) AS checked_rows, count(*) FILTER (gap > 0) AS over_rows,
        count(*) FILTER (gap < 0) AS under_rows, sum(gap)::DECIMAL(20,2) AS net_gap,
        max(abs(gap))::DECIMAL(12,2) AS largest_gap
-FROM (SELECT *, {_GAP_SQL} AS gap FROM raw_trips WHERE abs(total_amount) < 1e8)
+FROM (SELECT *, {_GAP_SQL} AS gap FROM ({STORED_ROWS_SQL}) WHERE abs(total_amount) < 1e8)
 GROUP BY ALL
 """
 

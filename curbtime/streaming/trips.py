@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbtime.functions.times import month_number
 from curbtime.operators.cleaning import to_clean_columns
 from curbtime.operators.gates import null_nans, with_verdict
 from curbtime.operators.histograms import MEDIAN_TYPE
 from curbtime.operators.lateness import judge_against, late_trips
 from curbtime.schemas import ROUTE, TRIP_COLUMNS, TableSpec
 from curbtime.storage.tables import SlicedTable, SnapshotTable
-from curbtime.streaming.job import LARGE_STATE, StreamJob, appending
+from curbtime.streaming.job import StreamJob, appending
 
 _MEDIANS = TableSpec(dict.fromkeys(ROUTE, "smallint")).with_columns(median_min=MEDIAN_TYPE)
 
@@ -32,26 +33,30 @@ def clean_trips_job(raw: DataFrame, path: str) -> StreamJob:
 def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
     """Append each distinct raw row once, however much later and in whichever file it is repeated.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate combines them on
-    the map side first: it notes the first and last batch in which a row was seen, and the row is
-    new when the two are the same. The work of a batch does not grow with the history.
+    The output table is also the memory, so no state store holds a second copy of every trip. Copies
+    share their pickup month, and a batch is compared with the stored rows of its own months only.
+    That is one aggregation, which combines the copies of a much-repeated row on the map side.
     """
     spark = raw.sparkSession
-    spec = TableSpec(TRIP_COLUMNS).with_columns(batch_id="bigint")
-    table = SlicedTable(spark, f"{path}/table", spec, key="batch_id")
-    first_sightings = (
-        null_nans(raw.select(*TRIP_COLUMNS))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(append)
-    return StreamJob(spark, path, writer, lambda: table.read().drop("batch_id"), LARGE_STATE)
+    spec = TableSpec(TRIP_COLUMNS).with_columns(month="int", batch_id="bigint")
+    table = SlicedTable(spark, f"{path}/table", spec, key="batch_id", partition_by=["month"])
+    month = f"coalesce({month_number('date(tpep_pickup_datetime)')}, 0) AS month"
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        months = [row.month for row in batch.select("month").distinct().collect()]
+        # A replayed batch finds its own rows stored under its own id, and so replaces them.
+        first_seen = (
+            table.read()
+            .where(F.col("month").isin(months))
+            .union(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
+            .groupBy(*batch.columns)
+            .agg(F.expr("min(batch_id) AS batch_id"))
+        )
+        table.replace(first_seen.where(f"batch_id = {batch_id}"))
+
+    arrivals = null_nans(raw.selectExpr(*TRIP_COLUMNS, month))
+    writer = arrivals.writeStream.foreachBatch(append_unseen)
+    return StreamJob(spark, path, writer, lambda: table.read().select(*TRIP_COLUMNS))
 
 
 def judge_stream(trips: DataFrame, medians: DataFrame, path: str) -> DataFrame:
