@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from curbtime.functions.numbers import from_hundredths, nan_to_null, two_places
 from curbtime.functions.times import minute_hundredths
-from curbtime.operators.gates import accepted_rows, with_verdict
-from curbtime.schemas import CLEAN_TRIPS
+from curbtime.operators.gates import GATED_COLUMNS, accepted_rows, with_verdict
+from curbtime.schemas import CLEAN_TRIPS, RAW_TRIPS
 
 
 def _narrow(value: str, sql_type: str) -> str:
@@ -46,6 +46,9 @@ _DERIVATIONS = {
 
 CLEAN_COLUMNS = tuple(_DERIVATIONS)
 
+# The raw columns that cleaning reads; it drops the others.
+SOURCE_COLUMNS = tuple(name for name in RAW_TRIPS.names if name in GATED_COLUMNS + CLEAN_COLUMNS)
+
 # The clean columns that follow from the gated raw columns alone. The gates make them fit.
 JOURNEY_COLUMNS = (
     "pickup_ts",

@@ -14,7 +14,7 @@ class ConstraintError(ValueError):
     """Rows break the rules of the table that they were meant for."""
 
 
-def row_rules(spec: TableSpec) -> dict[str, str]:
+def _row_rules(spec: TableSpec) -> dict[str, str]:
     """For each rule that a single row can break, the condition under which it does."""
     required = (*spec.not_null, *filter(None, [spec.primary_key]))
     rules = {f"{name} is not null": f"{name} IS NULL" for name in required}
@@ -27,7 +27,7 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Integer keys are compared as bits of 64-bit words. That is exact, and for dense ids such as
     `trip_id` it shuffles one row in 64.
     """
-    rules = row_rules(spec)
+    rules = _row_rules(spec)
     counts = [F.expr(f"count_if({breach})").alias(rule) for rule, breach in rules.items()]
     key = spec.primary_key
     if key is None:
@@ -45,13 +45,12 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def raise_on_violations(counts: dict[str, int]) -> None:
-    broken = [f"'{rule}' ({count} rows)" for rule, count in counts.items() if count]
-    if broken:
-        raise ConstraintError(f"Rows break the rules {', '.join(broken)}")
-
-
 def enforce(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `ConstraintError`, naming every broken rule, unless `rows` obey `spec`."""
-    if row_rules(spec):
-        raise_on_violations(count_violations(rows, spec).first().asDict())
+    breaches = " OR ".join(_row_rules(spec).values())
+    # Without a key to compare, file statistics can usually rule out a breach before any row is read.
+    if not breaches or (spec.primary_key is None and not rows.where(breaches).count()):
+        return
+    counts = count_violations(rows, spec).collect()[0].asDict()
+    if broken := [f"'{rule}' ({count} rows)" for rule, count in counts.items() if count]:
+        raise ConstraintError(f"Rows break the rules {', '.join(broken)}")

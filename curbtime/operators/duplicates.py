@@ -12,35 +12,64 @@ from pyspark.sql import functions as F
 from curbtime.operators.cleaning import to_clean_columns
 from curbtime.operators.gates import accepted_rows, null_nans, with_measures
 from curbtime.schemas import RAW_TRIPS, TRIP_COLUMNS
+from curbtime.session import local_table
 
-# Up to this many file names become a filter that the scans can use to skip row groups.
-_MAX_FILES_IN_FILTER = 10_000
+# Up to this many file names, 85 years of months, are written into a plan to make it cheaper.
+MAX_LISTED_FILES = 1024
 
 
-def deduplicate_trips(raw: DataFrame) -> DataFrame:
+def _list_files(files: DataFrame, limit: int) -> list[str] | None:
+    """The sorted names in a table of distinct `source_file`; None if there are over `limit`."""
+    names = sorted(row.source_file for row in files.limit(limit + 1).collect())
+    return names if len(names) <= limit else None
+
+
+def _distinct_files(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file").distinct()
+
+
+def _merge_copies_by_name(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*TRIP_COLUMNS).agg(
+        F.expr("count(*) AS copies"),
+        F.expr("min(source_file) AS source_file"),
+        F.expr("bigint(size(collect_set(source_file))) AS files"),
+    )
+
+
+def _merge_copies_by_bit(rows: DataFrame, names: list[str]) -> DataFrame:
+    """With one bit per file the aggregate has a fixed width, so Spark hashes instead of sorting."""
+    numbers = F.broadcast(
+        local_table(rows.sparkSession, enumerate(names), "file_no int, source_file string")
+    )
+    files = " + ".join(
+        f"bit_count(bit_or(IF(file_no DIV 64 = {word}, shiftleft(1L, file_no % 64), 0)))"
+        for word in range(len(names) // 64 + 1)
+    )
+    return (
+        rows.join(numbers, "source_file")
+        .groupBy(*TRIP_COLUMNS)
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(file_no) AS file_no"),
+            F.expr(f"bigint({files}) AS files"),
+        )
+        .join(numbers, "file_no")
+    )
+
+
+def deduplicate_trips(raw: DataFrame, max_listed_files: int = MAX_LISTED_FILES) -> DataFrame:
     """One clean trip per set of copies, with the number of `copies` and of `files` they came in.
 
     Copies are told apart before rounding, and the trip is credited to the least file name.
     """
-    # If the aggregate has to sort, a first key that is nearly unique settles most comparisons.
-    keys = sorted(TRIP_COLUMNS, key=lambda name: name != "tpep_pickup_datetime")
-    distinct = (
-        null_nans(accepted_rows(raw))
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS copies"), F.expr("collect_set(source_file) AS names"))
-        .selectExpr("*", "array_min(names) AS source_file", "bigint(size(names)) AS files")
-    )
+    rows, names = null_nans(accepted_rows(raw)), _list_files(_distinct_files(raw), max_listed_files)
+    distinct = _merge_copies_by_name(rows) if names is None else _merge_copies_by_bit(rows, names)
     return to_clean_columns(with_measures(distinct), keep=["copies", "files"])
 
 
-def _files_in_both(left: DataFrame, right: DataFrame) -> list[str] | None:
-    """The names of the files that have rows on both sides; None if they are too many to list."""
-    left_files, right_files = (side.select("source_file").distinct() for side in (left, right))
-    shared = left_files.join(right_files, "source_file").limit(_MAX_FILES_IN_FILTER + 1).collect()
-    return [row.source_file for row in shared] if len(shared) <= _MAX_FILES_IN_FILTER else None
-
-
-def redelivery_diff(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+def redelivery_diff(
+    raw: DataFrame, delivered: DataFrame, max_listed_files: int = MAX_LISTED_FILES
+) -> DataFrame:
     """For each stored file that was delivered again: its unchanged, removed and added rows.
 
     Both sides are multisets, so an edited row counts as removed and as added. A file that `differs`
@@ -49,7 +78,9 @@ def redelivery_diff(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     sides = raw.selectExpr(*RAW_TRIPS.names, "true AS is_stored").union(
         delivered.selectExpr(*RAW_TRIPS.names, "false AS is_stored")
     )
-    if (shared := _files_in_both(raw, delivered)) is not None:
+    in_both = _distinct_files(raw).join(_distinct_files(delivered), "source_file")
+    # As a filter, the names let the scans skip all the history that was not delivered again.
+    if (shared := _list_files(in_both, max_listed_files)) is not None:
         sides = sides.where(F.col("source_file").isin(shared))
     return (
         null_nans(sides)

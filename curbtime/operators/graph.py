@@ -12,28 +12,33 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtime.schemas import ROUTE
+from curbtime.schemas import LAST_LOCATION_ID, ROUTE
 from curbtime.storage.scratch import checkpointed
 
 # A path is priced as thousandths of a minute times this, plus its legs. Prices then add up along a
 # path, and the least price is the quickest path with the fewest legs.
 _LEG_RADIX = 1024
 
+# Stands in for "any location" on the way out of a dead end. No trip has this id.
+_ANYWHERE = 0
+
+_STEPS_PER_CHECKPOINT = 5
+
 
 def _scalar(rows: DataFrame, aggregate: str) -> float:
     return rows.selectExpr(f"coalesce({aggregate}, 0)").collect()[0][0]
 
 
-def _chain(links: DataFrame, value: str, combine: str) -> DataFrame:
-    """Join links end to end, reducing the `first` and `second` values of each new pair."""
-    first = links.selectExpr("pu_location_id", "do_location_id AS via", f"{value} AS first")
-    second = links.selectExpr("pu_location_id AS via", "do_location_id", f"{value} AS second")
-    tasks = links.sparkSession.sparkContext.defaultParallelism
-    return checkpointed(
-        first.repartition(min(tasks, 32), "pu_location_id")
+def _join_end_to_end(paths: DataFrame) -> DataFrame:
+    """The cheapest way to follow one path by another, spread over tasks by where it starts."""
+    first = paths.selectExpr("pu_location_id", "do_location_id AS via", "price AS first")
+    second = paths.selectExpr("pu_location_id AS via", "do_location_id", "price AS second")
+    tasks = min(paths.sparkSession.sparkContext.defaultParallelism, LAST_LOCATION_ID)
+    return (
+        first.repartition(tasks, "pu_location_id")
         .join(F.broadcast(second), "via")
         .groupBy(*ROUTE)
-        .agg(F.expr(combine).alias(value))
+        .agg(F.expr("min(first + second) AS price"))
     )
 
 
@@ -51,7 +56,7 @@ def fastest_zone_paths(medians: DataFrame) -> DataFrame:
     ).distinct()
     legs_covered = longest = 1
     while longest == legs_covered:
-        paths = _chain(paths, "price", "min(first + second)")
+        paths = checkpointed(_join_end_to_end(paths))
         legs_covered, longest = 2 * legs_covered, _scalar(paths, f"max(price % {_LEG_RADIX})")
     return (
         paths.where("pu_location_id != do_location_id")
@@ -65,36 +70,59 @@ def fastest_zone_paths(medians: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def _traffic(flows: DataFrame) -> DataFrame:
+    ends = "stack(2, pu_location_id, true, do_location_id, false) AS (location_id, is_pickup)"
+    return (
+        flows.selectExpr(ends, "count")
+        .groupBy("location_id")
+        .agg(
+            F.expr("sum(IF(is_pickup, count, 0)) AS pickups"),
+            F.expr("sum(IF(is_pickup, 0, count)) AS dropoffs"),
+        )
+    )
+
+
+def _moves(flows: DataFrame, locations: DataFrame, size: int) -> DataFrame:
+    """The `chance` that a cab at `location_id` goes to `target` when it does not move at random."""
+    fares = flows.join(F.broadcast(locations), F.expr("pu_location_id = location_id")).selectExpr(
+        "location_id", "do_location_id AS target", "count / pickups AS chance"
+    )
+    escapes = locations.selectExpr(
+        f"""stack(2, location_id, {_ANYWHERE}S, double(pickups = 0),
+                     {_ANYWHERE}S, location_id, 1 / {size}) AS (location_id, target, chance)"""
+    )
+    return fares.union(escapes)
+
+
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank over trips: where a cab that keeps taking the observed fares spends its time.
 
     With probability `damping` it takes a random trip from where it stands; otherwise, or if none
-    starts there, it moves to a random location. Squaring the table of moves doubles the steps
-    covered, and the scores are settled once they no longer depend on where the cab started.
+    starts there, it moves to a random location. Steps repeat until they move under `tolerance` of
+    the total score.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     flows = checkpointed(trips.groupBy(*ROUTE).count())
-    locations = checkpointed(
-        flows.selectExpr(
-            "stack(2, pu_location_id, count, 0L, do_location_id, 0L, count) AS (location_id, out, in)"
-        )
-        .groupBy("location_id")
-        .agg(F.expr("sum(out) AS pickups"), F.expr("sum(`in`) AS dropoffs"))
+    locations = checkpointed(_traffic(flows))
+    size = max(locations.count(), 1)
+    # Laid out by target once, the moves need no further shuffle in the steps between checkpoints.
+    moves = checkpointed(_moves(flows, locations, size)).repartition("target")
+    by_chance = f"IF(target = {_ANYWHERE}, 0, {(1 - damping) / size}D)"
+    arriving = F.expr(f"{damping}D * sum(score * chance) + {by_chance} AS score")
+    scores = moves.selectExpr("location_id", f"1 / {size + 1} AS score").distinct()
+    change = 1.0
+    while change > tolerance:
+        earlier = scores.withColumnRenamed("score", "earlier")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            moved = moves.join(F.broadcast(scores), "location_id").groupBy("target").agg(arriving)
+            scores = moved.withColumnRenamed("target", "location_id")
+        scores = checkpointed(scores)
+        compared = scores.join(F.broadcast(earlier), "location_id")
+        change = _scalar(compared, "sum(abs(score - earlier))")
+    return locations.join(F.broadcast(scores), "location_id").selectExpr(
+        *locations.columns, "score / sum(score) OVER () AS flow_score"
     )
-    chance = f"""IF(pickups = 0, 1 / size(places),
-                    {damping}D * coalesce(count, 0) / pickups + {1 - damping}D / size(places))"""
-    moves = checkpointed(
-        locations.selectExpr("*", "collect_list(location_id) OVER () AS places")
-        .selectExpr("*", "location_id AS pu_location_id", "explode(places) AS do_location_id")
-        .join(F.broadcast(flows), ROUTE, "left")
-        .selectExpr(*ROUTE, f"{chance} AS chance")
-    )
-    while True:
-        moves = _chain(moves, "chance", "sum(first * second)")
-        scores = moves.groupBy(F.expr("do_location_id AS location_id")).agg(
-            F.expr("avg(chance) AS flow_score"), F.expr("max(chance) - min(chance) AS doubt")
-        )
-        if _scalar(scores, "max(doubt)") <= tolerance:
-            return locations.join(F.broadcast(scores.drop("doubt")), "location_id")
 
 
 def unreliable_corridors(reliability: DataFrame, min_share: Decimal = Decimal("0.30")) -> DataFrame:

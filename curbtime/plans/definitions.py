@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from curbtime.schemas import ACCEPTED_SPELLINGS, CLEAN_TRIPS, TRIP_COLUMNS
+from collections.abc import Mapping
+
+from curbtime.schemas import CLEAN_TRIPS, RAW_TRIPS, TRIP_COLUMNS
+from curbtime.sources.tables import DELIVERED_NAMES
 
 TRIP_COLUMNS_SQL = ", ".join(TRIP_COLUMNS)
 CLEAN_COLUMNS_SQL = ", ".join(name for name in CLEAN_TRIPS.names if name != "trip_id")
 ROUTE_SQL = "pu_location_id, do_location_id"
 
 
-def _raw_rows(table: str, names: list[str]) -> str:
-    values = (
-        f"IF(isnan({source}), NULL, {source})::DOUBLE AS {name}"
-        if kind == "double"
-        else f"{source} AS {name}"
-        for source, (name, kind) in zip(names, TRIP_COLUMNS.items())
-    )
-    return f"SELECT {', '.join(values)}, source_file FROM {table}"
+def _raw_rows(table: str, stored_names: Mapping[str, str]) -> str:
+    def value(name: str) -> str:
+        stored = stored_names.get(name, name)
+        is_double = RAW_TRIPS.columns[name] == "double"
+        return f"IF(isnan({stored}), NULL, {stored})::DOUBLE" if is_double else stored
 
+    values = ", ".join(f"{value(name)} AS {name}" for name in RAW_TRIPS.names)
+    return f"SELECT {values} FROM {table}"
 
-STORED_ROWS_SQL = _raw_rows("raw_trips", list(TRIP_COLUMNS))
-DELIVERED_ROWS_SQL = _raw_rows(
-    "delivered_trips", [spellings[0].lower() for spellings in ACCEPTED_SPELLINGS.values()]
-)
+
+STORED_ROWS_SQL = _raw_rows("raw_trips", {})
+DELIVERED_ROWS_SQL = _raw_rows("delivered_trips", DELIVERED_NAMES)
 
 GATE_CONDITIONS_SQL = (
     "tpep_pickup_datetime IS NOT NULL",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips
+from curbtime.operators.cleaning import JOURNEY_COLUMNS, SOURCE_COLUMNS, clean_trips
 from curbtime.operators.gates import GATED_COLUMNS
 from curbtime.operators.lateness import route_medians
 from curbtime.plans.definitions import (
@@ -16,24 +16,25 @@ from curbtime.plans.definitions import (
     TRIPS_SQL,
     trips_sql,
 )
-from curbtime.sources.tables import Tables, delivered_as_raw
+from curbtime.schemas import TRIP_COLUMNS
+from curbtime.sources.tables import Tables
 from curbtime.storage.scratch import new_workspace
 from curbtime.streaming import reports, trips, windows
 
 
 def _trip_stream(tables: Tables) -> DataFrame:
-    return clean_trips(tables.replay("raw_trips", GATED_COLUMNS), JOURNEY_COLUMNS)
+    return clean_trips(tables.raw_stream(GATED_COLUMNS), JOURNEY_COLUMNS)
 
 
 def stream_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Gate raw trips as they arrive, and append the accepted ones to a clean table."""
-    raw = Tables(spark, folder).replay("raw_trips")
+    raw = Tables(spark, folder).raw_stream(SOURCE_COLUMNS)
     return trips.clean_trips_job(raw, new_workspace(spark, "clean-stream")).catch_up()
 
 
 def stream_deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each raw trip on once, however often and in whichever file it is sent."""
-    raw = Tables(spark, folder).replay("raw_trips")
+    raw = Tables(spark, folder).raw_stream(list(TRIP_COLUMNS))
     return trips.deduplicate_job(raw, new_workspace(spark, "distinct-stream")).catch_up()
 
 
@@ -61,7 +62,8 @@ def stream_unreliable_routes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert for each newly delivered trip that is late against the stored history."""
     tables, path = Tables(spark, folder), new_workspace(spark, "alert-stream")
-    arriving = clean_trips(delivered_as_raw(tables.replay("delivered_trips")))
+    delivered = tables.delivered_stream([*GATED_COLUMNS, "source_file"])
+    arriving = clean_trips(delivered, [*JOURNEY_COLUMNS, "source_file"])
     return trips.late_alerts_job(arriving, route_medians(tables.trips()), path).catch_up()
 
 

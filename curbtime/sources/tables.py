@@ -8,26 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips
 from curbtime.operators.gates import null_nans
-from curbtime.schemas import (
-    ACCEPTED_SPELLINGS,
-    LOAD_EVENTS,
-    RAW_TRIPS,
-    REGISTRY,
-    TRIP_COLUMNS,
-    ZONES,
-    TableSpec,
-)
+from curbtime.schemas import ACCEPTED_SPELLINGS, LOAD_EVENTS, RAW_TRIPS, REGISTRY, ZONES, TableSpec
 from curbtime.sources.replay import replay
 from curbtime.storage.folders import literal_path
 
 # Delivered rows keep the column names of their files, in lower case.
-_DELIVERED_NAMES = {name: spellings[0].lower() for name, spellings in ACCEPTED_SPELLINGS.items()}
+DELIVERED_NAMES = {name: ACCEPTED_SPELLINGS.get(name, [name])[0].lower() for name in RAW_TRIPS.names}
 
 SPECS = {
     "raw_trips": RAW_TRIPS,
     "delivered_trips": TableSpec(
-        {_DELIVERED_NAMES[name]: sql_type for name, sql_type in TRIP_COLUMNS.items()}
-    ).with_columns(passenger_count="bigint", ratecodeid="bigint", source_file="string"),
+        {DELIVERED_NAMES[name]: sql_type for name, sql_type in RAW_TRIPS.columns.items()}
+    ).with_columns(passenger_count="bigint", ratecodeid="bigint"),
     "file_columns": TableSpec(
         {"source_file": "string", "column_no": "int", "field_name": "string", "field_type": "string"}
     ),
@@ -45,13 +37,9 @@ SPECS = {
 }
 
 
-def delivered_as_raw(delivered: DataFrame) -> DataFrame:
-    """Give rows of `delivered_trips`, batch or stream, the names and types of the raw table."""
-    columns = (
-        f"CAST({_DELIVERED_NAMES[name]} AS {sql_type}) AS {name}"
-        for name, sql_type in TRIP_COLUMNS.items()
-    )
-    return null_nans(delivered.selectExpr(*columns, "source_file"))
+def _as_raw(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cast = (f"CAST({DELIVERED_NAMES[name]} AS {RAW_TRIPS.columns[name]})" for name in columns)
+    return null_nans(delivered.selectExpr(*cast).toDF(*columns))
 
 
 class Tables:
@@ -67,16 +55,21 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SPECS[name].ddl).parquet(literal_path(self.path(name)))
 
-    def replay(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """A table, or some of its columns, as a stream of several batches."""
-        return replay(self.spark, self.path(name), SPECS[name], columns)
-
     def raw(self) -> DataFrame:
         return self.read("raw_trips")
 
     def delivered(self) -> DataFrame:
         """The rows of the files that wait to be loaded, shaped like raw rows."""
-        return delivered_as_raw(self.read("delivered_trips"))
+        return _as_raw(self.read("delivered_trips"), RAW_TRIPS.names)
+
+    def raw_stream(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns of `raw`, as a stream of several batches."""
+        return replay(self.spark, self.path("raw_trips"), RAW_TRIPS, columns)
+
+    def delivered_stream(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns of `delivered`, as a stream of several batches."""
+        name, stored = "delivered_trips", [DELIVERED_NAMES[column] for column in columns]
+        return _as_raw(replay(self.spark, self.path(name), SPECS[name], stored), columns)
 
     def trips(self, *more_columns: str) -> DataFrame:
         """Trips cleaned on the fly: times, route, duration, distance, speed and `more_columns`."""

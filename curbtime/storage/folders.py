@@ -42,6 +42,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.child(name)))
         try:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -44,6 +44,10 @@ def write_all_new(
     return dict(zip(tables, stored))
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class _Table:
     """A `data` folder, and numbered manifests of which the newest says what is current."""
 
@@ -53,25 +57,33 @@ class _Table:
         self.spec = spec
         self._data = f"{self.path}/data"
         self._manifests = Folder(spark, f"{self.path}/manifests")
+        self._known_version = 0
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
-        if self._current()[0] == 0:
+        if not self.version():
             self._commit(1, {})
 
+    def version(self) -> int:
+        """The number of the newest manifest; 0 if the table does not exist."""
+        if not self._known_version:
+            self._known_version = len(self._manifests.names())
+        while self._manifests.has(_manifest_name(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
+
     def _current(self) -> tuple[int, dict[str, Any]]:
-        names = self._manifests.names()
-        if not names:
+        if not (version := self.version()):
             return 0, {}
-        manifest = json.loads(self._manifests.read_text(names[-1]))
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         if manifest["columns"] != self.spec.ddl:
             raise ValueError(f"{self.path} holds a table with other columns: {manifest['columns']}")
-        return manifest["version"], manifest["contents"]
+        return version, manifest["contents"]
 
     def _commit(self, version: int, contents: Mapping[str, Any]) -> None:
         """Publish a version. Raises `FileExistsError` if another writer got there first."""
-        manifest = {"version": version, "columns": self.spec.ddl, "contents": contents}
-        self._manifests.add_text(f"{version:010d}.json", json.dumps(manifest, indent=1))
+        manifest = {"columns": self.spec.ddl, "contents": contents}
+        self._manifests.add_text(_manifest_name(version), json.dumps(manifest, indent=1))
 
     def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl).options(**options)
@@ -81,9 +93,6 @@ class _Table:
 class SnapshotTable(_Table):
     """A table that is replaced whole, such as a lookup or a report."""
 
-    def version(self) -> int:
-        return self._current()[0]
-
     def read(self) -> DataFrame:
         """The current rows. Later replacements do not change what the DataFrame returns."""
         folder = self._current()[1].get("folder")
@@ -191,27 +200,24 @@ class SlicedTable(_Table):
                 "slice", *self._partition_by
             ).parquet(f"{self._data}/{folder}")
         stored = self._scan([f"{self._data}/{folder}"])
-        slices = {
-            found.key: Slice(f"{folder}/slice={found.slice}", found.rows, last_id=found.last_id)
-            for found in self._inspect(stored)
-        }
+        slices = self._check_and_count(stored, lambda key_hash: f"{folder}/slice={key_hash}")
         return Staged(stored, slices, frozenset(keys).union(slices), version)
 
-    def _inspect(self, stored: DataFrame) -> list[Any]:
-        """Count the stored rows of each key, and enforce the constraints."""
-        rules = {} if self.spec.primary_key else constraints.row_rules(self.spec)
-        census = stored.groupBy(F.expr(f"{self.key} AS value")).agg(
-            F.expr("count(*) AS rows"),
-            F.expr(f"max({self._identity or 0}) AS last_id"),
-            *(F.expr(f"count_if({breach})").alias(rule) for rule, breach in rules.items()),
+    def _check_and_count(
+        self, stored: DataFrame, locate: Callable[[int], str], adopted: bool = False
+    ) -> dict[str, Slice]:
+        """Enforce the constraints on stored rows, and describe the slices that they form."""
+        census = (
+            stored.groupBy(self.key)
+            .agg(F.expr("count(*) AS rows"), F.expr(f"max({self._identity or 0}) AS last_id"))
+            .selectExpr(f"string({self.key})", f"xxhash64({self.key})", "rows", "last_id")
         )
-        queries = [census.selectExpr("*", "string(value) AS key", "xxhash64(value) AS slice")]
-        if self.spec.primary_key:
-            queries.append(constraints.count_violations(stored, self.spec))
-        found, *audits = run_concurrently(self.spark, lambda query: query.collect(), queries)
-        violations = {rule: sum(row[rule] for row in found) for rule in rules}
-        constraints.raise_on_violations(audits[0][0].asDict() if audits else violations)
-        return found
+        jobs = [census.collect, lambda: constraints.enforce(stored, self.spec)]
+        counts, _ = run_concurrently(self.spark, lambda job: job(), jobs)
+        return {
+            key: Slice(locate(key_hash), rows, adopted, last_id)
+            for key, key_hash, rows, last_id in counts
+        }
 
     def publish(self, staged: Staged) -> None:
         """Show staged rows to readers, in place of the old rows of their keys, in one step."""
@@ -228,8 +234,8 @@ class SlicedTable(_Table):
     def adopt(self, location: str) -> None:
         """Take over the rows of an existing Parquet table where they lie, without copying them."""
         location = Folder(self.spark, location).qualified_path()
-        version, stored = self._current()[0], self._scan([location])
-        slices = {row.key: Slice(location, row.rows, True, row.last_id) for row in self._inspect(stored)}
+        version, stored = self.version(), self._scan([location])
+        slices = self._check_and_count(stored, lambda _: location, adopted=True)
         self.publish(Staged(stored, slices, frozenset(slices), version))
 
     def unused_folders(self) -> list[str]:

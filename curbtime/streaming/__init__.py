@@ -2,5 +2,5 @@
 
 Trips are reported months late and carry stray dates, so no job sets a watermark: results equal the
 batch results whatever the order of arrival. State is kept as totals, which the calendar and the
-number of routes bound; only deduplication has to remember every trip.
+number of routes bound; only deduplication has to remember every trip, and its output does that.
 """

@@ -11,8 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from curbtime.schemas import ACCEPTED_SPELLINGS
-from curbtime.sources.tables import SPECS
+from curbtime.sources.tables import DELIVERED_NAMES, SPECS
 from tests.builders import FEBRUARY, MARCH, MORNING, raw_arrow, trip
 
 
@@ -61,8 +60,8 @@ def write_awkward_copy(source: str, folder: Path) -> str:
     tables["raw_trips"] = pa.concat_tables(
         [_with_gaps_and_repeats(tables["raw_trips"]), extra], promote_options="permissive"
     )
-    renamed = {name: spellings[0].lower() for name, spellings in ACCEPTED_SPELLINGS.items()}
-    resent = extra.slice(0, 500).rename_columns(renamed).drop_columns(["passenger_count", "ratecodeid"])
+    resent = extra.slice(0, 500).rename_columns(DELIVERED_NAMES)
+    resent = resent.drop_columns(["passenger_count", "ratecodeid"])
     tables["delivered_trips"] = pa.concat_tables(
         [_with_gaps_and_repeats(tables["delivered_trips"]), resent], promote_options="permissive"
     )

@@ -106,17 +106,30 @@ def test_percentiles_from_counts_equal_those_of_the_sorted_values(spark):
     }
 
 
-def test_copies_are_told_apart_before_rounding_and_on_dropped_columns(spark):
+@pytest.mark.parametrize("max_listed_files", [0, duplicates.MAX_LISTED_FILES])
+def test_copies_are_told_apart_before_rounding_and_on_dropped_columns(spark, max_listed_files):
     rows = [trip(source_file=name) for name in (MARCH, FEBRUARY, MARCH)]
     rows += [trip(fare_amount=10.001), trip(store_and_fwd_flag="n")]
-    distinct = duplicates.deduplicate_trips(raw_frame(spark, rows))
+    rows += [trip(11, source_file=f"resent {number:03}") for number in range(130)] * 2
+    distinct = duplicates.deduplicate_trips(raw_frame(spark, rows), max_listed_files)
     assert sorted(values(distinct, "source_file", "copies", "files")) == [
+        ("resent 000", 260, 130),
         (JANUARY, 1, 1),
         (JANUARY, 1, 1),
         (FEBRUARY, 3, 2),
     ]
 
 
+@pytest.mark.parametrize("max_listed_files", [0, duplicates.MAX_LISTED_FILES])
+def test_a_redelivery_is_compared_as_a_multiset(spark, max_listed_files):
+    stored = [trip()] * 3 + [trip(extra=None), trip(source_file=FEBRUARY)]
+    delivered = [trip()] * 2 + [trip(extra=np.nan), trip(11), trip(source_file=MARCH)]
+    diff = duplicates.redelivery_diff(
+        raw_frame(spark, stored), raw_frame(spark, delivered), max_listed_files
+    )
+    assert diff.collect() == [(JANUARY, 4, 4, 3, 1, 1, True)]
+
+
 def test_reversals_match_alike_when_too_many_to_broadcast(spark, awkward_tables):
     restated = fares.reversed_fares(Tables(spark, awkward_tables).raw(), max_broadcast=0)
     assert_matches_sql(restated, REVERSED_FARES_SQL, awkward_tables)
