@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.models.effects import EffectsModel
-from curbtime.operators import histograms
-from curbtime.operators.lateness import duration_counts
+from curbtime.operators.lateness import duration_histograms, with_median
 from curbtime.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +48,7 @@ def saved_copy(model: EffectsModel, path: str) -> EffectsModel:
 
 def median_duration(trips: DataFrame) -> float:
     """The exact median duration of all trips, the baseline to beat; 0 without trips."""
-    medians = histograms.medians(duration_counts(trips, []), [], "duration_min", "median_min")
+    medians = with_median(duration_histograms(trips, keys=[], min_trips=1)).select("median_min")
     return next((float(row.median_min) for row in medians.collect()), 0.0)
 
 

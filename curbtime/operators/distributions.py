@@ -1,7 +1,7 @@
 """Iterative statistics on each route's distribution of durations.
 
-Spark reduces the trips to counts by duration and gathers each route's counts, at most 23,901, into
-one row. The loops then run on those arrays inside the tasks, with no further shuffle.
+Spark reduces the trips to one histogram per route, of at most 23,901 entries. The loops then run on
+those arrays inside the tasks, with no further shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtime.operators.lateness import LATE_FACTOR, MIN_ROUTE_TRIPS, duration_counts
+from curbtime.operators.histograms import FREQUENCY_BITS
+from curbtime.operators.lateness import LATE_FACTOR, MIN_ROUTE_TRIPS, duration_histograms
 from curbtime.operators.reports import LISTED_ROUTES
 from curbtime.schemas import ROUTE
 
@@ -28,26 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROUTE_SCHEMA = "pu_location_id smallint, do_location_id smallint, trips bigint"
 
 
-def _distributions(trips: DataFrame, min_trips: int) -> DataFrame:
-    """One row per supported route with its durations, in hundredths, and their frequencies."""
-    return (
-        duration_counts(trips)
-        .selectExpr(*ROUTE, "bigint(rint(double(duration_min) * 100)) AS duration", "frequency")
-        .groupBy(*ROUTE)
-        .agg(
-            F.expr("sum(frequency) AS trips"),
-            F.expr("collect_list(struct(duration, frequency)) AS counts"),
-        )
-        .where(f"trips >= {min_trips}")
-        .selectExpr(*ROUTE, "trips", "counts.duration AS durations", "counts.frequency AS frequencies")
-    )
-
-
-def _each_route(batch: pd.DataFrame) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
-    """Each row's ids and size, and its durations and frequencies in ascending order of duration."""
-    for *route, durations, frequencies in batch.itertuples(index=False):
-        order = np.argsort(durations)
-        yield tuple(route), durations[order], frequencies[order]
+def _each_route(batch: pd.DataFrame) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Each row's ids and size, its durations in ascending hundredths, and their frequencies."""
+    for *route, histogram in batch.itertuples(index=False):
+        yield route, *np.divmod(histogram, 1 << FREQUENCY_BITS)
 
 
 def sigma_clip(
@@ -92,7 +77,8 @@ def clipped_route_baseline(
 
     schema = f"{_ROUTE_SCHEMA}, kept_trips bigint, mean_min double, stddev_min double, rounds int"
     in_minutes = {name: F.expr(f"{name} / 100") for name in ("mean_min", "stddev_min")}
-    return _distributions(trips, min_trips).mapInPandas(clip, schema).withColumns(in_minutes)
+    routes = duration_histograms(trips, ROUTE, min_trips)
+    return routes.mapInPandas(clip, schema).withColumns(in_minutes)
 
 
 def resample_late_counts(
@@ -155,7 +141,7 @@ def route_rank_stability(
 
     place = "rank() OVER (PARTITION BY resample ORDER BY late / trips DESC)"
     return (
-        _distributions(trips, min_trips)
+        duration_histograms(trips, ROUTE, min_trips)
         .mapInPandas(bootstrap, f"{_ROUTE_SCHEMA}, late_trips bigint, resampled array<bigint>")
         .selectExpr(*ROUTE, "trips", "late_trips", "posexplode(resampled) AS (resample, late)")
         .selectExpr("*", f"{place} <= {top} AS on_top")

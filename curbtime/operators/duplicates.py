@@ -10,22 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.operators.cleaning import to_clean_columns
+from curbtime.operators.file_lists import MAX_LISTED_FILES, distinct_files, file_numbers, list_files
 from curbtime.operators.gates import accepted_rows, null_nans, with_measures
 from curbtime.schemas import RAW_TRIPS, TRIP_COLUMNS
-from curbtime.session import local_table
-
-# Up to this many file names, 85 years of months, are written into a plan to make it cheaper.
-MAX_LISTED_FILES = 1024
-
-
-def _list_files(files: DataFrame, limit: int) -> list[str] | None:
-    """The sorted names in a table of distinct `source_file`; None if there are over `limit`."""
-    names = sorted(row.source_file for row in files.limit(limit + 1).collect())
-    return names if len(names) <= limit else None
-
-
-def _distinct_files(rows: DataFrame) -> DataFrame:
-    return rows.select("source_file").distinct()
 
 
 def _merge_copies_by_name(rows: DataFrame) -> DataFrame:
@@ -38,9 +25,7 @@ def _merge_copies_by_name(rows: DataFrame) -> DataFrame:
 
 def _merge_copies_by_bit(rows: DataFrame, names: list[str]) -> DataFrame:
     """With one bit per file the aggregate has a fixed width, so Spark hashes instead of sorting."""
-    numbers = F.broadcast(
-        local_table(rows.sparkSession, enumerate(names), "file_no int, source_file string")
-    )
+    numbers = file_numbers(rows.sparkSession, names)
     files = " + ".join(
         f"bit_count(bit_or(IF(file_no DIV 64 = {word}, shiftleft(1L, file_no % 64), 0)))"
         for word in range(len(names) // 64 + 1)
@@ -62,7 +47,7 @@ def deduplicate_trips(raw: DataFrame, max_listed_files: int = MAX_LISTED_FILES)
 
     Copies are told apart before rounding, and the trip is credited to the least file name.
     """
-    rows, names = null_nans(accepted_rows(raw)), _list_files(_distinct_files(raw), max_listed_files)
+    rows, names = null_nans(accepted_rows(raw)), list_files(raw, max_listed_files)
     distinct = _merge_copies_by_name(rows) if names is None else _merge_copies_by_bit(rows, names)
     return to_clean_columns(with_measures(distinct), keep=["copies", "files"])
 
@@ -78,9 +63,9 @@ def redelivery_diff(
     sides = raw.selectExpr(*RAW_TRIPS.names, "true AS is_stored").union(
         delivered.selectExpr(*RAW_TRIPS.names, "false AS is_stored")
     )
-    in_both = _distinct_files(raw).join(_distinct_files(delivered), "source_file")
+    in_both = distinct_files(raw).join(distinct_files(delivered), "source_file")
     # As a filter, the names let the scans skip all the history that was not delivered again.
-    if (shared := _list_files(in_both, max_listed_files)) is not None:
+    if (shared := list_files(in_both, max_listed_files)) is not None:
         sides = sides.where(F.col("source_file").isin(shared))
     return (
         null_nans(sides)

@@ -1,0 +1,31 @@
+"""Using the short list of source files to make a plan cheaper.
+
+There is one file per month, but nothing enforces that. The list is therefore fetched only up to a
+limit, and every caller has a plan that does without it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbtime.session import local_table
+
+MAX_LISTED_FILES = 1024
+
+
+def distinct_files(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file").distinct()
+
+
+def list_files(rows: DataFrame, limit: int = MAX_LISTED_FILES) -> list[str] | None:
+    """The sorted names of the files that `rows` come from; None if there are over `limit`."""
+    names = sorted(row.source_file for row in distinct_files(rows).limit(limit + 1).collect())
+    return names if len(names) <= limit else None
+
+
+def file_numbers(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A broadcast table of listed names and their `file_no`, which is far cheaper to group by."""
+    return F.broadcast(local_table(spark, enumerate(names), "file_no int, source_file string"))

@@ -1,14 +1,18 @@
-"""Exact medians and percentiles from value counts.
+"""Exact medians and percentiles from histograms.
 
 Clean durations and speeds have two places and gated limits, so a group has at most 23,901 distinct
 durations or 9,001 distinct speeds however many trips it holds. Counting by value first combines on
-the map side and spreads a busy group over all reducers; the windows that follow read only those
-counts. Counts also add up, so they can be stored per file or kept as stream state.
+the map side and spreads a busy group over all reducers. The counts add up, so they can be stored
+per file or kept as stream state.
+
+A group's counts are then gathered into one row: its size, `trips`, and its `histogram`, an array of
+under 200 kB. Each entry is a 64-bit number with the value, in hundredths, above its frequency, so
+sorting the entries sorts by value. The statistics are expressions over such a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 MEDIAN_TYPE = "decimal(9,3)"
 
+# Leaves room for values up to 5,242.87 and for 17 trillion trips of one value in one group.
+FREQUENCY_BITS = 44
 
-def _partition(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}" if keys else ""
+_FREQUENCY = f"(entry & {(1 << FREQUENCY_BITS) - 1})"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -31,64 +36,59 @@ def pool_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return counts.groupBy(*keys, value).agg(F.expr("sum(frequency) AS frequency"))
 
 
-def with_positions(
-    counts: DataFrame, keys: Sequence[str], value: str, min_trips: int = 1
+def gather(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    min_trips: int = 1,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the group's size, `trips`, and the running count `trips_so_far`; drop small groups.
+    """One row per group of at least `min_trips`: `trips`, `histogram` and the sums of `totals`."""
+    entry = f"shiftleft(bigint(rint(double({value}) * 100)), {FREQUENCY_BITS}) + frequency"
+    # Collecting sorts by group, and a hash in front lets the sort decide on its first key alone.
+    sort_aid = F.hash(F.lit(0), *keys).alias("sort_aid")
+    return (
+        counts.groupBy(sort_aid, *keys)
+        .agg(
+            F.expr("sum(frequency) AS trips"),
+            F.expr(f"sort_array(collect_list({entry})) AS histogram"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+        .where(f"trips >= {min_trips}")
+        .drop("sort_aid")
+    )
 
-    A value may occur in several rows of a group, as when counts of several files are pooled.
-    """
-    ordered = f"{_partition(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return counts.selectExpr(
-        "*",
-        f"sum(frequency) OVER ({ordered} AND UNBOUNDED FOLLOWING) AS trips",
-        f"sum(frequency) OVER ({ordered} AND CURRENT ROW) AS trips_so_far",
-    ).where(f"trips >= {min_trips}")
 
+def merged(histograms: str) -> str:
+    """One histogram of all the trips in an array of histograms. A value may have several entries."""
+    return f"sort_array(flatten({histograms}))"
 
-def median_of(value: str, window: str = "") -> str:
-    """The interpolated median, as an aggregate or over a window of `with_positions` rows."""
-    lower = f"min(IF(2 * trips_so_far >= trips, {value}, NULL)) {window}"
-    upper = f"min(IF(2 * trips_so_far > trips, {value}, NULL)) {window}"
-    return f"CAST(({lower} + {upper}) / 2 AS {MEDIAN_TYPE})"
 
+def _hundredths_at(position: str) -> str:
+    """The value at a position of the sorted group, counted from 0.
 
-def medians(
-    counts: DataFrame, keys: Sequence[str], value: str, name: str, min_trips: int = 1
-) -> DataFrame:
-    """One row per group of at least `min_trips`, with `trips` and its median under `name`."""
-    return (
-        with_positions(counts, keys, value, min_trips)
-        .groupBy(*keys, "trips")
-        .agg(F.expr(median_of(value)).alias(name))
-    )
+    The fold counts up from minus the position, and holds on to the entry that takes it past zero.
+    """
+    step = f"CASE WHEN at > 0 THEN at WHEN at + {_FREQUENCY} > 0 THEN entry ELSE at + {_FREQUENCY} END"
+    found = f"aggregate(histogram, -bigint({position}), (at, entry) -> {step})"
+    return f"shiftright({found}, {FREQUENCY_BITS})"
 
 
-def with_median(
-    counts: DataFrame, keys: Sequence[str], value: str, name: str, min_trips: int = 1
-) -> DataFrame:
-    """Like `medians`, but keeping the counts so that they can be compared with their median."""
-    median = median_of(value, f"OVER ({_partition(keys)})")
-    return with_positions(counts, keys, value, min_trips).selectExpr("*", f"{median} AS {name}")
+def median() -> str:
+    """The middle value, or the mean of the two middle values, as an exact decimal."""
+    middle = f"{_hundredths_at('(trips - 1) DIV 2')} + {_hundredths_at('trips DIV 2')}"
+    return f"CAST(({middle}) * 0.005 AS {MEDIAN_TYPE})"
 
 
-def percentiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, Decimal],
-    min_trips: int = 1,
-) -> DataFrame:
-    """One row per group with `trips` and one linearly interpolated percentile per fraction."""
+def percentile(fraction: Decimal) -> str:
+    """The linearly interpolated percentile, as a double."""
+    position = f"({fraction} * (trips - 1))"
+    below, above = _hundredths_at(f"floor({position})"), _hundredths_at(f"ceil({position})")
+    return f"double((1 - {position} % 1) * {below} + {position} % 1 * {above}) / 100"
 
-    def percentile(fraction: Decimal) -> str:
-        position = f"({fraction} * (trips - 1))"
-        below = f"min(IF(trips_so_far > floor({position}), {value}, NULL))"
-        above = f"min(IF(trips_so_far > ceil({position}), {value}, NULL))"
-        return f"double({below}) + double({above} - {below}) * double({position} % 1)"
 
-    return (
-        with_positions(counts, keys, value, min_trips)
-        .groupBy(*keys, "trips")
-        .agg(*(F.expr(percentile(fraction)).alias(name) for name, fraction in fractions.items()))
-    )
+def count_above(limit: str, histogram: str = "histogram") -> str:
+    """The number of values strictly above `limit`, which is evaluated once per row."""
+    count = f"""aggregate({histogram}, 0L, (total, entry) ->
+                    total + IF(shiftright(entry, {FREQUENCY_BITS}) > cut, {_FREQUENCY}, 0))"""
+    return f"transform(array(bigint(floor(100 * ({limit})))), cut -> {count})[0]"

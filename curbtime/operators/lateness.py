@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.operators import histograms
@@ -25,36 +25,50 @@ def duration_counts(trips: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     return histograms.value_counts(trips, keys, "duration_min")
 
 
-def route_medians(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
-    """Each supported route's `trips` and exact `median_min`."""
-    return histograms.medians(duration_counts(trips), ROUTE, "duration_min", "median_min", min_trips)
+def duration_histograms(
+    trips: DataFrame, keys: Sequence[str] = ROUTE, min_trips: int = MIN_ROUTE_TRIPS
+) -> DataFrame:
+    """One row per group of at least `min_trips`, with `trips` and the `histogram` of durations."""
+    return histograms.gather(duration_counts(trips, keys), keys, "duration_min", min_trips)
 
 
-def late_count(factor: Decimal, weight: str = "frequency") -> Column:
-    """The number of late trips, as an aggregate over duration counts that carry `median_min`."""
-    return F.expr(f"sum(IF(duration_min > {factor} * median_min, {weight}, 0))")
+def with_median(groups: DataFrame) -> DataFrame:
+    """Add the exact `median_min` to `duration_histograms`."""
+    return groups.selectExpr("*", f"{histograms.median()} AS median_min")
 
 
-def reliability_from_counts(
-    counts: DataFrame,
-    keys: Sequence[str] = ROUTE,
-    min_trips: int = MIN_ROUTE_TRIPS,
-    factor: Decimal = LATE_FACTOR,
-) -> DataFrame:
-    """Each group's `trips`, `median_min`, `late_trips` and `late_share` from duration counts."""
+def late_count(factor: Decimal | str, histogram: str = "histogram") -> str:
+    """The number of trips in a histogram that are late against the row's `median_min`."""
+    return histograms.count_above(f"{factor} * median_min", histogram)
+
+
+def with_reliability(groups: DataFrame, factor: Decimal = LATE_FACTOR) -> DataFrame:
+    """Add `median_min`, `late_trips` and `late_share` to `duration_histograms`."""
     return (
-        histograms.with_median(counts, keys, "duration_min", "median_min", min_trips)
-        .groupBy(*keys, "trips", "median_min")
-        .agg(late_count(factor).alias("late_trips"))
+        with_median(groups)
+        .selectExpr("*", f"{late_count(factor)} AS late_trips")
         .selectExpr("*", "late_trips / trips AS late_share")
     )
 
 
+def route_medians(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+    """Each supported route's `trips` and exact `median_min`."""
+    return with_median(duration_histograms(trips, ROUTE, min_trips)).drop("histogram")
+
+
+def reliability_from_counts(
+    counts: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, factor: Decimal = LATE_FACTOR
+) -> DataFrame:
+    """`route_reliability` from the routes' `duration_counts`."""
+    routes = histograms.gather(counts, ROUTE, "duration_min", min_trips)
+    return with_reliability(routes, factor).drop("histogram")
+
+
 def route_reliability(
     trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, factor: Decimal = LATE_FACTOR
 ) -> DataFrame:
-    """Every supported route's median and late share, from a single scan of the trips."""
-    return reliability_from_counts(duration_counts(trips), ROUTE, min_trips, factor)
+    """Each supported route's `trips`, `median_min`, `late_trips` and `late_share`, in one scan."""
+    return reliability_from_counts(duration_counts(trips), min_trips, factor)
 
 
 def judge_against(trips: DataFrame, medians: DataFrame, factor: Decimal = LATE_FACTOR) -> DataFrame:

@@ -48,14 +48,7 @@ def borough_flow_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .agg(F.expr("sum(frequency) AS frequency"), F.expr("sum(total_min) AS total_min"))
     )
-    rollup = (
-        histograms.with_positions(counts, ["level", *ends], "avg_speed_mph")
-        .groupBy("level", *ends, "trips")
-        .agg(
-            F.expr("double(sum(total_min)) / trips AS avg_duration_min"),
-            F.expr(histograms.median_of("avg_speed_mph")).alias("median_mph"),
-        )
-    )
+    rollup = histograms.gather(counts, ["level", *ends], "avg_speed_mph", totals=["total_min"])
     rollup = attach_zone(rollup, zones, "origin", "borough AS pickup_borough", how="left")
     rollup = attach_zone(rollup, zones, "destination", "borough AS dropoff_borough", how="left")
     return rollup.selectExpr(
@@ -63,8 +56,8 @@ def borough_flow_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "pickup_borough",
         "dropoff_borough",
         "trips",
-        "avg_duration_min",
-        "CAST(median_mph AS decimal(7,3)) AS median_speed_mph",
+        "double(total_min) / trips AS avg_duration_min",
+        f"CAST({histograms.median()} AS decimal(7,3)) AS median_speed_mph",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbtime.functions.filenames import file_month
 from curbtime.functions.numbers import exact_share, nan_to_null
 from curbtime.functions.times import month_number, month_start
+from curbtime.operators.file_lists import MAX_LISTED_FILES, file_numbers, list_files
 from curbtime.operators.gates import with_verdict
 from curbtime.operators.lateness import duration_counts
 from curbtime.schemas import TRIP_COLUMNS
@@ -16,18 +17,13 @@ from curbtime.storage.scratch import checkpointed
 NUMERIC_COLUMNS = [name for name, kind in TRIP_COLUMNS.items() if kind in ("bigint", "double")]
 
 
-def raw_column_profile(raw: DataFrame) -> DataFrame:
-    """Per file and numeric column: nulls, zeros, negatives, exact distinct count and range.
-
-    Everything is read off counts by value. Trip columns have few distinct values, so the map side
-    reduces sixteen rows per trip to a few thousand per task.
-    """
-    values = ", ".join(f"{position}, double({name})" for position, name in enumerate(NUMERIC_COLUMNS))
+def _column_profile(raw: DataFrame, key: str) -> DataFrame:
+    values = ", ".join(nan_to_null(f"double({name})") for name in NUMERIC_COLUMNS)
     return (
-        raw.selectExpr("source_file", f"stack({len(NUMERIC_COLUMNS)}, {values}) AS (position, value)")
-        .groupBy("source_file", "position", F.expr(f"{nan_to_null('value')} AS value"))
+        raw.selectExpr(key, f"posexplode(array({values})) AS (position, value)")
+        .groupBy(key, "position", "value")
         .count()
-        .groupBy("source_file", F.expr(f"array{tuple(NUMERIC_COLUMNS)}[position] AS column_name"))
+        .groupBy(key, F.expr(f"array{tuple(NUMERIC_COLUMNS)}[position] AS column_name"))
         .agg(
             F.expr("sum(count) AS raw_rows"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),
@@ -40,6 +36,19 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def raw_column_profile(raw: DataFrame, max_listed_files: int = MAX_LISTED_FILES) -> DataFrame:
+    """Per file and numeric column: nulls, zeros, negatives, exact distinct count and range.
+
+    Everything is read off counts by value. Trip columns have few distinct values, so the map side
+    reduces sixteen rows per trip to a few thousand per task.
+    """
+    if (names := list_files(raw, max_listed_files)) is None:
+        return _column_profile(raw, "source_file")
+    numbers = file_numbers(raw.sparkSession, names)
+    profile = _column_profile(raw.join(numbers, "source_file"), "file_no")
+    return numbers.join(profile, "file_no").drop("file_no")
+
+
 def vendor_quality(raw: DataFrame) -> DataFrame:
     """Per file and meter vendor: rejected rows, unknown passenger counts and records held back.
 

@@ -71,7 +71,8 @@ def rank_slow_zones(
     ).selectExpr("hour(pickup_ts) AS pickup_hour", "name_id", "avg_speed_mph")
     counts = histograms.value_counts(named, keys, "avg_speed_mph")
     slowest = (
-        histograms.medians(counts, keys, "avg_speed_mph", "median_mph", min_trips)
+        histograms.gather(counts, keys, "avg_speed_mph", min_trips)
+        .selectExpr(*keys, "trips", f"{histograms.median()} AS median_mph")
         .selectExpr("*", "rank() OVER (PARTITION BY pickup_hour ORDER BY median_mph) AS place")
         .where(f"place <= {top}")
     )

@@ -16,11 +16,11 @@ from curbtime.functions.numbers import exact_share
 from curbtime.operators import histograms
 from curbtime.operators.lateness import (
     MIN_ROUTE_TRIPS,
-    duration_counts,
+    duration_histograms,
     late_count,
     lateness_by,
-    reliability_from_counts,
-    route_medians,
+    with_median,
+    with_reliability,
 )
 from curbtime.schemas import ROUTE
 
@@ -36,14 +36,22 @@ def route_hour_reliability(
     """Lateness against the median of the same route and hour.
 
     A predictably slow hour has a high `hour_factor`, its median over the route's, but a low
-    `late_share`; an unpredictable one has a high share.
+    `late_share`; an unpredictable one has a high share. The route's histogram is merged from those
+    of its 24 hours, so the trips are scanned once.
     """
-    keys = [*ROUTE, "pickup_hour"]
-    counts = duration_counts(trips.selectExpr("*", "hour(pickup_ts) AS pickup_hour"), keys)
-    routes = route_medians(trips, min_trips).selectExpr(*ROUTE, "median_min AS route_min")
+    hourly = trips.selectExpr("*", "hour(pickup_ts) AS pickup_hour")
+    hour = "struct(pickup_hour, trips, median_min, late_trips, late_share)"
     return (
-        reliability_from_counts(counts, keys, min_hour_trips)
-        .join(F.broadcast(routes), ROUTE)
+        with_reliability(duration_histograms(hourly, [*ROUTE, "pickup_hour"], min_trips=1))
+        .groupBy(*ROUTE)
+        .agg(
+            F.expr(f"collect_list({hour}) FILTER (WHERE trips >= {min_hour_trips}) AS hours"),
+            F.expr("sum(trips) AS trips"),
+            F.expr(f"{histograms.merged('collect_list(histogram)')} AS histogram"),
+        )
+        .where(f"trips >= {min_trips}")
+        .selectExpr(*ROUTE, "hours", f"{histograms.median()} AS route_min")
+        .selectExpr(*ROUTE, "inline(hours)", "route_min")
         .selectExpr("*", "double(median_min) / double(route_min) AS hour_factor")
         .drop("route_min")
     )
@@ -73,10 +81,16 @@ def worst_hour_per_route(judged: DataFrame, min_hour_trips: int = MIN_HOUR_TRIPS
 
 def route_buffer_times(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """Each route's exact duration percentiles, and how much extra time a rider must allow."""
-    fractions = {f"p{percent}_min": Decimal(percent) / 100 for percent in (10, 50, 80, 95)}
-    return histograms.percentiles(
-        duration_counts(trips), ROUTE, "duration_min", fractions, min_trips
-    ).selectExpr("*", "p95_min / p50_min AS buffer_factor", "p95_min / p10_min AS planning_factor")
+    percentiles = (
+        f"{histograms.percentile(Decimal(percent) / 100)} AS p{percent}_min"
+        for percent in (10, 50, 80, 95)
+    )
+    factors = ["p95_min / p50_min AS buffer_factor", "p95_min / p10_min AS planning_factor"]
+    return (
+        duration_histograms(trips, ROUTE, min_trips)
+        .selectExpr(*ROUTE, "trips", *percentiles)
+        .selectExpr("*", *factors)
+    )
 
 
 def route_direction_gap(reliability: DataFrame) -> DataFrame:
@@ -126,24 +140,14 @@ def late_threshold_sweep(
     trips: DataFrame, factors: Sequence[Decimal] = SWEEP_FACTORS, min_trips: int = MIN_ROUTE_TRIPS
 ) -> DataFrame:
     """Each route's late share and dense rank under several lateness factors, from one scan."""
-    tallies = (
-        F.struct(
-            F.expr(f"CAST({factor} AS decimal(3,2)) AS factor"),
-            late_count(factor).alias("late_trips"),
-        )
-        for factor in factors
-    )
+    each_factor = f"explode(CAST(array({', '.join(map(str, factors))}) AS array<decimal(3,2)>))"
     order = exact_share("late_trips", "trips")
     return (
-        histograms.with_median(duration_counts(trips), ROUTE, "duration_min", "median_min", min_trips)
-        .groupBy(*ROUTE, "trips")
-        .agg(F.array(*tallies).alias("tallies"))
-        .selectExpr(*ROUTE, "trips", "inline(tallies)")
+        with_median(duration_histograms(trips, ROUTE, min_trips))
+        .selectExpr("*", f"{each_factor} AS factor")
+        .selectExpr(*ROUTE, "factor", "trips", f"{late_count('factor')} AS late_trips")
         .selectExpr(
-            *ROUTE,
-            "factor",
-            "trips",
-            "late_trips",
+            "*",
             "late_trips / trips AS late_share",
             f"dense_rank() OVER (PARTITION BY factor ORDER BY {order} DESC) AS chronic_rank",
         )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from curbtime.operators.gates import null_nans
 from curbtime.operators.lateness import LATE_FACTOR, MIN_ROUTE_TRIPS
 from curbtime.operators.reports import MIN_ZONE_HOUR_TRIPS
-from curbtime.schemas import ROUTE, TRIP_COLUMNS
+from curbtime.schemas import LAST_LOCATION_ID, TRIP_COLUMNS
 
-# A route is summarised by the quantiles 1/200 to 199/200, each within 1/500 of its true rank.
-_QUANTILE_STEPS = 200
-_QUANTILE_ACCURACY = 500
+# KLL sketches of these sizes stay under 30 kB and 12 kB, and err by up to 0.3% and 0.7% in rank.
+_DURATION_SKETCH_SIZE = 1000
+_SPEED_SKETCH_SIZE = 400
 
-# A KLL sketch of this size takes a few kilobytes and errs by about 0.7% in rank.
-_KLL_SIZE = 400
+# A route's late share is read off this many equal steps of its quantiles.
+_QUANTILE_STEPS = 400
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -32,25 +32,35 @@ def approx_route_reliability(
 
     The late share is the share of the route's quantiles that lie beyond the limit.
     """
-    steps = _QUANTILE_STEPS
+    steps, radix = _QUANTILE_STEPS, LAST_LOCATION_ID + 1
     fractions = ", ".join(f"{step / steps}D" for step in range(1, steps))
-    sketch = f"percentile_approx(double(duration_min), array({fractions}), {_QUANTILE_ACCURACY})"
-    beyond = f"CAST(minutes AS decimal(8,2)) > {factor} * CAST(median_min AS decimal(8,2))"
+    hundredths = "bigint(rint(double(duration_min) * 100))"
+    beyond = f"size(filter(quantiles, duration -> duration > {factor} * quantiles[{steps // 2 - 1}]))"
+    # Building many sketches sorts by group, which is a radix sort only if the key is one number.
     return (
-        trips.groupBy(*ROUTE)
-        .agg(F.expr("count(*) AS trips"), F.expr(f"{sketch} AS quantiles"))
+        trips.groupBy(F.expr(f"pu_location_id * {radix} + do_location_id AS route"))
+        .agg(
+            F.expr("count(*) AS trips"),
+            F.expr(f"kll_sketch_agg_bigint({hundredths}, {_DURATION_SKETCH_SIZE}) AS sketch"),
+        )
         .where(f"trips >= {min_trips}")
-        .selectExpr("*", f"element_at(quantiles, {steps // 2}) AS median_min")
-        .selectExpr("*", f"size(filter(quantiles, minutes -> {beyond})) / {steps} AS late_share")
-        .drop("quantiles")
+        .selectExpr("*", f"kll_sketch_get_quantile_bigint(sketch, array({fractions})) AS quantiles")
+        .selectExpr(
+            f"smallint(route DIV {radix}) AS pu_location_id",
+            f"smallint(route % {radix}) AS do_location_id",
+            "trips",
+            f"quantiles[{steps // 2 - 1}] / 100 AS median_min",
+            f"{beyond} / {steps} AS late_share",
+        )
     )
 
 
 def speed_summaries(trips: DataFrame) -> DataFrame:
-    """One mergeable sketch of speeds per file, pickup location and hour."""
-    return trips.groupBy("source_file", "pu_location_id", F.expr("hour(pickup_ts) AS pickup_hour")).agg(
+    """One mergeable sketch of speeds per pickup location, hour and file."""
+    hour = F.expr("hour(pickup_ts) AS pickup_hour")
+    return trips.groupBy("pu_location_id", hour, "source_file").agg(
         F.expr("count(*) AS trips"),
-        F.expr(f"kll_sketch_agg_double(double(avg_speed_mph), {_KLL_SIZE}) AS sketch"),
+        F.expr(f"kll_sketch_agg_double(double(avg_speed_mph), {_SPEED_SKETCH_SIZE}) AS sketch"),
     )
 
 
@@ -64,7 +74,7 @@ def speed_percentiles(summaries: DataFrame, min_trips: int = MIN_ZONE_HOUR_TRIPS
         summaries.groupBy(*_ZONE_HOUR)
         .agg(
             F.expr("sum(trips) AS trips"),
-            F.expr(f"kll_merge_agg_double(sketch, {_KLL_SIZE}) AS sketch"),
+            F.expr(f"kll_merge_agg_double(sketch, {_SPEED_SKETCH_SIZE}) AS sketch"),
         )
         .where(f"trips >= {min_trips}")
         .selectExpr(*_ZONE_HOUR, "trips", *estimates)

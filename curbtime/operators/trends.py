@@ -17,9 +17,10 @@ from curbtime.operators import histograms
 from curbtime.operators.lateness import (
     LATE_FACTOR,
     MIN_ROUTE_TRIPS,
-    duration_counts,
+    duration_histograms,
     late_count,
     lateness_by,
+    with_median,
 )
 from curbtime.operators.reports import monthly_totals, monthly_trend_from_totals
 from curbtime.schemas import ROUTE
@@ -69,26 +70,34 @@ def trailing_baseline_lateness(
 ) -> DataFrame:
     """Each pair's monthly lateness against the median of its previous `months` calendar months.
 
-    Later months never change a row. Each month's duration counts go to their own month, to be
-    judged, and to the following months as baseline; one window then does both jobs.
+    Later months never change a row. The baseline is merged from the earlier months' histograms, so
+    no trip or count is copied into several windows.
     """
     keys = [*ROUTE, "month"]
-    spread = (
-        duration_counts(trips.selectExpr("*", _PICKUP_MONTH), keys)
-        .selectExpr("*", f"explode(sequence(0, {months})) AS ahead")
+    before = f"""OVER (PARTITION BY pu_location_id, do_location_id ORDER BY number
+                       RANGE BETWEEN {months} PRECEDING AND 1 PRECEDING)"""
+    baselines = (
+        duration_histograms(trips.selectExpr("*", _PICKUP_MONTH), keys, min_trips=1)
+        .selectExpr("*", f"{month_number('month')} AS number")
         .selectExpr(
-            *ROUTE,
-            "add_months(month, ahead) AS month",
-            "duration_min",
-            "IF(ahead = 0, 0, frequency) AS frequency",
-            "IF(ahead = 0, frequency, 0) AS judged",
+            *keys,
+            "trips AS own_trips",
+            "histogram AS own_histogram",
+            f"sum(trips) {before} AS trips",
+            f"collect_list(histogram) {before} AS earlier",
         )
+        .where(f"trips >= {min_baseline_trips}")
+        .selectExpr("*", f"{histograms.merged('earlier')} AS histogram")
     )
     return (
-        histograms.with_median(spread, keys, "duration_min", "median_min", min_baseline_trips)
-        .where("judged > 0")
-        .groupBy(*keys, F.expr("trips AS baseline_trips"), F.expr("median_min AS baseline_median_min"))
-        .agg(F.expr("sum(judged) AS trips"), late_count(factor, "judged").alias("late_trips"))
+        with_median(baselines)
+        .selectExpr(
+            *keys,
+            "trips AS baseline_trips",
+            "median_min AS baseline_median_min",
+            "own_trips AS trips",
+            f"{late_count(factor, 'own_histogram')} AS late_trips",
+        )
         .selectExpr("*", "late_trips / trips AS late_share")
     )
 

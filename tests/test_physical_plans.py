@@ -34,6 +34,7 @@ def explain(capsys):
         reports.unreliable_routes,
         reports.monthly_trend,
         routes.route_buffer_times,
+        routes.route_hour_reliability,
         routes.route_direction_gap,
         routes.late_threshold_sweep,
         trends.trailing_baseline_lateness,

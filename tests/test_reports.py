@@ -8,8 +8,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from curbtime.operators import duplicates, fares, histograms, lateness, reports, trends
-from curbtime.plans.quality import REVERSED_FARES_SQL
+from curbtime.operators import duplicates, fares, histograms, lateness, profiling, reports, trends
+from curbtime.plans.quality import RAW_COLUMN_PROFILE_SQL, REVERSED_FARES_SQL
 from curbtime.session import local_table
 from curbtime.sources.tables import Tables
 from tests.builders import FEBRUARY, JANUARY, MARCH, raw_frame, trip, trips_frame, values, zones_frame
@@ -91,19 +91,25 @@ def test_the_calendar_trend_shows_missing_months_and_drops_stray_dates(spark):
     ]
 
 
-def test_percentiles_from_counts_equal_those_of_the_sorted_values(spark):
+def test_statistics_of_histograms_equal_those_of_the_values(spark):
     random = np.random.default_rng(1)
-    groups = {size: random.integers(100, 130, size) for size in (1, 2, 3, 4, 11, 200, 201)}
+    groups = {size: random.integers(0, 30, size) * 801 for size in (1, 2, 3, 4, 11, 200, 201)}
     rows = [(size, Decimal(int(value)) / 100) for size, group in groups.items() for value in group]
-    counts = histograms.value_counts(local_table(spark, rows, "size int, x decimal(8,2)"), ["size"], "x")
-    fractions = {"least": Decimal(0), "low": Decimal("0.37"), "most": Decimal(1)}
-    found = histograms.percentiles(counts, ["size"], "x", fractions).join(
-        histograms.medians(counts, ["size"], "x", "middle"), ["size", "trips"]
-    )
-    assert {row.size: [float(value) for value in row[2:]] for row in found.collect()} == {
-        size: pytest.approx(np.quantile(group, [0, 0.37, 1, 0.5]) / 100)
-        for size, group in groups.items()
-    }
+    table = local_table(spark, rows, "size int, x decimal(8,2)")
+    gathered = histograms.gather(histograms.value_counts(table, ["size"], "x"), ["size"], "x")
+    statistics = [histograms.percentile(Decimal(fraction)) for fraction in ("0", "0.37", "1")]
+    statistics += [histograms.median(), histograms.count_above("80.10")]
+    for size, *found in gathered.selectExpr("size", *statistics).collect():
+        expected = [*np.quantile(groups[size], [0, 0.37, 1, 0.5]) / 100, sum(groups[size] > 8010)]
+        assert list(map(float, found)) == pytest.approx(expected)
+
+
+def test_a_route_of_trillions_of_trips_is_judged_exactly(spark):
+    half = 3 * 10**12
+    rows = [(1, 2, Decimal(10), half), (1, 2, Decimal("10.01"), half - 1), (1, 2, Decimal(240), 1)]
+    ddl = "pu_location_id int, do_location_id int, duration_min decimal(8,2), frequency bigint"
+    routes = lateness.reliability_from_counts(local_table(spark, rows, ddl))
+    assert values(routes, "trips", "median_min", "late_trips") == [(2 * half, "10.005", 1)]
 
 
 @pytest.mark.parametrize("max_listed_files", [0, duplicates.MAX_LISTED_FILES])
@@ -133,3 +139,8 @@ def test_a_redelivery_is_compared_as_a_multiset(spark, max_listed_files):
 def test_reversals_match_alike_when_too_many_to_broadcast(spark, awkward_tables):
     restated = fares.reversed_fares(Tables(spark, awkward_tables).raw(), max_broadcast=0)
     assert_matches_sql(restated, REVERSED_FARES_SQL, awkward_tables)
+
+
+def test_columns_are_profiled_alike_when_files_are_too_many_to_list(spark, awkward_tables):
+    profile = profiling.raw_column_profile(Tables(spark, awkward_tables).raw(), max_listed_files=0)
+    assert_matches_sql(profile, RAW_COLUMN_PROFILE_SQL, awkward_tables)
