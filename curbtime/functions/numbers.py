@@ -23,7 +23,7 @@ def two_places(value: str, decimal_type: str) -> str:
     """Round a double to a two-place decimal, halves away from zero; null if it does not fit.
 
     The double 1.005 lies a hair below the half but reads as 1.005, so it gives 1.01. Only values
-    near a half are printed to settle that; the others round in floating point, which is far cheaper.
+    near a half are printed to settle that; the others round cheaply in floating point.
     """
     nearest = f"rint({value} * 100)"
     is_plain = f"abs({value} * 100 - {nearest}) < 0.499D AND abs({value}) < 1e9D"
@@ -48,6 +48,6 @@ def exact_mean(total: str, count: str) -> str:
 def round_mean(value: str, decimal_type: str = "decimal(8,2)") -> str:
     """Round an `exact_mean`, or a mean or difference of such, to two places.
 
-    Dropping two guard digits first restores exact halves that repeating decimals fall just short of.
+    Dropping two guard digits first restores the exact halves that repeating decimals just miss.
     """
     return f"CAST(round(round({value}, 20), 2) AS {decimal_type})"

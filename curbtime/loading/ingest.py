@@ -179,9 +179,8 @@ class _Run:
     def _validate(self, batch: Sequence[Request]) -> list[Delivery]:
         """A delivery per request. That of a file to be skipped has neither rows nor a problem."""
         present = set(self.folder.files("*"))
-        to_load = self.folder.inspect(
-            name for name, force in batch if name in present and (force or not self.is_completed(name))
-        )
+        due = (name for name, force in batch if force or not self.is_completed(name))
+        to_load = self.folder.inspect(name for name in due if name in present)
         return [
             to_load.get(name, Delivery(name, problem=None if name in present else "is not there"))
             for name, _ in batch

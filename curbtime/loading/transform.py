@@ -30,7 +30,9 @@ def _rebuild(
     return counts
 
 
-def rebuild_clean(warehouse: Warehouse, source_files: Iterable[str] | None = None) -> dict[str, int]:
+def rebuild_clean(
+    warehouse: Warehouse, source_files: Iterable[str] | None = None
+) -> dict[str, int]:
     """Replace the clean rows of some files, or of all, and return each file's clean row count.
 
     The new rows are checked against the table's constraints before they are published. A file none

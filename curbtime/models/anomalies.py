@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ _TERMS = (
     Term(("origin", "destination"), 1),
 )
 
+_SHOWN = ("source_file", "pickup_ts", *ROUTE, "trip_distance_mi", "duration_min", "fare_amount")
+
 # Added to each variance, so that a measure which never varies can still be divided by.
 _VARIANCE_FLOOR = 1e-4
 
@@ -54,7 +57,8 @@ class AnomalyModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> AnomalyModel:
         expected = EffectsModel.fit(trips, _MEASURES, _TERMS)
-        products = (f"coalesce(avg(coalesce({a} * {b}, 0)), 0)" for a in _MEASURES for b in _MEASURES)
+        pairs = product(_MEASURES, repeat=2)
+        products = (f"coalesce(sum({first} * {second}) / count(*), 0)" for first, second in pairs)
         moments = _residuals(expected, trips).selectExpr(*products).collect()[0]
         identity = np.eye(len(_MEASURES))
         covariance = np.reshape(list(moments), identity.shape) + _VARIANCE_FLOOR * identity
@@ -71,12 +75,13 @@ class AnomalyModel:
         squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in surprises)
         largest = f"greatest({', '.join(f'abs({name})' for name in surprises)})"
         causes = " ".join(f"WHEN abs({name}_surprise) THEN '{name}'" for name in _MEASURES)
-        shown = ["source_file", "pickup_ts", *ROUTE, "trip_distance_mi", "duration_min", "fare_amount"]
         return (
-            _residuals(self.expected, trips.select(*shown))
-            .selectExpr(*shown, *(f"{value} AS {name}" for name, value in surprises.items()))
+            _residuals(self.expected, trips.select(*_SHOWN))
+            .selectExpr(*_SHOWN, *(f"{value} AS {name}" for name, value in surprises.items()))
             .selectExpr(
-                "*", f"sqrt({squares}) AS anomaly_score", f"CASE {largest} {causes} END AS main_cause"
+                "*",
+                f"sqrt({squares}) AS anomaly_score",
+                f"CASE {largest} {causes} END AS main_cause",
             )
             .selectExpr("*", f"anomaly_score > {threshold}D AS is_anomalous")
         )

@@ -6,13 +6,17 @@ minutes gives a typical time rather than a mean that long delays drag up.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.models.effects import EffectsModel, Term
-from curbtime.models.evaluation import Evaluation, Split, median_duration, record_metrics, saved_copy
+from curbtime.models.evaluation import (
+    Evaluation,
+    Split,
+    duration_quantile,
+    record_metrics,
+    saved_copy,
+)
 from curbtime.operators.gates import MAX_MINUTES, MIN_MINUTES
 from curbtime.operators.lateness import MIN_ROUTE_TRIPS
 from curbtime.schemas import ROUTE
@@ -20,6 +24,7 @@ from curbtime.storage.scratch import checkpointed
 
 _TIME_OF_WEEK = Term(("weekend", "hour"), 20)
 _LOCAL_RUSH = Term(("origin", "day_part"), 50)
+_ROUTE_MARGIN = Term(("origin", "destination"), 50)
 
 # Without a distance, the pair itself says the most about a trip, and one trip already counts.
 _PLACES = (Term(("origin",), 5), Term(("destination",), 5), Term(("origin", "destination"), 1))
@@ -36,7 +41,7 @@ def _absolute_errors(prediction: str, training: DataFrame) -> dict[str, str]:
     return {
         "test_trips": "count(*)",
         "mean_absolute_error": f"avg(abs(duration_min - {prediction}))",
-        "baseline_error": f"avg(abs(duration_min - {median_duration(training)}D))",
+        "baseline_error": f"avg(abs(duration_min - {duration_quantile(training, 0.5)}D))",
     }
 
 
@@ -61,18 +66,36 @@ def evaluate_duration(split: Split, path: str) -> Evaluation:
     return Evaluation(scored, record_metrics(scored, path, **errors))
 
 
-def _quantile(rows: DataFrame, value: str, fraction: float) -> float:
-    """A quantile, to three places, from counts by rounded value; 0 without rows."""
-    counts = rows.groupBy(F.expr(f"rint(double({value}) * 1000) / 1000 AS value")).count()
-    return counts.selectExpr(f"coalesce(percentile(value, {fraction}D, count), 0)").collect()[0][0]
+def _margins(typical: EffectsModel, training: DataFrame, coverage: float) -> DataFrame:
+    """Per route: `trips`, and the excess log time that `coverage` of them stay within."""
+    excess = "rint((ln(duration_min) - log_minutes) * 100) / 100"
+    return (
+        typical.predict(training)
+        .groupBy(F.expr(f"{_ROUTE_MARGIN.level} AS level"), F.expr(f"{excess} AS excess"))
+        .count()
+        .groupBy("level")
+        .agg(
+            F.expr("sum(count) AS trips"),
+            F.expr(f"percentile(excess, {coverage}D, count) AS margin"),
+        )
+    )
 
 
 def fit_time_budget(training: DataFrame, coverage: float = 0.9) -> EffectsModel:
-    """Learn typical times without distances, plus the margin that covers `coverage` of trips."""
+    """Learn typical times without distances, plus margins that cover `coverage` of the trips.
+
+    Unreliable routes need wider margins, so each has its own, shrunk towards that of the usual
+    route. No route weighs more in the latter for being busy.
+    """
     terms = [_TIME_OF_WEEK, *_PLACES, _LOCAL_RUSH]
     typical = EffectsModel.fit(training, {"log_minutes": "ln(duration_min)"}, terms)
-    margin = _quantile(typical.predict(training), "ln(duration_min) - log_minutes", coverage)
-    return replace(typical, means={"log_minutes": typical.means["log_minutes"] + margin})
+    trust = f"(trips - 1) / (trips + {_ROUTE_MARGIN.prior_trips}D)"
+    margins = checkpointed(_margins(typical, training, coverage).withColumn("trust", F.expr(trust)))
+    mean_margin = "coalesce(try_divide(sum(trust * trust * margin), sum(trust * trust)), 0)"
+    ((usual,),) = margins.selectExpr(mean_margin).collect()
+    own = margins.selectExpr("level", f"trust * (margin - {usual}D) AS log_minutes")
+    means = {"log_minutes": typical.means["log_minutes"] + usual}
+    return EffectsModel(means, [*terms, _ROUTE_MARGIN], [*typical.effects, own])
 
 
 def predict_time_budget(model: EffectsModel, trips: DataFrame) -> DataFrame:
@@ -96,7 +119,7 @@ def evaluate_time_budget(split: Split, path: str, coverage: float = 0.9) -> Eval
         test_trips="count(*)",
         coverage="avg(int(duration_min <= budget_min))",
         mean_loss=pinball_loss("budget_min"),
-        baseline_loss=pinball_loss(f"{_quantile(split.training, 'duration_min', coverage)}D"),
+        baseline_loss=pinball_loss(f"{duration_quantile(split.training, coverage)}D"),
     )
     return Evaluation(scored, metrics)
 
@@ -104,8 +127,9 @@ def evaluate_time_budget(split: Split, path: str, coverage: float = 0.9) -> Eval
 def _thin_pairs(training: DataFrame, min_trips: int) -> DataFrame:
     """The pairs of known locations, at most 70,225, that have under `min_trips` training trips."""
     counts = checkpointed(training.groupBy(*ROUTE).agg(F.expr("count(*) AS training_trips")))
+    known = "array_union(collect_set(pu_location_id), collect_set(do_location_id))"
     return (
-        counts.selectExpr("array_union(collect_set(pu_location_id), collect_set(do_location_id)) AS ids")
+        counts.selectExpr(f"{known} AS ids")
         .selectExpr("explode(ids) AS pu_location_id", "ids")
         .selectExpr("pu_location_id", "explode(ids) AS do_location_id")
         .join(F.broadcast(counts), ROUTE, "left")

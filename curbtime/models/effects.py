@@ -9,12 +9,12 @@ never seen has no effect, so every trip gets a prediction.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtime.storage.folders import Folder, literal_path
@@ -48,6 +48,30 @@ class Term(NamedTuple):
         return f"int({first}) * {_FEATURE_RANGE} + int({second})"
 
 
+def _cells(trips: DataFrame, targets: Mapping[str, str], terms: Sequence[Term]) -> DataFrame:
+    """Per combination of levels, each target's count and the sum that is still `_unexplained`."""
+    levels = (F.expr(f"{term.level} AS level_{i}") for i, term in enumerate(terms))
+    counts = (f"count({value}) AS {name}_count" for name, value in targets.items())
+    sums = (f"sum(double({value})) AS {name}_unexplained" for name, value in targets.items())
+    return trips.groupBy(*levels).agg(*map(F.expr, [*counts, *sums]))
+
+
+def _mean_residuals(targets: Iterable[str], prior_trips: float) -> Iterator[Column]:
+    """Each target's mean residual, as if `prior_trips` more trips had none."""
+    for name in targets:
+        mean = f"sum({name}_unexplained) / (sum({name}_count) + {prior_trips}D)"
+        yield F.expr(f"coalesce({mean}, 0) AS {name}")
+
+
+def _subtract(cells: DataFrame, targets: Collection[str]) -> DataFrame:
+    """Take the effects, held in columns named after the targets, off what is unexplained."""
+    rest = {
+        f"{name}_unexplained": F.expr(f"{name}_unexplained - {name}_count * {name}")
+        for name in targets
+    }
+    return cells.withColumns(rest).drop(*targets)
+
+
 @dataclass(frozen=True)
 class EffectsModel:
     """For each target its mean, and for each term a table of (`level`, one effect per target)."""
@@ -57,28 +81,18 @@ class EffectsModel:
     effects: Sequence[DataFrame]
 
     @classmethod
-    def fit(cls, trips: DataFrame, targets: Mapping[str, str], terms: Sequence[Term]) -> EffectsModel:
+    def fit(cls, trips: DataFrame, targets: Mapping[str, str], terms: Sequence[Term]) -> Self:
         """Fit the expressions `targets`, by name. A trip whose target is null is skipped for it."""
-        cells = checkpointed(
-            trips.groupBy(*(F.expr(f"{term.level} AS level_{i}") for i, term in enumerate(terms))).agg(
-                *(F.expr(f"count({value}) AS {name}_count") for name, value in targets.items()),
-                *(F.expr(f"sum(double({value})) AS {name}_left") for name, value in targets.items()),
-            )
-        )
-        overall = (f"coalesce(sum({name}_left) / sum({name}_count), 0) AS {name}" for name in targets)
-        means = cells.selectExpr(*overall).collect()[0].asDict()
-        explained = {f"{name}_left": F.expr(f"{name}_left - {name}_count * {name}") for name in targets}
-        cells = cells.withColumns({name: F.lit(mean) for name, mean in means.items()})
+        cells = checkpointed(_cells(trips, targets, terms))
+        means = cells.agg(*_mean_residuals(targets, prior_trips=0)).collect()[0].asDict()
+        cells = _subtract(cells.withColumns({name: F.lit(means[name]) for name in means}), targets)
         effects = []
         for i, term in enumerate(terms):
-            cells = cells.withColumns(explained).drop("level", *targets)
-            cells = cells.withColumnRenamed(f"level_{i}", "level")
-            shrunk = (
-                f"coalesce(sum({name}_left) / (sum({name}_count) + {term.prior_trips}D), 0) AS {name}"
-                for name in targets
-            )
-            effects.append(checkpointed(cells.groupBy("level").agg(*map(F.expr, shrunk))))
-            cells = cells.join(F.broadcast(effects[-1]), "level")
+            level = f"level_{i}"
+            fitted = cells.groupBy(level).agg(*_mean_residuals(targets, term.prior_trips))
+            fitted = checkpointed(fitted)
+            cells = _subtract(cells.join(F.broadcast(fitted), level), targets)
+            effects.append(fitted.withColumnRenamed(level, "level"))
         return cls(means, terms, effects)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +116,7 @@ class EffectsModel:
         Folder(effects.sparkSession, path).add_text("model.json", json.dumps(description))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> EffectsModel:
+    def load(cls, spark: SparkSession, path: str) -> Self:
         description = json.loads(Folder(spark, path).read_text("model.json"))
         means = description["means"]
         terms = [Term(tuple(features), prior) for features, prior in description["terms"]]

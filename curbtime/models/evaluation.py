@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.models.effects import EffectsModel
-from curbtime.operators.lateness import duration_histograms, with_median
+from curbtime.operators.histograms import percentile
+from curbtime.operators.lateness import duration_histograms
 from curbtime.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,11 @@ def saved_copy(model: EffectsModel, path: str) -> EffectsModel:
     return EffectsModel.load(model.effects[0].sparkSession, path)
 
 
-def median_duration(trips: DataFrame) -> float:
-    """The exact median duration of all trips, the baseline to beat; 0 without trips."""
-    medians = with_median(duration_histograms(trips, keys=[], min_trips=1)).select("median_min")
-    return next((float(row.median_min) for row in medians.collect()), 0.0)
+def duration_quantile(trips: DataFrame, fraction: float) -> float:
+    """An exact quantile of all durations, the baseline to beat; 0 without trips."""
+    overall = duration_histograms(trips, keys=[], min_trips=1)
+    found = overall.selectExpr(percentile(Decimal(str(fraction)))).collect()
+    return found[0][0] if found else 0.0
 
 
 def record_metrics(scored: DataFrame, path: str, **aggregates: str) -> dict[str, float | None]:

@@ -41,9 +41,10 @@ def forecast_speed(model: EffectsModel, hours: DataFrame) -> DataFrame:
 def evaluate_speed_forecast(split: Split, path: str) -> Evaluation:
     """Fit, save at `path` and forecast each hour that has test trips, against the mean speed."""
     model = saved_copy(fit_speed_forecast(split.training), path)
-    actual = split.test.groupBy(
-        F.expr("date(pickup_ts) AS pickup_date"), F.expr("hour(pickup_ts) AS pickup_hour")
-    ).agg(F.expr("count(*) AS trips"), F.expr("double(sum(avg_speed_mph)) / count(*) AS actual_mph"))
+    hours = map(F.expr, ["date(pickup_ts) AS pickup_date", "hour(pickup_ts) AS pickup_hour"])
+    actual = split.test.groupBy(*hours).agg(
+        F.expr("count(*) AS trips"), F.expr("double(sum(avg_speed_mph)) / count(*) AS actual_mph")
+    )
     scored = checkpointed(forecast_speed(model, actual))
     metrics = record_metrics(
         scored,
@@ -64,8 +65,9 @@ class Clustering(NamedTuple):
 
 def _speed_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Per pickup zone, the mean speeds of the six parts of the day over its overall mean speed."""
+    overall = "(double(sum(total)) / sum(trips))"
     relative = ", ".join(
-        f"max(IF(day_part = {part}, double(total) / trips, NULL)) / (double(sum(total)) / sum(trips))"
+        f"max(IF(day_part = {part}, double(total) / trips, NULL)) / {overall}"
         for part in _DAY_PARTS
     )
     return (
@@ -105,7 +107,8 @@ def zone_speed_clusters(
     after its least location id.
     """
     # At most 265 rows; in one fixed order, the random start is the same on any cluster.
-    profiles = _speed_profiles(trips, min_trips).repartition(1).sortWithinPartitions("pu_location_id")
+    profiles = _speed_profiles(trips, min_trips).repartition(1)
+    profiles = profiles.sortWithinPartitions("pu_location_id")
     cluster = "OVER (PARTITION BY prediction)"
     centre = ", ".join(f"avg(profile[{part}]) {cluster}" for part in _DAY_PARTS)
     squares = " + ".join(f"pow(profile[{part}] - centre[{part}], 2)" for part in _DAY_PARTS)

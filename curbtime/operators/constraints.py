@@ -48,7 +48,7 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def enforce(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `ConstraintError`, naming every broken rule, unless `rows` obey `spec`."""
     breaches = " OR ".join(_row_rules(spec).values())
-    # Without a key to compare, file statistics can usually rule out a breach before any row is read.
+    # Without a key to compare, file statistics can usually rule out a breach with no row read.
     if not breaches or (spec.primary_key is None and not rows.where(breaches).count()):
         return
     counts = count_violations(rows, spec).collect()[0].asDict()

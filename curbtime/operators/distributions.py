@@ -134,9 +134,8 @@ def route_rank_stability(
             rows = []
             for route, durations, frequencies in _each_route(batch):
                 random = np.random.default_rng([seed, *route])
-                rows.append(
-                    (*route, *resample_late_counts(durations, frequencies, ratio, resamples, random))
-                )
+                counts = resample_late_counts(durations, frequencies, ratio, resamples, random)
+                rows.append((*route, *counts))
             yield pd.DataFrame(rows)
 
     place = "rank() OVER (PARTITION BY resample ORDER BY late / trips DESC)"

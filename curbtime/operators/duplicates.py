@@ -70,7 +70,9 @@ def redelivery_diff(
     return (
         null_nans(sides)
         .groupBy(*RAW_TRIPS.names)
-        .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS delivered"))
+        .agg(
+            F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS delivered")
+        )
         .groupBy("source_file")
         .agg(
             F.expr("sum(stored) AS stored_rows"),

@@ -52,7 +52,8 @@ def fastest_zone_paths(medians: DataFrame) -> DataFrame:
     paths = routes.selectExpr(
         f"""stack(3, pu_location_id, do_location_id, bigint(direct_min * 1000) * {_LEG_RADIX} + 1,
                      pu_location_id, pu_location_id, 0L,
-                     do_location_id, do_location_id, 0L) AS (pu_location_id, do_location_id, price)"""
+                     do_location_id, do_location_id, 0L)
+            AS (pu_location_id, do_location_id, price)"""
     ).distinct()
     legs_covered = longest = 1
     while longest == legs_covered:

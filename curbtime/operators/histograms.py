@@ -60,7 +60,7 @@ def gather(
 
 
 def merged(histograms: str) -> str:
-    """One histogram of all the trips in an array of histograms. A value may have several entries."""
+    """One histogram for a whole array of them. A value may then have several entries."""
     return f"sort_array(flatten({histograms}))"
 
 
@@ -69,7 +69,7 @@ def _hundredths_at(position: str) -> str:
 
     The fold counts up from minus the position, and holds on to the entry that takes it past zero.
     """
-    step = f"CASE WHEN at > 0 THEN at WHEN at + {_FREQUENCY} > 0 THEN entry ELSE at + {_FREQUENCY} END"
+    step = f"IF(at > 0, at, IF(at + {_FREQUENCY} > 0, entry, at + {_FREQUENCY}))"
     found = f"aggregate(histogram, -bigint({position}), (at, entry) -> {step})"
     return f"shiftright({found}, {FREQUENCY_BITS})"
 

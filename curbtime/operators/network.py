@@ -110,7 +110,7 @@ def disruption_days(
 ) -> DataFrame:
     """Each pickup borough's daily late share beside that of the `baseline_days` days before.
 
-    A day with at least `min_trips` is `disrupted` when its share exceeds `surge` times the baseline.
+    A day of at least `min_trips` is `disrupted` if its share exceeds `surge` times the baseline.
     """
     before = f"""OVER (PARTITION BY name_id ORDER BY unix_date(pickup_date)
                        RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""

@@ -54,6 +54,7 @@ def vendor_quality(raw: DataFrame) -> DataFrame:
 
     `quality_rank` orders a file's vendors by their share of rejected rows, best first.
     """
+    unknown_passengers = "coalesce(nanvl(passenger_count, 0), 0) = 0"
     order = exact_share("rejected_rows", "raw_rows")
     return (
         with_verdict(raw)
@@ -61,7 +62,7 @@ def vendor_quality(raw: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS raw_rows"),
             F.expr("count_if(NOT accepted) AS rejected_rows"),
-            F.expr("count_if(coalesce(nanvl(passenger_count, 0), 0) = 0) AS unknown_passenger_rows"),
+            F.expr(f"count_if({unknown_passengers}) AS unknown_passenger_rows"),
             F.expr("count_if(trim(store_and_fwd_flag) IN ('Y', 'y')) AS held_rows"),
         )
         .selectExpr(
@@ -120,7 +121,7 @@ def duration_shift_between_files(trips: DataFrame) -> DataFrame:
             "lag(trips) OVER (ORDER BY source_file) AS previous_trips",
         )
     )
-    # Each comparison reads two files' counts, weighed by the other file's size and opposite in sign.
+    # A comparison reads two files' counts, each times the other's size, and opposite in sign.
     sides = files.selectExpr(
         "*", "stack(2, source_file, previous_trips, previous_file, -trips) AS (side, weight)"
     )

@@ -35,7 +35,8 @@ def approx_route_reliability(
     steps, radix = _QUANTILE_STEPS, LAST_LOCATION_ID + 1
     fractions = ", ".join(f"{step / steps}D" for step in range(1, steps))
     hundredths = "bigint(rint(double(duration_min) * 100))"
-    beyond = f"size(filter(quantiles, duration -> duration > {factor} * quantiles[{steps // 2 - 1}]))"
+    median = f"element_at(quantiles, {steps // 2})"
+    beyond = f"size(filter(quantiles, duration -> duration > {factor} * {median}))"
     # Building many sketches sorts by group, which is a radix sort only if the key is one number.
     return (
         trips.groupBy(F.expr(f"pu_location_id * {radix} + do_location_id AS route"))
@@ -49,7 +50,7 @@ def approx_route_reliability(
             f"smallint(route DIV {radix}) AS pu_location_id",
             f"smallint(route % {radix}) AS do_location_id",
             "trips",
-            f"quantiles[{steps // 2 - 1}] / 100 AS median_min",
+            f"{median} / 100 AS median_min",
             f"{beyond} / {steps} AS late_share",
         )
     )
@@ -87,22 +88,20 @@ def approx_distinct_trips(raw: DataFrame) -> DataFrame:
     Far fewer distinct rows than rows points to a double load, fewer pairs to shrinking coverage.
     """
     # The hash skips nulls, so it is also told where they are.
-    nulls = " | ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(TRIP_COLUMNS))
+    nulls = " | ".join(f"IF({name} IS NULL, {1 << n}, 0)" for n, name in enumerate(TRIP_COLUMNS))
     has_pair = "pu_location_id IS NOT NULL AND do_location_id IS NOT NULL"
     fingerprints = {
         "distinct_trips": f"xxhash64({', '.join(TRIP_COLUMNS)}, {nulls})",
         "distinct_pairs": f"IF({has_pair}, xxhash64(pu_location_id, do_location_id), NULL)",
     }
+    sketches = (f"hll_sketch_agg({name}, {_HLL_LOG_REGISTERS}) AS {name}" for name in fingerprints)
     per_file = (
         null_nans(raw)
         .selectExpr("source_file", *(f"{value} AS {name}" for name, value in fingerprints.items()))
         .groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS raw_rows"),
-            *(F.expr(f"hll_sketch_agg({name}, {_HLL_LOG_REGISTERS}) AS {name}") for name in fingerprints),
-        )
+        .agg(F.expr("count(*) AS raw_rows"), *map(F.expr, sketches))
     )
-    # Each file also counts towards the overall row, which an empty seed provides even without files.
+    # Each file also counts towards the overall row, which the seed provides even without files.
     seed = raw.sparkSession.sql("SELECT string(NULL) AS source_file, 0L AS raw_rows")
     estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in fingerprints)
     return (

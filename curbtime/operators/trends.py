@@ -32,14 +32,13 @@ _ROUTE_BY_MONTH = "OVER (PARTITION BY pu_location_id, do_location_id ORDER BY mo
 def monthly_route_ranks(judged: DataFrame) -> DataFrame:
     """Routes ranked by late share in each month, and the places gained since the month before."""
     order = exact_share("late_trips", "trips")
+    rank = f"dense_rank() OVER (PARTITION BY month ORDER BY {order} DESC)"
+    gain = f"lag(month_rank) {_ROUTE_BY_MONTH} - month_rank"
     follows_on = f"lag(month) {_ROUTE_BY_MONTH} = add_months(month, -1)"
     return (
         lateness_by(judged, *ROUTE, _PICKUP_MONTH)
-        .selectExpr("*", f"dense_rank() OVER (PARTITION BY month ORDER BY {order} DESC) AS month_rank")
-        .selectExpr(
-            "*",
-            f"IF({follows_on}, lag(month_rank) {_ROUTE_BY_MONTH} - month_rank, NULL) AS rank_change",
-        )
+        .selectExpr("*", f"{rank} AS month_rank")
+        .selectExpr("*", f"IF({follows_on}, {gain}, NULL) AS rank_change")
         .drop("late_trips")
     )
 
@@ -47,7 +46,7 @@ def monthly_route_ranks(judged: DataFrame) -> DataFrame:
 def chronic_route_streaks(
     judged: DataFrame, bad_share: Decimal = Decimal("0.25"), min_months: int = 2
 ) -> DataFrame:
-    """Runs of consecutive calendar months in which over `bad_share` of a route's trips were late."""
+    """Runs of consecutive months in which over `bad_share` of a route's trips were late."""
     return (
         lateness_by(judged, *ROUTE, _PICKUP_MONTH)
         .where(f"late_trips > {bad_share} * trips")
@@ -154,6 +153,7 @@ def mix_adjusted_trend(judged: DataFrame) -> DataFrame:
 
     A rise in `actual_min` with a flat `slowdown_index` means longer routes, not slower traffic.
     """
+    previous_index = "lag(slowdown_index) OVER (ORDER BY month)"
     return (
         judged.groupBy(F.expr(_PICKUP_MONTH))
         .agg(
@@ -162,5 +162,5 @@ def mix_adjusted_trend(judged: DataFrame) -> DataFrame:
             F.expr("double(sum(median_min)) / count(*) AS expected_min"),
         )
         .selectExpr("*", "actual_min / expected_min AS slowdown_index")
-        .selectExpr("*", "slowdown_index / lag(slowdown_index) OVER (ORDER BY month) AS index_ratio")
+        .selectExpr("*", f"slowdown_index / {previous_index} AS index_ratio")
     )

@@ -71,6 +71,10 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
         attach_zone(usage, zones, "location_id", "zone", "true AS listed", how="left")
         .where("zone IS NULL")
         .selectExpr(
-            "side", "location_id", "IF(listed, 'no_name', 'no_row') AS problem", "trips", "trip_share"
+            "side",
+            "location_id",
+            "IF(listed, 'no_name', 'no_row') AS problem",
+            "trips",
+            "trip_share",
         )
     )

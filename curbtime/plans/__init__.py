@@ -1,6 +1,8 @@
 """Ready-made jobs over a folder of exported tables. Each takes `(spark, folder)`.
 
-A job that stores tables does so in a new workspace under `spark.checkpoint.dir`; the input folder
-is only read. Where SQL can state a job's result, a `*_SQL` constant beside it does so for DuckDB,
-straight from the definitions and without the job's algorithm. The tests compare the two.
+The folder is only read. A job that stores tables or models does so in `workspace`, by default a new
+folder under `spark.checkpoint.dir`.
+
+Where SQL can state a job's result, a `*_SQL` constant beside it does so for DuckDB, straight from
+the definitions and without the job's algorithm. The tests compare the two.
 """

@@ -61,7 +61,7 @@ def trips_sql(raw_rows: str = STORED_ROWS_SQL) -> str:
     Beside the clean columns, a trip has `duration` and `speed` in hundredths and its `raw_row`.
     """
     failed = ", ".join(
-        f"IF({condition}, NULL, {number})" for number, condition in enumerate(GATE_CONDITIONS_SQL, 1)
+        f"IF({test}, NULL, {number})" for number, test in enumerate(GATE_CONDITIONS_SQL, start=1)
     )
     return f"""
     measured AS (
@@ -100,7 +100,7 @@ def trips_sql(raw_rows: str = STORED_ROWS_SQL) -> str:
 
 
 def routes_sql(raw_rows: str = STORED_ROWS_SQL) -> str:
-    """Adds `routes` (with medians), `judged` (their trips) and `reliability` (their late shares)."""
+    """Adds `routes` (with medians), `judged` (their trips) and `reliability` (late shares)."""
     return f"""{trips_sql(raw_rows)},
     routes AS (
         SELECT {ROUTE_SQL}, {median_sql("duration")} AS median_min

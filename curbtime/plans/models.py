@@ -1,4 +1,4 @@
-"""Jobs that fit a model, save it and score with the saved copy.
+"""Jobs that fit a model, save it in `workspace` and score with the saved copy.
 
 The predictive ones train on all but the three newest files and are tested on those three. Their
 test measures are logged and stored beside the model as `metrics.json`.
@@ -21,45 +21,46 @@ def _split(spark: SparkSession, folder: str) -> Split:
     return hold_out_latest_files(tables.trips("source_file"), tables.raw())
 
 
-def duration_model(spark: SparkSession, folder: str) -> DataFrame:
+def duration_model(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Each test trip with the duration predicted from its zones, distance and pickup time."""
-    path = new_workspace(spark, "duration-model")
+    path = workspace or new_workspace(spark, "duration-model")
     return durations.evaluate_duration(_split(spark, folder), path).predictions
 
 
-def time_budget_model(spark: SparkSession, folder: str) -> DataFrame:
+def time_budget_model(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Each test trip with the minutes to allow so that nine trips in ten arrive in time."""
-    path = new_workspace(spark, "time-budget-model")
+    path = workspace or new_workspace(spark, "time-budget-model")
     return durations.evaluate_time_budget(_split(spark, folder), path).predictions
 
 
-def thin_route_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def thin_route_estimates(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """A typical time for every pair of locations with too few trips for a median of its own."""
-    path = new_workspace(spark, "thin-route-model")
+    path = workspace or new_workspace(spark, "thin-route-model")
     return durations.evaluate_thin_routes(_split(spark, folder), path).predictions
 
 
-def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def late_risk_model(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Each test trip on a route with the chance, known at pickup, that it runs late."""
-    path = new_workspace(spark, "late-risk-model")
+    path = workspace or new_workspace(spark, "late-risk-model")
     return late_risk.evaluate_late_risk(_split(spark, folder), path).predictions
 
 
-def hourly_speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_speed_forecast(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Each hour of the test months with its actual and its forecast citywide speed."""
-    path = new_workspace(spark, "speed-forecast")
+    path = workspace or new_workspace(spark, "speed-forecast")
     return speeds.evaluate_speed_forecast(_split(spark, folder), path).predictions
 
 
-def zone_speed_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Pickup zones in four groups by the daily shape of their congestion. Stores the centres too."""
-    clustering = speeds.zone_speed_clusters(Tables(spark, folder).trips())
-    return write_all_new(spark, clustering._asdict(), new_workspace(spark, "zone-clusters"))["members"]
+def zone_speed_clusters(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
+    """Pickup zones in four groups by the daily shape of their congestion. Stores the centres."""
+    path = workspace or new_workspace(spark, "zone-clusters")
+    members, centres = speeds.zone_speed_clusters(Tables(spark, folder).trips())
+    return write_all_new(spark, {"members": members, "centres": centres}, path)["members"]
 
 
-def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Every clean trip, scored on how implausible its mix of distance, duration and fare is."""
+    path = workspace or new_workspace(spark, "anomaly-model")
     trips = Tables(spark, folder).trips("source_file", "fare_amount")
-    path = new_workspace(spark, "anomaly-model")
     AnomalyModel.fit(trips).save(path)
     return AnomalyModel.load(spark, path).score(trips)

@@ -20,7 +20,9 @@ def weekday_hour_lateness(spark: SparkSession, folder: str) -> DataFrame:
 WEEKDAY_HOUR_LATENESS_SQL = f"""
 WITH {ROUTES_SQL}
 SELECT *, late_share / (SELECT nullif(avg(is_late::INT), 0) FROM judged) AS lift
-FROM (SELECT isodow(pickup_ts)::INT AS weekday, pickup_hour, {LATENESS_SQL} FROM judged GROUP BY ALL)
+FROM (
+    SELECT isodow(pickup_ts)::INT AS weekday, pickup_hour, {LATENESS_SQL} FROM judged GROUP BY ALL
+)
 """
 
 
@@ -88,7 +90,7 @@ FROM runs GROUP BY ALL
 
 
 def disruption_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a borough's trips were late far more often than in the four weeks before."""
+    """The days on which a borough ran late far more often than in the four weeks before."""
     tables = Tables(spark, folder)
     return network.disruption_days(judged_trips(tables.trips()), tables.zones())
 
@@ -120,7 +122,8 @@ def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
 TRIPS_IN_PROGRESS_SQL = f"""
 WITH {ROUTES_SQL},
 marks AS (
-    SELECT *, unnest(range(date_trunc('hour', pickup_ts), dropoff_ts, INTERVAL 15 MINUTE)) AS mark_ts
+    SELECT *,
+           unnest(range(date_trunc('hour', pickup_ts), dropoff_ts, INTERVAL 15 MINUTE)) AS mark_ts
     FROM trips LEFT JOIN routes USING ({ROUTE_SQL})
 )
 SELECT mark_ts, count(*) AS in_progress, avg(avg_speed_mph) AS avg_speed_mph,

@@ -138,7 +138,7 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.constraint_audit(Tables(spark, folder).raw())
 
 
-_SMALL_INTEGERS = ("vendor_id", "passenger_count", "pu_location_id", "do_location_id", "payment_type")
+_SMALL_INTEGERS = [name for name, kind in CLEAN_TRIPS.columns.items() if kind == "smallint"]
 _ROUNDED_LIMITS = {"trip_distance_mi": 10**6, "avg_speed_mph": 10**4} | dict.fromkeys(
     ("fare_amount", "tip_amount", "total_amount"), 10**8
 )

@@ -8,7 +8,13 @@ from curbtime.loading.publishing import publish_reports
 from curbtime.loading.transform import rebuild_clean
 from curbtime.loading.zones import store_zones
 from curbtime.operators import lateness, reports, zones
-from curbtime.plans.definitions import ROUTE_SQL, ROUTES_SQL, TRIPS_SQL, median_sql, rounded_ratio_sql
+from curbtime.plans.definitions import (
+    ROUTE_SQL,
+    ROUTES_SQL,
+    TRIPS_SQL,
+    median_sql,
+    rounded_ratio_sql,
+)
 from curbtime.plans.warehouse import warehouse_over
 from curbtime.sources.tables import Tables
 
@@ -56,7 +62,7 @@ FROM speeds QUALIFY slowness_rank <= 5 ORDER BY pickup_hour, slowness_rank
 
 
 def unreliable_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Which routes are unreliable? The twenty whose trips most often overrun their median by 25%."""
+    """Which routes are unreliable? The twenty that most often overrun their median by 25%."""
     tables = Tables(spark, folder)
     return reports.unreliable_routes(tables.trips(), tables.zones())
 
@@ -103,10 +109,10 @@ FROM hundredths ORDER BY month
 """
 
 
-def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+def report_suite(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Store clean trips and zones, publish all four reports from them, and return their digest."""
     tables = Tables(spark, folder)
-    warehouse = warehouse_over(tables)
+    warehouse = warehouse_over(tables, workspace)
     store_zones(warehouse, zones.reachable_zones(tables.zones()))
     rebuild_clean(warehouse)
     return reports.digest(publish_reports(warehouse))

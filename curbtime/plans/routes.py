@@ -93,7 +93,7 @@ bounds AS (
     FROM reliability
 )
 SELECT {ROUTE_SQL}, trips, late_share,
-       IF(late_trips = 0, 0, (2 * late_trips + z * z - margin) / (2 * (trips + z * z))) AS share_low,
+       greatest(2 * late_trips + z * z - margin, 0) / (2 * (trips + z * z)) AS share_low,
        (2 * late_trips + z * z + margin) / (2 * (trips + z * z)) AS share_high,
        IF(share_low > network, 'worse', IF(share_high < network, 'better', 'unclear')) AS verdict
 FROM bounds

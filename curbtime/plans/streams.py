@@ -1,4 +1,7 @@
-"""Backfills: each replays a stored table through a stream job and returns what the job stored."""
+"""Backfills: each replays a stored table through a stream job and returns what the job stored.
+
+To resume one that was stopped, run it again with the same `workspace`.
+"""
 
 from __future__ import annotations
 
@@ -22,47 +25,52 @@ from curbtime.storage.scratch import new_workspace
 from curbtime.streaming import reports, trips, windows
 
 
-def _trip_stream(tables: Tables) -> DataFrame:
-    return clean_trips(tables.raw_stream(GATED_COLUMNS), JOURNEY_COLUMNS)
+def _trip_stream(tables: Tables, workspace: str) -> DataFrame:
+    return clean_trips(tables.raw_stream(GATED_COLUMNS, workspace), JOURNEY_COLUMNS)
 
 
-def stream_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Gate raw trips as they arrive, and append the accepted ones to a clean table."""
-    raw = Tables(spark, folder).raw_stream(SOURCE_COLUMNS)
-    return trips.clean_trips_job(raw, new_workspace(spark, "clean-stream")).catch_up()
+    path = workspace or new_workspace(spark, "clean-stream")
+    raw = Tables(spark, folder).raw_stream(SOURCE_COLUMNS, path)
+    return trips.clean_trips_job(raw, path).catch_up()
 
 
-def stream_deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deduplicate_trips(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Pass each raw trip on once, however often and in whichever file it is sent."""
-    raw = Tables(spark, folder).raw_stream(list(TRIP_COLUMNS))
-    return trips.deduplicate_job(raw, new_workspace(spark, "distinct-stream")).catch_up()
+    path = workspace or new_workspace(spark, "distinct-stream")
+    raw = Tables(spark, folder).raw_stream(list(TRIP_COLUMNS), path)
+    return trips.deduplicate_job(raw, path).catch_up()
 
 
 DISTINCT_RAW_ROWS_SQL = f"SELECT DISTINCT {TRIP_COLUMNS_SQL} FROM ({STORED_ROWS_SQL})"
 
 
-def stream_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_profile(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Keep the hourly profile current as trips arrive."""
-    arriving = _trip_stream(Tables(spark, folder))
-    return reports.hourly_profile_job(arriving, new_workspace(spark, "hourly-stream")).catch_up()
+    path = workspace or new_workspace(spark, "hourly-stream")
+    return reports.hourly_profile_job(_trip_stream(Tables(spark, folder), path), path).catch_up()
 
 
-def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Keep the monthly trend current, revising past months when late trips arrive."""
-    arriving = _trip_stream(Tables(spark, folder))
-    return reports.monthly_trend_job(arriving, new_workspace(spark, "monthly-stream")).catch_up()
+    path = workspace or new_workspace(spark, "monthly-stream")
+    return reports.monthly_trend_job(_trip_stream(Tables(spark, folder), path), path).catch_up()
 
 
-def stream_unreliable_routes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unreliable_routes(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Keep the ranking of unreliable routes exact as trips arrive."""
-    tables, path = Tables(spark, folder), new_workspace(spark, "route-stream")
-    return reports.unreliable_routes_job(_trip_stream(tables), tables.zones(), path).catch_up()
+    path = workspace or new_workspace(spark, "route-stream")
+    tables = Tables(spark, folder)
+    job = reports.unreliable_routes_job(_trip_stream(tables, path), tables.zones(), path)
+    return job.catch_up()
 
 
-def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_alerts(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Raise an alert for each newly delivered trip that is late against the stored history."""
-    tables, path = Tables(spark, folder), new_workspace(spark, "alert-stream")
-    delivered = tables.delivered_stream([*GATED_COLUMNS, "source_file"])
+    path = workspace or new_workspace(spark, "alert-stream")
+    tables = Tables(spark, folder)
+    delivered = tables.delivered_stream([*GATED_COLUMNS, "source_file"], path)
     arriving = clean_trips(delivered, [*JOURNEY_COLUMNS, "source_file"])
     return trips.late_alerts_job(arriving, route_medians(tables.trips()), path).catch_up()
 
@@ -75,10 +83,11 @@ FROM trips JOIN history USING ({ROUTE_SQL}) WHERE duration_min > 1.25 * median_m
 """
 
 
-def stream_zone_speed_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_speed_windows(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Track each pickup zone's speed over an hour that slides by half hours."""
-    arriving = _trip_stream(Tables(spark, folder))
-    return windows.zone_speed_windows_job(arriving, new_workspace(spark, "speed-stream")).catch_up()
+    path = workspace or new_workspace(spark, "speed-stream")
+    arriving = _trip_stream(Tables(spark, folder), path)
+    return windows.zone_speed_windows_job(arriving, path).catch_up()
 
 
 ZONE_SPEED_WINDOWS_SQL = f"""
@@ -91,18 +100,19 @@ GROUP BY ALL
 """
 
 
-def stream_delay_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_delay_episodes(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Group late trips that leave a zone in quick succession into episodes, as they arrive."""
-    tables, path = Tables(spark, folder), new_workspace(spark, "episode-stream")
+    path = workspace or new_workspace(spark, "episode-stream")
+    tables = Tables(spark, folder)
     medians = route_medians(tables.trips())
-    return windows.delay_episodes_job(_trip_stream(tables), medians, path).catch_up()
+    return windows.delay_episodes_job(_trip_stream(tables, path), medians, path).catch_up()
 
 
 DELAY_EPISODES_SQL = f"""
 WITH {ROUTES_SQL},
 pauses AS (
-    SELECT *, pickup_ts - lag(pickup_ts) OVER (PARTITION BY pu_location_id ORDER BY pickup_ts) AS pause
-    FROM judged WHERE is_late
+    SELECT *, pickup_ts - lag(pickup_ts) OVER w AS pause
+    FROM judged WHERE is_late WINDOW w AS (PARTITION BY pu_location_id ORDER BY pickup_ts)
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)

@@ -9,6 +9,7 @@ from curbtime.functions.filenames import monthly_file_name
 from curbtime.loading.route_state import RouteState
 from curbtime.loading.transform import MonthlyTrips, rebuild_clean, rebuild_quarantine
 from curbtime.operators import cleaning, duplicates
+from curbtime.operators.file_lists import distinct_files
 from curbtime.plans.definitions import (
     CLEAN_COLUMNS_SQL,
     ROUTE_SQL,
@@ -26,16 +27,16 @@ from curbtime.storage.tables import write_new
 from curbtime.storage.warehouse import Warehouse
 
 
-def warehouse_over(tables: Tables, registry: DataFrame | None = None) -> Warehouse:
-    """A new warehouse whose raw table starts as the folder's, without a copy being made."""
-    warehouse = Warehouse(tables.spark, new_workspace(tables.spark, "warehouse"))
-    warehouse.adopt(tables.path("raw_trips"), registry)
+def warehouse_over(tables: Tables, workspace: str = "") -> Warehouse:
+    """A warehouse whose raw table starts as the folder's, without a copy being made."""
+    warehouse = Warehouse(tables.spark, workspace or new_workspace(tables.spark, "warehouse"))
+    warehouse.raw.adopt(tables.path("raw_trips"))
     return warehouse
 
 
-def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+def clean_trips(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Gate, type and check all raw trips, publish them as the clean table and return it."""
-    warehouse = warehouse_over(Tables(spark, folder))
+    warehouse = warehouse_over(Tables(spark, folder), workspace)
     rebuild_clean(warehouse)
     return warehouse.clean.read()
 
@@ -43,9 +44,9 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 CLEAN_TRIP_VALUES_SQL = f"WITH {TRIPS_SQL} SELECT {CLEAN_COLUMNS_SQL} FROM trips"
 
 
-def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Quarantine the raw rows that the gates reject, with their reasons, and return that table."""
-    warehouse = warehouse_over(Tables(spark, folder))
+    warehouse = warehouse_over(Tables(spark, folder), workspace)
     rebuild_quarantine(warehouse)
     return warehouse.quarantine.read()
 
@@ -57,12 +58,12 @@ FROM measured WHERE len(failed_gates) > 0
 """
 
 
-def deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one clean trip per set of copies. Returns its main columns and how often it occurred."""
+def deduplicate_trips(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
+    """Store one clean trip per set of copies. Returns its main columns and its number of copies."""
     distinct = duplicates.deduplicate_trips(Tables(spark, folder).raw())
     stored = write_new(
         distinct.selectExpr("monotonically_increasing_id() AS trip_id", "*"),
-        new_workspace(spark, "distinct-trips"),
+        workspace or new_workspace(spark, "distinct-trips"),
     )
     shown = ["pickup_ts", "dropoff_ts", *ROUTE, "duration_min", "total_amount", "source_file"]
     return stored.select(*shown, "copies", "files")
@@ -77,17 +78,18 @@ FROM trips GROUP BY raw_row, pickup_ts, dropoff_ts, {ROUTE_SQL}, duration_min, t
 
 
 def partition_clean_by_month(
-    spark: SparkSession, folder: str, corrected_month: str = "2024-02"
+    spark: SparkSession, folder: str, workspace: str = "", corrected_month: str = "2024-02"
 ) -> DataFrame:
     """Store clean trips by pickup month, then replace one file's by its new delivery.
 
     Returns what each file holds in each month afterwards.
     """
     tables, corrected = Tables(spark, folder), monthly_file_name(corrected_month)
-    stored = MonthlyTrips(spark, new_workspace(spark, "monthly-trips"))
+    stored = MonthlyTrips(spark, workspace or new_workspace(spark, "monthly-trips"))
     stored.replace_files(tables.raw())
     stored.replace_files(tables.delivered().where(F.col("source_file") == corrected), [corrected])
-    return stored.read().groupBy("month", "source_file").agg(
+    by_month_and_file = stored.read().groupBy("month", "source_file")
+    return by_month_and_file.agg(
         F.expr("count(*) AS trips"),
         F.expr("sum(duration_min) AS total_minutes"),
         F.expr("min(pickup_ts) AS first_pickup"),
@@ -103,11 +105,11 @@ FROM trips GROUP BY ALL
 """
 
 
-def incremental_route_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store route state for the loaded files, apply the delivered ones and return the route table."""
+def incremental_route_refresh(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
+    """Store route state for the loaded files, apply the delivered ones and return the routes."""
     tables = Tables(spark, folder)
-    files = [row.source_file for row in tables.delivered().select("source_file").distinct().collect()]
-    state = RouteState(spark, new_workspace(spark, "route-state"))
+    files = [row.source_file for row in distinct_files(tables.delivered()).collect()]
+    state = RouteState(spark, workspace or new_workspace(spark, "route-state"))
     state.replace_files(tables.trips("source_file"))
     state.replace_files(cleaning.clean_trips(tables.delivered()), files)
     state.refresh()
@@ -120,10 +122,10 @@ SELECT {ROUTE_SQL}, trips, median_min, late_trips, late_share FROM reliability
 """
 
 
-def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def registry_upsert(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Merge the batch of status messages into the registry, store it and return it."""
     tables = Tables(spark, folder)
-    registry = Registry(spark, new_workspace(spark, "registry"))
+    registry = Registry(spark, workspace or new_workspace(spark, "registry"))
     registry.replace(tables.read("load_registry"))
     registry.merge(tables.read("load_events"))
     return registry.read()

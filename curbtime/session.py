@@ -52,7 +52,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
-    """A few rows of metadata as a DataFrame. Passed as Arrow, they need no Python worker to read."""
+    """A few rows of metadata as a DataFrame. Passed as Arrow, they need no Python worker."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

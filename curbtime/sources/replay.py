@@ -8,32 +8,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.schemas import TableSpec
-from curbtime.storage.folders import literal_path
-from curbtime.storage.scratch import new_workspace
+from curbtime.storage.folders import Folder, literal_path, unique_name
 
 # When a table has to be split, each batch gets one file for every so many rows.
 _ROWS_PER_FILE = 250_000
 
+_SPLIT_MARKER = "split.txt"
+
+
+def _split_once(table: DataFrame, workspace: Folder, batches: int) -> str:
+    """The folder of a copy of `table` in enough files. A resumed job gets the same copy again."""
+    if not workspace.has(_SPLIT_MARKER):
+        rows_per_batch = max(1, math.ceil(table.count() / batches))
+        rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / _ROWS_PER_FILE))
+        name = f"split-{unique_name()}"
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(workspace.child(name))
+        workspace.add_text(_SPLIT_MARKER, name)
+    return workspace.child(workspace.read_text(_SPLIT_MARKER))
+
 
 def replay(
     spark: SparkSession,
     path: str,
     spec: TableSpec,
-    columns: Sequence[str] | None = None,
+    columns: Sequence[str],
+    workspace: str,
     batches: int = 3,
 ) -> DataFrame:
     """Read `columns` of a Parquet table as a stream of about `batches` micro-batches.
 
-    A file stream cannot split a file between batches. A table with enough files, as any large one
-    has, is streamed where it lies; a smaller one is first split under the shared checkpoint folder.
+    A file stream cannot divide a file between batches. A table with enough files, as any large one
+    has, is streamed where it lies; a smaller one is first split inside the job's `workspace`.
     """
-    table = spark.read.schema(spec.ddl).parquet(literal_path(path)).select(*(columns or spec.names))
-    files = len(table.inputFiles())
-    if files < batches:
-        rows_per_batch = max(1, math.ceil(table.count() / batches))
-        rows_per_file = math.ceil(rows_per_batch / math.ceil(rows_per_batch / _ROWS_PER_FILE))
-        path = new_workspace(spark, "replay")
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(literal_path(path)).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(literal_path(path))
+    schema = TableSpec({name: spec.columns[name] for name in columns}).ddl
+    table = spark.read.schema(schema).parquet(literal_path(path))
+    if len(table.inputFiles()) < batches:
+        path = _split_once(table, Folder(spark, workspace), batches)
+        table = spark.read.schema(schema).parquet(literal_path(path))
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal_path(path))

@@ -13,7 +13,8 @@ from curbtime.sources.replay import replay
 from curbtime.storage.folders import literal_path
 
 # Delivered rows keep the column names of their files, in lower case.
-DELIVERED_NAMES = {name: ACCEPTED_SPELLINGS.get(name, [name])[0].lower() for name in RAW_TRIPS.names}
+DELIVERED_NAMES = {name: spellings[0].lower() for name, spellings in ACCEPTED_SPELLINGS.items()}
+DELIVERED_NAMES["source_file"] = "source_file"
 
 SPECS = {
     "raw_trips": RAW_TRIPS,
@@ -21,7 +22,12 @@ SPECS = {
         {DELIVERED_NAMES[name]: sql_type for name, sql_type in RAW_TRIPS.columns.items()}
     ).with_columns(passenger_count="bigint", ratecodeid="bigint"),
     "file_columns": TableSpec(
-        {"source_file": "string", "column_no": "int", "field_name": "string", "field_type": "string"}
+        {
+            "source_file": "string",
+            "column_no": "int",
+            "field_name": "string",
+            "field_type": "string",
+        }
     ),
     "load_registry": REGISTRY,
     "load_requests": TableSpec(
@@ -62,14 +68,14 @@ class Tables:
         """The rows of the files that wait to be loaded, shaped like raw rows."""
         return _as_raw(self.read("delivered_trips"), RAW_TRIPS.names)
 
-    def raw_stream(self, columns: Sequence[str]) -> DataFrame:
-        """Some columns of `raw`, as a stream of several batches."""
-        return replay(self.spark, self.path("raw_trips"), RAW_TRIPS, columns)
+    def raw_stream(self, columns: Sequence[str], workspace: str) -> DataFrame:
+        """Some columns of `raw`, replayed for the stream job that works in `workspace`."""
+        return replay(self.spark, self.path("raw_trips"), RAW_TRIPS, columns, workspace)
 
-    def delivered_stream(self, columns: Sequence[str]) -> DataFrame:
-        """Some columns of `delivered`, as a stream of several batches."""
+    def delivered_stream(self, columns: Sequence[str], workspace: str) -> DataFrame:
+        """Like `raw_stream`, for `delivered`."""
         name, stored = "delivered_trips", [DELIVERED_NAMES[column] for column in columns]
-        return _as_raw(replay(self.spark, self.path(name), SPECS[name], stored), columns)
+        return _as_raw(replay(self.spark, self.path(name), SPECS[name], stored, workspace), columns)
 
     def trips(self, *more_columns: str) -> DataFrame:
         """Trips cleaned on the fly: times, route, duration, distance, speed and `more_columns`."""

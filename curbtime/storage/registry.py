@@ -57,7 +57,8 @@ class Registry:
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Apply a table of status messages. Returns the refused ones, which are stored as well."""
-        refused = write_new(refused_events(events), f"{self._snapshot.path}/refused/{unique_name()}")
+        folder = f"{self._snapshot.path}/refused/{unique_name()}"
+        refused = write_new(refused_events(events), folder)
         self.replace(apply_events(self.read(), events))
         if count := refused.count():
             log.warning("Refused %d status messages whose status is not allowed", count)

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from curbtime.operators import constraints
@@ -30,9 +30,14 @@ def spec_of(rows: DataFrame) -> TableSpec:
     return TableSpec(dict(rows.dtypes))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # The delta encodings of Parquet version 2 make trip tables about a third smaller.
+    return rows.write.mode("errorifexists").option("parquet.writer.version", "v2")
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a path that must not exist yet, and return the stored copy."""
-    rows.write.mode("errorifexists").parquet(path)
+    _writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -40,8 +45,11 @@ def write_all_new(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """`write_new` for several named tables at once, each to its own subfolder."""
-    stored = run_concurrently(spark, lambda name: write_new(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored))
+
+    def write(name: str) -> DataFrame:
+        return write_new(tables[name], f"{folder}/{name}")
+
+    return dict(zip(tables, run_concurrently(spark, write, tables)))
 
 
 def _manifest_name(version: int) -> str:
@@ -95,8 +103,9 @@ class SnapshotTable(_Table):
 
     def read(self) -> DataFrame:
         """The current rows. Later replacements do not change what the DataFrame returns."""
-        folder = self._current()[1].get("folder")
-        return self._scan([f"{self._data}/{folder}"]) if folder else empty_table(self.spark, self.spec)
+        if folder := self._current()[1].get("folder"):
+            return self._scan([f"{self._data}/{folder}"])
+        return empty_table(self.spark, self.spec)
 
     def label(self) -> int | None:
         """The label that the current rows were stored with."""
@@ -188,17 +197,17 @@ class SlicedTable(_Table):
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.spec)
 
     def stage(self, rows: DataFrame, keys: Iterable[str] = ()) -> Staged:
-        """Write and check a replacement for the keys in `rows`, and for `keys` even without rows."""
+        """Write and check a replacement for the keys in `rows`, and for `keys` even if absent."""
         version, current = self._slices()
         if self._identity:
             first_id = 1 + max((part.last_id for part in current.values()), default=0)
             rows = rows.withColumn(self._identity, F.monotonically_increasing_id() + first_id)
         folder = f"write={unique_name()}"
+        # Folders are named by a hash of the key, since not every text is a valid folder name.
+        hashed = rows.selectExpr(*self.spec.names, f"xxhash64({self.key}) AS slice")
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            # Folders are named by a hash of the key, since not every text is a valid folder name.
-            rows.selectExpr(*self.spec.names, f"xxhash64({self.key}) AS slice").write.partitionBy(
-                "slice", *self._partition_by
-            ).parquet(f"{self._data}/{folder}")
+            writer = _writer(hashed).partitionBy("slice", *self._partition_by)
+            writer.parquet(f"{self._data}/{folder}")
         stored = self._scan([f"{self._data}/{folder}"])
         slices = self._check_and_count(stored, lambda key_hash: f"{folder}/slice={key_hash}")
         return Staged(stored, slices, frozenset(keys).union(slices), version)

@@ -28,12 +28,6 @@ class Warehouse:
         for table in (self.registry, self.raw, self.clean, self.zones):
             table.create()
 
-    def adopt(self, raw_location: str, registry: DataFrame | None = None) -> None:
-        """Start from an existing raw table, left where it is and never changed, and its registry."""
-        self.raw.adopt(raw_location)
-        if registry is not None:
-            self.registry.replace(registry)
-
     def raw_trips(self) -> DataFrame:
         """The raw table. Loads store NaN as null, and adopted rows are shown the same way."""
         return null_nans(self.raw.read())

@@ -47,7 +47,8 @@ class StreamJob:
         # State is not repartitioned adaptively, so by default it is sized to the cluster.
         tasks = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, {**tasks, **self.settings}):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
+            writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, log each batch, stop and return the result."""

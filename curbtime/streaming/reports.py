@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from curbtime.operators import reports
@@ -13,6 +15,15 @@ from curbtime.storage.tables import SnapshotTable, empty_table, spec_of
 from curbtime.streaming.job import StreamJob
 
 
+def _report_table(
+    path: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]
+) -> SnapshotTable:
+    """The table for what `finish` makes of a batch of the stream `totals`."""
+    spark = totals.sparkSession
+    blank_report = finish(empty_table(spark, spec_of(totals)))
+    return SnapshotTable(spark, f"{path}/table", spec_of(blank_report))
+
+
 def hourly_profile_job(trips: DataFrame, path: str) -> StreamJob:
     """Keep the hourly profile current from 24 running totals.
 
@@ -20,7 +31,7 @@ def hourly_profile_job(trips: DataFrame, path: str) -> StreamJob:
     """
     spark, totals = trips.sparkSession, reports.hourly_totals(trips)
     finish = reports.hourly_profile_from_totals
-    report = SnapshotTable(spark, f"{path}/table", spec_of(finish(empty_table(spark, spec_of(totals)))))
+    report = _report_table(path, totals, finish)
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _: report.replace(finish(batch))
     )
@@ -38,7 +49,7 @@ def monthly_trend_job(trips: DataFrame, path: str) -> StreamJob:
     def finish(months: DataFrame) -> DataFrame:
         return reports.monthly_trend_from_totals(months, keep=["total_min"])
 
-    report = SnapshotTable(spark, f"{path}/table", spec_of(finish(empty_table(spark, spec_of(totals)))))
+    report = _report_table(path, totals, finish)
 
     def upsert(batch: DataFrame, _: int) -> None:
         changed = checkpointed(batch)

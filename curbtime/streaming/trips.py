@@ -62,7 +62,7 @@ def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
 def judge_stream(trips: DataFrame, medians: DataFrame, path: str) -> DataFrame:
     """Judge streamed trips against medians that are stored under `path` when the job is first made.
 
-    Batches then read the stored copy instead of the history, and a restart keeps the same yardstick.
+    Batches then read that copy instead of the history, and a restart keeps the same yardstick.
     """
     table = SnapshotTable(trips.sparkSession, f"{path}/medians", _MEDIANS)
     if not table.version():

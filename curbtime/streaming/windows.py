@@ -11,7 +11,7 @@ from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of
 from curbtime.streaming.job import LARGE_STATE, StreamJob
 from curbtime.streaming.trips import judge_stream
 
-# Tasks merge their own sessions before the shuffle, so a busy zone sends episodes rather than trips.
+# Tasks merge their own sessions before the shuffle, so a busy zone sends episodes, not trips.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
@@ -22,8 +22,9 @@ def zone_speed_windows_job(
 
     Changed windows are upserted into a table sliced by month, so other months are not rewritten.
     """
+    window_start = F.window("pickup_ts", length, slide).start.alias("window_start")
     windows = (
-        trips.groupBy("pu_location_id", F.window("pickup_ts", length, slide).start.alias("window_start"))
+        trips.groupBy("pu_location_id", window_start)
         .agg(
             F.expr("count(*) AS trips"),
             F.expr("double(sum(avg_speed_mph)) / count(*) AS avg_speed_mph"),

@@ -66,7 +66,8 @@ def trips_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 
 def zones_frame(spark: SparkSession, names: dict[int, str | None]) -> DataFrame:
-    return local_table(spark, [(id_, "Town", name, "Core") for id_, name in names.items()], ZONES.ddl)
+    rows = [(location_id, "Town", name, "Core") for location_id, name in names.items()]
+    return local_table(spark, rows, ZONES.ddl)
 
 
 def as_delivered(rows: Iterable[dict]) -> pa.Table:

@@ -32,8 +32,8 @@ def _kind(column: pa.DataType) -> str:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = [(value is None, value) for value, loose in zip(row, floats) if not loose]
-        close = [(value is None, round(value or 0, 6)) for value, loose in zip(row, floats) if loose]
+        exact = [(x is None, x) for x, is_float in zip(row, floats) if not is_float]
+        close = [(x is None, round(x or 0, 6)) for x, is_float in zip(row, floats) if is_float]
         return exact, close
 
     floats = [pa.types.is_floating(kind) for kind in table.schema.types]

@@ -19,7 +19,7 @@ def _awkward_trips() -> list[dict]:
     """Rows made up for the tests, each aimed at one way of getting a result wrong."""
     nan, inf = math.nan, math.inf
     skipped_hour, repeated_hour = datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30)
-    odd_names = ["", "a/b=c%20 [1]*.parquet", "Ünï.parquet", "x" * 300, "yellow_tripdata_2023-13.parquet"]
+    odd_names = ["", "a/b=c%20 [1]*.parquet", "Ünï", "x" * 300, "yellow_tripdata_2023-13.parquet"]
     half_hours = [MORNING + timedelta(minutes=30 * step) for step in (0, 1, 2)]
     return [
         *(trip(source_file=name) for name in [*odd_names, f"{FEBRUARY}\n", FEBRUARY.upper()]),
@@ -65,8 +65,8 @@ def write_awkward_copy(source: str, folder: Path) -> str:
     tables["delivered_trips"] = pa.concat_tables(
         [_with_gaps_and_repeats(tables["delivered_trips"]), resent], promote_options="permissive"
     )
-    unusable_zones = pa.table({"location_id": [0, 266, 65537], "zone": ["Nil", "Beyond", "Wrapped"]})
-    tables["zones"] = pa.concat_tables([tables["zones"], unusable_zones], promote_options="permissive")
+    unusable = pa.table({"location_id": [0, 266, 65537], "zone": ["Nil", "Beyond", "Wrapped"]})
+    tables["zones"] = pa.concat_tables([tables["zones"], unusable], promote_options="permissive")
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=10_000)
     return str(folder)

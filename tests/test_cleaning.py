@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-import math
+from math import inf, nan
 
 import pytest
 
@@ -20,14 +20,14 @@ REJECTED = {
     "over four hours": (trip(14400.001 / 60), [4]),
     "no distance": (trip(miles=0.0), [5]),
     "null distance": (trip(miles=None), [5, 6, 10]),
-    "NaN distance": (trip(miles=math.nan), [5, 6, 10]),
+    "NaN distance": (trip(miles=nan), [5, 6, 10]),
     "a hundred miles": (trip(120, 100.0), [6]),
     "pickup id 0": (trip(route=(0, 2)), [7]),
     "pickup id 266": (trip(route=(266, 2)), [7]),
     "dropoff id null": (trip(route=(1, None)), [8]),
     "dropoff id that wraps to 1": (trip(route=(1, 65537)), [8]),
     "a cent refunded": (trip(total_amount=-0.01), [9]),
-    "NaN total": (trip(total_amount=math.nan), [9]),
+    "NaN total": (trip(total_amount=nan), [9]),
     "ninety miles an hour": (trip(60, 90.0), [10]),
 }
 
@@ -35,7 +35,7 @@ REJECTED = {
 ACCEPTED = {
     "plain": (trip(10, 2.0), {"duration_min": "10.00", "avg_speed_mph": "12.00"}),
     "one minute": (trip(1, 0.5), {"duration_min": "1.00", "avg_speed_mph": "30.00"}),
-    "fractional seconds": (trip(60.3 / 60, 0.5), {"duration_min": "1.01", "avg_speed_mph": "29.85"}),
+    "split seconds": (trip(60.3 / 60, 0.5), {"duration_min": "1.01", "avg_speed_mph": "29.85"}),
     "four hours": (trip(240, 2.0), {"duration_min": "240.00", "avg_speed_mph": "0.50"}),
     "a few yards": (trip(10, 0.004), {"trip_distance_mi": "0.00", "avg_speed_mph": "0.02"}),
     "almost too far": (trip(120, 99.999), {"trip_distance_mi": "100.00"}),
@@ -44,7 +44,7 @@ ACCEPTED = {
     "free ride": (trip(total_amount=0.0), {"total_amount": "0.00"}),
     "half a cent": (trip(fare_amount=1.005), {"fare_amount": "1.01"}),
     "negative half a cent": (trip(tip_amount=-1.005), {"tip_amount": "-1.01"}),
-    "NaN fare": (trip(fare_amount=math.nan), {"fare_amount": "None"}),
+    "NaN fare": (trip(fare_amount=nan), {"fare_amount": "None"}),
     "no passengers": (trip(passenger_count=0.0), {"passenger_count": "None"}),
     "nearly no passengers": (trip(passenger_count=0.4), {"passenger_count": "0"}),
     "half a passenger": (trip(passenger_count=2.5), {"passenger_count": "2"}),
@@ -83,7 +83,7 @@ def test_clean_trips_have_the_declared_types(spark):
 
 @pytest.mark.parametrize(
     "column, value",
-    [("vendor_id", 32768), ("passenger_count", 1e9), ("fare_amount", 1e8), ("tip_amount", math.inf)],
+    {"vendor_id": 32768, "passenger_count": 1e9, "fare_amount": 1e8, "tip_amount": inf}.items(),
 )
 def test_an_accepted_value_that_overflows_fails_the_job(spark, any_mode, column, value):
     assert trips_frame(spark, [trip(0, **{column: value})]).collect() == []
@@ -92,7 +92,7 @@ def test_an_accepted_value_that_overflows_fails_the_job(spark, any_mode, column,
 
 
 def test_the_audit_reports_what_would_fail_the_job(spark):
-    raw = raw_frame(spark, [trip(fare_amount=math.inf), trip(0, fare_amount=-1e8), trip()])
+    raw = raw_frame(spark, [trip(fare_amount=inf), trip(0, fare_amount=-1e8), trip()])
     broken = constraint_audit(raw).where("raw_violations > 0")
     assert values(broken, "rule", "column_name", "raw_violations", "accepted_violations") == [
         ("positive", "duration_min", 1, 0),

@@ -61,7 +61,8 @@ def test_repeating_means_that_add_up_to_a_half_round_up(spark):
 def test_exact_share_separates_shares_that_doubles_confuse(spark):
     rows = [(10**11, 3 * 10**11 + 1), (10**11 + 1, 3 * 10**11 + 4), (2 * 10**11, 6 * 10**11 + 2)]
     assert len({part / whole for part, whole in rows}) == 1
-    low, high, low_again = evaluate(spark, numbers.exact_share("a", "b"), "a bigint, b bigint", rows)
+    share = numbers.exact_share("part", "whole")
+    low, high, low_again = evaluate(spark, share, "part bigint, whole bigint", rows)
     assert low == low_again < high
 
 

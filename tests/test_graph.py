@@ -32,7 +32,8 @@ def test_fastest_paths_match_floyd_warshall(spark):
     costs |= dict.fromkeys(pairwise(range(15, 40)), Decimal(240))
     costs |= {(100, 100): Decimal(3), (200, 265): Decimal(7)}
     rows = [(*pair, cost) for pair, cost in costs.items()]
-    paths = graph.fastest_zone_paths(local_table(spark, rows, f"{ROUTE_DDL}, median_min decimal(9,3)"))
+    medians = local_table(spark, rows, f"{ROUTE_DDL}, median_min decimal(9,3)")
+    paths = graph.fastest_zone_paths(medians)
     assert {row[:2]: row[2:] for row in paths.collect()} == floyd_warshall(costs)
 
 

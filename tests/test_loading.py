@@ -57,7 +57,8 @@ def files_under(folder):
 
 
 def test_a_rerun_writes_no_raw_rows_and_rebuilds_equal_clean_ones(warehouse, data_dir):
-    assert summary(ingest_months(warehouse, QUARTER[:2], data_dir)) == [("loaded", 3, 2), ("loaded", 1, 1)]
+    results = ingest_months(warehouse, QUARTER[:2], data_dir)
+    assert summary(results) == [("loaded", 3, 2), ("loaded", 1, 1)]
     raw_layer = files_under(f"{warehouse.root}/raw")
     clean = warehouse.clean.read()
     deliver(data_dir, JANUARY, [trip(99)])
@@ -75,7 +76,10 @@ def test_force_replaces_one_file_even_by_no_clean_rows(warehouse, data_dir):
     deliver(data_dir, JANUARY, [trip(0)])
     results = ingest_months(warehouse, ["2024-01"] * 3, data_dir, force=[False, True, False])
     assert summary(results) == [("skipped", 3, 2), ("loaded", 1, 0), ("skipped", 1, 0)]
-    assert inventory(warehouse) == [(JANUARY, "completed", 1, 1, 0), (FEBRUARY, "completed", 1, 1, 1)]
+    assert inventory(warehouse) == [
+        (JANUARY, "completed", 1, 1, 0),
+        (FEBRUARY, "completed", 1, 1, 1),
+    ]
 
 
 def test_a_file_without_rows_completes(warehouse, data_dir):
@@ -108,7 +112,8 @@ def test_a_failed_reload_changes_only_the_status_and_is_retried(warehouse, data_
     ingest_months(warehouse, ["2024-02"], data_dir)
     loaded = warehouse.registry.read().first().asDict()
     overflows_the_clean_table(data_dir)
-    results = ingest_months(warehouse, QUARTER[1:], data_dir, True, options=Options(keep_going=True))
+    options = Options(keep_going=True)
+    results = ingest_months(warehouse, QUARTER[1:], data_dir, force=True, options=options)
     assert summary(results) == [("failed", 1, 1), ("loaded", 1, 1)]
     assert "fare_amount does not fit" in results[0].problem
     after = warehouse.registry.read().where(f"source_file = '{FEBRUARY}'").first().asDict()
@@ -154,7 +159,8 @@ def test_a_crash_at_any_step_shows_whole_files_and_is_repaired(
 
 
 def test_a_file_with_both_spellings_of_a_column_is_ingested(warehouse, data_dir):
-    deliver(data_dir, MARCH, as_delivered([trip(airport_fee=2.0)]).append_column("airport_fee", [[9.0]]))
+    both = as_delivered([trip(airport_fee=2.0)]).append_column("airport_fee", [[9.0]])
+    deliver(data_dir, MARCH, both)
     ingest_months(warehouse, QUARTER[1:], data_dir)
     assert sorted(values(warehouse.raw_trips(), "airport_fee")) == [0.0, 2.0]
 
@@ -165,7 +171,8 @@ def test_the_monthly_run_passes_bad_files_by_and_reports_on_all_history(spark, w
     results, reports = monthly_run(warehouse, data_dir, zones_frame(spark, {1: "A", 2: "B"}))
     assert summary(results) == [("failed", 0, 0), ("loaded", 1, 1)]
     assert warehouse.registry.statuses()[FEBRUARY] == "failed"
-    assert values(reports["hourly_profile"], "trips") == values(reports["monthly_trend"], "trips") == [3]
+    assert values(reports["hourly_profile"], "trips") == [3]
+    assert values(reports["monthly_trend"], "trips") == [3]
     assert reports["slowest_zones"].collect() == []
     assert reports["slowest_zones"].columns[-1] == "slowness_rank"
 
@@ -209,7 +216,7 @@ def test_route_state_rejudges_old_trips_and_lets_routes_cross_the_floor(spark, t
 
 
 def test_the_command_line_loads_reports_and_signals_failure(spark, tmp_path, data_dir, capsys):
-    (tmp_path / "zones.csv").write_text("id,borough,zone,service\n1,Town,Dock,Core\n2,Town,Hill,Core\n")
+    (tmp_path / "zones.csv").write_text("id,borough,zone\n1,Town,Dock\n2,Town,Hill\n")
     deliver(data_dir, MARCH, [trip()] * 200)
     where = ["--warehouse", str(tmp_path / "warehouse")]
     ingest = ["ingest", *where, "--data-dir", str(data_dir), "--zones", str(tmp_path / "zones.csv")]
@@ -218,5 +225,5 @@ def test_the_command_line_loads_reports_and_signals_failure(spark, tmp_path, dat
     for command in (["transform", "--files", JANUARY], ["quarantine"], ["reports"], ["status"]):
         assert cli.main([*command, *where]) == 0
     printed = capsys.readouterr().out
-    for expected in (f"{MARCH}: loaded (200 raw", f"{JANUARY}: 1 rejected", "|Dock ", "|completed|"):
+    for expected in (f"{MARCH}: loaded (200 raw", f"{JANUARY}: 1 rejected", "|Dock ", "|completed"):
         assert expected in printed

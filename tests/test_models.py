@@ -111,7 +111,8 @@ def test_thin_routes_cover_all_other_pairs_and_beat_the_overall_median(split, kn
     estimates = predictions.toPandas()
     sizes = known.training.groupby(ROUTE).size()
     places = len(np.unique(known.training[ROUTE]))
-    assert len(estimates.drop_duplicates(ROUTE)) == len(estimates) == places**2 - (sizes >= 200).sum()
+    assert len(estimates) == places**2 - (sizes >= 200).sum()
+    assert not estimates.duplicated(ROUTE).any()
     assert estimates.training_trips.sum() == sizes[sizes < 200].sum()
     assert estimates.estimated_min.between(1, 240).all()
     scored = known.test.merge(estimates)
@@ -150,14 +151,16 @@ def test_the_speed_forecast_beats_the_overall_mean(split, known, tmp_path):
 def test_every_zone_lies_nearest_to_its_own_cluster(spark, small_tables, known):
     trips = pd.concat(known)
     zones = trips.groupby("pu_location_id").mph
-    profiles = trips.pivot_table("mph", "pu_location_id", trips.pickup_hour // 4).div(zones.mean(), axis=0)
+    profiles = trips.pivot_table("mph", "pu_location_id", trips.pickup_hour // 4)
+    profiles = profiles.div(zones.mean(), axis=0)
     profiles = profiles[zones.size() >= 100].dropna()
 
     clustering = speeds.zone_speed_clusters(Tables(spark, small_tables).trips())
     members = clustering.members.toPandas().set_index("pu_location_id").sort_index()
     assert list(members.index) == list(profiles.index)
     centres = profiles.groupby(members.cluster_id).mean()
-    assert list(centres.index) == sorted(ids.min() for ids in members.groupby("cluster_id").groups.values())
+    least_ids = members.reset_index().groupby("cluster_id").pu_location_id.min()
+    assert list(centres.index) == list(least_ids)
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert members.distance.to_numpy() == pytest.approx(distances.min(axis=1))
     stored = values(clustering.centres.orderBy("cluster_id"), "mean_profile")
@@ -167,7 +170,7 @@ def test_every_zone_lies_nearest_to_its_own_cluster(spark, small_tables, known):
 @pytest.mark.parametrize("shapes", [1, 2, 4])
 def test_zones_of_one_shape_share_a_cluster_whatever_their_speed(spark, shapes):
     rows = [
-        trip(60, zone * (2 if part == zone % shapes else 1), (zone, 1), MORNING.replace(hour=4 * part))
+        trip(60, zone * (1 + (part == zone % shapes)), (zone, 1), MORNING.replace(hour=4 * part))
         for zone in range(1, 9)
         for part in range(6)
     ]

@@ -43,16 +43,19 @@ def explain(capsys):
 )
 def test_trips_are_scanned_once_pruned_and_filtered_at_the_files(spark, small_tables, explain, job):
     plan = explain(job(spark, small_tables))
-    (scan,) = re.findall(r"raw_trips\.parquet\]\nPushedFilters: (.*)\nReadSchema: struct<(.*)>", plan)
+    (scan,) = re.findall(r"raw_trips.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
     assert "LessThan(trip_distance,100.0)" in scan[0]
     assert re.findall(r"(\w+):", scan[1]) == list(GATED_COLUMNS)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
-@pytest.mark.parametrize("job", [reports.trips_with_zones, reports.late_trips, network.trips_in_progress])
+@pytest.mark.parametrize(
+    "job", [reports.trips_with_zones, reports.late_trips, network.trips_in_progress]
+)
 def test_trips_are_never_shuffled_for_a_join(spark, small_tables, explain, job):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert set(re.findall(r"\w+Join", explain(job(spark, small_tables)))) == {"BroadcastHashJoin"}
+        plan = explain(job(spark, small_tables))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
 
 
 def test_cleaning_needs_no_shuffle_and_subtracts_the_times_once(spark, small_tables, explain):

@@ -12,7 +12,16 @@ from curbtime.operators import duplicates, fares, histograms, lateness, profilin
 from curbtime.plans.quality import RAW_COLUMN_PROFILE_SQL, REVERSED_FARES_SQL
 from curbtime.session import local_table
 from curbtime.sources.tables import Tables
-from tests.builders import FEBRUARY, JANUARY, MARCH, raw_frame, trip, trips_frame, values, zones_frame
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    raw_frame,
+    trip,
+    trips_frame,
+    values,
+    zones_frame,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -32,9 +41,11 @@ def test_mean_speed_is_the_mean_of_the_trips_speeds(spark):
 
 def test_slowest_zones_keep_ties_and_drop_thin_zones(spark):
     speeds = dict(enumerate([5, 6, 7, 8, 9, 9, 10], start=1))
-    rows = [trip(60, mph, (zone, 1)) for zone, mph in speeds.items()] * 100 + [trip(60, 1, (8, 1))] * 99
+    rows = [trip(60, mph, (zone, 1)) for zone, mph in speeds.items()] * 100
+    rows += [trip(60, 1, (8, 1))] * 99
     zones = zones_frame(spark, {zone: f"Zone {zone}" for zone in range(1, 9)})
-    assert values(reports.slowest_zones(trips_frame(spark, rows), zones), "zone", "slowness_rank") == [
+    report = reports.slowest_zones(trips_frame(spark, rows), zones)
+    assert values(report, "zone", "slowness_rank") == [
         (f"Zone {zone}", min(zone, 5)) for zone in range(1, 7)
     ]
 
@@ -50,7 +61,8 @@ def test_exactly_a_quarter_over_the_median_is_not_late(spark):
     trips = trips_frame(spark, [trip(10)] * 150 + [trip(12.5)] * 20 + [trip(12.51)] * 30)
     report = reports.unreliable_routes(trips, zones_frame(spark, {1: "Dock", 2: "Hill"}))
     assert values(report, *report.columns) == [("Dock", "Hill", 200, "10.0", "15.0", 1)]
-    assert values(lateness.late_trips(lateness.judged_trips(trips)), "minutes_over") == ["2.510"] * 30
+    late = lateness.late_trips(lateness.judged_trips(trips))
+    assert values(late, "minutes_over") == ["2.510"] * 30
 
 
 def test_thin_and_unnamed_routes_take_no_rank(spark):
@@ -58,7 +70,8 @@ def test_thin_and_unnamed_routes_take_no_rank(spark):
         return [trip(10, route=ends)] * (size - late) + [trip(20, route=ends)] * late
 
     rows = route((1, 2), 199, 90) + route((1, 9), 200, 80) + route((2, 1), 200, 10)
-    report = reports.unreliable_routes(trips_frame(spark, rows), zones_frame(spark, {1: "A", 2: "B"}))
+    zones = zones_frame(spark, {1: "A", 2: "B"})
+    report = reports.unreliable_routes(trips_frame(spark, rows), zones)
     assert values(report, "pickup_zone", "chronic_rank") == [("B", 1)]
 
 
@@ -66,7 +79,8 @@ def test_location_ids_break_a_tie_at_the_cut(spark):
     rows = [trip(route=(zone, 1)) for zone in range(21, 0, -1)] * 200
     zones = zones_frame(spark, {zone: str(zone) for zone in range(1, 22)})
     report = reports.unreliable_routes(trips_frame(spark, rows), zones)
-    assert values(report, "pickup_zone", "chronic_rank") == [(str(zone), 1) for zone in range(1, 21)]
+    assert values(report, "pickup_zone") == [str(zone) for zone in range(1, 21)]
+    assert values(report, "chronic_rank") == [1] * 20
 
 
 def test_the_monthly_trend_steps_over_missing_months(spark):

@@ -29,7 +29,9 @@ def retyped(table: pa.Table, **types: pa.DataType) -> pa.Table:
 
 def test_files_of_differing_spelling_order_and_types_read_as_one_table(spark, tmp_path, caplog):
     plain = as_delivered([trip(airport_fee=1.75, extra=math.nan)])
-    narrow = retyped(plain, VendorID=pa.int32(), passenger_count=pa.int64(), payment_type=pa.float64())
+    narrow = retyped(
+        plain, VendorID=pa.int32(), passenger_count=pa.int64(), payment_type=pa.float64()
+    )
     deliver(tmp_path, JANUARY, plain.rename_columns({"Airport_fee": "airport_fee"}))
     deliver(tmp_path, FEBRUARY, narrow.select(narrow.column_names[::-1]))
     deliver(tmp_path, MARCH, plain.append_column("cbd_congestion_fee", [[0.75]]))
@@ -43,7 +45,8 @@ def test_files_of_differing_spelling_order_and_types_read_as_one_table(spark, tm
 
 
 def test_unknown_columns_are_dropped_with_a_warning(spark, tmp_path, caplog):
-    extended = as_delivered([trip()]).append_column("meter.model", [["m1"]]).append_column("Ä", [[1]])
+    extended = as_delivered([trip()]).append_column("meter.model", [["m1"]])
+    extended = extended.append_column("Ä", [[1]])
     deliver(tmp_path, JANUARY, extended)
     assert read_trip_files(spark, tmp_path).count() == 1
     assert "['meter.model', 'Ä']" in caplog.text
@@ -103,8 +106,12 @@ def test_missing_value_tokens_are_null_quoted_or_not(spark, tmp_path):
 
 
 def test_bad_lookups_are_refused_whole_until_a_good_one_fills_the_table(spark, tmp_path):
-    bad_lines = ["1,a,b,c", ",a,b,c", "32768,a,b,c", "2.0,a", " 2,a", "2,a,b,c,", '2,"a,b,c', '2,"a""']
-    bad = [write_csv(tmp_path, f"{n}.csv", "head", "1,a,b,c", line) for n, line in enumerate(bad_lines)]
+    bad_ids = ["1,a,b,c", ",a,b,c", "#N/A,a,b,c", "32768,a,b,c", "2.0,a", " 2,a"]
+    bad_records = ["2,a,b,c,", '2,"a,b,c', '2,"a""']
+    bad = [
+        write_csv(tmp_path, f"{number}.csv", "head", "1,a,b,c", line)
+        for number, line in enumerate(bad_ids + bad_records)
+    ]
     header_only = write_csv(tmp_path, "empty.csv", "head")
     good, later = (write_csv(tmp_path, f"{name}.csv", "head", f"7,a,{name},c") for name in "xy")
     warehouse = Warehouse(spark, tmp_path / "warehouse")

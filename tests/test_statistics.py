@@ -20,7 +20,8 @@ from tests.comparison import run_sql
 
 
 def sql_rows(query, folder):
-    return [tuple(row.values()) for row in run_sql(f"WITH {ROUTES_SQL} {query}", folder).to_pylist()]
+    table = run_sql(f"WITH {ROUTES_SQL} {query}", folder)
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def test_hour_effects_match_least_squares_in_each_linked_set_of_hours(spark):
@@ -65,9 +66,10 @@ def test_clipping_matches_removing_outliers_one_pass_at_a_time(usual, unusual):
 
 
 def test_exactly_three_deviations_away_stays_even_among_billions():
-    durations, billion = np.array([1000, 24_000]), 10**9
-    assert distributions.sigma_clip(durations, np.array([90, 10]) * billion, 3)[0] == 100 * billion
-    assert distributions.sigma_clip(durations, np.array([90 * billion + 1, 10 * billion]), 3)[3] == 1
+    durations, frequencies = np.array([1000, 24_000]), np.array([90, 10]) * 10**9
+    assert distributions.sigma_clip(durations, frequencies, 3)[0] == frequencies.sum()
+    frequencies[0] += 1
+    assert distributions.sigma_clip(durations, frequencies, 3) == (frequencies[0], 1000, 0, 1)
 
 
 def late_counts_by_redrawing(durations, resamples, random):
@@ -95,9 +97,7 @@ def test_resampled_late_counts_are_distributed_as_by_redrawing(durations):
 
 def test_rank_stability_is_close_to_a_plain_bootstrap(spark):
     random = np.random.default_rng(2)
-    routes = {
-        place: np.rint(random.lognormal(3, 0.15 + 0.02 * place, 200 + place)) for place in range(1, 9)
-    }
+    routes = {n: np.rint(random.lognormal(3, 0.15 + 0.02 * n, 200 + n)) for n in range(1, 9)}
     routes[9] = np.full(200, 10.0)
     shares = np.array([late_counts_by_redrawing(m, 2000, random) / len(m) for m in routes.values()])
     on_top = ((shares[None] > shares[:, None]).sum(axis=1) < 3).mean(axis=1)
@@ -106,13 +106,15 @@ def test_rank_stability_is_close_to_a_plain_bootstrap(spark):
     trips = trips_frame(spark, [*rows, trip(route=(20, 20)), trip(route=(None, 1))])
     found = distributions.route_rank_stability(trips, top=3).orderBy("pu_location_id")
     assert values(found, "top_probability") == pytest.approx(on_top, abs=0.1)
-    assert values(found, "late_share") == [(m > 1.25 * np.median(m)).mean() for m in routes.values()]
+    late_shares = [(minutes > 1.25 * np.median(minutes)).mean() for minutes in routes.values()]
+    assert values(found, "late_share") == late_shares
 
 
 def test_a_sample_draws_copies_separately_and_ignores_partitioning(spark):
-    rows = [trip(10)] * 2000 + [trip(20, pickup=MORNING + timedelta(seconds=n)) for n in range(2000)]
-    trips = trips_frame(spark, rows + [trip(route=(3, 3))] * 199)
-    trips = trips.selectExpr("*", "row_number() OVER (ORDER BY pickup_ts, duration_min, pu_location_id) AS trip_id")
+    rows = [trip(20, pickup=MORNING + timedelta(seconds=n)) for n in range(2000)]
+    rows += [trip(10)] * 2000 + [trip(route=(3, 3))] * 199
+    trip_id = "row_number() OVER (ORDER BY pickup_ts, duration_min, pu_location_id) AS trip_id"
+    trips = trips_frame(spark, rows).selectExpr("*", trip_id)
     sample = sorted(sampling.route_trip_sample(trips).collect())
     assert {row[:3] for row in sample} == {(1, 2, 4000)} and len(sample) == 50
     assert 12 <= sum(row.duration_min == 10 for row in sample) <= 38
@@ -122,9 +124,11 @@ def test_a_sample_draws_copies_separately_and_ignores_partitioning(spark):
 
 def test_route_samples_are_real_trips_and_unbiased(spark, awkward_tables):
     sample = estimates.route_trip_sample(spark, awkward_tables).drop("route_trips").collect()
-    real = sql_rows(f"SELECT {ROUTE_SQL}, pickup_ts, duration_min, source_file FROM judged", awkward_tables)
+    query = f"SELECT {ROUTE_SQL}, pickup_ts, duration_min, source_file FROM judged"
+    real = sql_rows(query, awkward_tables)
     assert not Counter(map(tuple, sample)) - Counter(real)
-    query = f"SELECT {ROUTE_SQL}, median_min, avg((duration_min > median_min)::INT) FROM judged GROUP BY ALL"
+    query = f"""SELECT {ROUTE_SQL}, median_min, avg((duration_min > median_min)::INT)
+                FROM judged GROUP BY ALL"""
     routes = {row[:2]: row[2:] for row in sql_rows(query, awkward_tables)}
     assert Counter(row[:2] for row in sample) == dict.fromkeys(routes, 50)
     longer = np.mean([row.duration_min > routes[row[:2]][0] for row in sample])
@@ -163,7 +167,7 @@ def test_merged_speed_sketches_keep_their_bounds(spark, awkward_tables):
 
 def test_distinct_estimates_are_within_five_percent(spark, awkward_tables):
     query = f"""SELECT source_file, count(*), count(DISTINCT ({TRIP_COLUMNS_SQL})),
-                       count(DISTINCT ({ROUTE_SQL})) FILTER (pu_location_id + do_location_id NOTNULL)
+                    count(DISTINCT ({ROUTE_SQL})) FILTER (pu_location_id + do_location_id NOTNULL)
                 FROM ({STORED_ROWS_SQL}) GROUP BY ROLLUP (source_file)"""
     exact = {row[0]: row[1:] for row in sql_rows(query, awkward_tables)}
     found = estimates.approx_distinct_trips(spark, awkward_tables).collect()

@@ -11,7 +11,7 @@ from curbtime.schemas import LOAD_EVENTS, REGISTRY, TableSpec
 from curbtime.session import default_settings, local_table
 from curbtime.storage import scratch
 from curbtime.storage.registry import Registry
-from curbtime.storage.tables import SlicedTable, SnapshotTable
+from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of
 from tests.builders import MORNING, values
 
 NOTES = TableSpec(
@@ -95,7 +95,8 @@ def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, table):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor is gone")
 
-    rows = spark.range(1, 4001, numPartitions=4).selectExpr("string(id % 3) source_file", "int(id) amount")
+    rows = spark.range(1, 4001, numPartitions=4)
+    rows = rows.selectExpr("string(id % 3) AS source_file", "int(id) AS amount")
     table.replace(rows.mapInArrow(die_once, rows.schema))
     assert sorted(values(table.read(), "amount")) == list(range(1, 4001))
 
@@ -103,7 +104,7 @@ def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, table):
 def test_adopted_rows_are_replaced_without_touching_their_files(spark, tmp_path, notes):
     notes(("a", 1), ("b", 2)).write.parquet(str(tmp_path / "old"))
     before = {path: path.read_bytes() for path in (tmp_path / "old").iterdir()}
-    table = SlicedTable(spark, tmp_path / "new", TableSpec({"source_file": "string", "amount": "int"}))
+    table = SlicedTable(spark, tmp_path / "new", spec_of(notes()))
     table.adopt(str(tmp_path / "old"))
     table.replace(notes(("a", 7)))
     assert contents(table.read()) == [("a", 7), ("b", 2)]

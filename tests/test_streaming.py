@@ -11,11 +11,10 @@ import pytest
 
 from curbtime.operators import lateness, reports
 from curbtime.operators.cleaning import clean_trips
+from curbtime.plans import streams
 from curbtime.schemas import RAW_TRIPS
-from curbtime.sources.replay import replay
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
-from curbtime.streaming.job import appending
 from curbtime.streaming.reports import hourly_profile_job, monthly_trend_job, unreliable_routes_job
 from curbtime.streaming.trips import clean_trips_job, deduplicate_job, late_alerts_job
 from curbtime.streaming.windows import delay_episodes_job, zone_speed_windows_job
@@ -37,7 +36,8 @@ from tests.comparison import assert_same_table
 
 UNTIMED = trip(tpep_pickup_datetime=None)
 EARLY = [trip(20)] * 100 + [trip(30, pickup=datetime(2037, 6, 1)), trip(0), UNTIMED]
-LATE = [trip(10)] * 150 + [trip(20, source_file=MARCH), trip(15, pickup=datetime(2001, 1, 1)), UNTIMED]
+LATE = [trip(10)] * 150 + [trip(20, source_file=MARCH), trip(15, pickup=datetime(2001, 1, 1))]
+LATE += [UNTIMED]
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -96,7 +96,9 @@ def test_running_totals_give_the_batch_report(spark, run_in_waves, job, report):
 
 def test_a_shifted_median_rejudges_earlier_trips(spark, run_in_waves):
     zones = zones_frame(spark, {1: "Dock", 2: "Hill"})
-    stored = run_in_waves(lambda raw, path: unreliable_routes_job(clean_trips(raw), zones, path), EARLY, LATE)
+    stored = run_in_waves(
+        lambda raw, path: unreliable_routes_job(clean_trips(raw), zones, path), EARLY, LATE
+    )
     assert values(stored, *stored.columns) == [("Dock", "Hill", 253, "10.0", "40.7", 1)]
 
 
@@ -154,7 +156,8 @@ def test_arriving_files_are_ingested_once_and_bad_ones_do_not_stop_the_stream(sp
     job.catch_up()
     forget_last_commit(Path(job.path) / "checkpoint")
     job.catch_up()
-    assert sorted(values(warehouse.inventory(), "source_file", "status", "raw_rows", "clean_rows")) == [
+    inventory = warehouse.inventory().orderBy("source_file")
+    assert values(inventory, "source_file", "status", "raw_rows", "clean_rows") == [
         (JANUARY, "failed", 0, 0),
         (FEBRUARY, "completed", 3, 2),
         (MARCH, "completed", 2, 2),
@@ -162,9 +165,12 @@ def test_arriving_files_are_ingested_once_and_bad_ones_do_not_stop_the_stream(sp
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
-    table = str(tmp_path / "table")
-    raw_frame(spark, [trip(vendor_id=n) for n in range(12)]).repartition(files).write.parquet(table)
-    stored = appending(replay(spark, table, RAW_TRIPS, ["vendor_id"]), str(tmp_path / "job")).catch_up()
+def test_a_backfill_runs_in_several_batches_and_can_be_resumed(spark, tmp_path, files):
+    rows = raw_frame(spark, [trip(vendor_id=number) for number in range(12)])
+    rows.repartition(files).write.parquet(str(tmp_path / "raw_trips.parquet"))
+    workspace = tmp_path / "job"
+    streams.stream_clean_trips(spark, tmp_path, str(workspace))
+    forget_last_commit(workspace / "checkpoint")
+    stored = streams.stream_clean_trips(spark, tmp_path, str(workspace))
     assert sorted(values(stored, "vendor_id")) == list(range(12))
-    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
+    assert len(list(workspace.glob("checkpoint/commits/[0-9]"))) == 3
