@@ -1,23 +1,48 @@
-"""The command line: `python -m curbtime <command> --warehouse <folder> ...`."""
+"""The command line: `python -m curbtime <command> ...`."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from curbtime.loading.ingest import Options, Result, ingest_months, ingest_pending
+from pyspark.sql import DataFrame, SparkSession
+
+from curbtime.loading.ingest import Options, ingest_months, ingest_pending
 from curbtime.loading.publishing import publish_reports
 from curbtime.loading.transform import rebuild_clean, rebuild_quarantine
+from curbtime.operators.loads import schema_drift
+from curbtime.plans.catalog import all_jobs
 from curbtime.schemas import FAILED
 from curbtime.session import build_session
+from curbtime.sources.trip_files import DataFolder
+from curbtime.storage.tables import write_new
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
 
 _SHOWN_ROWS = 500
 
+_FOLDERS = {
+    "--warehouse": "root folder of the stored tables",
+    "--data-dir": "folder into which monthly files are delivered",
+    "--tables": "folder of exported tables",
+}
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
 
-def _summarise(results: Sequence[Result]) -> int:
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the given months, or else every pending file, into the raw and clean tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.months:
+        options = Options(keep_going=args.keep_going)
+        results = ingest_months(
+            warehouse, args.months, args.data_dir, args.force, args.zones, options
+        )
+    else:
+        results = ingest_pending(warehouse, args.data_dir, args.zones)
     for result in results:
         counts = f"{result.raw_rows:,} raw rows, {result.clean_rows:,} clean rows"
         reason = f": it {result.problem}" if result.problem else ""
@@ -25,65 +50,81 @@ def _summarise(results: Sequence[Result]) -> int:
     return int(any(result.outcome == FAILED for result in results))
 
 
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Load the given months, or else every pending file, into the raw and clean tables."""
-    if not args.months:
-        return _summarise(ingest_pending(warehouse, args.data_dir, args.zones))
-    options = Options(keep_going=args.keep_going)
-    return _summarise(
-        ingest_months(warehouse, args.months, args.data_dir, args.force, args.zones, options)
-    )
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest files as they arrive, until stopped."""
+    job = file_ingest_job(Warehouse(spark, args.warehouse), args.data_dir)
+    job.start(processingTime=args.every).awaitTermination()
+
 
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the columns that each delivered file lacks or adds, without loading anything."""
+    _show(schema_drift(DataFolder(spark, args.data_dir).columns()).orderBy("source_file"))
 
-def _transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
+
+def transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the clean rows of the given source files, or of all."""
-    for source_file, rows in sorted(rebuild_clean(warehouse, args.files).items()):
+    counts = rebuild_clean(Warehouse(spark, args.warehouse), args.files)
+    for source_file, rows in sorted(counts.items()):
         print(f"{source_file}: {rows:,} clean rows")
 
 
-def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rejected rows of the given source files, or of all, with their reasons."""
-    for source_file, rows in sorted(rebuild_quarantine(warehouse, args.files).items()):
+    counts = rebuild_quarantine(Warehouse(spark, args.warehouse), args.files)
+    for source_file, rows in sorted(counts.items()):
         print(f"{source_file}: {rows:,} rejected rows")
 
 
-def _reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and print the four standing reports."""
-    for name, report in publish_reports(warehouse, args.output).items():
+    for name, report in publish_reports(Warehouse(spark, args.warehouse), args.output).items():
         print(name)
-        report.show(_SHOWN_ROWS, truncate=False)
+        _show(report)
 
 
-def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the load registry."""
-    warehouse.registry.read().orderBy("source_file").show(_SHOWN_ROWS, truncate=False)
+    warehouse = Warehouse(spark, args.warehouse)
+    files = warehouse.inventory() if args.recount else warehouse.registry.read()
+    _show(files.orderBy("source_file"))
 
 
-def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ingest files as they arrive, until stopped."""
-    file_ingest_job(warehouse, args.data_dir).start(processingTime=args.every).awaitTermination()
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job, and write its whole result or print the first rows."""
+    result = all_jobs()[args.job](spark, args.tables)
+    if args.output:
+        write_new(result, args.output)
+    else:
+        _show(result)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbtime")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for action in (_ingest, _transform, _quarantine, _reports, _status, _watch):
-        command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
-        command.add_argument("--warehouse", required=True, help="root folder of the tables")
-        command.set_defaults(action=action)
-        commands[action] = command
-    for action in (_ingest, _watch):
-        commands[action].add_argument("--data-dir", required=True, help="folder of monthly files")
-    for action in (_transform, _quarantine):
-        commands[action].add_argument("--files", nargs="+", help="source file names")
-    ingest = commands[_ingest]
-    ingest.add_argument("--months", nargs="+", metavar="YYYY-MM")
-    ingest.add_argument("--force", action="store_true", help="reload the months even if completed")
-    ingest.add_argument("--keep-going", action="store_true", help="try months after a failed one")
-    ingest.add_argument("--zones", metavar="CSV", help="lookup to store if no zones are stored")
-    commands[_reports].add_argument("--output", help="new folder for the reports")
-    commands[_watch].add_argument("--every", default="1 minute", help="how often to look")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(action: Callable[..., int | None], *folders: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(action.__name__, help=action.__doc__)
+        subparser.set_defaults(action=action)
+        for folder in folders:
+            subparser.add_argument(folder, required=True, help=_FOLDERS[folder])
+        return subparser
+
+    loading = command(ingest, "--warehouse", "--data-dir")
+    loading.add_argument("--months", nargs="+", metavar="YYYY-MM")
+    loading.add_argument("--force", action="store_true", help="load the months again regardless")
+    loading.add_argument("--keep-going", action="store_true", help="try months after a failed one")
+    loading.add_argument("--zones", metavar="CSV", help="lookup to store if no zones are stored")
+    watching = command(watch, "--warehouse", "--data-dir")
+    watching.add_argument("--every", default="1 minute", help="how often to look for files")
+    command(drift, "--data-dir")
+    for action in (transform, quarantine):
+        command(action, "--warehouse").add_argument("--files", nargs="+", help="source file names")
+    command(reports, "--warehouse").add_argument("--output", help="new folder for the reports")
+    checking = command(status, "--warehouse")
+    checking.add_argument("--recount", action="store_true", help="count what the tables hold")
+    running = command(run, "--tables")
+    running.add_argument("job", choices=all_jobs(), metavar="job", help="one of %(choices)s")
+    running.add_argument("--output", help="new folder for the result")
     return parser
 
 
@@ -91,8 +132,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a file failed to load, else 0."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.action is _ingest and args.force and not args.months:
+    if args.action is ingest and args.force and not args.months:
         parser.error("--force needs --months")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbtime").setLevel(logging.INFO)
-    return args.action(Warehouse(build_session(), args.warehouse), args) or 0
+    return args.action(build_session(), args) or 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,3 +142,36 @@ def duration_shift_between_files(trips: DataFrame) -> DataFrame:
             "IF(previous_file IS NULL, NULL, -widest.earliness) AS at_duration_min",
         )
     )
+
+
+def file_coverage_gaps(raw: DataFrame, thin_share: Decimal = Decimal("0.25")) -> DataFrame:
+    """The stretches of its own month for which each file has almost no rows.
+
+    A delivery that was cut short passes every check on columns and rows, and only biases the trend.
+    A day is thin if it has under `thin_share` of `usual_rows`, the median of the file's days that
+    have any. A file with no rows at all in its month is one gap; one without a month is left out.
+    """
+    own_days = "collect_list(struct(day, count)) FILTER (WHERE trunc(day, 'month') = month)"
+    files = (
+        raw.groupBy("source_file", F.expr("date(tpep_pickup_datetime) AS day"))
+        .count()
+        .selectExpr("*", f"{file_month('source_file')} AS month")
+        .groupBy("source_file", "month")
+        .agg(F.expr(f"map_from_entries({own_days}) AS counts"))
+    )
+    position = "row_number() OVER (PARTITION BY source_file ORDER BY day)"
+    return (
+        files.selectExpr("*", "explode(sequence(0, day(last_day(month)) - 1)) AS passed")
+        .selectExpr("source_file", "month + passed AS day", "counts[month + passed] AS rows")
+        .selectExpr("*", "median(rows) OVER (PARTITION BY source_file) AS usual_rows")
+        .where(f"rows IS NULL OR rows < {thin_share} * usual_rows")
+        .selectExpr("*", f"day - {position} AS stretch")
+        .groupBy("source_file", "usual_rows", "stretch")
+        .agg(
+            F.expr("min(day) AS first_date"),
+            F.expr("max(day) AS last_date"),
+            F.expr("int(count(*)) AS days"),
+            F.expr("coalesce(sum(rows), 0) AS raw_rows"),
+        )
+        .select("source_file", "first_date", "last_date", "days", "raw_rows", "usual_rows")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbtime.functions.numbers import exact_share
 from curbtime.operators import histograms
 from curbtime.operators.lateness import (
+    LATE_FACTOR,
     MIN_ROUTE_TRIPS,
     duration_histograms,
     late_count,
@@ -171,3 +172,47 @@ def late_trip_cost(judged: DataFrame) -> DataFrame:
         )
         .drop("median_min")
     )
+
+
+def late_trip_causes(
+    trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, factor: Decimal = LATE_FACTOR
+) -> DataFrame:
+    """Why each route's trips are late: because they go further, because they crawl, or both.
+
+    A detour covers over `factor` times the route's median distance, and a slow trip makes under its
+    median speed divided by `factor`. Large zones make routes look unreliable through distance
+    alone; only the slow trips point to traffic. All three medians come from one scan.
+    """
+    measures = {
+        "median_min": "duration_min",
+        "median_mi": "trip_distance_mi",
+        "median_mph": "avg_speed_mph",
+    }
+    keys = [*ROUTE, "measure"]
+    each_measure = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+    counts = histograms.value_counts(trips.select(*ROUTE, each_measure), keys, "value")
+    medians = (
+        histograms.gather(counts, keys, "value", min_trips)
+        .selectExpr(*keys, f"{histograms.median()} AS median")
+        .groupBy(*ROUTE)
+        .pivot("measure", list(range(len(measures))))
+        .max("median")
+        .toDF(*ROUTE, *measures)
+    )
+    causes = {
+        "late_trips": "true",
+        "detour_trips": "is_detour AND NOT is_slow",
+        "slow_trips": "is_slow AND NOT is_detour",
+        "slow_detour_trips": "is_slow AND is_detour",
+    }
+    return (
+        trips.join(F.broadcast(medians), ROUTE)
+        .selectExpr(
+            "*",
+            f"duration_min > {factor} * median_min AS is_late",
+            f"trip_distance_mi > {factor} * median_mi AS is_detour",
+            f"{factor} * avg_speed_mph < median_mph AS is_slow",
+        )
+        .groupBy(*ROUTE, *measures)
+        .agg(*(F.expr(f"count_if(is_late AND {test}) AS {name}") for name, test in causes.items()))
+    )

@@ -15,8 +15,10 @@ ROUTE_SQL = "pu_location_id, do_location_id"
 def _raw_rows(table: str, stored_names: Mapping[str, str]) -> str:
     def value(name: str) -> str:
         stored = stored_names.get(name, name)
-        is_double = RAW_TRIPS.columns[name] == "double"
-        return f"IF(isnan({stored}), NULL, {stored})::DOUBLE" if is_double else stored
+        if RAW_TRIPS.columns[name] != "double":
+            return stored
+        # DuckDB answers isnan() from Parquet statistics, which leave NaN out, so the text decides.
+        return f"IF({stored}::TEXT LIKE '%nan', NULL, {stored})::DOUBLE"
 
     values = ", ".join(f"{value(name)} AS {name}" for name in RAW_TRIPS.names)
     return f"SELECT {values} FROM {table}"

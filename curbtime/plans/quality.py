@@ -310,3 +310,33 @@ SELECT name AS source_file, previous_file, n AS trips, gap / (n * previous_n) AS
        duration_min AS at_duration_min
 FROM files LEFT JOIN widest USING (name)
 """
+
+
+def file_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of its own month that each file all but lacks, as when a delivery was cut short."""
+    return profiling.file_coverage_gaps(Tables(spark, folder).raw())
+
+
+FILE_COVERAGE_GAPS_SQL = """
+WITH files AS (
+    SELECT DISTINCT source_file, TRY_CAST(source_file[17:23] || '-01' AS DATE) AS month
+    FROM raw_trips
+    WHERE source_file SIMILAR TO 'yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])[.]parquet'
+),
+days AS (
+    SELECT *, median(n) OVER (PARTITION BY source_file) AS usual_rows
+    FROM (SELECT source_file,
+                 unnest(generate_series(month, last_day(month), INTERVAL 1 DAY))::DATE AS day
+          FROM files)
+    NATURAL LEFT JOIN (SELECT source_file, tpep_pickup_datetime::DATE AS day, count(*) AS n
+                       FROM raw_trips GROUP BY ALL)
+),
+marked AS (
+    SELECT *, coalesce(4 * n >= usual_rows, false) AS covered,
+           count(*) FILTER (covered) OVER (PARTITION BY source_file ORDER BY day) AS stretch
+    FROM days
+)
+SELECT source_file, min(day) AS first_date, max(day) AS last_date, count(*)::INT AS days,
+       coalesce(sum(n), 0)::BIGINT AS raw_rows, usual_rows
+FROM marked WHERE NOT covered GROUP BY source_file, usual_rows, stretch
+"""

@@ -134,6 +134,31 @@ FROM judged GROUP BY ALL
 """
 
 
+def late_trip_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each route's late trips went further than usual, slower than usual, or both."""
+    return routes.late_trip_causes(Tables(spark, folder).trips())
+
+
+LATE_TRIP_CAUSES_SQL = f"""
+WITH {ROUTES_SQL},
+norms AS (
+    SELECT {ROUTE_SQL}, {median_sql("(100 * trip_distance_mi)::BIGINT")} AS median_mi,
+           {median_sql("speed")} AS median_mph
+    FROM judged GROUP BY ALL
+),
+compared AS (
+    SELECT *, 4 * trip_distance_mi > 5 * median_mi AS far,
+           5 * avg_speed_mph < 4 * median_mph AS slow
+    FROM judged JOIN norms USING ({ROUTE_SQL})
+)
+SELECT {ROUTE_SQL}, median_min, median_mi, median_mph, count(*) FILTER (is_late) AS late_trips,
+       count(*) FILTER (is_late AND far > slow) AS detour_trips,
+       count(*) FILTER (is_late AND slow > far) AS slow_trips,
+       count(*) FILTER (is_late AND slow AND far) AS slow_detour_trips
+FROM compared GROUP BY ALL
+"""
+
+
 def clipped_route_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's normal time and spread, without the outliers that the gates let through."""
     return distributions.clipped_route_baseline(Tables(spark, folder).trips())

@@ -142,3 +142,11 @@ LOAD_EVENTS = TableSpec(
     },
     not_null=("event_id", "source_file", "event_at"),
 )
+
+LOAD_REQUESTS = TableSpec(
+    {"request_id": "bigint", "run_id": "bigint", "load_month": "string", "force_reload": "boolean"}
+)
+
+FILE_COLUMNS = TableSpec(
+    {"source_file": "string", "column_no": "int", "field_name": "string", "field_type": "string"}
+)

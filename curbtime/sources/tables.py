@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips
 from curbtime.operators.gates import null_nans
-from curbtime.schemas import ACCEPTED_SPELLINGS, LOAD_EVENTS, RAW_TRIPS, REGISTRY, ZONES, TableSpec
+from curbtime.schemas import (
+    ACCEPTED_SPELLINGS,
+    FILE_COLUMNS,
+    LOAD_EVENTS,
+    LOAD_REQUESTS,
+    RAW_TRIPS,
+    REGISTRY,
+    ZONES,
+    TableSpec,
+)
 from curbtime.sources.replay import replay
 from curbtime.storage.folders import literal_path
 
@@ -21,23 +30,9 @@ SPECS = {
     "delivered_trips": TableSpec(
         {DELIVERED_NAMES[name]: sql_type for name, sql_type in RAW_TRIPS.columns.items()}
     ).with_columns(passenger_count="bigint", ratecodeid="bigint"),
-    "file_columns": TableSpec(
-        {
-            "source_file": "string",
-            "column_no": "int",
-            "field_name": "string",
-            "field_type": "string",
-        }
-    ),
+    "file_columns": FILE_COLUMNS,
     "load_registry": REGISTRY,
-    "load_requests": TableSpec(
-        {
-            "request_id": "bigint",
-            "run_id": "bigint",
-            "load_month": "string",
-            "force_reload": "boolean",
-        }
-    ),
+    "load_requests": LOAD_REQUESTS,
     "load_events": LOAD_EVENTS,
     "zones": ZONES.with_columns(location_id="bigint"),
 }

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,8 +21,14 @@ from pyspark.sql import functions as F
 from curbtime.functions.filenames import FILE_SUFFIX
 from curbtime.functions.numbers import nan_to_null
 from curbtime.functions.times import from_micros
-from curbtime.schemas import ACCEPTED_SPELLINGS, KNOWN_FILE_COLUMNS, RAW_TRIPS, TRIP_COLUMNS
-from curbtime.session import run_concurrently
+from curbtime.schemas import (
+    ACCEPTED_SPELLINGS,
+    FILE_COLUMNS,
+    KNOWN_FILE_COLUMNS,
+    RAW_TRIPS,
+    TRIP_COLUMNS,
+)
+from curbtime.session import local_table, run_concurrently
 from curbtime.storage.folders import Folder, literal_path
 from curbtime.storage.tables import empty_table
 
@@ -106,6 +113,16 @@ class DataFolder:
     def files(self, pattern: str = ALL_TRIP_FILES) -> list[str]:
         return [name for name in self._folder.names() if fnmatchcase(name, pattern)]
 
+    def columns(self, pattern: str = ALL_TRIP_FILES) -> DataFrame:
+        """One row per file and stored column, from the footers: the input of a drift report."""
+
+        def describe(name: str) -> list[tuple[str, int, str, str]]:
+            fields = _open(self.spark, self._folder.child(name)).dtypes
+            return [(name, number, *field) for number, field in enumerate(fields, start=1)]
+
+        described = run_concurrently(self.spark, describe, self.files(pattern))
+        return local_table(self.spark, chain.from_iterable(described), FILE_COLUMNS.ddl)
+
     def inspect(self, source_files: Iterable[str]) -> dict[str, Delivery]:
         """Validate files from their footers, without reading any rows."""
 

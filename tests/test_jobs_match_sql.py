@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
+from inspect import getmodule
 
 import pytest
 
-from curbtime.plans import (
-    estimates,
-    models,
-    network,
-    quality,
-    reports,
-    routes,
-    streams,
-    trends,
-    warehouse,
-)
+from curbtime.plans import estimates, reports, streams, warehouse
+from curbtime.plans.catalog import all_jobs
 from tests.comparison import assert_matches_sql
 
 # Jobs whose SQL is not simply named after them.
@@ -32,12 +23,8 @@ SHARED_SQL = {
     streams.stream_delay_episodes: streams.DELAY_EPISODES_SQL,
 }
 SQL = {
-    job: SHARED_SQL.get(job) or getattr(module, f"{name.upper()}_SQL", None)
-    for module in (reports, warehouse, quality, routes, trends, network, streams, estimates, models)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]
+    job: SHARED_SQL.get(job) or getattr(getmodule(job), f"{name.upper()}_SQL", None)
+    for name, job in all_jobs().items()
 }
 WITH_SQL = [job for job in SQL if SQL[job]]
 WITHOUT_SQL = [job for job in SQL if not SQL[job]]

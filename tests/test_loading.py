@@ -227,3 +227,14 @@ def test_the_command_line_loads_reports_and_signals_failure(spark, tmp_path, dat
     printed = capsys.readouterr().out
     for expected in (f"{MARCH}: loaded (200 raw", f"{JANUARY}: 1 rejected", "|Dock ", "|completed"):
         assert expected in printed
+
+
+def test_the_command_line_reports_drift_and_runs_jobs(spark, tmp_path, data_dir, capsys):
+    lacks_a_column(data_dir)
+    assert cli.main(["drift", "--data-dir", str(data_dir)]) == 0
+    assert f"|{FEBRUARY}|false   |[extra]" in capsys.readouterr().out
+
+    raw_frame(spark, [trip(), trip(0)]).write.parquet(str(tmp_path / "raw_trips.parquet"))
+    output = str(tmp_path / "result")
+    assert cli.main(["run", "hourly_profile", "--tables", str(tmp_path), "--output", output]) == 0
+    assert values(spark.read.parquet(output), "pickup_hour", "trips") == [(8, 1)]

@@ -8,7 +8,16 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from curbtime.operators import duplicates, fares, histograms, lateness, profiling, reports, trends
+from curbtime.operators import (
+    duplicates,
+    fares,
+    histograms,
+    lateness,
+    profiling,
+    reports,
+    routes,
+    trends,
+)
 from curbtime.plans.quality import RAW_COLUMN_PROFILE_SQL, REVERSED_FARES_SQL
 from curbtime.session import local_table
 from curbtime.sources.tables import Tables
@@ -158,3 +167,21 @@ def test_reversals_match_alike_when_too_many_to_broadcast(spark, awkward_tables)
 def test_columns_are_profiled_alike_when_files_are_too_many_to_list(spark, awkward_tables):
     profile = profiling.raw_column_profile(Tables(spark, awkward_tables).raw(), max_listed_files=0)
     assert_matches_sql(profile, RAW_COLUMN_PROFILE_SQL, awkward_tables)
+
+
+def test_lateness_is_put_down_to_distance_or_to_speed(spark):
+    late = [trip(20, 4.0), trip(20, 2.0), trip(20, 2.5), trip(40, 4.0), trip(14, 2.4)]
+    on_time = [trip(10, 2.0)] * 200 + [trip(5, 4.0)]
+    causes = routes.late_trip_causes(trips_frame(spark, on_time + late))
+    assert values(causes, *causes.columns[2:]) == [("10.000", "2.000", "12.000", 5, 1, 2, 1)]
+
+
+def test_thin_and_missing_days_form_gaps(spark):
+    rows = [trip(pickup=datetime(2024, 1, day)) for day in range(1, 20) if day != 5] * 8
+    rows += [trip(pickup=datetime(2024, 1, 20)), trip(source_file=FEBRUARY), trip(source_file="x")]
+    gaps = profiling.file_coverage_gaps(raw_frame(spark, rows)).orderBy("first_date")
+    assert values(gaps, *gaps.columns) == [
+        (JANUARY, "2024-01-05", "2024-01-05", 1, 0, 8.0),
+        (JANUARY, "2024-01-20", "2024-01-31", 12, 1, 8.0),
+        (FEBRUARY, "2024-02-01", "2024-02-29", 29, 0, None),
+    ]
