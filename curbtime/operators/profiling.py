@@ -21,9 +21,15 @@ NUMERIC_COLUMNS = [name for name, kind in TRIP_COLUMNS.items() if kind in ("bigi
 
 def _column_profile(raw: DataFrame, key: str) -> DataFrame:
     values = ", ".join(nan_to_null(f"double({name})") for name in NUMERIC_COLUMNS)
+    # Huge integers that share a double are told apart by the eleven bits that it cannot hold.
+    low_bits = " ".join(
+        f"WHEN {position} THEN {name} & 2047"
+        for position, name in enumerate(NUMERIC_COLUMNS)
+        if TRIP_COLUMNS[name] == "bigint"
+    )
     return (
-        raw.selectExpr(key, f"posexplode(array({values})) AS (position, value)")
-        .groupBy(key, "position", "value")
+        raw.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
+        .groupBy(key, "position", "value", F.expr(f"CASE position {low_bits} ELSE 0 END"))
         .count()
         .groupBy(key, F.expr(f"array{tuple(NUMERIC_COLUMNS)}[position] AS column_name"))
         .agg(

@@ -119,6 +119,8 @@ ZONES = TableSpec(
     primary_key="location_id",
 )
 
+# Statuses are checked as messages come in. Any other status on a row that was taken over from
+# elsewhere stays as it is, and counts as not completed.
 REGISTRY = TableSpec(
     {
         "source_file": "string",
@@ -128,7 +130,6 @@ REGISTRY = TableSpec(
         "completed_at": "timestamp_ltz",
     },
     not_null=("status", "started_at"),
-    checks={"status is known": f"status IN {STATUSES}"},
     primary_key="source_file",
 )
 

@@ -31,6 +31,7 @@ def _awkward_trips() -> list[dict]:
         trip(-5, -1.0),
         trip(0.001, 99.0),
         trip(2_000_000),
+        *(trip(0, vendor_id=2**62 + step) for step in range(3)),
         *(trip(miles=miles) for miles in (nan, inf, -inf, -0.0, 0.004, 1.005)),
         *(trip(total_amount=total) for total in (nan, -inf, -0.0, 0.0, 2.675, -2.675)),
         trip(fare_amount=nan, tip_amount=-1.005, passenger_count=nan, extra=inf, mta_tax=1e8),
@@ -67,6 +68,9 @@ def write_awkward_copy(source: str, folder: Path) -> str:
     )
     unusable = pa.table({"location_id": [0, 266, 65537], "zone": ["Nil", "Beyond", "Wrapped"]})
     tables["zones"] = pa.concat_tables([tables["zones"], unusable], promote_options="permissive")
+    registry = tables["load_registry"]
+    statuses = pc.if_else(pc.equal(registry["source_file"], FEBRUARY), "Done", registry["status"])
+    tables["load_registry"] = registry.set_column(1, "status", statuses)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=10_000)
     return str(folder)

@@ -133,8 +133,8 @@ def test_repeated_and_null_keys_are_counted_exactly(spark, kind):
 def test_a_snapshot_keeps_its_rows_when_a_replacement_is_refused(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path, REGISTRY)
     table.replace(local_table(spark, [("a", "failed", None, MORNING, None)], REGISTRY.ddl))
-    with pytest.raises(ConstraintError, match="status is known"):
-        table.replace(local_table(spark, [("b", "retrying", None, MORNING, None)], REGISTRY.ddl))
+    with pytest.raises(ConstraintError, match="status is not null.*source_file is unique"):
+        table.replace(local_table(spark, [("b", None, None, MORNING, None)] * 2, REGISTRY.ddl))
     assert values(table.read(), "source_file") == ["a"]
     assert len(table.unused_folders()) == 1
 
