@@ -39,6 +39,10 @@ ALL_TRIP_FILES = f"*{FILE_SUFFIX}"
 # What a failed Spark action raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Spark needs these to read names that differ only in case, and times in nanoseconds.
+_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+_LENIENT_SETTINGS = {"spark.sql.caseSensitive": "true", _NANOS_AS_LONG: "true"}
+
 
 def describe_error(error: Exception) -> str:
     cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
@@ -54,30 +58,29 @@ class Delivery:
     problem: str | None = None
 
 
-def _case_sensitive_copy(spark: SparkSession) -> SparkSession:
+def _lenient_copy(spark: SparkSession) -> SparkSession:
     copy = spark.newSession()
-    for key, value in spark.conf.getAll.items():
+    for key, value in (spark.conf.getAll | _LENIENT_SETTINGS).items():
         if spark.conf.isModifiable(key):
             copy.conf.set(key, value)
-    copy.conf.set("spark.sql.caseSensitive", "true")
     return copy
 
 
 def _open(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file with its own schema, even if two of its names differ only in case."""
+    """Read a file with its own schema, if need be in a session of its own."""
     try:
         return spark.read.parquet(literal_path(path))
-    except PySparkException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-        return _case_sensitive_copy(spark).read.parquet(literal_path(path))
+    except SPARK_ERRORS:
+        return _lenient_copy(spark).read.parquet(literal_path(path))
 
 
-def _coerced(field: str, stored_type: str, raw_type: str) -> str:
+def _coerced(field: str, stored_type: str, raw_type: str, has_nanos: bool) -> str:
     value = f"`{field}`"
     if stored_type == "timestamp":
         # A writer that marks times as instants still means the wall clock, counted as if in UTC.
         value = from_micros(f"unix_micros({value})")
+    elif has_nanos and (stored_type, raw_type) == ("bigint", "timestamp_ntz"):
+        value = from_micros(f"{value} DIV 1000")
     elif stored_type in ("float", "double"):
         value = nan_to_null(f"rint({value})" if raw_type == "bigint" else value)
     return f"CAST({value} AS {raw_type})"
@@ -94,8 +97,9 @@ def conform(rows: DataFrame, source_file: str) -> Delivery:
         return Delivery(source_file, problem=f"lacks the required columns {missing}")
     if unknown := sorted(stored_types.keys() - KNOWN_FILE_COLUMNS):
         log.warning("%s has unknown columns, which are dropped: %s", source_file, unknown)
+    has_nanos = rows.sparkSession.conf.get(_NANOS_AS_LONG) == "true"
     columns = (
-        f"{_coerced(field, stored_types[field], TRIP_COLUMNS[name])} AS {name}"
+        f"{_coerced(field, stored_types[field], TRIP_COLUMNS[name], has_nanos)} AS {name}"
         for name, field in fields.items()
     )
     return Delivery(
@@ -138,7 +142,7 @@ class DataFolder:
 
 def union_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """The rows of valid deliveries as one table: a scan per file, and no shuffle."""
-    # A union runs in the session of its first part, which must be case-sensitive if any is.
+    # A union runs in the session of its first part, which must be a lenient one if any is.
     parts = sorted((each.rows for each in deliveries), key=lambda rows: rows.sparkSession is spark)
     return reduce(DataFrame.union, parts) if parts else empty_table(spark, RAW_TRIPS)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -56,6 +56,30 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _newest_version(manifests: Folder) -> int:
+    return max((int(name.removesuffix(".json")) for name in manifests.names()), default=0)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that the table at `path` no longer, or not yet, refers to.
+
+    They hold replaced rows and abandoned writes. A retention job may expire those that are older
+    than any running load or reader.
+    """
+    manifests = Folder(spark, f"{path}/manifests")
+    version = _newest_version(manifests)
+    live = json.loads(manifests.read_text(_manifest_name(version)))["folders"] if version else []
+
+    def search(relative: str) -> Iterator[str]:
+        for name in Folder(spark, f"{path}/data/{relative}").names():
+            if any(folder.startswith(f"{relative}{name}/") for folder in live):
+                yield from search(f"{relative}{name}/")
+            elif relative + name not in live:
+                yield f"{path}/data/{relative}{name}"
+
+    return list(search(""))
+
+
 class _Table:
     """A `data` folder, and numbered manifests of which the newest says what is current."""
 
@@ -70,12 +94,12 @@ class _Table:
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.version():
-            self._commit(1, {})
+            self._commit(1, {}, [])
 
     def version(self) -> int:
         """The number of the newest manifest; 0 if the table does not exist."""
         if not self._known_version:
-            self._known_version = len(self._manifests.names())
+            self._known_version = _newest_version(self._manifests)
         while self._manifests.has(_manifest_name(self._known_version + 1)):
             self._known_version += 1
         return self._known_version
@@ -88,9 +112,9 @@ class _Table:
             raise ValueError(f"{self.path} holds a table with other columns: {manifest['columns']}")
         return version, manifest["contents"]
 
-    def _commit(self, version: int, contents: Mapping[str, Any]) -> None:
+    def _commit(self, version: int, contents: Mapping[str, Any], folders: list[str]) -> None:
         """Publish a version. Raises `FileExistsError` if another writer got there first."""
-        manifest = {"columns": self.spec.ddl, "contents": contents}
+        manifest = {"columns": self.spec.ddl, "contents": contents, "folders": folders}
         self._manifests.add_text(_manifest_name(version), json.dumps(manifest, indent=1))
 
     def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
@@ -119,12 +143,7 @@ class SnapshotTable(_Table):
         version, folder = self.version(), f"write={unique_name()}"
         stored = write_new(rows.selectExpr(*self.spec.names), f"{self._data}/{folder}")
         constraints.enforce(stored, self.spec)
-        self._commit(version + 1, {"folder": folder, "label": label})
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and abandoned writes, for a retention job to expire."""
-        data, current = Folder(self.spark, self._data), self._current()[1].get("folder")
-        return [data.child(name) for name in data.names() if name != current]
+        self._commit(version + 1, {"folder": folder, "label": label}, [folder])
 
 
 @dataclass(frozen=True)
@@ -232,7 +251,8 @@ class SlicedTable(_Table):
         """Show staged rows to readers, in place of the old rows of their keys, in one step."""
         kept = {key: part for key, part in self._slices()[1].items() if key not in staged.replaces}
         slices = sorted({**kept, **staged.slices}.items())
-        self._commit(staged.based_on + 1, {key: asdict(part) for key, part in slices})
+        folders = [part.location for _, part in slices if not part.adopted]
+        self._commit(staged.based_on + 1, {key: asdict(part) for key, part in slices}, folders)
 
     def replace(self, rows: DataFrame, keys: Iterable[str] = ()) -> dict[str, int]:
         """Stage and publish. Returns the new row count of each replaced key."""
@@ -246,14 +266,3 @@ class SlicedTable(_Table):
         version, stored = self.version(), self._scan([location])
         slices = self._check_and_count(stored, lambda _: location, adopted=True)
         self.publish(Staged(stored, slices, frozenset(slices), version))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced slices and abandoned writes, for a retention job to expire."""
-        live = {part.location for part in self._slices()[1].values()}
-        data = Folder(self.spark, self._data)
-        written = (
-            f"{write}/{name}"
-            for write in data.names()
-            for name in Folder(self.spark, data.child(write)).names()
-        )
-        return [data.child(location) for location in written if location not in live]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -63,6 +64,16 @@ class StreamJob:
         return self.read()
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch that a sink reads several times, so that its state is updated only once."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def appending(rows: DataFrame, path: str) -> StreamJob:
     """A job that appends a stream to a Parquet table, exactly once, through the file sink's log."""
     spark, table = rows.sparkSession, f"{path}/table"

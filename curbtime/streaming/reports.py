@@ -10,9 +10,8 @@ from curbtime.operators import reports
 from curbtime.operators.histograms import pool_counts
 from curbtime.operators.lateness import duration_counts, reliability_from_counts
 from curbtime.schemas import ROUTE
-from curbtime.storage.scratch import checkpointed
 from curbtime.storage.tables import SnapshotTable, empty_table, spec_of
-from curbtime.streaming.job import StreamJob
+from curbtime.streaming.job import StreamJob, computed_once
 
 
 def _report_table(
@@ -52,9 +51,9 @@ def monthly_trend_job(trips: DataFrame, path: str) -> StreamJob:
     report = _report_table(path, totals, finish)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        changed = checkpointed(batch)
-        unchanged = report.read().select(*totals.columns).join(changed, "month", "anti")
-        report.replace(finish(unchanged.unionByName(changed)))
+        with computed_once(batch) as changed:
+            unchanged = report.read().select(*totals.columns).join(changed, "month", "anti")
+            report.replace(finish(unchanged.unionByName(changed)))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(spark, path, writer, lambda: report.read().drop("total_min").orderBy("month"))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.functions.times import month_start
-from curbtime.storage.scratch import checkpointed
 from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of
-from curbtime.streaming.job import LARGE_STATE, StreamJob
+from curbtime.streaming.job import LARGE_STATE, StreamJob, computed_once
 from curbtime.streaming.trips import judge_stream
 
 # Tasks merge their own sessions before the shuffle, so a busy zone sends episodes, not trips.
@@ -36,11 +35,11 @@ def zone_speed_windows_job(
     table = SlicedTable(spark, f"{path}/table", spec_of(windows), key="month")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        changed = checkpointed(batch)
-        touched = changed.select("month").distinct().selectExpr("string(month)")
-        stored = table.read(month for (month,) in touched.collect())
-        unchanged = stored.join(changed, ["pu_location_id", "window_start"], "anti")
-        table.replace(unchanged.unionByName(changed).hint("rebalance", "month"))
+        with computed_once(batch) as changed:
+            touched = changed.select("month").distinct().selectExpr("string(month)")
+            stored = table.read(month for (month,) in touched.collect())
+            unchanged = stored.join(changed, ["pu_location_id", "window_start"], "anti")
+            table.replace(unchanged.unionByName(changed).hint("rebalance", "month"))
 
     writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(spark, path, writer, lambda: table.read().drop("month"), LARGE_STATE)

@@ -68,7 +68,15 @@ def test_the_preferred_spelling_wins_when_a_file_has_both(spark, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
-@pytest.mark.parametrize("stored", [pa.timestamp("us", "UTC"), pa.timestamp("ms"), pa.string()])
+def test_a_column_stored_without_a_type_reads_as_null(spark, tmp_path):
+    untyped = as_delivered([trip()]).drop_columns("extra").append_column("extra", pa.nulls(1))
+    deliver(tmp_path, JANUARY, untyped)
+    assert values(read_trip_files(spark, tmp_path), "extra") == [None]
+
+
+@pytest.mark.parametrize(
+    "stored", [pa.timestamp("us", "UTC"), pa.timestamp("ms"), pa.timestamp("ns"), pa.string()]
+)
 def test_times_stay_wall_clock_however_they_are_stored(spark, tmp_path, stored):
     deliver(tmp_path, JANUARY, retyped(as_delivered([trip()]), tpep_pickup_datetime=stored))
     assert read_trip_files(spark, tmp_path).first().tpep_pickup_datetime == MORNING
