@@ -64,12 +64,15 @@ class Clustering(NamedTuple):
 
 
 def _speed_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
-    """Per pickup zone, the mean speeds of the six parts of the day over its overall mean speed."""
-    overall = "(double(sum(total)) / sum(trips))"
-    relative = ", ".join(
-        f"max(IF(day_part = {part}, double(total) / trips, NULL)) / {overall}"
-        for part in _DAY_PARTS
+    """Per pickup zone, the mean speeds of the six parts of the day over its overall mean speed.
+
+    A zone whose speeds all round to zero has a flat profile.
+    """
+    means = ", ".join(
+        f"max(IF(day_part = {part}, double(total) / trips, NULL))" for part in _DAY_PARTS
     )
+    # Equal shapes must not count as different through floating-point noise.
+    profile = "transform(means, mean -> round(coalesce(try_divide(mean, overall), 1), 12))"
     return (
         trips.groupBy("pu_location_id", F.expr("hour(pickup_ts) DIV 4 AS day_part"))
         .agg(F.expr("count(*) AS trips"), F.expr("sum(avg_speed_mph) AS total"))
@@ -77,10 +80,11 @@ def _speed_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
         .agg(
             F.expr("sum(trips) AS trips"),
             F.expr("count(*) AS day_parts"),
-            # Equal shapes must not count as different through floating-point noise.
-            F.expr(f"transform(array({relative}), ratio -> round(ratio, 12)) AS profile"),
+            F.expr(f"array({means}) AS means"),
+            F.expr("double(sum(total)) / sum(trips) AS overall"),
         )
         .where(f"trips >= {min_trips} AND day_parts = {len(_DAY_PARTS)}")
+        .selectExpr("pu_location_id", "trips", f"{profile} AS profile")
     )
 
 

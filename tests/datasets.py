@@ -1,4 +1,4 @@
-"""Copies of the sample tables with every kind of awkward row, and with no rows at all."""
+"""Folders of tables for tests: awkward and empty copies of the samples, and a made-up city."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from curbtime.functions.filenames import monthly_file_name
 from curbtime.sources.tables import DELIVERED_NAMES, SPECS
 from tests.builders import FEBRUARY, MARCH, MORNING, raw_arrow, trip
 
@@ -81,3 +82,30 @@ def write_empty_copy(source: str, folder: Path) -> str:
         schema = pq.read_schema(f"{source}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_toy_city(folder: Path) -> str:
+    """Eight months of trips between twenty zones on a line, with rush hours and a few odd rows.
+
+    Each zone has its own rush hour, and the low-numbered zones are much the busiest.
+    """
+    random, rows = np.random.default_rng(9), []
+    popularity = 1 / np.arange(1, 21) ** 1.3
+    for month in range(1, 9):
+        name = monthly_file_name(f"2024-0{month}")
+        ends = 1 + random.choice(20, (2000, 2), p=popularity / popularity.sum())
+        for origin, destination in ends:
+            pickup = datetime(2024, month, 1) + timedelta(days=random.uniform(0, 28))
+            miles = (1 + abs(origin - destination)) * random.uniform(0.9, 1.1)
+            mph = 12 if pickup.hour // 4 in (4, origin % 4) else 20
+            minutes = 60 * miles / mph * random.lognormal(0, 0.15)
+            rows.append(trip(minutes, miles, (origin, destination), pickup, source_file=name))
+        rows += [
+            rows[-1],
+            trip(0, source_file=name),
+            trip(miles=math.nan, source_file=name),
+            trip(route=(None, 1), source_file=name),
+            trip(240, 0.004, (200 + month, 1), datetime(2037, 12, 1), source_file=name),
+        ]
+    pq.write_table(raw_arrow(rows), folder / "raw_trips.parquet")
+    return str(folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from inspect import getmodule
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from curbtime.plans import estimates, reports, streams, warehouse
@@ -41,3 +43,12 @@ def test_job_matches_its_sql(spark, request, job, tables):
 def test_other_jobs_cope_without_trips(spark, empty_tables, job):
     overall_row = [(None, 0, 0, 0)] if job is estimates.approx_distinct_trips else []
     assert job(spark, empty_tables).collect() == overall_row
+
+
+@pytest.mark.parametrize("job", WITHOUT_SQL)
+def test_other_jobs_give_finite_numbers_on_awkward_tables(spark, awkward_tables, job):
+    result = job(spark, awkward_tables).toArrow()
+    assert result.num_rows > 0
+    for column in result.columns:
+        if pa.types.is_floating(column.type):
+            assert pc.all(pc.is_finite(column)).as_py()

@@ -15,25 +15,32 @@ from curbtime.models.anomalies import AnomalyModel
 from curbtime.models.effects import EffectsModel, Term
 from curbtime.models.evaluation import Split, hold_out_latest_files
 from curbtime.plans.definitions import TRIPS_SQL
+from curbtime.schemas import ROUTE
 from curbtime.sources.tables import Tables
 from tests.builders import MORNING, raw_frame, trip, trips_frame, values
 from tests.comparison import run_sql
+from tests.datasets import write_toy_city
 
-ROUTE = ["pu_location_id", "do_location_id"]
+
+@pytest.fixture(scope="module", params=["sample tables", "toy city"])
+def folder(request, small_tables, tmp_path_factory):
+    if request.param == "toy city":
+        return write_toy_city(tmp_path_factory.mktemp("city"))
+    return small_tables
 
 
 @pytest.fixture(scope="module")
-def split(spark, small_tables):
-    tables = Tables(spark, small_tables)
+def split(spark, folder):
+    tables = Tables(spark, folder)
     return hold_out_latest_files(tables.trips("source_file"), tables.raw())
 
 
 @pytest.fixture(scope="module")
-def known(small_tables):
+def known(folder):
     """The same split as pandas frames, worked out without Spark."""
     query = f"""WITH {TRIPS_SQL} SELECT source_file, pu_location_id, do_location_id, pickup_hour,
                 duration / 100 AS minutes, speed / 100 AS mph FROM trips"""
-    trips = run_sql(query, small_tables).to_pandas()
+    trips = run_sql(query, folder).to_pandas()
     is_test = trips.source_file.isin(sorted(trips.source_file.unique())[-3:])
     return Split(trips[~is_test], trips[is_test])
 
@@ -148,14 +155,14 @@ def test_the_speed_forecast_beats_the_overall_mean(split, known, tmp_path):
     )
 
 
-def test_every_zone_lies_nearest_to_its_own_cluster(spark, small_tables, known):
+def test_every_zone_lies_nearest_to_its_own_cluster(spark, folder, known):
     trips = pd.concat(known)
     zones = trips.groupby("pu_location_id").mph
     profiles = trips.pivot_table("mph", "pu_location_id", trips.pickup_hour // 4)
     profiles = profiles.div(zones.mean(), axis=0)
     profiles = profiles[zones.size() >= 100].dropna()
 
-    clustering = speeds.zone_speed_clusters(Tables(spark, small_tables).trips())
+    clustering = speeds.zone_speed_clusters(Tables(spark, folder).trips())
     members = clustering.members.toPandas().set_index("pu_location_id").sort_index()
     assert list(members.index) == list(profiles.index)
     centres = profiles.groupby(members.cluster_id).mean()
