@@ -57,8 +57,9 @@ class Options:
     """How a run goes about its requests.
 
     `keep_going` treats each file as a run of its own, instead of stopping at the first failure.
-    Without `transform`, files land in the raw table only. `batch_size` is the number of files that
-    share a write, and so the most work that a crash can undo.
+    Without `transform`, files land in the raw table only and keep their old clean rows until those
+    are rebuilt. `batch_size` is the number of files that share a write, and so the most work that a
+    crash can undo.
     """
 
     keep_going: bool = False

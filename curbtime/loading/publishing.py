@@ -36,7 +36,7 @@ def monthly_run(
 ) -> tuple[list[Result], dict[str, DataFrame]]:
     """Ingest whatever is pending, then report on all history. Returns the results of both steps."""
     results = ingest_pending(warehouse, data_dir, zones, files=files)
-    # Adopted files, and files that were only landed, have not been through the transform yet.
+    # Files that were adopted, or landed without the transform, may have no clean rows yet.
     if untransformed := warehouse.raw.row_counts().keys() - warehouse.clean.row_counts().keys():
         rebuild_clean(warehouse, untransformed)
     return results, publish_reports(warehouse)

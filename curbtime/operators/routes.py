@@ -199,6 +199,13 @@ def late_trip_causes(
         .max("median")
         .toDF(*ROUTE, *measures)
     )
+    # Cut to the two places that trips have, the limits give the same verdicts more cheaply.
+    norms = medians.selectExpr(
+        "*",
+        f"CAST(floor({factor} * median_min, 2) AS decimal(8,2)) AS most_min",
+        f"CAST(floor({factor} * median_mi, 2) AS decimal(8,2)) AS most_mi",
+        f"CAST(ceil(median_mph / {factor}, 2) AS decimal(6,2)) AS least_mph",
+    )
     causes = {
         "late_trips": "true",
         "detour_trips": "is_detour AND NOT is_slow",
@@ -206,12 +213,12 @@ def late_trip_causes(
         "slow_detour_trips": "is_slow AND is_detour",
     }
     return (
-        trips.join(F.broadcast(medians), ROUTE)
+        trips.join(F.broadcast(norms), ROUTE)
         .selectExpr(
             "*",
-            f"duration_min > {factor} * median_min AS is_late",
-            f"trip_distance_mi > {factor} * median_mi AS is_detour",
-            f"{factor} * avg_speed_mph < median_mph AS is_slow",
+            "duration_min > most_min AS is_late",
+            "trip_distance_mi > most_mi AS is_detour",
+            "avg_speed_mph < least_mph AS is_slow",
         )
         .groupBy(*ROUTE, *measures)
         .agg(*(F.expr(f"count_if(is_late AND {test}) AS {name}") for name, test in causes.items()))
