@@ -1,7 +1,7 @@
 """The city as a graph of locations joined by routes.
 
 One aggregation reduces the trips to at most 70,225 edges, whatever their number. The iterations are
-joins on that edge list, each checkpointed to shared storage so that plans stay short and a lost
+joins on that edge list, saved to shared storage as they go so that plans stay short and a lost
 executor never sends the job back to the trips.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.schemas import LAST_LOCATION_ID, ROUTE
-from curbtime.storage.scratch import checkpointed
+from curbtime.storage.scratch import checkpointed, new_workspace
+from curbtime.storage.tables import write_new
 
 # A path is priced as thousandths of a minute times this, plus its legs. Prices then add up along a
 # path, and the least price is the quickest path with the fewest legs.
@@ -126,11 +127,30 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     )
 
 
+def _spread_labels(labels: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Move all locations that share a label to the least label that any of them is offered.
+
+    Offers come from neighbours, and from the location that the label names, which shortens chains.
+    """
+    offers = labels.selectExpr("location_id AS neighbour", "corridor_id AS offer")
+    return (
+        labels.selectExpr("location_id", "corridor_id AS neighbour", "corridor_id AS held")
+        .unionByName(neighbours, allowMissingColumns=True)
+        .join(F.broadcast(offers), "neighbour")
+        .groupBy("location_id")
+        .agg(
+            F.expr("min(offer) AS offer"),
+            F.expr("min(held) AS held"),
+            F.expr("count_if(counted) AS own_routes"),
+        )
+        .selectExpr("*", "min(offer) OVER (PARTITION BY held) AS corridor_id")
+    )
+
+
 def unreliable_corridors(reliability: DataFrame, min_share: Decimal = Decimal("0.30")) -> DataFrame:
     """The connected components that routes with a late share of at least `min_share` form.
 
     Every location on a supported route gets a row, and a corridor is named after its least id.
-    Each pass hands labels on to neighbours and along the labels themselves, which shortens chains.
     """
     routes = checkpointed(
         reliability.selectExpr(*ROUTE, f"late_trips >= {min_share} * trips AS unreliable")
@@ -146,19 +166,10 @@ def unreliable_corridors(reliability: DataFrame, min_share: Decimal = Decimal("0
     )
     changed = True
     while changed:
-        offers = labels.selectExpr("location_id AS neighbour", "corridor_id AS offer")
-        labels = checkpointed(
-            labels.selectExpr("location_id", "corridor_id AS neighbour", "corridor_id AS held")
-            .unionByName(neighbours, allowMissingColumns=True)
-            .join(F.broadcast(offers), "neighbour")
-            .groupBy("location_id")
-            .agg(
-                F.expr("min(offer) AS corridor_id"),
-                F.expr("min(offer) < min(held) AS changed"),
-                F.expr("count_if(counted) AS own_routes"),
-            )
-        )
-        changed = _scalar(labels, "count_if(changed)")
+        # Unlike a checkpoint, a table also resets the size estimate, which each self-join squares.
+        path = new_workspace(routes.sparkSession, "corridor-labels")
+        labels = write_new(_spread_labels(labels, neighbours), path)
+        changed = _scalar(labels, "count_if(corridor_id < held)")
     return labels.selectExpr(
         "location_id",
         "corridor_id",

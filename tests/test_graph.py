@@ -69,3 +69,10 @@ def test_corridors_follow_unreliable_routes_in_either_direction(spark):
         (4, 3, 2, 2),
         *((location, 10, 10, 9) for location in sorted(chain)),
     ]
+
+
+def test_a_scrambled_chain_through_every_location_is_one_corridor(spark):
+    chain = np.random.default_rng(1).permutation(range(1, 266)).tolist()
+    rows = [(*pair, 200, 70) for pair in pairwise(chain)]
+    reliability = local_table(spark, rows, f"{ROUTE_DDL}, trips bigint, late_trips bigint")
+    assert {row[1:] for row in graph.unreliable_corridors(reliability).collect()} == {(1, 265, 264)}
