@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from curbtime.schemas import ROUTE, TRIP_COLUMNS, TableSpec
 from curbtime.storage.tables import SlicedTable, SnapshotTable
 from curbtime.streaming.job import StreamJob, appending
 
+# Eight-byte fingerprints of up to this many rows of a batch are broadcast.
+MAX_BROADCAST_FINGERPRINTS = 2_000_000
+
 _MEDIANS = TableSpec(dict.fromkeys(ROUTE, "smallint")).with_columns(median_min=MEDIAN_TYPE)
 
 
@@ -30,12 +36,31 @@ def clean_trips_job(raw: DataFrame, path: str) -> StreamJob:
     return appending(to_clean_columns(counted.where("accepted")), path)
 
 
-def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
+def possible_copies(stored: DataFrame, batch: DataFrame, max_broadcast: int) -> DataFrame:
+    """The stored rows that a row of `batch` could be a copy of. None that it is gets left out.
+
+    Copies share their pickup `month`, but a batch has a few late rows for nearly every past month.
+    The fingerprints of its sparsest months, up to `max_broadcast` rows in all, therefore sift the
+    history in the scan. Only for the months that it fills are all stored rows returned.
+    """
+    sizes = sorted((rows, month) for month, rows in batch.groupBy("month").count().collect())
+    months = [month for _, month in sizes]
+    cut = bisect_right(list(accumulate(rows for rows, _ in sizes)), max_broadcast)
+    is_sparse, is_full = F.col("month").isin(months[:cut]), F.col("month").isin(months[cut:])
+    fingerprint = F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE)
+    wanted = F.broadcast(batch.where(is_sparse).select(fingerprint.alias("wanted")))
+    sifted = stored.where(is_sparse).join(wanted, fingerprint == F.col("wanted"), "semi")
+    return stored.where(is_full).union(sifted)
+
+
+def deduplicate_job(
+    raw: DataFrame, path: str, max_broadcast: int = MAX_BROADCAST_FINGERPRINTS
+) -> StreamJob:
     """Append each distinct raw row once, however much later and in whichever file it is repeated.
 
-    The output table is also the memory, so no state store holds a second copy of every trip. Copies
-    share their pickup month, and a batch is compared with the stored rows of its own months only.
-    That is one aggregation, which combines the copies of a much-repeated row on the map side.
+    The output table is also the memory, so no state store holds a second copy of every trip. A
+    batch is compared exactly with its `possible_copies` in one aggregation, which combines the
+    copies of a much-repeated row on the map side.
     """
     spark = raw.sparkSession
     spec = TableSpec(TRIP_COLUMNS).with_columns(month="int", batch_id="bigint")
@@ -43,11 +68,9 @@ def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
     month = f"coalesce({month_number('date(tpep_pickup_datetime)')}, 0) AS month"
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        months = [row.month for row in batch.select("month").distinct().collect()]
         # A replayed batch finds its own rows stored under its own id, and so replaces them.
         first_seen = (
-            table.read()
-            .where(F.col("month").isin(months))
+            possible_copies(table.read(), batch, max_broadcast)
             .union(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
             .groupBy(*batch.columns)
             .agg(F.expr("min(batch_id) AS batch_id"))

@@ -16,7 +16,12 @@ from curbtime.schemas import RAW_TRIPS
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
 from curbtime.streaming.reports import hourly_profile_job, monthly_trend_job, unreliable_routes_job
-from curbtime.streaming.trips import clean_trips_job, deduplicate_job, late_alerts_job
+from curbtime.streaming.trips import (
+    clean_trips_job,
+    deduplicate_job,
+    late_alerts_job,
+    possible_copies,
+)
 from curbtime.streaming.windows import delay_episodes_job, zone_speed_windows_job
 from tests.builders import (
     FEBRUARY,
@@ -85,6 +90,29 @@ def test_copies_are_recognised_after_a_restart(spark, run_in_waves):
     assert_same_table(run_in_waves(deduplicate_job, EARLY, LATE).toArrow(), distinct.toArrow())
 
 
+def test_copies_are_recognised_in_months_too_full_to_broadcast(spark, run_in_waves):
+    near_copies = [trip(20, tip_amount=1.0), trip(30, pickup=datetime(2037, 6, 1), extra=None)]
+    stored = run_in_waves(
+        lambda raw, path: deduplicate_job(raw, path, max_broadcast=3), EARLY, LATE + near_copies
+    )
+    distinct = raw_frame(spark, EARLY + LATE + near_copies).drop("source_file").distinct()
+    assert_same_table(stored.toArrow(), distinct.toArrow())
+
+
+@pytest.mark.parametrize("max_broadcast, compared", [(0, 20), (1, 11), (3, 11), (4, 4)])
+def test_a_late_row_does_not_bring_its_whole_month_into_the_shuffle(spark, max_broadcast, compared):
+    def rows(*days_per_month):
+        pickups = [
+            datetime(2024, month, day + 1)
+            for month, days in enumerate(days_per_month, start=1)
+            for day in range(days)
+        ]
+        raw = raw_frame(spark, [trip(pickup=pickup) for pickup in pickups])
+        return raw.selectExpr("*", "month(tpep_pickup_datetime) AS month")
+
+    assert possible_copies(rows(10, 10, 10), rows(1, 0, 3), max_broadcast).count() == compared
+
+
 @pytest.mark.parametrize(
     "job, report",
     [(hourly_profile_job, reports.hourly_profile), (monthly_trend_job, reports.monthly_trend)],
