@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.loading.ingest import Options, ingest_months, ingest_pending
 from curbtime.loading.publishing import publish_reports
-from curbtime.loading.transform import rebuild_clean, rebuild_quarantine
+from curbtime.loading.route_state import RouteState
+from curbtime.loading.transform import outdated_files, rebuild_clean, rebuild_quarantine
 from curbtime.operators.loads import schema_drift
+from curbtime.operators.reports import rank_unreliable_routes
 from curbtime.plans.catalog import all_jobs
 from curbtime.schemas import FAILED
 from curbtime.session import build_session
@@ -25,7 +27,6 @@ _SHOWN_ROWS = 500
 _FOLDERS = {
     "--warehouse": "root folder of the stored tables",
     "--data-dir": "folder into which monthly files are delivered",
-    "--tables": "folder of exported tables",
 }
 
 
@@ -63,15 +64,17 @@ def drift(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the clean rows of the given source files, or of all."""
-    counts = rebuild_clean(Warehouse(spark, args.warehouse), args.files)
-    for source_file, rows in sorted(counts.items()):
+    warehouse = Warehouse(spark, args.warehouse)
+    files = outdated_files(warehouse.clean, warehouse.raw) if args.outdated else args.files
+    for source_file, rows in sorted(rebuild_clean(warehouse, files).items()):
         print(f"{source_file}: {rows:,} clean rows")
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rejected rows of the given source files, or of all, with their reasons."""
-    counts = rebuild_quarantine(Warehouse(spark, args.warehouse), args.files)
-    for source_file, rows in sorted(counts.items()):
+    warehouse = Warehouse(spark, args.warehouse)
+    files = outdated_files(warehouse.quarantine, warehouse.raw) if args.outdated else args.files
+    for source_file, rows in sorted(rebuild_quarantine(warehouse, files).items()):
         print(f"{source_file}: {rows:,} rejected rows")
 
 
@@ -82,6 +85,14 @@ def reports(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(report)
 
 
+def routes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the least reliable routes, reading only the files that changed since the last time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    state = RouteState(spark, f"{warehouse.root}/clean/route_state")
+    print(f"Files counted anew: {len(state.catch_up(warehouse.clean))}")
+    _show(rank_unreliable_routes(state.read(), warehouse.zones.read()))
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the load registry."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -91,7 +102,7 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job, and write its whole result or print the first rows."""
-    result = all_jobs()[args.job](spark, args.tables)
+    result = all_jobs()[args.job](spark, args.folder)
     if args.output:
         write_new(result, args.output)
     else:
@@ -118,11 +129,17 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", default="1 minute", help="how often to look for files")
     command(drift, "--data-dir")
     for action in (transform, quarantine):
-        command(action, "--warehouse").add_argument("--files", nargs="+", help="source file names")
+        which = command(action, "--warehouse").add_mutually_exclusive_group()
+        which.add_argument("--files", nargs="+", help="source file names")
+        which.add_argument("--outdated", action="store_true", help="files whose raw rows changed")
     command(reports, "--warehouse").add_argument("--output", help="new folder for the reports")
+    command(routes, "--warehouse")
     checking = command(status, "--warehouse")
     checking.add_argument("--recount", action="store_true", help="count what the tables hold")
-    running = command(run, "--tables")
+    running = command(run)
+    running.add_argument(
+        "--warehouse", "--tables", dest="folder", required=True, help="warehouse or exported tables"
+    )
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of %(choices)s")
     running.add_argument("--output", help="new folder for the result")
     return parser

@@ -210,14 +210,15 @@ class _Run:
         raw, clean = self.warehouse.raw, self.warehouse.clean
         loads = [delivery for delivery in deliveries if delivery.rows is not None]
         rows = raw.read(delivery.source_file for delivery in deliveries if delivery.rows is None)
-        staged = {}
+        staged, inputs = {}, raw.slices()
         if loads:
             names = [delivery.source_file for delivery in loads]
             staged[raw] = raw.stage(union_rows(self.warehouse.spark, loads), names)
             rows = rows.union(staged[raw].rows)
+            inputs.update(staged[raw].slices)
         if self.options.transform:
             names = [delivery.source_file for delivery in deliveries]
-            staged[clean] = clean.stage(clean_trips(rows), names)
+            staged[clean] = clean.stage(clean_trips(rows), names).derived_from(inputs)
         return staged
 
     def _isolate_failure(self, deliveries: Sequence[Delivery], error: Exception) -> None:

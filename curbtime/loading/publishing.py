@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from curbtime.loading.ingest import Result, ingest_pending
-from curbtime.loading.transform import rebuild_clean
+from curbtime.loading.transform import refresh_clean
 from curbtime.operators.reports import all_reports
 from curbtime.storage.folders import unique_name
 from curbtime.storage.tables import write_all_new
@@ -36,7 +36,5 @@ def monthly_run(
 ) -> tuple[list[Result], dict[str, DataFrame]]:
     """Ingest whatever is pending, then report on all history. Returns the results of both steps."""
     results = ingest_pending(warehouse, data_dir, zones, files=files)
-    # Files that were adopted, or landed without the transform, may have no clean rows yet.
-    if untransformed := warehouse.raw.row_counts().keys() - warehouse.clean.row_counts().keys():
-        rebuild_clean(warehouse, untransformed)
+    refresh_clean(warehouse)
     return results, publish_reports(warehouse)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbtime.loading.transform import derive_files, outdated_files
 from curbtime.operators.histograms import MEDIAN_TYPE, pool_counts
 from curbtime.operators.lateness import duration_counts, reliability_from_counts
 from curbtime.schemas import ROUTE, TableSpec
@@ -18,6 +19,10 @@ _RELIABILITY = _ROUTE.with_columns(
 )
 
 
+def _counts_per_file(trips: DataFrame) -> DataFrame:
+    return duration_counts(trips, ["source_file", *ROUTE])
+
+
 class RouteState:
     """Duration counts per file and route, and the route table that follows from them.
 
@@ -32,7 +37,14 @@ class RouteState:
 
     def replace_files(self, trips: DataFrame, source_files: Iterable[str] = ()) -> None:
         """Replace the share of the files in `trips`, and of `source_files` even without trips."""
-        self._counts.replace(duration_counts(trips, ["source_file", *ROUTE]), source_files)
+        self._counts.replace(_counts_per_file(trips), source_files)
+
+    def catch_up(self, clean: SlicedTable) -> set[str]:
+        """Recount the files that changed in a clean table, refresh, and return those files."""
+        changed = outdated_files(self._counts, clean)
+        derive_files(self._counts, clean, _counts_per_file, changed)
+        self.refresh()
+        return changed
 
     def refresh(self) -> None:
         """Rewrite the route table from the stored counts."""

@@ -17,14 +17,31 @@ from curbtime.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _rebuild(
+def outdated_files(target: SlicedTable, source: SlicedTable) -> set[str]:
+    """The files whose rows in `target` were not derived from those that `source` holds now.
+
+    No rows are read. A file that left no rows in `target` has no record there, and always counts.
+    """
+    used = {name: part.derived_from for name, part in target.slices().items()}
+    held = {name: part.location for name, part in source.slices().items()}
+    return {name for name in used.keys() | held.keys() if used.get(name) != held.get(name)}
+
+
+def derive_files(
     target: SlicedTable,
-    raw: SlicedTable,
+    source: SlicedTable,
     derive: Callable[[DataFrame], DataFrame],
     source_files: Iterable[str] | None,
 ) -> dict[str, int]:
-    files = {*raw.row_counts(), *target.row_counts()} if source_files is None else {*source_files}
-    counts = target.replace(derive(raw.read(files)), files)
+    """Replace some files' rows in `target`, or all, by what `derive` makes of those in `source`."""
+    inputs = source.slices()
+    files = {*inputs, *target.slices()} if source_files is None else {*source_files}
+    target.create()
+    if not files:
+        return {}
+    staged = target.stage(derive(source.read(files)), files).derived_from(inputs)
+    target.publish(staged)
+    counts = staged.row_counts()
     for source_file, count in sorted(counts.items()):
         log.info("%s has %d rows in %s", source_file, count, target.path)
     return counts
@@ -38,7 +55,7 @@ def rebuild_clean(
     The new rows are checked against the table's constraints before they are published. A file none
     of whose raw rows pass the gates ends up with no clean rows.
     """
-    return _rebuild(warehouse.clean, warehouse.raw, clean_trips, source_files)
+    return derive_files(warehouse.clean, warehouse.raw, clean_trips, source_files)
 
 
 def rebuild_clean_file(warehouse: Warehouse, source_file: str) -> int:
@@ -46,11 +63,16 @@ def rebuild_clean_file(warehouse: Warehouse, source_file: str) -> int:
     return rebuild_clean(warehouse, [source_file])[source_file]
 
 
+def refresh_clean(warehouse: Warehouse) -> dict[str, int]:
+    """`rebuild_clean` for the files whose raw rows came, changed or went without the transform."""
+    return rebuild_clean(warehouse, outdated_files(warehouse.clean, warehouse.raw))
+
+
 def rebuild_quarantine(
     warehouse: Warehouse, source_files: Iterable[str] | None = None
 ) -> dict[str, int]:
     """Replace the quarantined copies of the rejected rows of some files, or of all."""
-    return _rebuild(warehouse.quarantine, warehouse.raw, rejected_trips, source_files)
+    return derive_files(warehouse.quarantine, warehouse.raw, rejected_trips, source_files)
 
 
 class MonthlyTrips:

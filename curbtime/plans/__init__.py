@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder of exported tables. Each takes `(spark, folder)`.
 
+For a job that needs only loaded trips and zones, the folder may also be the root of a warehouse.
+
 The folder is only read. A job that stores tables or models does so in `workspace`, by default a new
 folder under `spark.checkpoint.dir`.
 

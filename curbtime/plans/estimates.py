@@ -5,40 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators import distributions, sampling, sketches
-from curbtime.operators.cleaning import JOURNEY_COLUMNS, to_clean_columns
-from curbtime.operators.gates import accepted_rows
-from curbtime.sources.tables import Tables
+from curbtime.sources.history import open_history
 from curbtime.storage.scratch import new_workspace
 from curbtime.storage.tables import SlicedTable, spec_of
 
 
 def approx_route_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's median and late share, estimated from one small sketch per route."""
-    return sketches.approx_route_reliability(Tables(spark, folder).trips())
+    return sketches.approx_route_reliability(open_history(spark, folder).trips())
 
 
-def approx_zone_speed_summaries(spark: SparkSession, folder: str) -> DataFrame:
+def approx_zone_speed_summaries(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Store speed sketches per file, zone and hour, and answer percentiles from those alone."""
-    summaries = sketches.speed_summaries(Tables(spark, folder).trips("source_file"))
-    stored = SlicedTable(spark, new_workspace(spark, "speed-summaries"), spec_of(summaries))
+    summaries = sketches.speed_summaries(open_history(spark, folder).trips("source_file"))
+    path = workspace or new_workspace(spark, "speed-summaries")
+    stored = SlicedTable(spark, path, spec_of(summaries))
     stored.replace(summaries)
     return sketches.speed_percentiles(stored.read())
 
 
 def approx_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct rows and location pairs, per file and overall."""
-    return sketches.approx_distinct_trips(Tables(spark, folder).raw())
+    return sketches.approx_distinct_trips(open_history(spark, folder).raw())
 
 
 def route_trip_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Fifty random trips of every route, for audits that busy routes do not swamp."""
-    # Raw rows have no id, but their place in the stored files is as unique and as stable.
-    place = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index) AS trip_id"
-    raw = Tables(spark, folder).raw().selectExpr("*", place)
-    trips = to_clean_columns(accepted_rows(raw), JOURNEY_COLUMNS, keep=["source_file", "trip_id"])
-    return sampling.route_trip_sample(trips, seed=seed)
+    return sampling.route_trip_sample(open_history(spark, folder).identified_trips(), seed=seed)
 
 
 def route_rank_stability(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """How likely each route is to be among the twenty least reliable, given sampling noise."""
-    return distributions.route_rank_stability(Tables(spark, folder).trips(), seed=seed)
+    return distributions.route_rank_stability(open_history(spark, folder).trips(), seed=seed)

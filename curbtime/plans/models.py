@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from curbtime.models import durations, late_risk, speeds
 from curbtime.models.anomalies import AnomalyModel
 from curbtime.models.evaluation import Split, hold_out_latest_files
-from curbtime.sources.tables import Tables
+from curbtime.sources.history import open_history
 from curbtime.storage.scratch import new_workspace
 from curbtime.storage.tables import write_all_new
 
 
 def _split(spark: SparkSession, folder: str) -> Split:
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return hold_out_latest_files(tables.trips("source_file"), tables.raw())
 
 
@@ -54,13 +54,13 @@ def hourly_speed_forecast(spark: SparkSession, folder: str, workspace: str = "")
 def zone_speed_clusters(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Pickup zones in four groups by the daily shape of their congestion. Stores the centres."""
     path = workspace or new_workspace(spark, "zone-clusters")
-    members, centres = speeds.zone_speed_clusters(Tables(spark, folder).trips())
+    members, centres = speeds.zone_speed_clusters(open_history(spark, folder).trips())
     return write_all_new(spark, {"members": members, "centres": centres}, path)["members"]
 
 
 def trip_anomaly_scores(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Every clean trip, scored on how implausible its mix of distance, duration and fare is."""
     path = workspace or new_workspace(spark, "anomaly-model")
-    trips = Tables(spark, folder).trips("source_file", "fare_amount")
+    trips = open_history(spark, folder).trips("source_file", "fare_amount")
     AnomalyModel.fit(trips).save(path)
     return AnomalyModel.load(spark, path).score(trips)

@@ -9,12 +9,12 @@ from curbtime.operators.lateness import judged_trips, route_medians, route_relia
 from curbtime.operators.reports import rank_slow_zones
 from curbtime.plans.definitions import LATENESS_SQL, ROUTE_SQL, ROUTES_SQL, TRIPS_SQL, median_sql
 from curbtime.plans.reports import SLOWEST_ZONES_SQL
-from curbtime.sources.tables import Tables
+from curbtime.sources.history import open_history
 
 
 def weekday_hour_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """When in the week the network is unreliable."""
-    return network.weekday_hour_lateness(judged_trips(Tables(spark, folder).trips()))
+    return network.weekday_hour_lateness(judged_trips(open_history(spark, folder).trips()))
 
 
 WEEKDAY_HOUR_LATENESS_SQL = f"""
@@ -28,7 +28,7 @@ FROM (
 
 def borough_flow_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, time and speed between boroughs, with totals by origin, destination and overall."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return network.borough_flow_rollup(tables.trips(), tables.zones())
 
 
@@ -48,7 +48,7 @@ GROUP BY CUBE (origin.borough, destination.borough) HAVING count(*) > 0
 
 def airport_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Airport runs against all other trips, hour by hour."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return network.airport_reliability(judged_trips(tables.trips()), tables.zones())
 
 
@@ -69,7 +69,7 @@ FROM marked GROUP BY ALL
 
 def persistent_slow_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The zones that stay among the five slowest for much of the day."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return network.persistent_slow_zones(rank_slow_zones(tables.trips(), tables.zones()))
 
 
@@ -91,7 +91,7 @@ FROM runs GROUP BY ALL
 
 def disruption_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a borough ran late far more often than in the four weeks before."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return network.disruption_days(judged_trips(tables.trips()), tables.zones())
 
 
@@ -115,7 +115,7 @@ GROUP BY today.borough, today.pickup_date, today.trips, today.late_share, today.
 
 def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The trips under way at every quarter hour, and how many of them are overdue."""
-    trips = Tables(spark, folder).trips()
+    trips = open_history(spark, folder).trips()
     return network.trips_in_progress(trips, route_medians(trips))
 
 
@@ -134,17 +134,17 @@ FROM marks WHERE mark_ts >= pickup_ts GROUP BY ALL
 
 def fastest_zone_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The quickest chain of well-travelled routes between any two zones."""
-    return graph.fastest_zone_paths(route_medians(Tables(spark, folder).trips()))
+    return graph.fastest_zone_paths(route_medians(open_history(spark, folder).trips()))
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Zones scored by where cabs end up, which is where delays matter most."""
-    return graph.zone_flow_rank(Tables(spark, folder).trips())
+    return graph.zone_flow_rank(open_history(spark, folder).trips())
 
 
 def unreliable_corridors(spark: SparkSession, folder: str) -> DataFrame:
     """Zones grouped into corridors that unreliable routes link."""
-    return graph.unreliable_corridors(route_reliability(Tables(spark, folder).trips()))
+    return graph.unreliable_corridors(route_reliability(open_history(spark, folder).trips()))
 
 
 UNRELIABLE_CORRIDORS_SQL = f"""
@@ -163,4 +163,4 @@ FROM reach LEFT JOIN bad ON pu_location_id = id GROUP BY ALL
 
 def route_hour_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The true slowdown of each hour, apart from the mix of routes travelled in it."""
-    return hour_effects.route_hour_effects(Tables(spark, folder).trips())
+    return hour_effects.route_hour_effects(open_history(spark, folder).trips())

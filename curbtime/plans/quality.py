@@ -13,6 +13,7 @@ from curbtime.plans.definitions import (
     two_places_sql,
 )
 from curbtime.schemas import ACCEPTED_SPELLINGS, CLEAN_TRIPS
+from curbtime.sources.history import open_history
 from curbtime.sources.tables import Tables
 
 
@@ -118,7 +119,7 @@ NATURAL LEFT JOIN (SELECT source_file, count(*) AS same FROM kept GROUP BY ALL)
 
 def gate_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each file each of the ten quality gates rejects."""
-    return gates.gate_funnel(Tables(spark, folder).raw())
+    return gates.gate_funnel(open_history(spark, folder).raw())
 
 
 GATE_FUNNEL_SQL = f"""
@@ -135,7 +136,7 @@ GROUP BY ALL
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows would break each rule of the clean table, with and without the gates."""
-    return cleaning.constraint_audit(Tables(spark, folder).raw())
+    return cleaning.constraint_audit(open_history(spark, folder).raw())
 
 
 _SMALL_INTEGERS = [name for name, kind in CLEAN_TRIPS.columns.items() if kind == "smallint"]
@@ -171,7 +172,7 @@ derived AS (
 
 def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The location ids whose trips the reports drop or show without a name."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return zones.unmatched_zone_ids(tables.trips(), tables.zones())
 
 
@@ -190,7 +191,7 @@ WHERE zone IS NULL GROUP BY side, id, problem
 
 def out_of_month_trips(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each file's trips were picked up in other months."""
-    return profiling.out_of_month_trips(Tables(spark, folder).trips("source_file"))
+    return profiling.out_of_month_trips(open_history(spark, folder).trips("source_file"))
 
 
 OUT_OF_MONTH_TRIPS_SQL = f"""
@@ -210,7 +211,7 @@ FROM dated GROUP BY ALL
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null, zero, negative and distinct counts and the range of each numeric column, per file."""
-    return profiling.raw_column_profile(Tables(spark, folder).raw())
+    return profiling.raw_column_profile(open_history(spark, folder).raw())
 
 
 RAW_COLUMN_PROFILE_SQL = f"WITH stored AS ({STORED_ROWS_SQL}) " + " UNION ALL ".join(
@@ -226,7 +227,7 @@ RAW_COLUMN_PROFILE_SQL = f"WITH stored AS ({STORED_ROWS_SQL}) " + " UNION ALL ".
 
 def vendor_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter vendor's rejected, incomplete and held-back rows, per file."""
-    return profiling.vendor_quality(Tables(spark, folder).raw())
+    return profiling.vendor_quality(open_history(spark, folder).raw())
 
 
 VENDOR_QUALITY_SQL = f"""
@@ -243,7 +244,7 @@ FROM measured GROUP BY source_file, vendor_id
 
 def fare_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How far totals are from the sum of their charges, by vendor and payment type."""
-    return fares.fare_reconciliation(Tables(spark, folder).raw())
+    return fares.fare_reconciliation(open_history(spark, folder).raw())
 
 
 _GAP_SQL = " - ".join(
@@ -260,7 +261,7 @@ GROUP BY ALL
 
 def reversed_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly takings, restated without the trips that a negative row cancelled."""
-    return fares.reversed_fares(Tables(spark, folder).raw())
+    return fares.reversed_fares(open_history(spark, folder).raw())
 
 
 REVERSED_FARES_SQL = f"""
@@ -288,7 +289,7 @@ GROUP BY ALL
 
 def duration_shift_between_files(spark: SparkSession, folder: str) -> DataFrame:
     """How far each file's distribution of durations has moved from the previous file's."""
-    return profiling.duration_shift_between_files(Tables(spark, folder).trips("source_file"))
+    return profiling.duration_shift_between_files(open_history(spark, folder).trips("source_file"))
 
 
 DURATION_SHIFT_BETWEEN_FILES_SQL = f"""
@@ -314,7 +315,7 @@ FROM files LEFT JOIN widest USING (name)
 
 def file_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The days of its own month that each file all but lacks, as when a delivery was cut short."""
-    return profiling.file_coverage_gaps(Tables(spark, folder).raw())
+    return profiling.file_coverage_gaps(open_history(spark, folder).raw())
 
 
 FILE_COVERAGE_GAPS_SQL = """

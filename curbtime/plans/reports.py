@@ -16,12 +16,13 @@ from curbtime.plans.definitions import (
     rounded_ratio_sql,
 )
 from curbtime.plans.warehouse import warehouse_over
+from curbtime.sources.history import open_history
 from curbtime.sources.tables import Tables
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """When is the city slowest? Mean duration and speed by pickup hour, against the daily mean."""
-    return reports.hourly_profile(Tables(spark, folder).trips())
+    return reports.hourly_profile(open_history(spark, folder).trips())
 
 
 HOURLY_PROFILE_SQL = f"""
@@ -44,7 +45,7 @@ FROM compared ORDER BY pickup_hour
 
 def slowest_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Which zones are congested? The five slowest pickup zones of each hour, by median speed."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return reports.slowest_zones(tables.trips(), tables.zones())
 
 
@@ -63,7 +64,7 @@ FROM speeds QUALIFY slowness_rank <= 5 ORDER BY pickup_hour, slowness_rank
 
 def unreliable_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Which routes are unreliable? The twenty that most often overrun their median by 25%."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return reports.unreliable_routes(tables.trips(), tables.zones())
 
 
@@ -85,7 +86,7 @@ UNRELIABLE_ROUTES_SQL = f"WITH {ROUTES_SQL} {ROUTE_RANKING_SQL}"
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Are trips getting slower? Mean duration per month, its moving mean and its change."""
-    return reports.monthly_trend(Tables(spark, folder).trips())
+    return reports.monthly_trend(open_history(spark, folder).trips())
 
 
 MONTHLY_TREND_SQL = f"""
@@ -135,7 +136,7 @@ FROM ({MONTHLY_TREND_SQL})
 
 def trips_with_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip whose two ends are in the lookup, with their borough and zone names."""
-    tables = Tables(spark, folder)
+    tables = open_history(spark, folder)
     return zones.trips_with_zones(tables.trips(), tables.zones())
 
 
@@ -152,7 +153,7 @@ JOIN zones destination ON destination.location_id = do_location_id
 
 def route_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """The median and late share of every route with at least 200 trips."""
-    return lateness.route_reliability(Tables(spark, folder).trips())
+    return lateness.route_reliability(open_history(spark, folder).trips())
 
 
 ROUTE_TABLE_SQL = f"SELECT {ROUTE_SQL}, trips, median_min, late_trips, late_share FROM reliability"
@@ -161,7 +162,8 @@ ROUTE_RELIABILITY_SQL = f"WITH {ROUTES_SQL} {ROUTE_TABLE_SQL}"
 
 def late_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every late trip, with its route's median and the minutes it ran over."""
-    return lateness.late_trips(lateness.judged_trips(Tables(spark, folder).trips("source_file")))
+    trips = open_history(spark, folder).trips("source_file")
+    return lateness.late_trips(lateness.judged_trips(trips))
 
 
 LATE_TRIPS_SQL = f"""

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from curbtime.operators import distributions, routes
 from curbtime.operators.lateness import judged_trips, route_reliability
 from curbtime.plans.definitions import LATENESS_SQL, ROUTE_SQL, ROUTES_SQL, median_sql
-from curbtime.sources.tables import Tables
+from curbtime.sources.history import open_history
 
 
 def route_hour_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Lateness against the norm of the same route and hour, and how slow that hour is."""
-    return routes.route_hour_reliability(Tables(spark, folder).trips())
+    return routes.route_hour_reliability(open_history(spark, folder).trips())
 
 
 ROUTE_HOUR_RELIABILITY_SQL = f"""
@@ -31,7 +31,7 @@ GROUP BY {ROUTE_SQL}, pickup_hour, hour_min, judged.median_min
 
 def worst_hour_per_route(spark: SparkSession, folder: str) -> DataFrame:
     """The pickup hour in which each route is least reliable."""
-    return routes.worst_hour_per_route(judged_trips(Tables(spark, folder).trips()))
+    return routes.worst_hour_per_route(judged_trips(open_history(spark, folder).trips()))
 
 
 WORST_HOUR_PER_ROUTE_SQL = f"""
@@ -47,7 +47,7 @@ WHERE hours.trips >= 20 ORDER BY hours.late_share DESC, pickup_hour
 
 def route_buffer_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's travel-time percentiles, and the extra time needed to arrive on time."""
-    return routes.route_buffer_times(Tables(spark, folder).trips())
+    return routes.route_buffer_times(open_history(spark, folder).trips())
 
 
 ROUTE_BUFFER_TIMES_SQL = f"""
@@ -64,7 +64,7 @@ FROM judged GROUP BY {ROUTE_SQL}
 
 def route_direction_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each route beside the way back, to find those that are bad in one direction only."""
-    return routes.route_direction_gap(route_reliability(Tables(spark, folder).trips()))
+    return routes.route_direction_gap(route_reliability(open_history(spark, folder).trips()))
 
 
 ROUTE_DIRECTION_GAP_SQL = f"""
@@ -82,7 +82,7 @@ WHERE there.pu_location_id != there.do_location_id
 
 def late_share_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """A 95% interval on each route's late share, and whether it differs from the network's."""
-    return routes.late_share_confidence(route_reliability(Tables(spark, folder).trips()))
+    return routes.late_share_confidence(route_reliability(open_history(spark, folder).trips()))
 
 
 LATE_SHARE_CONFIDENCE_SQL = f"""
@@ -102,7 +102,7 @@ FROM bounds
 
 def late_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the ranking of routes depends on the lateness factor."""
-    return routes.late_threshold_sweep(Tables(spark, folder).trips())
+    return routes.late_threshold_sweep(open_history(spark, folder).trips())
 
 
 LATE_THRESHOLD_SWEEP_SQL = f"""
@@ -118,7 +118,7 @@ FROM (SELECT {ROUTE_SQL}, factor, {LATENESS_SQL} FROM swept GROUP BY ALL)
 
 def late_trip_cost(spark: SparkSession, folder: str) -> DataFrame:
     """What lateness costs on each route in minutes, fares and tips."""
-    trips = Tables(spark, folder).trips("fare_amount", "tip_amount")
+    trips = open_history(spark, folder).trips("fare_amount", "tip_amount")
     return routes.late_trip_cost(judged_trips(trips))
 
 
@@ -136,7 +136,7 @@ FROM judged GROUP BY ALL
 
 def late_trip_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each route's late trips went further than usual, slower than usual, or both."""
-    return routes.late_trip_causes(Tables(spark, folder).trips())
+    return routes.late_trip_causes(open_history(spark, folder).trips())
 
 
 LATE_TRIP_CAUSES_SQL = f"""
@@ -161,7 +161,7 @@ FROM compared GROUP BY ALL
 
 def clipped_route_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's normal time and spread, without the outliers that the gates let through."""
-    return distributions.clipped_route_baseline(Tables(spark, folder).trips())
+    return distributions.clipped_route_baseline(open_history(spark, folder).trips())
 
 
 CLIPPED_ROUTE_BASELINE_SQL = f"""

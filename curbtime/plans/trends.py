@@ -15,12 +15,12 @@ from curbtime.plans.definitions import (
     median_sql,
     rounded_ratio_sql,
 )
-from curbtime.sources.tables import Tables
+from curbtime.sources.history import open_history
 
 
 def monthly_route_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's ranking of routes by late share, and who climbed or fell."""
-    return trends.monthly_route_ranks(judged_trips(Tables(spark, folder).trips()))
+    return trends.monthly_route_ranks(judged_trips(open_history(spark, folder).trips()))
 
 
 MONTHLY_ROUTE_RANKS_SQL = f"""
@@ -39,7 +39,7 @@ FROM ranks LEFT JOIN earlier USING ({ROUTE_SQL}, month)
 
 def chronic_route_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """The routes that stay unreliable month after month, one row per streak."""
-    return trends.chronic_route_streaks(judged_trips(Tables(spark, folder).trips()))
+    return trends.chronic_route_streaks(judged_trips(open_history(spark, folder).trips()))
 
 
 CHRONIC_ROUTE_STREAKS_SQL = f"""
@@ -62,7 +62,7 @@ FROM streaks GROUP BY ALL HAVING count(*) >= 2
 
 def trailing_baseline_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's lateness against what was known beforehand: the previous three months."""
-    return trends.trailing_baseline_lateness(Tables(spark, folder).trips())
+    return trends.trailing_baseline_lateness(open_history(spark, folder).trips())
 
 
 TRAILING_BASELINE_LATENESS_SQL = f"""
@@ -83,7 +83,7 @@ GROUP BY ALL
 
 def route_slowdown_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How many minutes each route gains or loses per year."""
-    return trends.route_slowdown_trend(Tables(spark, folder).trips("source_file"))
+    return trends.route_slowdown_trend(open_history(spark, folder).trips("source_file"))
 
 
 ROUTE_SLOWDOWN_TREND_SQL = f"""
@@ -101,7 +101,7 @@ FROM points GROUP BY ALL HAVING count(*) >= 200
 
 def calendar_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly trend without stray dates, with empty months and the change over a year."""
-    return trends.calendar_monthly_trend(Tables(spark, folder).trips("source_file"))
+    return trends.calendar_monthly_trend(open_history(spark, folder).trips("source_file"))
 
 
 CALENDAR_MONTHLY_TREND_SQL = f"""
@@ -138,7 +138,7 @@ FROM hundredths ORDER BY month
 
 def mix_adjusted_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Whether trips are getting slower, or riders are only taking longer routes."""
-    return trends.mix_adjusted_trend(judged_trips(Tables(spark, folder).trips()))
+    return trends.mix_adjusted_trend(judged_trips(open_history(spark, folder).trips()))
 
 
 MIX_ADJUSTED_TREND_SQL = f"""

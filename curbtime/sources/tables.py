@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips
-from curbtime.operators.gates import null_nans
+from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips, to_clean_columns
+from curbtime.operators.gates import accepted_rows, null_nans
 from curbtime.schemas import (
     ACCEPTED_SPELLINGS,
     FILE_COLUMNS,
@@ -76,5 +76,12 @@ class Tables:
         """Trips cleaned on the fly: times, route, duration, distance, speed and `more_columns`."""
         return clean_trips(self.raw(), JOURNEY_COLUMNS + more_columns)
 
+    def identified_trips(self) -> DataFrame:
+        """`trips` with their `source_file` and a `trip_id` that is the same at every reading."""
+        # Raw rows have no id, but their place in the stored files is as unique and as stable.
+        place = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"
+        accepted = accepted_rows(self.raw().selectExpr("*", f"{place} AS trip_id"))
+        return to_clean_columns(accepted, JOURNEY_COLUMNS, keep=["source_file", "trip_id"])
+
     def zones(self) -> DataFrame:
         return self.read("zones")

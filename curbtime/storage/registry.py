@@ -19,16 +19,20 @@ log = logging.getLogger(__name__)
 _MESSAGE = ".json"
 _WITHDRAWAL = ".withdrawn"
 
+# Every reader opens every message, so about this many are left before they are folded in.
+MAX_MESSAGES = 64
+
 
 class Registry:
     """A Parquet snapshot, plus the status messages that loads have left since it was written.
 
     Leaving a message writes one small file and runs no job. Readers see the snapshot with the
-    messages applied, and `merge` folds them into a new snapshot.
+    messages applied. They are folded into a new snapshot by `merge`, and once they pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_messages: int = MAX_MESSAGES) -> None:
         self.spark = spark
+        self._max_messages = max_messages
         self._snapshot = SnapshotTable(spark, path, REGISTRY)
 
     def create(self) -> None:
@@ -69,7 +73,10 @@ class Registry:
         return self._post(IN_PROGRESS, dict.fromkeys(files))
 
     def mark_completed(self, row_counts: Mapping[str, int]) -> None:
+        """Mark files `completed`, after which no earlier start can be withdrawn."""
         self._post(COMPLETED, row_counts)
+        if len(self._inbox().names()) >= self._max_messages:
+            self.replace(self.read())
 
     def mark_failed(self, files: Iterable[str]) -> None:
         self._post(FAILED, dict.fromkeys(files))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -148,12 +148,16 @@ class SnapshotTable(_Table):
 
 @dataclass(frozen=True)
 class Slice:
-    """Where the rows of one key lie: in a folder of their own, or inside an adopted table."""
+    """Where the rows of one key lie: in a folder of their own, or inside an adopted table.
+
+    `derived_from` is the location of the slice of another table that they were computed from.
+    """
 
     location: str
     rows: int
     adopted: bool = False
     last_id: int = 0
+    derived_from: str = ""
 
 
 @dataclass(frozen=True)
@@ -168,6 +172,14 @@ class Staged:
     def row_counts(self) -> dict[str, int]:
         return {key: self.slices[key].rows if key in self.slices else 0 for key in self.replaces}
 
+    def derived_from(self, inputs: Mapping[str, Slice]) -> Staged:
+        """The same rows, noting for each key which of `inputs` they were computed from."""
+        slices = {
+            key: replace(part, derived_from=inputs[key].location)
+            for key, part in self.slices.items()
+        }
+        return replace(self, slices=slices)
+
 
 class SlicedTable(_Table):
     """A table in which the rows of one key, usually a source file, are replaced together.
@@ -196,13 +208,17 @@ class SlicedTable(_Table):
         version, contents = self._current()
         return version, {key: Slice(**entry) for key, entry in contents.items()}
 
+    def slices(self) -> dict[str, Slice]:
+        """The published slice of each key that has rows."""
+        return self._slices()[1]
+
     def row_counts(self) -> dict[str, int]:
         """The number of stored rows of each key that has any."""
-        return {key: part.rows for key, part in self._slices()[1].items()}
+        return {key: part.rows for key, part in self.slices().items()}
 
     def read(self, keys: Iterable[str] | None = None) -> DataFrame:
         """The published rows, or only those of `keys`, as they are at the time of the call."""
-        slices = self._slices()[1]
+        slices = self.slices()
         if keys is not None:
             slices = {key: slices[key] for key in keys if key in slices}
         return self._read_slices(slices)
@@ -249,7 +265,7 @@ class SlicedTable(_Table):
 
     def publish(self, staged: Staged) -> None:
         """Show staged rows to readers, in place of the old rows of their keys, in one step."""
-        kept = {key: part for key, part in self._slices()[1].items() if key not in staged.replaces}
+        kept = {key: part for key, part in self.slices().items() if key not in staged.replaces}
         slices = sorted({**kept, **staged.slices}.items())
         folders = [part.location for _, part in slices if not part.adopted]
         self._commit(staged.based_on + 1, {key: asdict(part) for key, part in slices}, folders)

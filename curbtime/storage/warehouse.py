@@ -23,6 +23,9 @@ class Warehouse:
         self.clean = SlicedTable(spark, f"{root}/clean/trips", CLEAN_TRIPS, identity="trip_id")
         self.zones = SnapshotTable(spark, f"{root}/clean/zones", ZONES)
 
+    def exists(self) -> bool:
+        return self.raw.version() > 0
+
     def create(self) -> None:
         """Create whichever of the tables that loads write are missing."""
         for table in (self.registry, self.raw, self.clean, self.zones):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from curbtime.plans import estimates, reports, streams, warehouse
+from curbtime.plans import estimates, models, network, quality, reports, routes, streams, warehouse
 from curbtime.plans.catalog import all_jobs
 from tests.comparison import assert_matches_sql
 
@@ -52,3 +52,25 @@ def test_other_jobs_give_finite_numbers_on_awkward_tables(spark, awkward_tables,
     for column in result.columns:
         if pa.types.is_floating(column.type):
             assert pc.all(pc.is_finite(column)).as_py()
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_tables, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    reports.report_suite(spark, awkward_tables, root)
+    return root
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.late_trips, routes.late_trip_cost, network.borough_flow_rollup, quality.gate_funnel],
+)
+def test_stored_tables_give_the_same_result(spark, awkward_warehouse, awkward_tables, job):
+    assert_matches_sql(job(spark, awkward_warehouse), SQL[job], awkward_tables)
+
+
+@pytest.mark.parametrize("job", [estimates.route_trip_sample, models.duration_model])
+def test_stored_tables_are_not_cleaned_again(spark, awkward_warehouse, job):
+    result = job(spark, awkward_warehouse)
+    assert not result.isEmpty()
+    assert not any("raw_trips" in path for path in result.inputFiles())

@@ -6,10 +6,18 @@ from pathlib import Path
 import pytest
 
 from curbtime import cli
+from curbtime.loading import runs
 from curbtime.loading.ingest import Options, ingest_months, ingest_pending
 from curbtime.loading.publishing import monthly_run
 from curbtime.loading.route_state import RouteState
-from curbtime.loading.transform import MonthlyTrips, rebuild_clean_file, rebuild_quarantine
+from curbtime.loading.transform import (
+    MonthlyTrips,
+    rebuild_clean_file,
+    rebuild_quarantine,
+    refresh_clean,
+)
+from curbtime.schemas import LOAD_REQUESTS
+from curbtime.session import local_table
 from curbtime.storage.registry import Registry
 from curbtime.storage.tables import SlicedTable
 from curbtime.storage.warehouse import Warehouse
@@ -177,6 +185,44 @@ def test_the_monthly_run_passes_bad_files_by_and_reports_on_all_history(spark, w
     assert reports["slowest_zones"].columns[-1] == "slowness_rank"
 
 
+def test_the_monthly_run_renews_clean_rows_that_a_raw_reload_left_behind(warehouse, data_dir):
+    ingest_months(warehouse, QUARTER, data_dir)
+    march = warehouse.clean.read([MARCH]).inputFiles()
+    deliver(data_dir, JANUARY, [trip(50)])
+    deliver(data_dir, FEBRUARY, [])
+    ingest_months(warehouse, QUARTER[:2], data_dir, force=True, options=Options(transform=False))
+    _, reports = monthly_run(warehouse, data_dir)
+    assert values(reports["hourly_profile"], "trips", "avg_duration_min") == [(2, "40.00")]
+    assert warehouse.clean.read([MARCH]).inputFiles() == march
+    assert refresh_clean(warehouse) == {}
+
+
+def test_queued_runs_go_in_order_and_each_stops_at_its_own_failure(spark, warehouse, data_dir):
+    queue = [(1, 2, "2024-01", False), (2, 2, "2024-02", False), (5, 1, "2024-02", True)]
+    queue += [(3, 1, "2024-01", False), (4, 1, "2024-13", False)]
+    done = runs.run_requests(warehouse, local_table(spark, queue, LOAD_REQUESTS.ddl), data_dir)
+    assert values(done, "request_id", "outcome", "clean_rows") == [
+        (3, "loaded", 2),
+        (4, "failed", 0),
+        (5, "not_tried", 0),
+        (1, "skipped", 2),
+        (2, "loaded", 1),
+    ]
+
+
+def test_a_forced_reload_reports_every_file_before_and_after(warehouse, data_dir):
+    loaded = runs.load_and_recount(warehouse, data_dir, [JANUARY, FEBRUARY, MARCH])
+    assert set(values(loaded, "outcome", "status")) == {("loaded", "completed")}
+    deliver(data_dir, JANUARY, [trip(7)])
+    lacks_a_column(data_dir)
+    changes = runs.force_reload(warehouse, data_dir, [FEBRUARY, JANUARY])
+    assert sorted(values(changes, *changes.columns)) == [
+        (JANUARY, "loaded", 3, 2, 1, 1, "7.00"),
+        (FEBRUARY, "failed", 1, 1, 1, 1, "20.00"),
+        (MARCH, "untouched", 1, 1, 1, 1, "30.00"),
+    ]
+
+
 def test_rebuilds_replace_one_file_and_add_nothing_when_repeated(spark, warehouse, data_dir):
     ingest_months(warehouse, QUARTER[:2], data_dir)
     assert rebuild_quarantine(warehouse) == {JANUARY: 1, FEBRUARY: 0}
@@ -215,6 +261,19 @@ def test_route_state_rejudges_old_trips_and_lets_routes_cross_the_floor(spark, t
     assert refreshed([], JANUARY) == []
 
 
+def test_route_state_recounts_only_the_files_that_changed(spark, tmp_path, warehouse, data_dir):
+    deliver(data_dir, MARCH, [trip()] * 200)
+    ingest_months(warehouse, QUARTER, data_dir)
+    state = RouteState(spark, tmp_path / "routes")
+    assert state.catch_up(warehouse.clean) == {JANUARY, FEBRUARY, MARCH}
+    deliver(data_dir, JANUARY, [])
+    deliver(data_dir, FEBRUARY, [trip(20)] * 5)
+    ingest_months(warehouse, QUARTER[:2], data_dir, force=True)
+    assert state.catch_up(warehouse.clean) == {JANUARY, FEBRUARY}
+    assert state.catch_up(warehouse.clean) == set()
+    assert values(state.read(), "trips", "late_trips") == [(205, 5)]
+
+
 def test_the_command_line_loads_reports_and_signals_failure(spark, tmp_path, data_dir, capsys):
     (tmp_path / "zones.csv").write_text("id,borough,zone\n1,Town,Dock\n2,Town,Hill\n")
     deliver(data_dir, MARCH, [trip()] * 200)
@@ -228,6 +287,12 @@ def test_the_command_line_loads_reports_and_signals_failure(spark, tmp_path, dat
     for expected in (f"{MARCH}: loaded (200 raw", f"{JANUARY}: 1 rejected", "|Dock ", "|completed"):
         assert expected in printed
 
+    assert cli.main(["transform", "--outdated", *where]) == 0
+    assert capsys.readouterr().out == ""
+    for command in (["routes"], ["run", "unreliable_routes"]):
+        assert cli.main([*command, *where]) == 0
+        assert "|Dock       |Hill        |203 " in capsys.readouterr().out
+
 
 def test_the_command_line_reports_drift_and_runs_jobs(spark, tmp_path, data_dir, capsys):
     lacks_a_column(data_dir)

@@ -159,6 +159,19 @@ def test_the_registry_follows_a_file_through_load_reload_and_failure(spark, tmp_
     ]
 
 
+def test_messages_that_pile_up_are_folded_in_without_changing_the_registry(spark, tmp_path):
+    registry = Registry(spark, tmp_path, max_messages=4)
+    registry.withdraw(registry.mark_started(["withdrawn"]))
+    registry.mark_started(["a", "b"])
+    registry.mark_completed({"a": 7})
+    assert not any(path.endswith(".json") for path in registry.read().inputFiles())
+    registry.mark_failed(["b"])
+    assert sorted(values(registry.read(), "source_file", "status", "row_count")) == [
+        ("a", "completed", 7),
+        ("b", "failed", None),
+    ]
+
+
 def test_merging_keeps_earlier_messages_and_returns_refused_ones(spark, tmp_path):
     registry = Registry(spark, tmp_path)
     registry.mark_started(["a"])
