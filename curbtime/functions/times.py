@@ -35,6 +35,11 @@ def month_start(time: str) -> str:
     return f"trunc(CAST({time} AS date), 'month')"
 
 
+def year_month(date: str) -> str:
+    """A date's month as text, yyyy-MM."""
+    return f"concat(lpad(year({date}), 4, '0'), '-', lpad(month({date}), 2, '0'))"
+
+
 def month_number(date: str) -> str:
     """A count of calendar months, in which neighbouring months differ by one."""
     return f"(year({date}) * 12 + month({date}))"

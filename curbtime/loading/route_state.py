@@ -20,7 +20,8 @@ _RELIABILITY = _ROUTE.with_columns(
 
 
 def _counts_per_file(trips: DataFrame) -> DataFrame:
-    return duration_counts(trips, ["source_file", *ROUTE])
+    """Duration counts, brought together by file so that each is stored in a few large parts."""
+    return duration_counts(trips, ["source_file", *ROUTE]).hint("rebalance", "source_file")
 
 
 class RouteState:

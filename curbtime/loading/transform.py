@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.functions.times import month_start
+from curbtime.functions.filenames import file_name_of
+from curbtime.functions.times import month_start, year_month
 from curbtime.operators.cleaning import clean_trips
 from curbtime.operators.gates import rejected_trips
 from curbtime.schemas import CLEAN_TRIPS
@@ -87,8 +88,16 @@ class MonthlyTrips:
         self._table = SlicedTable(spark, path, spec, identity="trip_id", partition_by=["month"])
 
     def replace_files(self, raw: DataFrame, source_files: Iterable[str] = ()) -> dict[str, int]:
-        """Replace the trips of the files in `raw`, and of `source_files` even if none remain."""
-        trips = clean_trips(raw).selectExpr("*", f"{month_start('pickup_ts')} AS month")
+        """Replace the trips of the files in `raw`, and of `source_files` even if none remain.
+
+        Trips of a file's own month are written by the task that reads them. The few others are
+        brought together first, or every task would leave a tiny file in every month.
+        """
+        is_own = f"source_file <=> {file_name_of(year_month('date(tpep_pickup_datetime)'))}"
+        month = f"{month_start('pickup_ts')} AS month"
+        own = clean_trips(raw.where(is_own)).selectExpr("*", month)
+        strays = clean_trips(raw.where(f"NOT ({is_own})")).selectExpr("*", month)
+        trips = own.union(strays.hint("rebalance", "source_file", "month"))
         return self._table.replace(trips, source_files)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbtime.functions.filenames import file_month, file_name_of
 from curbtime.functions.numbers import exact_share
-from curbtime.functions.times import month_number, month_start
+from curbtime.functions.times import month_number, month_start, year_month
 from curbtime.operators import histograms
 from curbtime.operators.lateness import (
     LATE_FACTOR,
@@ -107,13 +107,12 @@ def route_slowdown_trend(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) ->
     Only trips reported in their own month's file count, since one stray date decades away would
     decide the slope.
     """
-    year_month = "concat(lpad(year(day), 4, '0'), '-', lpad(month(day), 2, '0'))"
     yearly_change = """CASE WHEN min(day) = max(day) THEN NULL
                             WHEN min(minutes) = max(minutes) THEN 0
                             ELSE 365 * regr_slope(minutes, unix_date(day)) END"""
     return (
         trips.selectExpr("*", "date(pickup_ts) AS day", "double(duration_min) AS minutes")
-        .where(f"source_file = {file_name_of(year_month)}")
+        .where(f"source_file = {file_name_of(year_month('day'))}")
         .groupBy(*ROUTE)
         .agg(
             F.expr("count(*) AS trips"),

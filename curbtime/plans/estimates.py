@@ -20,7 +20,7 @@ def approx_zone_speed_summaries(spark: SparkSession, folder: str, workspace: str
     summaries = sketches.speed_summaries(open_history(spark, folder).trips("source_file"))
     path = workspace or new_workspace(spark, "speed-summaries")
     stored = SlicedTable(spark, path, spec_of(summaries))
-    stored.replace(summaries)
+    stored.replace(summaries.hint("rebalance", "source_file"))
     return sketches.speed_percentiles(stored.read())
 
 

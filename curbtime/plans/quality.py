@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.operators import cleaning, duplicates, fares, gates, loads, profiling, zones
+from curbtime.operators import cleaning, dry_runs, duplicates, fares, gates, loads, profiling, zones
 from curbtime.plans.definitions import (
     DELIVERED_ROWS_SQL,
+    ROUTE_SQL,
+    ROUTES_SQL,
     STORED_ROWS_SQL,
     TRIPS_SQL,
+    replaced_rows_sql,
     rounded_ratio_sql,
+    routes_sql,
     two_places_sql,
 )
 from curbtime.schemas import ACCEPTED_SPELLINGS, CLEAN_TRIPS
@@ -341,3 +345,55 @@ SELECT source_file, min(day) AS first_date, max(day) AS last_date, count(*)::INT
        coalesce(sum(n), 0)::BIGINT AS raw_rows, usual_rows
 FROM marked WHERE NOT covered GROUP BY source_file, usual_rows, stretch
 """
+
+
+def gate_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows would be gained or lost if each limit of the gates were moved."""
+    return dry_runs.gate_limit_sweep(open_history(spark, folder).raw())
+
+
+GATE_LIMIT_SWEEP_SQL = f"""
+WITH {TRIPS_SQL},
+scaled AS (
+    SELECT *, unnest([0.5, 0.75, 1, 1.5, 2])::DOUBLE AS scale, micros / 6e7 AS minutes
+    FROM measured WHERE list_has_all([4, 6, 10], failed_gates)
+),
+limited AS (
+    SELECT *, unnest(['min_minutes', 'max_minutes', 'miles', 'mph']) AS limit_name,
+           unnest([1, 240, 100, 90]) * scale AS limit_value
+    FROM scaled
+),
+tried AS (
+    SELECT *, minutes >= IF(limit_name = 'min_minutes', limit_value, 1)
+              AND minutes <= IF(limit_name = 'max_minutes', limit_value, 240)
+              AND trip_distance < IF(limit_name = 'miles', limit_value, 100)
+              AND mph < IF(limit_name = 'mph', limit_value, 90) AS accepted
+    FROM limited
+)
+SELECT limit_name, scale, limit_value, count(*) FILTER (accepted) AS accepted_rows,
+       accepted_rows - count(*) FILTER (len(failed_gates) = 0) AS rows_gained,
+       avg(minutes) FILTER (accepted) AS avg_duration_min
+FROM tried GROUP BY limit_name, scale, limit_value
+"""
+
+
+def reload_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: how each route's median, late share and rank would move with all deliveries in."""
+    tables = Tables(spark, folder)
+    replacements = cleaning.clean_trips(tables.delivered(), cleaning.JOURNEY_COLUMNS)
+    files = tables.delivered_files()
+    return dry_runs.reload_impact(tables.trips("source_file"), replacements, files)
+
+
+_RANKED_SQL = "SELECT *, dense_rank() OVER (ORDER BY late_share DESC) AS place FROM reliability"
+
+RELOAD_IMPACT_SQL = f"""
+SELECT {ROUTE_SQL}, b.trips AS trips_before, a.trips AS trips_after,
+       b.median_min AS median_min_before, a.median_min AS median_min_after,
+       b.late_share AS late_share_before, a.late_share AS late_share_after,
+       b.place::INT AS rank_before, a.place::INT AS rank_after
+FROM (WITH {ROUTES_SQL} {_RANKED_SQL}) b
+FULL JOIN (
+    WITH {routes_sql(replaced_rows_sql("SELECT source_file FROM delivered_trips"))} {_RANKED_SQL}
+) a USING ({ROUTE_SQL})
+"""

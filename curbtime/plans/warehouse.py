@@ -9,7 +9,6 @@ from curbtime.functions.filenames import monthly_file_name
 from curbtime.loading.route_state import RouteState
 from curbtime.loading.transform import MonthlyTrips, rebuild_clean, rebuild_quarantine
 from curbtime.operators import cleaning, duplicates
-from curbtime.operators.file_lists import distinct_files
 from curbtime.plans.definitions import (
     CLEAN_COLUMNS_SQL,
     ROUTE_SQL,
@@ -108,10 +107,9 @@ FROM trips GROUP BY ALL
 def incremental_route_refresh(spark: SparkSession, folder: str, workspace: str = "") -> DataFrame:
     """Store route state for the loaded files, apply the delivered ones and return the routes."""
     tables = Tables(spark, folder)
-    files = [row.source_file for row in distinct_files(tables.delivered()).collect()]
     state = RouteState(spark, workspace or new_workspace(spark, "route-state"))
     state.replace_files(tables.trips("source_file"))
-    state.replace_files(cleaning.clean_trips(tables.delivered()), files)
+    state.replace_files(cleaning.clean_trips(tables.delivered()), tables.delivered_files())
     state.refresh()
     return state.read()
 

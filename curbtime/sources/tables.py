@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips, to_clean_columns
+from curbtime.operators.file_lists import distinct_files
 from curbtime.operators.gates import accepted_rows, null_nans
 from curbtime.schemas import (
     ACCEPTED_SPELLINGS,
@@ -63,6 +64,10 @@ class Tables:
         """The rows of the files that wait to be loaded, shaped like raw rows."""
         return _as_raw(self.read("delivered_trips"), RAW_TRIPS.names)
 
+    def delivered_files(self) -> list[str]:
+        """The names of the monthly files that have rows in `delivered`."""
+        return sorted(row.source_file for row in distinct_files(self.delivered()).collect())
+
     def raw_stream(self, columns: Sequence[str], workspace: str) -> DataFrame:
         """Some columns of `raw`, replayed for the stream job that works in `workspace`."""
         return replay(self.spark, self.path("raw_trips"), RAW_TRIPS, columns, workspace)

@@ -64,7 +64,7 @@ def deduplicate_job(
     """
     spark = raw.sparkSession
     spec = TableSpec(TRIP_COLUMNS).with_columns(month="int", batch_id="bigint")
-    table = SlicedTable(spark, f"{path}/table", spec, key="batch_id", partition_by=["month"])
+    table = SlicedTable(spark, f"{path}/table", spec, key="batch_id")
     month = f"coalesce({month_number('date(tpep_pickup_datetime)')}, 0) AS month"
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,8 @@ def deduplicate_job(
             .groupBy(*batch.columns)
             .agg(F.expr("min(batch_id) AS batch_id"))
         )
-        table.replace(first_seen.where(f"batch_id = {batch_id}"))
+        # Sorted, a task's one file lets later scans skip months as a folder per month would.
+        table.replace(first_seen.where(f"batch_id = {batch_id}").sortWithinPartitions("month"))
 
     arrivals = null_nans(raw.selectExpr(*TRIP_COLUMNS, month))
     writer = arrivals.writeStream.foreachBatch(append_unseen)

@@ -249,6 +249,13 @@ def test_a_file_is_replaced_in_every_month_it_touches_and_no_other(spark, tmp_pa
     assert len(before & set(stored.read().inputFiles())) == 1
 
 
+def test_stray_trips_do_not_leave_a_file_per_task_and_month(spark, tmp_path):
+    rows = [trip(pickup=datetime(2024, month, 5)) for _ in range(20) for month in (1, 2, 3)]
+    stored = MonthlyTrips(spark, tmp_path)
+    assert stored.replace_files(raw_frame(spark, rows)) == {JANUARY: 60}
+    assert sum("month=2024-01" not in path for path in stored.read().inputFiles()) == 2
+
+
 def test_route_state_rejudges_old_trips_and_lets_routes_cross_the_floor(spark, tmp_path):
     def refreshed(rows, source_file):
         state.replace_files(trips_frame(spark, rows), [source_file])
