@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbtime.loading.ingest import Options, ingest_months, ingest_pending
 from curbtime.loading.publishing import publish_reports
 from curbtime.loading.route_state import RouteState
+from curbtime.loading.runs import force_reload
 from curbtime.loading.transform import outdated_files, rebuild_clean, rebuild_quarantine
 from curbtime.operators.loads import schema_drift
 from curbtime.operators.reports import rank_unreliable_routes
@@ -18,6 +20,7 @@ from curbtime.plans.catalog import all_jobs
 from curbtime.schemas import FAILED
 from curbtime.session import build_session
 from curbtime.sources.trip_files import DataFolder
+from curbtime.storage.scratch import checkpointed
 from curbtime.storage.tables import write_new
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
@@ -51,6 +54,14 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(result.outcome == FAILED for result in results))
 
 
+def reload(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the given source files again, or all delivered ones, and print what that changed."""
+    changes = force_reload(Warehouse(spark, args.warehouse), args.data_dir, args.files)
+    changes = checkpointed(changes)
+    _show(changes.orderBy("source_file"))
+    return int(not changes.where(changes.outcome == FAILED).isEmpty())
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest files as they arrive, until stopped."""
     job = file_ingest_job(Warehouse(spark, args.warehouse), args.data_dir)
@@ -102,7 +113,8 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job, and write its whole result or print the first rows."""
-    result = all_jobs()[args.job](spark, args.folder)
+    kept_in = {"workspace": args.workspace} if args.workspace else {}
+    result = all_jobs()[args.job](spark, args.folder, **kept_in)
     if args.output:
         write_new(result, args.output)
     else:
@@ -125,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--force", action="store_true", help="load the months again regardless")
     loading.add_argument("--keep-going", action="store_true", help="try months after a failed one")
     loading.add_argument("--zones", metavar="CSV", help="lookup to store if no zones are stored")
+    reloading = command(reload, "--warehouse", "--data-dir")
+    reloading.add_argument("--files", nargs="+", help="source file names")
     watching = command(watch, "--warehouse", "--data-dir")
     watching.add_argument("--every", default="1 minute", help="how often to look for files")
     command(drift, "--data-dir")
@@ -142,15 +156,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of %(choices)s")
     running.add_argument("--output", help="new folder for the result")
+    running.add_argument("--workspace", help="folder in which to keep the job's tables or model")
     return parser
 
 
+def _stores_anything(job: str) -> bool:
+    return "workspace" in inspect.signature(all_jobs()[job]).parameters
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a file failed to load, else 0."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.action is ingest and args.force and not args.months:
         parser.error("--force needs --months")
+    if args.action is run and args.workspace and not _stores_anything(args.job):
+        parser.error(f"{args.job} stores nothing, so it takes no --workspace")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbtime").setLevel(logging.INFO)
     return args.action(build_session(), args) or 0

@@ -59,7 +59,7 @@ def force_reload(
         "source_file", "raw_rows AS raw_before", "clean_rows AS clean_before"
     )
     names = DataFolder(warehouse.spark, data_dir).files() if files is None else files
-    requests = [Request(name, force=True) for name in names]
+    requests = [Request(name, force=True) for name in dict.fromkeys(names)]
     results = ingest_files(warehouse, requests, data_dir, options=Options(keep_going=True))
     after = warehouse.inventory().selectExpr(
         "source_file",

@@ -9,6 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbtime.session import is_local
 from curbtime.storage.folders import unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _own_local_folder()
 

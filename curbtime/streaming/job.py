@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbtime.session import default_settings
+from curbtime.session import default_settings, is_local
 from curbtime.storage.folders import literal_path
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,17 @@ LARGE_STATE = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_MIN_CLUSTER_PARTITIONS = 200
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of parts for a stream's state, which its first batch fixes for good.
+
+    It follows the cores, with a floor for a cluster whose executors have not all started yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,8 +56,7 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background with a trigger such as `processingTime="1 minute"`."""
-        # State is not repartitioned adaptively, so by default it is sized to the cluster.
-        tasks = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        tasks = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
         with default_settings(self.spark, {**tasks, **self.settings}):
             writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
             return writer.trigger(**trigger).start()

@@ -310,3 +310,15 @@ def test_the_command_line_reports_drift_and_runs_jobs(spark, tmp_path, data_dir,
     output = str(tmp_path / "result")
     assert cli.main(["run", "hourly_profile", "--tables", str(tmp_path), "--output", output]) == 0
     assert values(spark.read.parquet(output), "pickup_hour", "trips") == [(8, 1)]
+
+    kept = ["--tables", str(tmp_path), "--workspace", str(tmp_path / "kept")]
+    assert cli.main(["run", "clean_trips", *kept]) == 0
+    assert Warehouse(spark, tmp_path / "kept").clean.row_counts() == {JANUARY: 1}
+    with pytest.raises(SystemExit):
+        cli.main(["run", "hourly_profile", *kept])
+
+
+def test_the_command_line_reloads_past_a_bad_file_and_signals_it(warehouse, data_dir, capsys):
+    lacks_a_column(data_dir)
+    assert cli.main(["reload", "--warehouse", warehouse.root, "--data-dir", str(data_dir)]) == 1
+    assert f"|{MARCH}|loaded " in capsys.readouterr().out

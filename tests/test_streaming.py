@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from curbtime.plans import streams
 from curbtime.schemas import RAW_TRIPS
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
+from curbtime.streaming.job import state_partitions
 from curbtime.streaming.reports import hourly_profile_job, monthly_trend_job, unreliable_routes_job
 from curbtime.streaming.trips import (
     clean_trips_job,
@@ -202,3 +204,11 @@ def test_a_backfill_runs_in_several_batches_and_can_be_resumed(spark, tmp_path,
     stored = streams.stream_clean_trips(spark, tmp_path, str(workspace))
     assert sorted(values(stored, "vendor_id")) == list(range(12))
     assert len(list(workspace.glob("checkpoint/commits/[0-9]"))) == 3
+
+
+@pytest.mark.parametrize(
+    "master, cores, parts", [("local[4]", 4, 4), ("yarn", 2, 200), ("yarn", 4000, 4000)]
+)
+def test_state_is_not_sized_to_a_cluster_that_is_still_starting(master, cores, parts):
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    assert state_partitions(SimpleNamespace(sparkContext=context)) == parts
