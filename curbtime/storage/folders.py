@@ -52,6 +52,15 @@ class Folder:
         finally:
             stream.close()
 
+    def add_temporary(self, name: str) -> str:
+        """Make a subfolder that lasts until the application ends. The name must be new."""
+        target = self._hadoop_path(self.child(name))
+        if self._files.exists(target):
+            raise FileExistsError(self.child(name))
+        self._files.mkdirs(target)
+        self._files.deleteOnExit(target)
+        return self.child(name)
+
     def add_text(self, name: str, text: str) -> None:
         """Make a new file appear whole. Raises `FileExistsError` if the name is taken."""
         draft = self._hadoop_path(self.child(f".{unique_name()}"))

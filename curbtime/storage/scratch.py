@@ -9,10 +9,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.session import is_local
-from curbtime.storage.folders import unique_name
+from curbtime.session import default_settings, is_local
+from curbtime.storage.folders import Folder, literal_path, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -34,8 +35,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark)}/{label}-{unique_name()}"
+    """A new folder under the shared root. It is removed when the application ends."""
+    return Folder(spark, shared_root(spark)).add_temporary(f"{label}-{unique_name()}")
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to a scratch table and read them back, freeing the shuffles that made them.
+
+    Unlike a checkpoint, the table is read by column, and the planner knows its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{new_workspace(spark, label)}/rows"
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
