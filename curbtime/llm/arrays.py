@@ -41,12 +41,12 @@ def changes(*keys: np.ndarray) -> np.ndarray:
     return changed
 
 
-def seen_before(values: np.ndarray) -> np.ndarray:
-    """Whether each value also stands at an earlier place."""
-    order = np.argsort(values)
-    seen = np.ones(len(values), bool)
-    seen[np.minimum.reduceat(order, np.flatnonzero(changes(values[order])))] = False
-    return seen
+def first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, the first place that holds an equal one."""
+    order, firsts = np.argsort(values), np.empty(len(values), np.int64)
+    opens = changes(values[order])
+    firsts[order] = np.minimum.reduceat(order, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return firsts
 
 
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,19 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `rows`, but for the last."""
+    pending, count = [], 0
+    for batch in batches:
+        pending.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.concat_batches(pending)
+            pending, count = [], 0
+    if count:
+        yield pa.concat_batches(pending)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Move the borders of batches sorted by `key`, so that none falls inside a group."""
     pending: list[pa.RecordBatch] = []

@@ -12,11 +12,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtime.llm import byte_bpe, decontamination, language, line_dedup, quality, url_filter
+from curbtime.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    line_dedup,
+    near_dedup,
+    passage_dedup,
+    quality,
+    suffix_dedup,
+    token_files,
+    url_filter,
+)
 from curbtime.llm.url_filter import ALLOW, BLOCK, UrlRule
 from curbtime.storage.folders import literal_path
+from curbtime.storage.scratch import new_workspace
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_BPE_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -39,6 +53,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of documents whose five-word shingles are 80% like its own."""
+    return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -105,11 +124,42 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(docs, rules).drop("rejected_by")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of fifty-word passages that nearly repeat earlier ones, with its source."""
+    return passage_dedup.find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to repeated 100-byte strings, and a digest of what it keeps."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three or more lines that the corpus had before."""
     return line_dedup.find_repeated_lines(read_table(spark, folder, "documents"))
 
 
+def token_stream(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all documents as token files and read back each one's place, size and checksum.
+
+    The files stay in `output`. Without it they last as long as the application.
+    """
+    output = output or new_workspace(spark, "tokens")
+    docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
+    token_files.write_tokens(docs, output, tokenizer, END_ID, by_word=True)
+    return token_files.read_documents(spark, output, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 

@@ -53,7 +53,8 @@ def _duplicate_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts, stops = arrays.true_runs(words.data != ord("\n"))
     offsets = np.searchsorted(starts, words.text_bounds)
     hashes = arrays.hash_spans(words.data, starts, stops)
-    repeated = arrays.seen_before(arrays.tagged(hashes, arrays.owners_of(np.diff(offsets))))
+    firsts = arrays.first_places(arrays.tagged(hashes, arrays.owners_of(np.diff(offsets))))
+    repeated = firsts != np.arange(len(firsts))
     held = repeated * (np.searchsorted(words.starts, stops) - np.searchsorted(words.starts, starts))
     return arrays.sums_between(held > 0, offsets), arrays.sums_between(held, offsets)
 
