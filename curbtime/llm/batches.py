@@ -107,4 +107,4 @@ def text_condition(
         parts = slices([pa.record_batch({"text": texts})], slice_bytes)
         return pa.array(np.concatenate([test(part["text"]) for part in parts]))
 
-    return F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR)(text)
+    return F.arrow_udf(run, "boolean")(text)

@@ -93,7 +93,7 @@ def learn_frequencies(
 
     schema = "lang string, feature string, n long"
     words = stored(totals(map_slices(sample, count_words, schema, _SLICE_BYTES)), "word-counts")
-    grams = totals(map_slices(words, count_grams, schema, _SLICE_BYTES // 2))
+    grams = totals(map_slices(words, count_grams, schema, _SLICE_BYTES // 2)).where("feature != ' '")
     features = words.withColumn("size", F.lit(_WHOLE_WORD)).unionByName(
         grams.withColumn("size", F.length("feature"))
     )

@@ -156,7 +156,10 @@ def _candidates(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _with_source_shingles(candidates: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """Cut each candidate to the passages that its source has, and attach their `shingles`."""
+    """Cut each candidate to the passages that its source has, and attach their `shingles`.
+
+    A candidate that overlaps its source goes, since any passage is like itself shifted by a word.
+    """
 
     def short_shingles(batch: pa.RecordBatch) -> Columns:
         hashes, offsets = shingles(batch["text"], passages.shingle_words)
@@ -165,7 +168,8 @@ def _with_source_shingles(candidates: DataFrame, texts: DataFrame, passages: Pas
     sources = map_slices(texts, short_shingles, "source long, shingles array<int>")
     first, stop, shift, tail = F.col("first"), F.col("stop"), F.col("shift"), passages.span - 1
     return (
-        candidates.join(sources, "source")
+        candidates.where((F.col("source") != F.col("doc_id")) | (-shift > tail))
+        .join(sources, "source")
         .withColumn("first", F.greatest(first, -shift))
         .withColumn("stop", F.least(stop, F.size("shingles") - tail - shift))
         .where(stop > first)
@@ -190,9 +194,14 @@ def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarr
 
 
 def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
-    """The verified passages, the echoes, and the `content` of the passages that are left open."""
+    """The verified stretches, the echoes, and the `content` of the passages that are left open.
+
+    A stretch is trimmed to the shingles that it shares with its source. A verified passage stays
+    open if that could cut it, and has a `similarity` only if it was reported whole all the same.
+    """
     texts, tail = _Shingled(batch["text"], passages), passages.span - 1
     settled, mostly_seen = texts.is_echo.copy(), np.zeros(len(texts.shingles), bool)
+    reported = np.zeros(len(texts.shingles))
     candidates, found = batch["candidates"].flatten(), []
     theirs, bounds = arrays.flat_values(candidates.field("shingles"))
     fields = (candidates.field(name).to_pylist() for name in ("source", "shift", "first", "stop"))
@@ -204,12 +213,15 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
             continue
         own = texts.shingles[low : high + tail].astype(np.int32)
         other = theirs[bounds[number] : bounds[number + 1]]
-        similarity = sliding_jaccard(own, other, passages.span)
-        for begin, end in zip(*arrays.true_runs(similarity >= passages.threshold)):
-            settled[low + begin : low + end] = True
-            shared = first + begin + _shared_ends(own[begin : end + tail], other[begin : end + tail])
-            words = shared[0], shared[1] + passages.shingle_words
-            found.append((row, *words, source, shared[0] + shift, similarity[begin:end].max()))
+        similarity, same = sliding_jaccard(own, other, passages.span), own == other
+        verified = similarity >= passages.threshold
+        settled[low:high] |= verified & same[:-tail] & same[tail:]
+        for begin, end in zip(*arrays.true_runs(verified)):
+            left, right = begin + _shared_ends(own[begin : end + tail], other[begin : end + tail])
+            whole = slice(left, max(right - tail + 1, left))
+            reported[low:high][whole] = similarity[whole]
+            words = first + left, first + right + passages.shingle_words
+            found.append((row, *words, source, words[0] + shift, similarity[begin:end].max()))
     if found:
         rows, *columns = map(list, zip(*found))
         yield batch["doc_id"].take(rows), *columns, pa.nulls(len(found))
@@ -220,9 +232,10 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     yield ids, *words, ids, texts.original[begins] - origins, np.ones(len(ids)), pa.nulls(len(ids))
 
     rest = np.flatnonzero(mostly_seen & ~settled)
-    rows, unknown = texts.row_at(rest), [pa.nulls(len(rest))] * 3
+    rows, unknown = texts.row_at(rest), pa.nulls(len(rest))
     words = rest - texts.offsets[rows], rest - texts.offsets[rows] + passages.words
-    yield batch["doc_id"].take(rows), *words, *unknown, texts.contents[rest].view(np.int64)
+    known, contents = pa.array(reported[rest], mask=reported[rest] == 0), texts.contents[rest]
+    yield batch["doc_id"].take(rows), *words, unknown, unknown, known, contents.view(np.int64)
 
 
 def _shared_ends(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -237,7 +250,7 @@ def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
     contents = open_passages.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     repeats = (
         open_passages.join(stored(contents.where("n > 1"), "repeated-passages"), "content")
-        .where(place > F.col("earliest"))
+        .where(F.col("similarity").isNull() & (place > F.col("earliest")))
         .withColumn("source_doc_id", F.col("earliest.doc_id"))
         .withColumn("shift", F.col("earliest.first_word") - F.col("first_word"))
     )
@@ -258,8 +271,8 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     Earlier means in a document with a smaller id, or further up in the same one. Returns `doc_id`,
     the zero-based `first_word` and exclusive `stop_word`, `source_doc_id`, the `source_word` that
     corresponds to the first word, and the best `similarity` in the stretch. Stretches may overlap.
-    Every verbatim repeat is found; a near one is found if enough of its min-hashes were first seen
-    in its source. Words are separated by ASCII white space.
+    Every verbatim repeat is found. A near one must not overlap its source, and is found if enough
+    of its min-hashes were first seen there. Words are separated by ASCII white space.
 
     Null texts, texts shorter than a passage and rows without an id have no passages. Rows that
     share an id are one document.
