@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +15,18 @@ from curbtime.loading.publishing import publish_reports
 from curbtime.loading.route_state import RouteState
 from curbtime.loading.runs import force_reload
 from curbtime.loading.transform import outdated_files, rebuild_clean, rebuild_quarantine
+from curbtime.loading.upkeep import status_page
 from curbtime.operators.loads import schema_drift
 from curbtime.operators.reports import rank_unreliable_routes
 from curbtime.plans.catalog import all_jobs
 from curbtime.schemas import FAILED
 from curbtime.session import build_session
 from curbtime.sources.trip_files import DataFolder
-from curbtime.storage.scratch import checkpointed
 from curbtime.storage.tables import write_new
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
 
-_SHOWN_ROWS = 500
+_PREVIEW_ROWS = 50
 
 _FOLDERS = {
     "--warehouse": "root folder of the stored tables",
@@ -34,7 +35,15 @@ _FOLDERS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all of a table that has a row per file, or is a report of bounded size."""
+    rows.show(rows.count(), truncate=False)
+
+
+def _write_or_preview(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_new(result, output)
+    else:
+        result.show(_PREVIEW_ROWS, truncate=False)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -49,6 +58,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
         results = ingest_pending(warehouse, args.data_dir, args.zones)
     for result in results:
         counts = f"{result.raw_rows:,} raw rows, {result.clean_rows:,} clean rows"
+        if result.source_rows is not None:
+            counts += f", from {result.source_rows:,} rows in the file"
         reason = f": it {result.problem}" if result.problem else ""
         print(f"{result.source_file}: {result.outcome} ({counts}){reason}")
     return int(any(result.outcome == FAILED for result in results))
@@ -57,7 +68,6 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 def reload(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the given source files again, or all delivered ones, and print what that changed."""
     changes = force_reload(Warehouse(spark, args.warehouse), args.data_dir, args.files)
-    changes = checkpointed(changes)
     _show(changes.orderBy("source_file"))
     return int(not changes.where(changes.outcome == FAILED).isEmpty())
 
@@ -105,20 +115,38 @@ def routes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the load registry."""
+    """Print the load registry, if wanted beside the delivered files or a recount of the tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    files = warehouse.inventory() if args.recount else warehouse.registry.read()
+    if args.data_dir:
+        files = status_page(warehouse, args.data_dir)
+    else:
+        files = warehouse.inventory() if args.recount else warehouse.registry.read()
     _show(files.orderBy("source_file"))
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced and abandoned loads that may be expired. Nothing is removed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (warehouse.raw, warehouse.clean, warehouse.quarantine):
+        for folder in table.unused_folders(timedelta(days=args.days)):
+            print(table.data.child(folder))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on raw_load_registry, raw_yellow_trips, clean_trips and clean_zones."""
+    _write_or_preview(Warehouse(spark, args.warehouse).sql(args.statement), args.output)
+
+
+def period(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the clean trips picked up from one time until just before another."""
+    trips = Warehouse(spark, args.warehouse).trips_between(args.start, args.end)
+    _write_or_preview(trips, args.output)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job, and write its whole result or print the first rows."""
     kept_in = {"workspace": args.workspace} if args.workspace else {}
-    result = all_jobs()[args.job](spark, args.folder, **kept_in)
-    if args.output:
-        write_new(result, args.output)
-    else:
-        _show(result)
+    _write_or_preview(all_jobs()[args.job](spark, args.folder, **kept_in), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,14 +176,23 @@ def _parser() -> argparse.ArgumentParser:
         which.add_argument("--outdated", action="store_true", help="files whose raw rows changed")
     command(reports, "--warehouse").add_argument("--output", help="new folder for the reports")
     command(routes, "--warehouse")
-    checking = command(status, "--warehouse")
+    checking = command(status, "--warehouse").add_mutually_exclusive_group()
+    checking.add_argument("--data-dir", help="compare with the files delivered into this folder")
     checking.add_argument("--recount", action="store_true", help="count what the tables hold")
+    listing = command(unused, "--warehouse")
+    listing.add_argument("--days", type=float, default=7, help="how long a folder must be unused")
+    asking = command(sql, "--warehouse")
+    asking.add_argument("statement")
+    fetching = command(period, "--warehouse")
+    for bound in ("start", "end"):
+        fetching.add_argument(bound, type=datetime.fromisoformat, help="wall-clock time, ISO 8601")
     running = command(run)
     running.add_argument(
         "--warehouse", "--tables", dest="folder", required=True, help="warehouse or exported tables"
     )
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of %(choices)s")
-    running.add_argument("--output", help="new folder for the result")
+    for subparser in (asking, fetching, running):
+        subparser.add_argument("--output", help="new folder for the whole result")
     running.add_argument("--workspace", help="folder in which to keep the job's tables or model")
     return parser
 

@@ -2,7 +2,8 @@
 
 Requests take effect in the order given, but consecutive files share their Spark writes. A batch is
 marked `in_progress`, written out of sight, checked, published and only then marked `completed`. A
-crash at any point leaves it pending, and loading it again replaces rather than adds.
+crash at any point leaves it pending, and loading it again replaces rather than adds. A file is
+marked `failed` only for a fault of its own; any other error is raised and leaves it pending.
 """
 
 from __future__ import annotations
@@ -14,19 +15,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from curbtime.errors import SPARK_ERRORS, describe_error, is_fault_of_data
 from curbtime.functions.filenames import monthly_file_name
 from curbtime.loading.zones import store_zones
 from curbtime.operators.cleaning import clean_trips
 from curbtime.operators.constraints import ConstraintError
 from curbtime.schemas import COMPLETED, FAILED
-from curbtime.sources.trip_files import (
-    SPARK_ERRORS,
-    DataFolder,
-    Delivery,
-    describe_error,
-    union_rows,
-)
-from curbtime.storage.tables import SlicedTable, Staged
+from curbtime.session import run_concurrently
+from curbtime.sources.trip_files import DataFolder, Delivery, count_source_rows, union_rows
+from curbtime.storage.tables import SlicedTable, Staged, locations
 from curbtime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,13 +40,17 @@ class Request(NamedTuple):
 
 
 class Result(NamedTuple):
-    """What became of a request, and how many rows its file had just afterwards."""
+    """What became of a request, and how many rows its file had just afterwards.
+
+    `source_rows` is the delivered file's own count, if it was loaded.
+    """
 
     source_file: str
     outcome: str
     raw_rows: int
     clean_rows: int
     problem: str | None = None
+    source_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -107,14 +108,18 @@ def ingest_pending(
     zones: DataFrame | str | None = None,
     options: Options = Options(keep_going=True),
     files: Iterable[str] | None = None,
+    reload_changed: bool = False,
 ) -> list[Result]:
     """Ingest in name order those `files`, by default all of the folder, that are not completed.
 
-    Nobody asked for these files by name, so one that fails gets a registry row to show for it.
+    `reload_changed` adds the completed ones that have changed since, as by a late part. Nobody
+    asked for these files by name, so one that fails gets a registry row to show for it.
     """
     run = _Run(warehouse, data_dir, zones, options)
     files = run.folder.files() if files is None else sorted(files)
-    results = run.execute([Request(name) for name in files if not run.is_completed(name)])
+    changed = run.changed_since_loaded(files) if reload_changed else set()
+    due = [name for name in files if name in changed or not run.is_completed(name)]
+    results = run.execute([Request(name, force=True) for name in due])
     failures = (result.source_file for result in results if result.outcome == FAILED)
     if unregistered := [name for name in failures if name not in run.statuses]:
         warehouse.registry.mark_started(unregistered)
@@ -149,20 +154,31 @@ class _Run:
         self.statuses = warehouse.registry.statuses()
         self._stopped = False
         self._outcomes: dict[str, tuple[str, str | None]] = {}
+        self._source_rows: dict[str, int] = {}
 
     def is_completed(self, source_file: str) -> bool:
         return self.statuses.get(source_file) == COMPLETED
 
+    def changed_since_loaded(self, files: Iterable[str]) -> set[str]:
+        """The files whose stored rows, if any, came from another state of them.
+
+        Rows that were adopted, and so came from no delivery, are not held against one.
+        """
+        origins = {name: part.derived_from for name, part in self.warehouse.raw.slices().items()}
+        return {name for name in files if origins.get(name) not in ("", self.folder.signature(name))}
+
     def execute(self, requests: Iterable[Request]) -> list[Result]:
         results = []
         for batch in _batches(requests, self.options.batch_size):
             self._outcomes = {request.source_file: (NOT_TRIED, None) for request in batch}
+            self._source_rows = {}
             if not self._stopped:
                 self._process(batch)
             raw, clean = self.warehouse.raw.row_counts(), self.warehouse.clean.row_counts()
             for name, (outcome, problem) in self._outcomes.items():
-                results.append(Result(name, outcome, raw.get(name, 0), clean.get(name, 0), problem))
-                log.info("%s: %s, with %d raw and %d clean rows", *results[-1][:4])
+                counts = raw.get(name, 0), clean.get(name, 0)
+                results.append(Result(name, outcome, *counts, problem, self._source_rows.get(name)))
+                log.info("%s: %s, with %d raw and %d clean rows", name, outcome, *counts)
         return results
 
     def _process(self, batch: Sequence[Request]) -> None:
@@ -194,6 +210,8 @@ class _Run:
         try:
             staged = self._stage(deliveries)
         except (*SPARK_ERRORS, ConstraintError) as error:
+            if not isinstance(error, ConstraintError) and not is_fault_of_data(error):
+                raise
             if receipt:
                 registry.withdraw(receipt)
             self._isolate_failure(deliveries, error)
@@ -212,15 +230,27 @@ class _Run:
         rows = raw.read(delivery.source_file for delivery in deliveries if delivery.rows is None)
         staged, inputs = {}, raw.slices()
         if loads:
-            names = [delivery.source_file for delivery in loads]
-            staged[raw] = raw.stage(union_rows(self.warehouse.spark, loads), names)
+            staged[raw] = self._stage_raw(loads)
             rows = rows.union(staged[raw].rows)
             inputs.update(staged[raw].slices)
         if self.options.transform:
             names = [delivery.source_file for delivery in deliveries]
-            staged[clean] = clean.stage(clean_trips(rows), names).derived_from(inputs)
+            staged[clean] = clean.stage(clean_trips(rows), names).derived_from(locations(inputs))
         return staged
 
+    def _stage_raw(self, loads: Sequence[Delivery]) -> Staged:
+        """Write the raw rows, and hold their number against the files' own counts."""
+        spark, signatures = self.warehouse.spark, {load.source_file: load.signature for load in loads}
+        steps = [
+            lambda: self.warehouse.raw.stage(union_rows(spark, loads), signatures),
+            lambda: count_source_rows(spark, loads),
+        ]
+        staged, counts = run_concurrently(spark, lambda step: step(), steps)
+        if staged.row_counts() != counts:
+            raise ConstraintError(f"{staged.row_counts()} rows were written instead of {counts}")
+        self._source_rows.update(counts)
+        return staged.derived_from(signatures)
+
     def _isolate_failure(self, deliveries: Sequence[Delivery], error: Exception) -> None:
         """After a shared write failed, go file by file so that only the culprit is blamed."""
         if len(deliveries) == 1:

@@ -37,7 +37,7 @@ def run_requests(
     for run_id, run in groupby(queue, key=lambda request: request.run_id):
         request_ids, _, months, force = zip(*run)
         results = ingest_months(warehouse, months, data_dir, force, zones)
-        for request_id, (source_file, outcome, raw, clean, _) in zip(request_ids, results):
+        for request_id, (source_file, outcome, raw, clean, *_) in zip(request_ids, results):
             rows.append((request_id, run_id, source_file, outcome, raw, clean))
     return local_table(warehouse.spark, rows, _REQUEST_RESULTS)
 
@@ -54,14 +54,15 @@ def force_reload(
     """Reload `files`, by default all of the folder, whatever their status. Each may fail alone.
 
     Returns every known file's outcome, its raw and clean rows before and after, and its minutes.
+    The figures come from the manifests, so no other file's rows are read.
     """
-    before = warehouse.inventory().selectExpr(
+    before = warehouse.file_totals().selectExpr(
         "source_file", "raw_rows AS raw_before", "clean_rows AS clean_before"
     )
     names = DataFolder(warehouse.spark, data_dir).files() if files is None else files
     requests = [Request(name, force=True) for name in dict.fromkeys(names)]
     results = ingest_files(warehouse, requests, data_dir, options=Options(keep_going=True))
-    after = warehouse.inventory().selectExpr(
+    after = warehouse.file_totals().selectExpr(
         "source_file",
         "raw_rows AS raw_after",
         "clean_rows AS clean_after",
@@ -69,6 +70,7 @@ def force_reload(
     )
     return (
         _outcomes(warehouse, results)
+        .join(warehouse.registry.read().select("source_file"), "source_file", "full")
         .join(before, "source_file", "full")
         .join(after, "source_file", "full")
         .fillna({"outcome": UNTOUCHED})

@@ -5,14 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from curbtime.functions.filenames import file_name_of
-from curbtime.functions.times import month_start, year_month
 from curbtime.operators.cleaning import clean_trips
 from curbtime.operators.gates import rejected_trips
-from curbtime.schemas import CLEAN_TRIPS
-from curbtime.storage.tables import SlicedTable
+from curbtime.storage.tables import SlicedTable, locations
 from curbtime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,7 +21,7 @@ def outdated_files(target: SlicedTable, source: SlicedTable) -> set[str]:
     No rows are read. A file that left no rows in `target` has no record there, and always counts.
     """
     used = {name: part.derived_from for name, part in target.slices().items()}
-    held = {name: part.location for name, part in source.slices().items()}
+    held = locations(source.slices())
     return {name for name in used.keys() | held.keys() if used.get(name) != held.get(name)}
 
 
@@ -35,7 +32,7 @@ def derive_files(
     source_files: Iterable[str] | None,
 ) -> dict[str, int]:
     """Replace some files' rows in `target`, or all, by what `derive` makes of those in `source`."""
-    inputs = source.slices()
+    inputs = locations(source.slices())
     files = {*inputs, *target.slices()} if source_files is None else {*source_files}
     target.create()
     if not files:
@@ -74,31 +71,3 @@ def rebuild_quarantine(
 ) -> dict[str, int]:
     """Replace the quarantined copies of the rejected rows of some files, or of all."""
     return derive_files(warehouse.quarantine, warehouse.raw, rejected_trips, source_files)
-
-
-class MonthlyTrips:
-    """Clean trips laid out so that a filter on `month`, the pickup month, reads that month alone.
-
-    A file's trips spill into other months. Folders are therefore split by file and then by month:
-    replacing a file swaps its share of every month and rewrites nothing of any other file.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        spec = CLEAN_TRIPS.with_columns(month="date")
-        self._table = SlicedTable(spark, path, spec, identity="trip_id", partition_by=["month"])
-
-    def replace_files(self, raw: DataFrame, source_files: Iterable[str] = ()) -> dict[str, int]:
-        """Replace the trips of the files in `raw`, and of `source_files` even if none remain.
-
-        Trips of a file's own month are written by the task that reads them. The few others are
-        brought together first, or every task would leave a tiny file in every month.
-        """
-        is_own = f"source_file <=> {file_name_of(year_month('date(tpep_pickup_datetime)'))}"
-        month = f"{month_start('pickup_ts')} AS month"
-        own = clean_trips(raw.where(is_own)).selectExpr("*", month)
-        strays = clean_trips(raw.where(f"NOT ({is_own})")).selectExpr("*", month)
-        trips = own.union(strays.hint("rebalance", "source_file", "month"))
-        return self._table.replace(trips, source_files)
-
-    def read(self) -> DataFrame:
-        return self._table.read()

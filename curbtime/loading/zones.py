@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.operators.constraints import ConstraintError
@@ -15,17 +15,30 @@ from curbtime.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def _narrow_id() -> Column:
+    return F.col("location_id").try_cast("smallint")
+
+
+def _without_oversized_ids(zones: DataFrame) -> DataFrame:
+    oversized = F.col("location_id").isNotNull() & _narrow_id().isNull()
+    if ids := sorted(row.location_id for row in zones.where(oversized).collect()):
+        log.warning("These zone ids do not fit 16 bits and are not stored: %s", ids)
+    return zones.where(~oversized)
+
+
 def store_zones(warehouse: Warehouse, zones: DataFrame | str) -> bool:
-    """Store a lookup, given as rows or as the path of a CSV file, if no zones are stored yet.
+    """Store a whole lookup, given as rows or as the path of a CSV file, if none is stored yet.
 
-    Returns whether it was stored. A malformed file or a bad key raises and stores nothing.
+    Returns whether it was stored. Given rows whose id does not fit the table are reported and left
+    out. A malformed file, or a missing or repeated id, raises and stores nothing.
     """
     if not warehouse.zones.read().isEmpty():
         return False
-    rows = zones if isinstance(zones, DataFrame) else read_zone_csv(warehouse.spark, zones)
-    warehouse.zones.replace(
-        rows.withColumn("location_id", F.col("location_id").try_cast("smallint"))
-    )
+    if isinstance(zones, DataFrame):
+        rows = _without_oversized_ids(zones)
+    else:
+        rows = read_zone_csv(warehouse.spark, zones)
+    warehouse.zones.replace(rows.withColumn("location_id", _narrow_id()))
     log.info("Stored the zone lookup")
     return True
 

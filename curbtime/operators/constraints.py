@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.schemas import TableSpec
@@ -21,14 +23,25 @@ def _row_rules(spec: TableSpec) -> dict[str, str]:
     return rules | {rule: f"NOT ({condition})" for rule, condition in spec.checks.items()}
 
 
+def breach_counts(spec: TableSpec) -> dict[str, Column]:
+    """For each rule that a single row can break, an aggregate that counts the rows which do."""
+    return {rule: F.expr(f"count_if({breach})") for rule, breach in _row_rules(spec).items()}
+
+
+def refuse_breaches(counts: Mapping[str, int]) -> None:
+    """Raise `ConstraintError`, naming every rule whose count is not zero."""
+    if broken := [f"'{rule}' ({count} rows)" for rule, count in counts.items() if count]:
+        raise ConstraintError(f"Rows break the rules {', '.join(broken)}")
+
+
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row with a column per rule of `spec`, counting the rows that break it, in one scan.
 
     Integer keys are compared as bits of 64-bit words. That is exact, and for dense ids such as
     `trip_id` it shuffles one row in 64.
     """
-    rules = _row_rules(spec)
-    counts = [F.expr(f"count_if({breach})").alias(rule) for rule, breach in rules.items()]
+    rules = breach_counts(spec)
+    counts = [count.alias(rule) for rule, count in rules.items()]
     key = spec.primary_key
     if key is None:
         return rows.agg(*counts)
@@ -51,6 +64,4 @@ def enforce(rows: DataFrame, spec: TableSpec) -> None:
     # Without a key to compare, file statistics can usually rule out a breach with no row read.
     if not breaches or (spec.primary_key is None and not rows.where(breaches).count()):
         return
-    counts = count_violations(rows, spec).collect()[0].asDict()
-    if broken := [f"'{rule}' ({count} rows)" for rule, count in counts.items() if count]:
-        raise ConstraintError(f"Rows break the rules {', '.join(broken)}")
+    refuse_breaches(count_violations(rows, spec).collect()[0].asDict())

@@ -10,51 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.operators.cleaning import to_clean_columns
-from curbtime.operators.file_lists import MAX_LISTED_FILES, distinct_files, file_numbers, list_files
 from curbtime.operators.gates import accepted_rows, null_nans, with_measures
 from curbtime.schemas import RAW_TRIPS, TRIP_COLUMNS
 
 
-def _merge_copies_by_name(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*TRIP_COLUMNS).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("min(source_file) AS source_file"),
-        F.expr("bigint(size(collect_set(source_file))) AS files"),
-    )
+def file_names(rows: DataFrame) -> list[str]:
+    """The sorted names of the monthly files that `rows` come from."""
+    return sorted(name for (name,) in rows.select("source_file").distinct().collect())
 
 
-def _merge_copies_by_bit(rows: DataFrame, names: list[str]) -> DataFrame:
-    """With one bit per file the aggregate has a fixed width, so Spark hashes instead of sorting."""
-    numbers = file_numbers(rows.sparkSession, names)
-    files = " + ".join(
-        f"bit_count(bit_or(IF(file_no DIV 64 = {word}, shiftleft(1L, file_no % 64), 0)))"
-        for word in range(len(names) // 64 + 1)
-    )
-    return (
-        rows.join(numbers, "source_file")
-        .groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("min(file_no) AS file_no"),
-            F.expr(f"bigint({files}) AS files"),
-        )
-        .join(numbers, "file_no")
-    )
-
-
-def deduplicate_trips(raw: DataFrame, max_listed_files: int = MAX_LISTED_FILES) -> DataFrame:
+def deduplicate_trips(raw: DataFrame) -> DataFrame:
     """One clean trip per set of copies, with the number of `copies` and of `files` they came in.
 
     Copies are told apart before rounding, and the trip is credited to the least file name.
     """
-    rows, names = null_nans(accepted_rows(raw)), list_files(raw, max_listed_files)
-    distinct = _merge_copies_by_name(rows) if names is None else _merge_copies_by_bit(rows, names)
+    copies = null_nans(accepted_rows(raw)).groupBy(*TRIP_COLUMNS)
+    distinct = copies.agg(
+        F.expr("count(*) AS copies"),
+        F.expr("min(source_file) AS source_file"),
+        F.expr("bigint(size(collect_set(source_file))) AS files"),
+    )
     return to_clean_columns(with_measures(distinct), keep=["copies", "files"])
 
 
-def redelivery_diff(
-    raw: DataFrame, delivered: DataFrame, max_listed_files: int = MAX_LISTED_FILES
-) -> DataFrame:
+def redelivery_diff(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each stored file that was delivered again: its unchanged, removed and added rows.
 
     Both sides are multisets, so an edited row counts as removed and as added. A file that `differs`
@@ -63,12 +42,10 @@ def redelivery_diff(
     sides = raw.selectExpr(*RAW_TRIPS.names, "true AS is_stored").union(
         delivered.selectExpr(*RAW_TRIPS.names, "false AS is_stored")
     )
-    in_both = distinct_files(raw).join(distinct_files(delivered), "source_file")
     # As a filter, the names let the scans skip all the history that was not delivered again.
-    if (shared := list_files(in_both, max_listed_files)) is not None:
-        sides = sides.where(F.col("source_file").isin(shared))
+    shared = file_names(raw.where(F.col("source_file").isin(file_names(delivered))))
     return (
-        null_nans(sides)
+        null_nans(sides.where(F.col("source_file").isin(shared)))
         .groupBy(*RAW_TRIPS.names)
         .agg(
             F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS delivered")
@@ -79,7 +56,6 @@ def redelivery_diff(
             F.expr("sum(delivered) AS delivered_rows"),
             F.expr("sum(least(stored, delivered)) AS unchanged_rows"),
         )
-        .where("stored_rows > 0 AND delivered_rows > 0")
         .selectExpr(
             "*",
             "stored_rows - unchanged_rows AS removed_rows",

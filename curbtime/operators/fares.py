@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from curbtime.functions.numbers import two_places
 from curbtime.functions.times import month_start
-from curbtime.operators.cleaning import clean_trips, to_clean_columns
-from curbtime.operators.gates import accepted_rows
+from curbtime.operators.cleaning import to_clean_columns
+from curbtime.operators.gates import with_verdict
+from curbtime.operators.sieve import mark_possible_matches
 from curbtime.schemas import ROUTE
-from curbtime.storage.scratch import checkpointed
 
 # The charges that a total should be the sum of.
 CHARGES = (
@@ -27,9 +27,6 @@ CHARGES = (
 # A reversal repeats these columns of its trip, and has the total negated.
 _REVERSAL_KEYS = ["vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE]
 
-# Eight-byte fingerprints of up to this many reversals are broadcast.
-MAX_BROADCAST_REVERSALS = 2_000_000
-
 
 def fare_reconciliation(raw: DataFrame) -> DataFrame:
     """Per vendor and payment type: how often, and by how much, totals differ from their charges.
@@ -57,45 +54,38 @@ def fare_reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
-def reversed_fares(raw: DataFrame, max_broadcast: int = MAX_BROADCAST_REVERSALS) -> DataFrame:
+def reversed_fares(raw: DataFrame) -> DataFrame:
     """Monthly takings before and after the trips that a negative row cancels.
 
     The gates drop the negative row but keep the trip that it refunds. Each reversal cancels at most
-    one matching trip. While reversals are few, their fingerprints sift out nearly all trips before
-    the shuffle; beyond `max_broadcast`, all trips take part in it. The match is exact either way.
+    one matching trip. One aggregation does both jobs: trips that a Bloom filter of the reversals
+    rules out add up by month on the map side, and the others meet the reversals on their full key.
     """
-    keys = [*_REVERSAL_KEYS, "total_amount"]
-    fingerprint = F.xxhash64(*keys).alias("fingerprint")
-    reversals = checkpointed(
-        raw.where("total_amount < 0").selectExpr(*_REVERSAL_KEYS, "-total_amount AS total_amount")
-    )
-    charged = accepted_rows(raw).select(*keys, fingerprint)
-    if reversals.count() <= max_broadcast:
-        charged = charged.join(F.broadcast(reversals.select(fingerprint)), "fingerprint", "semi")
-    cancelled = (
-        charged.selectExpr(*keys, "true AS is_trip")
-        .union(reversals.selectExpr(*keys, "false AS is_trip"))
-        .groupBy(*keys)
-        .agg(F.expr("least(count_if(is_trip), count_if(NOT is_trip)) AS pairs"))
-        .where("pairs > 0")
-    )
-    columns = ["pickup_ts", "total_amount"]
-    month = F.expr(f"{month_start('pickup_ts')} AS month")
-    refunds = (
-        to_clean_columns(cancelled, columns, keep=["pairs"])
-        .groupBy(month)
-        .agg(F.expr("sum(pairs) AS pairs"), F.expr("sum(pairs * total_amount) AS refunded"))
+    keys = ", ".join([*_REVERSAL_KEYS, "abs(total_amount)"])
+    rows = with_verdict(raw).selectExpr("*", f"xxhash64({keys}) AS fingerprint")
+    marked = mark_possible_matches(
+        rows.where("accepted OR total_amount < 0"), rows.where("total_amount < 0"), "fingerprint"
+    ).selectExpr(
+        f"{month_start('tpep_pickup_datetime')} AS month",
+        f"IF(may_match, struct({keys}), NULL) AS match",
+        "IF(accepted, total_amount, NULL) AS total_amount",
+        "accepted",
     )
     return (
-        clean_trips(raw, columns)
-        .groupBy(month)
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(total_amount) AS billed"))
-        .join(refunds, "month", "left")
-        .selectExpr(
-            "month",
-            "trips",
-            "coalesce(pairs, 0) AS cancelled_trips",
-            "billed",
-            "CAST(billed - coalesce(refunded, 0) AS decimal(20,2)) AS net_billed",
+        to_clean_columns(marked, ["total_amount"], keep=["month", "match", "accepted"])
+        .groupBy("month", "match")
+        .agg(
+            F.expr("count_if(accepted) AS trips"),
+            F.expr("least(count_if(accepted), count_if(NOT accepted)) AS pairs"),
+            F.expr("sum(total_amount) AS billed"),
+            F.expr("max(total_amount) AS charge"),
+        )
+        .where("trips > 0")
+        .groupBy("month")
+        .agg(
+            F.expr("sum(trips) AS trips"),
+            F.expr("sum(pairs) AS cancelled_trips"),
+            F.expr("CAST(sum(billed) AS decimal(20,2)) AS billed"),
+            F.expr("CAST(sum(billed - pairs * charge) AS decimal(20,2)) AS net_billed"),
         )
     )

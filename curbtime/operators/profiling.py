@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from curbtime.functions.filenames import file_month
 from curbtime.functions.numbers import exact_share, nan_to_null
 from curbtime.functions.times import month_number, month_start
-from curbtime.operators.file_lists import MAX_LISTED_FILES, file_numbers, list_files
 from curbtime.operators.gates import with_verdict
 from curbtime.operators.lateness import duration_counts
 from curbtime.schemas import TRIP_COLUMNS
@@ -19,7 +18,12 @@ from curbtime.storage.scratch import checkpointed
 NUMERIC_COLUMNS = [name for name, kind in TRIP_COLUMNS.items() if kind in ("bigint", "double")]
 
 
-def _column_profile(raw: DataFrame, key: str) -> DataFrame:
+def raw_column_profile(raw: DataFrame) -> DataFrame:
+    """Per file and numeric column: nulls, zeros, negatives, exact distinct count and range.
+
+    Everything is read off counts by value. Trip columns have few distinct values, so the map side
+    reduces sixteen rows per trip to a few thousand per task.
+    """
     values = ", ".join(nan_to_null(f"double({name})") for name in NUMERIC_COLUMNS)
     # Huge integers that share a double are told apart by the eleven bits that it cannot hold.
     low_bits = " ".join(
@@ -29,9 +33,9 @@ def _column_profile(raw: DataFrame, key: str) -> DataFrame:
     )
     return (
         raw.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
-        .groupBy(key, "position", "value", F.expr(f"CASE position {low_bits} ELSE 0 END"))
+        .groupBy("source_file", "position", "value", F.expr(f"CASE position {low_bits} ELSE 0 END"))
         .count()
-        .groupBy(key, F.expr(f"array{tuple(NUMERIC_COLUMNS)}[position] AS column_name"))
+        .groupBy("source_file", F.expr(f"array{tuple(NUMERIC_COLUMNS)}[position] AS column_name"))
         .agg(
             F.expr("sum(count) AS raw_rows"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),
@@ -44,19 +48,6 @@ def _column_profile(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
-def raw_column_profile(raw: DataFrame, max_listed_files: int = MAX_LISTED_FILES) -> DataFrame:
-    """Per file and numeric column: nulls, zeros, negatives, exact distinct count and range.
-
-    Everything is read off counts by value. Trip columns have few distinct values, so the map side
-    reduces sixteen rows per trip to a few thousand per task.
-    """
-    if (names := list_files(raw, max_listed_files)) is None:
-        return _column_profile(raw, "source_file")
-    numbers = file_numbers(raw.sparkSession, names)
-    profile = _column_profile(raw.join(numbers, "source_file"), "file_no")
-    return numbers.join(profile, "file_no").drop("file_no")
-
-
 def vendor_quality(raw: DataFrame) -> DataFrame:
     """Per file and meter vendor: rejected rows, unknown passenger counts and records held back.
 
@@ -154,8 +145,9 @@ def file_coverage_gaps(raw: DataFrame, thin_share: Decimal = Decimal("0.25")) ->
     """The stretches of its own month for which each file has almost no rows.
 
     A delivery that was cut short passes every check on columns and rows, and only biases the trend.
-    A day is thin if it has under `thin_share` of `usual_rows`, the median of the file's days that
-    have any. A file with no rows at all in its month is one gap; one without a month is left out.
+    A day is thin if it has under `thin_share` of `usual_rows`, the size of the day that the
+    file's median row lies in, which thin days cannot drag down however many they are. A file with
+    no rows at all in its month is one gap; one without a month is left out.
     """
     own_days = "collect_list(struct(day, count)) FILTER (WHERE trunc(day, 'month') = month)"
     files = (
@@ -166,10 +158,11 @@ def file_coverage_gaps(raw: DataFrame, thin_share: Decimal = Decimal("0.25")) ->
         .agg(F.expr(f"map_from_entries({own_days}) AS counts"))
     )
     position = "row_number() OVER (PARTITION BY source_file ORDER BY day)"
+    weighted_median = "percentile(rows, 0.5, coalesce(rows, 0))"
     return (
         files.selectExpr("*", "explode(sequence(0, day(last_day(month)) - 1)) AS passed")
         .selectExpr("source_file", "month + passed AS day", "counts[month + passed] AS rows")
-        .selectExpr("*", "median(rows) OVER (PARTITION BY source_file) AS usual_rows")
+        .selectExpr("*", f"{weighted_median} OVER (PARTITION BY source_file) AS usual_rows")
         .where(f"rows IS NULL OR rows < {thin_share} * usual_rows")
         .selectExpr("*", f"day - {position} AS stretch")
         .groupBy("source_file", "usual_rows", "stretch")

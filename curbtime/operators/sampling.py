@@ -19,10 +19,11 @@ def route_trip_sample(
 ) -> DataFrame:
     """`size` trips of every supported route, drawn uniformly without replacement.
 
-    Each trip draws a number from `seed` and its `trip_id`, and a route's lowest draws win. The
-    sample therefore depends neither on partitioning nor on retries, and copies of a row draw
-    separately. Draws too high to win are dropped in the scan (Meng, "Scalable Simple Random
-    Sampling and Stratified Sampling", 2013), so even the busiest route sorts a few hundred rows.
+    Each trip draws a number from `seed`, its values and its number among its copies, and a route's
+    lowest draws win. The sample therefore depends on nothing but the trips, however they are
+    stored. Copies are counted first and only their lowest `size` draws are made, in ascending
+    order, so a much-repeated row is no burden. Draws too high to win are dropped before the sort
+    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
     """
     candidates = size + _SAFETY + math.sqrt(_SAFETY**2 + 2 * _SAFETY * size)
     routes = (
@@ -30,12 +31,20 @@ def route_trip_sample(
         .agg(F.expr("count(*) AS route_trips"))
         .where(f"route_trips >= {min_trips}")
     )
-    place = "row_number() OVER (PARTITION BY pu_location_id, do_location_id ORDER BY draw, trip_id)"
+    shown = ["pickup_ts", "duration_min", "source_file"]
+    values = ", ".join([*ROUTE, *shown])
+    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {values}, n), 11) + 1) / {2.0**53}D"
+    # The gaps between the sorted draws of exponential variables are exponential themselves.
+    draw = f"aggregate(sequence(0L, copy), 0D, (sum, n) -> sum - ln({uniform}) / (count - n))"
+    place = f"row_number() OVER (PARTITION BY {', '.join(ROUTE)} ORDER BY draw, {values})"
     return (
         trips.join(F.broadcast(routes), ROUTE)
-        .selectExpr("*", f"xxhash64({seed}L, trip_id) / {2.0**64}D + 0.5D AS draw")
+        .groupBy(*ROUTE, "route_trips", *shown)
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, least(count, {size}) - 1)) AS copy")
+        .selectExpr("*", f"-expm1(-{draw}) AS draw")
         .where(f"draw * route_trips <= {candidates}D")
         .selectExpr("*", f"{place} AS place")
         .where(f"place <= {size}")
-        .select(*ROUTE, "route_trips", "pickup_ts", "duration_min", "source_file")
+        .select(*ROUTE, "route_trips", *shown)
     )

@@ -3,7 +3,7 @@
 For a job that needs only loaded trips and zones, the folder may also be the root of a warehouse.
 
 The folder is only read. A job that stores tables or models does so in `workspace`, by default a new
-folder under `spark.checkpoint.dir`.
+folder under `spark.checkpoint.dir` that lasts as long as the application.
 
 Where SQL can state a job's result, a `*_SQL` constant beside it does so for DuckDB, straight from
 the definitions and without the job's algorithm. The tests compare the two.

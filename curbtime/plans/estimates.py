@@ -31,7 +31,7 @@ def approx_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_trip_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Fifty random trips of every route, for audits that busy routes do not swamp."""
-    return sampling.route_trip_sample(open_history(spark, folder).identified_trips(), seed=seed)
+    return sampling.route_trip_sample(open_history(spark, folder).trips("source_file"), seed=seed)
 
 
 def route_rank_stability(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

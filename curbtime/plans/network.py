@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.operators import graph, hour_effects, network
+from curbtime.operators import congestion, graph, hour_effects, network
 from curbtime.operators.lateness import judged_trips, route_medians, route_reliability
 from curbtime.operators.reports import rank_slow_zones
 from curbtime.plans.definitions import LATENESS_SQL, ROUTE_SQL, ROUTES_SQL, TRIPS_SQL, median_sql
@@ -164,3 +164,25 @@ FROM reach LEFT JOIN bad ON pu_location_id = id GROUP BY ALL
 def route_hour_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The true slowdown of each hour, apart from the mix of routes travelled in it."""
     return hour_effects.route_hour_effects(open_history(spark, folder).trips())
+
+
+def congestion_at_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every trip, how delayed the trips from its zone were that ended in the hour before."""
+    return congestion.congestion_at_pickup(judged_trips(open_history(spark, folder).trips()))
+
+
+CONGESTION_AT_PICKUP_SQL = f"""
+WITH {ROUTES_SQL},
+recent AS (
+    SELECT p.pu_location_id, p.pickup_ts, count(r.dropoff_ts) AS recent_trips,
+           count(*) FILTER (r.is_late) AS recent_late_trips,
+           sum(r.duration_min) / sum(r.median_min) AS slowdown
+    FROM (SELECT DISTINCT pu_location_id, pickup_ts FROM judged) p
+    LEFT JOIN judged r ON r.pu_location_id = p.pu_location_id AND r.dropoff_ts <= p.pickup_ts
+                      AND r.dropoff_ts > p.pickup_ts - INTERVAL 60 MINUTE
+    GROUP BY ALL
+)
+SELECT pickup_ts, {ROUTE_SQL}, duration_min, median_min, recent_trips, recent_late_trips, slowdown,
+       median_min * coalesce(slowdown, 1) AS expected_min
+FROM judged JOIN recent USING (pu_location_id, pickup_ts)
+"""

@@ -47,6 +47,8 @@ SELECT source_file, len(lacking) = 0 AS is_valid, list_sort(lacking) AS missing_
 FROM drift
 """
 
+VALID_FILES_SQL = f"SELECT source_file FROM ({SCHEMA_DRIFT_REPORT_SQL}) WHERE is_valid"
+
 
 def load_plan(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what each load request would do, and how many rows it would move."""
@@ -328,14 +330,18 @@ WITH files AS (
     FROM raw_trips
     WHERE source_file SIMILAR TO 'yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])[.]parquet'
 ),
-days AS (
-    SELECT *, median(n) OVER (PARTITION BY source_file) AS usual_rows
+counted AS (
     FROM (SELECT source_file,
                  unnest(generate_series(month, last_day(month), INTERVAL 1 DAY))::DATE AS day
           FROM files)
     NATURAL LEFT JOIN (SELECT source_file, tpep_pickup_datetime::DATE AS day, count(*) AS n
                        FROM raw_trips GROUP BY ALL)
 ),
+days AS (
+    FROM counted
+    NATURAL LEFT JOIN (SELECT source_file, median(n) AS usual_rows
+                       FROM (SELECT source_file, n, unnest(range(n)) FROM counted) GROUP BY ALL)
+),
 marked AS (
     SELECT *, coalesce(4 * n >= usual_rows, false) AS covered,
            count(*) FILTER (covered) OVER (PARTITION BY source_file ORDER BY day) AS stretch
@@ -378,10 +384,11 @@ FROM tried GROUP BY limit_name, scale, limit_value
 
 
 def reload_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run: how each route's median, late share and rank would move with all deliveries in."""
+    """A dry run: how each route's figures and rank would move if all valid files were reloaded."""
     tables = Tables(spark, folder)
-    replacements = cleaning.clean_trips(tables.delivered(), cleaning.JOURNEY_COLUMNS)
-    files = tables.delivered_files()
+    files, delivered = tables.valid_files(), tables.delivered()
+    accepted = delivered.where(delivered.source_file.isin(files))
+    replacements = cleaning.clean_trips(accepted, cleaning.JOURNEY_COLUMNS)
     return dry_runs.reload_impact(tables.trips("source_file"), replacements, files)
 
 
@@ -394,6 +401,6 @@ SELECT {ROUTE_SQL}, b.trips AS trips_before, a.trips AS trips_after,
        b.place::INT AS rank_before, a.place::INT AS rank_after
 FROM (WITH {ROUTES_SQL} {_RANKED_SQL}) b
 FULL JOIN (
-    WITH {routes_sql(replaced_rows_sql("SELECT source_file FROM delivered_trips"))} {_RANKED_SQL}
+    WITH {routes_sql(replaced_rows_sql(VALID_FILES_SQL))} {_RANKED_SQL}
 ) a USING ({ROUTE_SQL})
 """

@@ -114,7 +114,7 @@ def report_suite(spark: SparkSession, folder: str, workspace: str = "") -> DataF
     """Store clean trips and zones, publish all four reports from them, and return their digest."""
     tables = Tables(spark, folder)
     warehouse = warehouse_over(tables, workspace)
-    store_zones(warehouse, zones.reachable_zones(tables.zones()))
+    store_zones(warehouse, tables.zones())
     rebuild_clean(warehouse)
     return reports.digest(publish_reports(warehouse))
 

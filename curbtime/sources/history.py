@@ -21,9 +21,6 @@ class StoredHistory:
     def trips(self, *more_columns: str) -> DataFrame:
         return self._warehouse.clean.read().select(*JOURNEY_COLUMNS, *more_columns)
 
-    def identified_trips(self) -> DataFrame:
-        return self.trips("source_file", "trip_id")
-
     def zones(self) -> DataFrame:
         return self._warehouse.zones.read()
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbtime.schemas import TableSpec
 from curbtime.storage.folders import Folder, literal_path, unique_name
 
+MAX_BATCH_BYTES = 64 << 30
+
 # When a table has to be split, each batch gets one file for every so many rows.
 _ROWS_PER_FILE = 250_000
 
@@ -34,17 +36,20 @@ def replay(
     columns: Sequence[str],
     workspace: str,
     batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Read `columns` of a Parquet table as a stream of about `batches` micro-batches.
+    """Read `columns` of a Parquet table as a stream of at least about `batches` micro-batches.
 
-    A file stream cannot divide a file between batches. A table with enough files, as any large one
-    has, is streamed where it lies; a smaller one is first split inside the job's `workspace`.
+    No batch exceeds `max_batch_bytes` unless a single file does. A file stream cannot divide a
+    file between batches, so a table of fewer files than `batches` is first split inside the job's
+    `workspace`. Any other is streamed where it lies.
     """
     schema = TableSpec({name: spec.columns[name] for name in columns}).ddl
     table = spark.read.schema(schema).parquet(literal_path(path))
     if len(table.inputFiles()) < batches:
         path = _split_once(table, Folder(spark, workspace), batches)
-        table = spark.read.schema(schema).parquet(literal_path(path))
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    listing = spark.read.format("binaryFile").load(literal_path(path))
+    files, largest = listing.selectExpr("count(*)", "coalesce(max(length), 1)").first()
+    files_per_batch = max(min(math.ceil(files / batches), max_batch_bytes // largest), 1)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal_path(path))

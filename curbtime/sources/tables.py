@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips, to_clean_columns
-from curbtime.operators.file_lists import distinct_files
-from curbtime.operators.gates import accepted_rows, null_nans
+from curbtime.operators.cleaning import JOURNEY_COLUMNS, clean_trips
+from curbtime.operators.duplicates import file_names
+from curbtime.operators.gates import null_nans
+from curbtime.operators.loads import schema_drift
 from curbtime.schemas import (
     ACCEPTED_SPELLINGS,
     FILE_COLUMNS,
@@ -66,7 +67,11 @@ class Tables:
 
     def delivered_files(self) -> list[str]:
         """The names of the monthly files that have rows in `delivered`."""
-        return sorted(row.source_file for row in distinct_files(self.delivered()).collect())
+        return file_names(self.delivered())
+
+    def valid_files(self) -> list[str]:
+        """The names of the waiting files that a load would accept, with rows or without."""
+        return file_names(schema_drift(self.read("file_columns")).where("is_valid"))
 
     def raw_stream(self, columns: Sequence[str], workspace: str) -> DataFrame:
         """Some columns of `raw`, replayed for the stream job that works in `workspace`."""
@@ -81,12 +86,5 @@ class Tables:
         """Trips cleaned on the fly: times, route, duration, distance, speed and `more_columns`."""
         return clean_trips(self.raw(), JOURNEY_COLUMNS + more_columns)
 
-    def identified_trips(self) -> DataFrame:
-        """`trips` with their `source_file` and a `trip_id` that is the same at every reading."""
-        # Raw rows have no id, but their place in the stored files is as unique and as stable.
-        place = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"
-        accepted = accepted_rows(self.raw().selectExpr("*", f"{place} AS trip_id"))
-        return to_clean_columns(accepted, JOURNEY_COLUMNS, keep=["source_file", "trip_id"])
-
     def zones(self) -> DataFrame:
         return self.read("zones")

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import reduce
 from itertools import chain
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtime.errors import SPARK_ERRORS, describe_error, is_fault_of_data
 from curbtime.functions.filenames import FILE_SUFFIX
 from curbtime.functions.numbers import nan_to_null
 from curbtime.functions.times import from_micros
@@ -36,26 +35,27 @@ log = logging.getLogger(__name__)
 
 ALL_TRIP_FILES = f"*{FILE_SUFFIX}"
 
-# What a failed Spark action raises.
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
 # Spark needs these to read names that differ only in case, and times in nanoseconds.
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 _LENIENT_SETTINGS = {"spark.sql.caseSensitive": "true", _NANOS_AS_LONG: "true"}
 
 
-def describe_error(error: Exception) -> str:
-    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return cause.strip().partition("\n")[0]
+class UnreadableFileError(OSError):
+    """A delivered file is damaged, or is no Parquet file."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A file after validation: its rows shaped for the raw table, or why it cannot be loaded."""
+    """A file after validation: its rows shaped for the raw table, or why it cannot be loaded.
+
+    `signature` is the state of the file just before it was opened.
+    """
 
     source_file: str
     rows: DataFrame | None = None
     problem: str | None = None
+    readable: bool = True
+    signature: str = ""
 
 
 def _lenient_copy(spark: SparkSession) -> SparkSession:
@@ -70,7 +70,9 @@ def _open(spark: SparkSession, path: str) -> DataFrame:
     """Read a file with its own schema, if need be in a session of its own."""
     try:
         return spark.read.parquet(literal_path(path))
-    except SPARK_ERRORS:
+    except SPARK_ERRORS as error:
+        if not is_fault_of_data(error):
+            raise
         return _lenient_copy(spark).read.parquet(literal_path(path))
 
 
@@ -83,6 +85,8 @@ def _coerced(field: str, stored_type: str, raw_type: str, has_nanos: bool) -> st
         value = from_micros(f"{value} DIV 1000")
     elif stored_type in ("float", "double"):
         value = nan_to_null(f"rint({value})" if raw_type == "bigint" else value)
+    elif stored_type == "string" and raw_type != "string":
+        value = f"IF(isnan(try_cast({value} AS double)), NULL, {value})"
     return f"CAST({value} AS {raw_type})"
 
 
@@ -117,6 +121,9 @@ class DataFolder:
     def files(self, pattern: str = ALL_TRIP_FILES) -> list[str]:
         return [name for name in self._folder.names() if fnmatchcase(name, pattern)]
 
+    def signature(self, source_file: str) -> str:
+        return self._folder.signature(source_file)
+
     def columns(self, pattern: str = ALL_TRIP_FILES) -> DataFrame:
         """One row per file and stored column, from the footers: the input of a drift report."""
 
@@ -131,10 +138,15 @@ class DataFolder:
         """Validate files from their footers, without reading any rows."""
 
         def inspect_one(name: str) -> Delivery:
+            signature = self.signature(name)
             try:
-                return conform(_open(self.spark, self._folder.child(name)), name)
+                delivery = conform(_open(self.spark, self._folder.child(name)), name)
             except SPARK_ERRORS as error:
-                return Delivery(name, problem=f"cannot be read: {describe_error(error)}")
+                if not is_fault_of_data(error):
+                    raise
+                problem = f"cannot be read: {describe_error(error)}"
+                delivery = Delivery(name, problem=problem, readable=False)
+            return replace(delivery, signature=signature)
 
         deliveries = run_concurrently(self.spark, inspect_one, source_files)
         return {delivery.source_file: delivery for delivery in deliveries}
@@ -147,11 +159,22 @@ def union_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame
     return reduce(DataFrame.union, parts) if parts else empty_table(spark, RAW_TRIPS)
 
 
+def count_source_rows(spark: SparkSession, deliveries: Sequence[Delivery]) -> dict[str, int]:
+    """The number of rows in each valid delivery, for which no column is read."""
+    counts = union_rows(spark, deliveries).groupBy("source_file").count().collect()
+    return {delivery.source_file: 0 for delivery in deliveries} | dict(counts)
+
+
 def read_trip_files(spark: SparkSession, data_dir: str, pattern: str = ALL_TRIP_FILES) -> DataFrame:
-    """All valid files of a folder as one table with the raw schema. Others are logged and left."""
+    """All valid files of a folder as one table with the raw schema.
+
+    A file that lacks columns is logged and left out. One that cannot be read is an error.
+    """
     folder = DataFolder(spark, data_dir)
     deliveries = folder.inspect(folder.files(pattern)).values()
     for delivery in deliveries:
+        if not delivery.readable:
+            raise UnreadableFileError(f"{delivery.source_file} {delivery.problem}")
         if delivery.problem:
             log.warning("%s is left out: it %s", delivery.source_file, delivery.problem)
     return union_rows(spark, [delivery for delivery in deliveries if not delivery.problem])

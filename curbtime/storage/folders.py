@@ -19,6 +19,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+# The folders that this run has made. Nothing outside them is ever removed.
+_made_in_this_run: set[str] = set()
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
@@ -52,14 +56,36 @@ class Folder:
         finally:
             stream.close()
 
-    def add_temporary(self, name: str) -> str:
-        """Make a subfolder that lasts until the application ends. The name must be new."""
-        target = self._hadoop_path(self.child(name))
-        if self._files.exists(target):
-            raise FileExistsError(self.child(name))
-        self._files.mkdirs(target)
-        self._files.deleteOnExit(target)
-        return self.child(name)
+    def modified_at(self, name: str) -> datetime:
+        status = self._files.getFileStatus(self._hadoop_path(self.child(name)))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+    def signature(self, name: str) -> str:
+        """A text that changes when a file is rewritten, or a directory gains or loses a part."""
+        contents = self._files.getContentSummary(self._hadoop_path(self.child(name)))
+        return f"{contents.getFileCount()} {contents.getLength()} {self.modified_at(name)}"
+
+    def new_child(self, prefix: str) -> str:
+        """The name for a subfolder that this run is about to make, and may therefore remove."""
+        name = prefix + unique_name()
+        _made_in_this_run.add(f"{self.qualified_path()}/{name}")
+        return name
+
+    def add_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that lasts until the application ends, and return its path."""
+        path = self.child(prefix + unique_name())
+        self._files.mkdirs(self._hadoop_path(path))
+        self._files.deleteOnExit(self._hadoop_path(path))
+        return path
+
+    def is_own(self, name: str) -> bool:
+        """Whether `name` is, or lies in, a `new_child` of this run."""
+        return f"{self.qualified_path()}/{name.partition('/')[0]}" in _made_in_this_run
+
+    def remove_own(self, name: str) -> None:
+        if not self.is_own(name) or ".." in name.split("/"):
+            raise PermissionError(f"{self.child(name)} was not made by this run")
+        self._files.delete(self._hadoop_path(self.child(name)), True)
 
     def add_text(self, name: str, text: str) -> None:
         """Make a new file appear whole. Raises `FileExistsError` if the name is taken."""

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.operators.loads import apply_events, refused_events
-from curbtime.schemas import COMPLETED, FAILED, IN_PROGRESS, LOAD_EVENTS, REGISTRY
+from curbtime.schemas import COMPLETED, FAILED, IN_PROGRESS, LOAD_EVENTS, REGISTRY, STATUSES
 from curbtime.storage.folders import Folder, literal_path, unique_name
 from curbtime.storage.tables import SnapshotTable, write_new
 
@@ -56,8 +56,14 @@ class Registry:
         return dict(self.read().select("source_file", "status").collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole registry, as when taking over from another system."""
+        """Make `rows` the whole registry, as when taking over from another system.
+
+        A status that is not allowed is reported and kept. Its file counts as not completed.
+        """
         self._snapshot.replace(rows)
+        for source_file, status in sorted(self.statuses().items()):
+            if status not in STATUSES:
+                log.warning("%s has the status %r, which is not allowed", source_file, status)
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Apply a table of status messages. Returns the refused ones, which are stored as well."""

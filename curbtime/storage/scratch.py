@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtime.session import default_settings, is_local
-from curbtime.storage.folders import Folder, literal_path, unique_name
+from curbtime.storage.folders import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -36,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A new folder under the shared root. It is removed when the application ends."""
-    return Folder(spark, shared_root(spark)).add_temporary(f"{label}-{unique_name()}")
+    return Folder(spark, shared_root(spark)).add_temporary(f"{label}-")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

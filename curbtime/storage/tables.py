@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import Any
 
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from curbtime.operators import constraints
 from curbtime.schemas import TableSpec
 from curbtime.session import default_settings, run_concurrently
-from curbtime.storage.folders import Folder, literal_path, unique_name
+from curbtime.storage.folders import Folder, literal_path
 
-# A task usually sees the rows of one or two slices, so it can write them without sorting first.
-_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "20"}
+_WRITE_SETTINGS = {
+    # A task usually sees the rows of one or two slices, so it can write them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
+    # Many small folders cost by their number, so even few rows are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -60,34 +65,14 @@ def _newest_version(manifests: Folder) -> int:
     return max((int(name.removesuffix(".json")) for name in manifests.names()), default=0)
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The data folders that the table at `path` no longer, or not yet, refers to.
-
-    They hold replaced rows and abandoned writes. A retention job may expire those that are older
-    than any running load or reader.
-    """
-    manifests = Folder(spark, f"{path}/manifests")
-    version = _newest_version(manifests)
-    live = json.loads(manifests.read_text(_manifest_name(version)))["folders"] if version else []
-
-    def search(relative: str) -> Iterator[str]:
-        for name in Folder(spark, f"{path}/data/{relative}").names():
-            if any(folder.startswith(f"{relative}{name}/") for folder in live):
-                yield from search(f"{relative}{name}/")
-            elif relative + name not in live:
-                yield f"{path}/data/{relative}{name}"
-
-    return list(search(""))
-
-
-class _Table:
+class Table:
     """A `data` folder, and numbered manifests of which the newest says what is current."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.spec = spec
-        self._data = f"{self.path}/data"
+        self.data = Folder(spark, f"{self.path}/data")
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._known_version = 0
 
@@ -104,10 +89,13 @@ class _Table:
             self._known_version += 1
         return self._known_version
 
+    def _manifest(self, version: int) -> dict[str, Any]:
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
+
     def _current(self) -> tuple[int, dict[str, Any]]:
         if not (version := self.version()):
             return 0, {}
-        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        manifest = self._manifest(version)
         if manifest["columns"] != self.spec.ddl:
             raise ValueError(f"{self.path} holds a table with other columns: {manifest['columns']}")
         return version, manifest["contents"]
@@ -117,40 +105,60 @@ class _Table:
         manifest = {"columns": self.spec.ddl, "contents": contents, "folders": folders}
         self._manifests.add_text(_manifest_name(version), json.dumps(manifest, indent=1))
 
-    def _scan(self, paths: Iterable[str], **options: str) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.ddl).options(**options)
-        return reader.parquet(*map(literal_path, paths)).selectExpr(*self.spec.names)
+    def _scan(self, paths: Iterable[str], spec: TableSpec | None = None, **options: str) -> DataFrame:
+        spec = spec or self.spec
+        reader = self.spark.read.schema(spec.ddl).options(**options)
+        return reader.parquet(*map(literal_path, paths)).selectExpr(*spec.names)
 
+    def unused_folders(self, for_at_least: timedelta = timedelta(0)) -> list[str]:
+        """The folders in `data` that hold replaced rows or abandoned writes, by relative path.
 
-class SnapshotTable(_Table):
+        A folder is left out if it was written, or was part of the table, within `for_at_least`.
+        """
+        cutoff, used = datetime.now(UTC) - for_at_least, set()
+        for version in range(self.version(), 0, -1):
+            used.update(self._manifest(version)["folders"])
+            if self._manifests.modified_at(_manifest_name(version)) <= cutoff:
+                break
+        partly_used, unused = {folder.partition("/")[0] for folder in used}, []
+        for write in self.data.names():
+            if write in used or self.data.modified_at(write) > cutoff:
+                continue
+            parts = Folder(self.spark, self.data.child(write)).names()
+            unused += [f"{write}/{part}" for part in parts] if write in partly_used else [write]
+        return [folder for folder in unused if folder not in used]
+
+    def reclaim(self, retention: timedelta) -> list[str]:
+        """Remove the `unused_folders` that this run wrote itself, and return them."""
+        own = [folder for folder in self.unused_folders(retention) if self.data.is_own(folder)]
+        for folder in own:
+            self.data.remove_own(folder)
+        return own
+
+
+class SnapshotTable(Table):
     """A table that is replaced whole, such as a lookup or a report."""
 
     def read(self) -> DataFrame:
         """The current rows. Later replacements do not change what the DataFrame returns."""
         if folder := self._current()[1].get("folder"):
-            return self._scan([f"{self._data}/{folder}"])
+            return self._scan([self.data.child(folder)])
         return empty_table(self.spark, self.spec)
 
-    def label(self) -> int | None:
-        """The label that the current rows were stored with."""
-        return self._current()[1].get("label")
-
-    def replace(self, rows: DataFrame, label: int | None = None) -> None:
-        """Make `rows` the table, unless they break its constraints.
-
-        `label` is published with them; a stream passes its batch id so as to recognise a replay.
-        """
-        version, folder = self.version(), f"write={unique_name()}"
-        stored = write_new(rows.selectExpr(*self.spec.names), f"{self._data}/{folder}")
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table, unless they break its constraints."""
+        version, folder = self.version(), self.data.new_child("write=")
+        stored = write_new(rows.selectExpr(*self.spec.names), self.data.child(folder))
         constraints.enforce(stored, self.spec)
-        self._commit(version + 1, {"folder": folder, "label": label}, [folder])
+        self._commit(version + 1, {"folder": folder}, [folder])
 
 
 @dataclass(frozen=True)
 class Slice:
     """Where the rows of one key lie: in a folder of their own, or inside an adopted table.
 
-    `derived_from` is the location of the slice of another table that they were computed from.
+    `derived_from` says what they were computed from: the location of a slice of another table, or
+    the signature of a delivered file. `total` is the sum of the table's `summed` column, as text.
     """
 
     location: str
@@ -158,6 +166,7 @@ class Slice:
     adopted: bool = False
     last_id: int = 0
     derived_from: str = ""
+    total: str = "0"
 
 
 @dataclass(frozen=True)
@@ -172,22 +181,32 @@ class Staged:
     def row_counts(self) -> dict[str, int]:
         return {key: self.slices[key].rows if key in self.slices else 0 for key in self.replaces}
 
-    def derived_from(self, inputs: Mapping[str, Slice]) -> Staged:
-        """The same rows, noting for each key which of `inputs` they were computed from."""
-        slices = {
-            key: replace(part, derived_from=inputs[key].location)
-            for key, part in self.slices.items()
-        }
+    def derived_from(self, origins: Mapping[str, str]) -> Staged:
+        """The same rows, noting for each key what they were computed from."""
+        slices = {key: replace(part, derived_from=origins[key]) for key, part in self.slices.items()}
         return replace(self, slices=slices)
 
 
-class SlicedTable(_Table):
+@dataclass(frozen=True)
+class Layout:
+    """Subfolders of every slice, by a `column` that `arrange` adds as it deals rows to tasks."""
+
+    column: str
+    sql_type: str
+    arrange: Callable[[DataFrame], DataFrame]
+
+
+def locations(slices: Mapping[str, Slice]) -> dict[str, str]:
+    return {key: part.location for key, part in slices.items()}
+
+
+class SlicedTable(Table):
     """A table in which the rows of one key, usually a source file, are replaced together.
 
     Any number of tasks write a slice, so a huge slice is as parallel as many small ones. The
     manifest has one entry per key, which is less than the list of files that any scan holds.
     `identity` names a column that the table fills with numbers unique across all its slices, and
-    `partition_by` splits each slice further so that filters on those columns skip folders.
+    `summed` one whose total the manifest keeps for each slice.
     """
 
     def __init__(
@@ -197,12 +216,15 @@ class SlicedTable(_Table):
         spec: TableSpec,
         key: str = "source_file",
         identity: str | None = None,
-        partition_by: Sequence[str] = (),
+        summed: str | None = None,
+        layout: Layout | None = None,
     ) -> None:
         super().__init__(spark, path, spec)
         self.key = key
         self._identity = identity
-        self._partition_by = partition_by
+        self._summed = summed
+        self._layout = layout
+        self._subfolders = {layout.column: layout.sql_type} if layout else {}
 
     def _slices(self) -> tuple[int, dict[str, Slice]]:
         version, contents = self._current()
@@ -216,51 +238,73 @@ class SlicedTable(_Table):
         """The number of stored rows of each key that has any."""
         return {key: part.rows for key, part in self.slices().items()}
 
-    def read(self, keys: Iterable[str] | None = None) -> DataFrame:
-        """The published rows, or only those of `keys`, as they are at the time of the call."""
+    def read(self, keys: Iterable[str] | None = None, with_layout: bool = False) -> DataFrame:
+        """The published rows, or only those of `keys`, as they are at the time of the call.
+
+        `with_layout` adds the layout's column, a filter on which skips whole folders.
+        """
         slices = self.slices()
         if keys is not None:
             slices = {key: slices[key] for key in keys if key in slices}
-        return self._read_slices(slices)
-
-    def _read_slices(self, slices: Mapping[str, Slice]) -> DataFrame:
-        own = [f"{self._data}/{part.location}" for part in slices.values() if not part.adopted]
-        parts = [self._scan(own, basePath=self._data)] if own else []
+        spec = self.spec.with_columns(**self._subfolders) if with_layout else self.spec
+        own = [self.data.child(part.location) for part in slices.values() if not part.adopted]
+        parts = [self._scan(own, spec, basePath=self.data.path)] if own else []
         for location in sorted({part.location for part in slices.values() if part.adopted}):
             keys = [key for key, part in slices.items() if part.location == location]
             parts.append(self._scan([location]).where(F.expr(self.key).isin(keys)))
-        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.spec)
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, spec)
+
+    def read_unused(self) -> DataFrame:
+        """The replaced and abandoned rows that still take up space."""
+        paths = [self.data.child(folder) for folder in self.unused_folders()]
+        if not paths:
+            return empty_table(self.spark, self.spec)
+        return self._scan(paths, recursiveFileLookup="true")
 
     def stage(self, rows: DataFrame, keys: Iterable[str] = ()) -> Staged:
         """Write and check a replacement for the keys in `rows`, and for `keys` even if absent."""
         version, current = self._slices()
+        if self._layout:
+            rows = self._layout.arrange(rows)
         if self._identity:
             first_id = 1 + max((part.last_id for part in current.values()), default=0)
             rows = rows.withColumn(self._identity, F.monotonically_increasing_id() + first_id)
-        folder = f"write={unique_name()}"
+        folder = self.data.new_child("write=")
         # Folders are named by a hash of the key, since not every text is a valid folder name.
-        hashed = rows.selectExpr(*self.spec.names, f"xxhash64({self.key}) AS slice")
+        hashed = rows.selectExpr(*self.spec.names, f"xxhash64({self.key}) AS slice", *self._subfolders)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = _writer(hashed).partitionBy("slice", *self._partition_by)
-            writer.parquet(f"{self._data}/{folder}")
-        stored = self._scan([f"{self._data}/{folder}"])
+            _writer(hashed).partitionBy("slice", *self._subfolders).parquet(self.data.child(folder))
+        stored = self._scan([self.data.child(folder)])
         slices = self._check_and_count(stored, lambda key_hash: f"{folder}/slice={key_hash}")
         return Staged(stored, slices, frozenset(keys).union(slices), version)
 
     def _check_and_count(
         self, stored: DataFrame, locate: Callable[[int], str], adopted: bool = False
     ) -> dict[str, Slice]:
-        """Enforce the constraints on stored rows, and describe the slices that they form."""
+        """Enforce the constraints on stored rows and describe their slices, in one pass.
+
+        Only a primary key that the table did not number itself needs a pass of its own.
+        """
+        rules = constraints.breach_counts(self.spec)
         census = (
             stored.groupBy(self.key)
-            .agg(F.expr("count(*) AS rows"), F.expr(f"max({self._identity or 0}) AS last_id"))
-            .selectExpr(f"string({self.key})", f"xxhash64({self.key})", "rows", "last_id")
+            .agg(
+                F.expr(f"string({self.key}) AS slice_key"),
+                F.expr(f"xxhash64({self.key}) AS key_hash"),
+                F.expr("count(*) AS rows"),
+                F.expr(f"max({self._identity or 0}) AS last_id"),
+                F.expr(f"string(coalesce(sum({self._summed or 0}), 0)) AS total"),
+                F.array(*rules.values()).alias("breaches"),
+            )
+            .collect()
         )
-        jobs = [census.collect, lambda: constraints.enforce(stored, self.spec)]
-        counts, _ = run_concurrently(self.spark, lambda job: job(), jobs)
+        breaches = map(sum, zip(*(row.breaches for row in census)))
+        constraints.refuse_breaches(dict(zip(rules, breaches)))
+        if self.spec.primary_key and (adopted or self.spec.primary_key != self._identity):
+            constraints.enforce(stored, self.spec)
         return {
-            key: Slice(locate(key_hash), rows, adopted, last_id)
-            for key, key_hash, rows, last_id in counts
+            row.slice_key: Slice(locate(row.key_hash), row.rows, adopted, row.last_id, total=row.total)
+            for row in census
         }
 
     def publish(self, staged: Staged) -> None:
@@ -278,6 +322,8 @@ class SlicedTable(_Table):
 
     def adopt(self, location: str) -> None:
         """Take over the rows of an existing Parquet table where they lie, without copying them."""
+        if self._layout:
+            raise ValueError("Rows cannot be adopted into a table that has a layout")
         location = Folder(self.spark, location).qualified_path()
         version, stored = self.version(), self._scan([location])
         slices = self._check_and_count(stored, lambda _: location, adopted=True)

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtime.functions.filenames import file_name_of
+from curbtime.functions.times import month_start, year_month
 from curbtime.operators.gates import null_nans
 from curbtime.schemas import CLEAN_TRIPS, QUARANTINE, RAW_TRIPS, ZONES
+from curbtime.session import local_table
 from curbtime.storage.registry import Registry
-from curbtime.storage.tables import SlicedTable, SnapshotTable
+from curbtime.storage.tables import Layout, Slice, SlicedTable, SnapshotTable
+
+_FILE_TOTALS = "source_file string, raw_rows bigint, clean_rows bigint, clean_minutes decimal(18,2)"
+
+
+def _by_pickup_month(trips: DataFrame) -> DataFrame:
+    """Trips of a file's own month are written by the task that reads them.
+
+    The few others are brought together first, or every task would leave a tiny file in every month.
+    """
+    dated = trips.selectExpr("*", f"{month_start('pickup_ts')} AS month")
+    is_own = f"source_file <=> {file_name_of(year_month('month'))}"
+    strays = dated.where(f"NOT ({is_own})").hint("rebalance", "source_file", "month")
+    return dated.where(is_own).union(strays)
 
 
 class Warehouse:
-    """A raw and a clean layer under one root. A table that is absent reads as empty."""
+    """A raw and a clean layer under one root. A table that is absent reads as empty.
+
+    A file's trips spill into other months, so the clean table has a folder per file and pickup
+    month. Replacing a file swaps its share of every month, and a month can be read alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -20,7 +43,14 @@ class Warehouse:
         self.registry = Registry(spark, f"{root}/raw/registry")
         self.raw = SlicedTable(spark, f"{root}/raw/trips", RAW_TRIPS)
         self.quarantine = SlicedTable(spark, f"{root}/raw/quarantine", QUARANTINE)
-        self.clean = SlicedTable(spark, f"{root}/clean/trips", CLEAN_TRIPS, identity="trip_id")
+        self.clean = SlicedTable(
+            spark,
+            f"{root}/clean/trips",
+            CLEAN_TRIPS,
+            identity="trip_id",
+            summed="duration_min",
+            layout=Layout("month", "date", _by_pickup_month),
+        )
         self.zones = SnapshotTable(spark, f"{root}/clean/zones", ZONES)
 
     def exists(self) -> bool:
@@ -35,8 +65,52 @@ class Warehouse:
         """The raw table. Loads store NaN as null, and adopted rows are shown the same way."""
         return null_nans(self.raw.read())
 
+    def trips_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The clean trips picked up from the wall-clock time `start` until just before `end`.
+
+        Only the folders of the months in between are read, whichever files brought their trips.
+        """
+        if start.tzinfo or end.tzinfo:
+            raise ValueError("Pickup times are wall-clock times, which have no time zone")
+        first, stop = (f"TIMESTAMP_NTZ '{time.isoformat(' ')}'" for time in (start, end))
+        last = f"{stop} - INTERVAL 1 MICROSECOND"
+        return (
+            self.clean.read(with_layout=True)
+            .where(f"month BETWEEN {month_start(first)} AND {month_start(last)}")
+            .where(f"pickup_ts >= {first} AND pickup_ts < {stop}")
+            .drop("month")
+        )
+
+    def register_views(self) -> None:
+        """Name the tables for `spark.sql`, as they are committed now.
+
+        The names are `raw_load_registry`, `raw_yellow_trips`, `clean_trips` and `clean_zones`, and
+        `clean_trips_by_month`, which adds the `month` that filters can skip folders by.
+        """
+        views = {
+            "raw_load_registry": self.registry.read(),
+            "raw_yellow_trips": self.raw_trips(),
+            "clean_trips": self.clean.read(),
+            "clean_trips_by_month": self.clean.read(with_layout=True),
+            "clean_zones": self.zones.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement over the names of `register_views`. It sees every finished load."""
+        self.register_views()
+        return self.spark.sql(statement)
+
+    def file_totals(self) -> DataFrame:
+        """Each stored file's rows and minutes as noted when they were committed. No trip is read."""
+        raw, clean, nothing = self.raw.row_counts(), self.clean.slices(), Slice("", 0)
+        parts = {name: clean.get(name, nothing) for name in raw.keys() | clean.keys()}
+        rows = [(name, raw.get(name, 0), p.rows, Decimal(p.total)) for name, p in parts.items()]
+        return local_table(self.spark, rows, _FILE_TOTALS)
+
     def inventory(self) -> DataFrame:
-        """Per file: its registered `status` and `row_count`, and what the tables really hold."""
+        """Per file: its registered `status` and `row_count`, and a recount of its stored rows."""
         raw = self.raw.read().groupBy("source_file").agg(F.expr("count(*) AS raw_rows"))
         clean = (
             self.clean.read()

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
 from curbtime.loading.ingest import ingest_pending
-from curbtime.sources.trip_files import ALL_TRIP_FILES
+from curbtime.operators.duplicates import file_names
+from curbtime.sources.trip_files import ALL_TRIP_FILES, DataFolder
 from curbtime.storage.folders import Folder, literal_path
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.job import StreamJob
@@ -22,8 +21,12 @@ def file_ingest_job(
 
     The stream carries only paths, since each delivery has a schema of its own. A batch hands their
     names to the loader, which skips completed files and replaces the rows of others, so a replay
-    doubles nothing. An invalid file is recorded as failed and does not stop the stream. Deliveries
-    must appear whole: written elsewhere, or under a hidden name, and then renamed.
+    doubles nothing. An invalid file is recorded as failed and does not stop the stream. A stop or
+    an outage is no fault of a file: it ends the stream with the batch still to do.
+
+    Spark offers each path only once, so at every start and after every batch the job also sweeps
+    the registered files. It retries those that are not completed, and reloads those that have
+    changed since they were loaded, as by a correction or a late part.
     """
     spark = warehouse.spark
     root = Folder(spark, data_dir).qualified_path()
@@ -34,10 +37,15 @@ def file_ingest_job(
         .load(literal_path(root))
         .selectExpr(f"substring_index(substr(path, {len(root) + 2}), '/', 1) AS source_file")
     )
-
-    def ingest(batch: DataFrame, _: int) -> None:
-        arrived = [name for (name,) in batch.distinct().collect() if fnmatchcase(name, pattern)]
-        ingest_pending(warehouse, data_dir, files=arrived)
-
-    writer = arrivals.writeStream.foreachBatch(ingest)
-    return StreamJob(spark, f"{warehouse.root}/raw/arrivals", writer, warehouse.registry.read)
+    folder, tried = DataFolder(spark, data_dir), {}
+
+    def ingest(arrived: Iterable[str] = ()) -> None:
+        known = warehouse.registry.statuses().keys() | set(arrived)
+        states = {name: folder.signature(name) for name in folder.files(pattern) if name in known}
+        if untried := [name for name, state in states.items() if tried.get(name) != state]:
+            ingest_pending(warehouse, data_dir, files=untried, reload_changed=True)
+        tried.update(states)
+
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: ingest(file_names(batch)))
+    path = f"{warehouse.root}/raw/arrivals"
+    return StreamJob(spark, path, writer, warehouse.registry.read, prepare=ingest)

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
-from curbtime.session import default_settings, is_local
-from curbtime.storage.folders import literal_path
+from curbtime.session import default_settings, is_local, local_table
+from curbtime.storage.folders import Folder, literal_path, unique_name
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# For state that may outgrow the executors' heaps.
-LARGE_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
+_BATCHES = "batch_id bigint, started_at string, millis bigint, counts map<string, bigint>"
+_RECORDING_TIMEOUT_SECONDS = 60
 _MIN_CLUSTER_PARTITIONS = 200
 
 
@@ -39,40 +37,85 @@ def state_partitions(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
 
 
+class _BatchRecorder(StreamingQueryListener):
+    """Logs each batch of one query as it finishes, and keeps a small file about it."""
+
+    def __init__(self, spark: SparkSession, folder: Folder) -> None:
+        self.query_name, self.finished = f"curbtime-{unique_name()}", threading.Event()
+        self._streams, self._folder, self._run = spark.streams, folder, None
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.query_name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        if batch.name != self.query_name or "addBatch" not in batch.durationMs:
+            return
+        counts = {k: n for row in batch.observedMetrics.values() for k, n in row.asDict().items()}
+        log.info("Batch %d took %d ms %s", batch.batchId, batch.batchDuration, counts or "")
+        record = {
+            "batch_id": batch.batchId,
+            "started_at": batch.timestamp,
+            "millis": batch.batchDuration,
+            "counts": counts,
+        }
+        with suppress(FileExistsError):
+            self._folder.add_text(f"{batch.batchId:010d}.json", json.dumps(record))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run:
+            self._streams.removeListener(self)
+            self.finished.set()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose checkpoint and tables lie under `path`.
 
     A job that is started again on the same path resumes where it stopped. Every sink either commits
     a batch once or gives the same result when the batch is replayed. `read` returns the stored
-    result as of the last finished batch.
+    result as of the last finished batch, and `prepare` runs before every start.
     """
 
     spark: SparkSession
     path: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
+    prepare: Callable[[], None] = lambda: None
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start in the background with a trigger such as `processingTime="1 minute"`."""
+    def _records(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/batches")
+
+    def _start(self, **trigger: Any) -> tuple[StreamingQuery, _BatchRecorder]:
+        self.prepare()
+        recorder = _BatchRecorder(self.spark, self._records())
+        self.spark.streams.addListener(recorder)
         tasks = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
-        with default_settings(self.spark, {**tasks, **self.settings}):
+        with default_settings(self.spark, tasks):
             writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-            return writer.trigger(**trigger).start()
+            return writer.queryName(recorder.query_name).trigger(**trigger).start(), recorder
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        """Start in the background with a trigger such as `processingTime="1 minute"`."""
+        return self._start(**trigger)[0]
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, log each batch, stop and return the result."""
-        query = self.start(availableNow=True)
+        """Process everything that has arrived, stop and return the result."""
+        query, recorder = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        for batch in query.recentProgress:
-            observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
-            log.info("Batch %d read %d rows %s", batch.batchId, batch.numInputRows, observed or "")
+            recorder.finished.wait(_RECORDING_TIMEOUT_SECONDS)
         return self.read()
 
+    def batches(self) -> DataFrame:
+        """Every finished batch of every run: its id, start, duration and observed `counts`."""
+        if not self._records().names():
+            return local_table(self.spark, [], _BATCHES)
+        return self.spark.read.schema(_BATCHES).json(literal_path(self._records().path))
+
 
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbtime.operators import reports
 from curbtime.operators.histograms import pool_counts
@@ -12,6 +13,9 @@ from curbtime.operators.lateness import duration_counts, reliability_from_counts
 from curbtime.schemas import ROUTE
 from curbtime.storage.tables import SnapshotTable, empty_table, spec_of
 from curbtime.streaming.job import StreamJob, computed_once
+from curbtime.streaming.state import BucketedState, reclaim_now_and_then
+
+_ROUTE_BUCKET = f"pmod(hash({', '.join(ROUTE)}), 64)"
 
 
 def _report_table(
@@ -31,9 +35,12 @@ def hourly_profile_job(trips: DataFrame, path: str) -> StreamJob:
     spark, totals = trips.sparkSession, reports.hourly_totals(trips)
     finish = reports.hourly_profile_from_totals
     report = _report_table(path, totals, finish)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: report.replace(finish(batch))
-    )
+
+    def republish(batch: DataFrame, batch_id: int) -> None:
+        report.replace(finish(batch))
+        reclaim_now_and_then(report, batch_id)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(republish)
     return StreamJob(spark, path, writer, lambda: report.read().orderBy("pickup_hour"))
 
 
@@ -50,10 +57,11 @@ def monthly_trend_job(trips: DataFrame, path: str) -> StreamJob:
 
     report = _report_table(path, totals, finish)
 
-    def upsert(batch: DataFrame, _: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as changed:
             unchanged = report.read().select(*totals.columns).join(changed, "month", "anti")
             report.replace(finish(unchanged.unionByName(changed)))
+        reclaim_now_and_then(report, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(spark, path, writer, lambda: report.read().drop("total_min").orderBy("month"))
@@ -62,23 +70,32 @@ def monthly_trend_job(trips: DataFrame, path: str) -> StreamJob:
 def unreliable_routes_job(trips: DataFrame, zones: DataFrame, path: str) -> StreamJob:
     """Keep the ranking of unreliable routes exact while arriving trips shift the medians.
 
-    The state is the routes' duration counts. Ranking reads all of it, which is a columnar scan of a
-    table but would be a walk through every key of a state store, so it is kept as a table.
+    A batch appends its duration counts to the buckets of its routes and works out those routes
+    again. The ranking follows from the table of routes, which has at most 70,225 rows.
     """
-    spark = trips.sparkSession
-    counts = SnapshotTable(spark, f"{path}/duration_counts", spec_of(duration_counts(trips)))
+    spark, spec = trips.sparkSession, spec_of(duration_counts(trips))
+
+    def pooled(counts: DataFrame) -> DataFrame:
+        return pool_counts(counts, ROUTE, "duration_min")
 
     def ranking() -> DataFrame:
-        return reports.rank_unreliable_routes(reliability_from_counts(counts.read()), zones)
+        return reports.rank_unreliable_routes(routes.read(), zones)
 
+    counts = BucketedState(spark, f"{path}/duration_counts", spec, _ROUTE_BUCKET, pooled, fan_in=8)
+    blank_routes = reliability_from_counts(empty_table(spark, spec))
+    routes = SnapshotTable(spark, f"{path}/routes", spec_of(blank_routes))
     report = SnapshotTable(spark, f"{path}/table", spec_of(ranking()))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if counts.label() != batch_id:
-            arrivals = batch.selectExpr("*", "1L AS frequency")
-            merged = pool_counts(counts.read().unionByName(arrivals), ROUTE, "duration_min")
-            counts.replace(merged, batch_id)
+        with computed_once(duration_counts(batch)) as arrivals:
+            buckets = counts.buckets_of(arrivals)
+            counts.absorb(arrivals, buckets, batch_id)
+            touched = F.broadcast(arrivals.select(*ROUTE).distinct())
+            renewed = reliability_from_counts(pooled(counts.read(buckets).join(touched, ROUTE, "semi")))
+            routes.replace(routes.read().join(touched, ROUTE, "anti").unionByName(renewed))
         report.replace(ranking())
+        for table in (routes, report):
+            reclaim_now_and_then(table, batch_id)
 
     writer = trips.select(*ROUTE, "duration_min").writeStream.foreachBatch(absorb)
     return StreamJob(spark, path, writer, report.read)

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtime.functions.times import month_number
 from curbtime.operators.cleaning import to_clean_columns
 from curbtime.operators.gates import null_nans, with_verdict
 from curbtime.operators.histograms import MEDIAN_TYPE
 from curbtime.operators.lateness import judge_against, late_trips
+from curbtime.operators.sieve import possible_matches
 from curbtime.schemas import ROUTE, TRIP_COLUMNS, TableSpec
-from curbtime.storage.tables import SlicedTable, SnapshotTable
-from curbtime.streaming.job import StreamJob, appending
-
-# Eight-byte fingerprints of up to this many rows of a batch are broadcast.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
+from curbtime.storage.tables import SnapshotTable
+from curbtime.streaming.job import StreamJob, appending, computed_once
+from curbtime.streaming.state import BucketedState
 
+_DISTINCT_ROWS = TableSpec(TRIP_COLUMNS).with_columns(fingerprint="bigint")
 _MEDIANS = TableSpec(dict.fromkeys(ROUTE, "smallint")).with_columns(median_min=MEDIAN_TYPE)
 
 
 def clean_trips_job(raw: DataFrame, path: str) -> StreamJob:
     """Append the raw rows that pass the gates to a clean table.
 
-    Each batch's progress carries its accepted and rejected counts as the observed metric `gates`.
+    The job's `batches` show how many rows each accepted and rejected.
     """
     counted = with_verdict(raw).observe(
         "gates",
@@ -36,51 +32,38 @@ def clean_trips_job(raw: DataFrame, path: str) -> StreamJob:
     return appending(to_clean_columns(counted.where("accepted")), path)
 
 
-def possible_copies(stored: DataFrame, batch: DataFrame, max_broadcast: int) -> DataFrame:
-    """The stored rows that a row of `batch` could be a copy of. None that it is gets left out.
+def _possible_copies(state: BucketedState, batch: DataFrame, days: set[str]) -> DataFrame:
+    """The stored fingerprints, with their pickup times, that also occur in `batch`."""
+    narrow = state.read(days).select("tpep_pickup_datetime", "fingerprint")
+    return possible_matches(narrow, batch, "fingerprint").join(batch, "fingerprint", "semi")
 
-    Copies share their pickup `month`, but a batch has a few late rows for nearly every past month.
-    The fingerprints of its sparsest months, up to `max_broadcast` rows in all, therefore sift the
-    history in the scan. Only for the months that it fills are all stored rows returned.
-    """
-    sizes = sorted((rows, month) for month, rows in batch.groupBy("month").count().collect())
-    months = [month for _, month in sizes]
-    cut = bisect_right(list(accumulate(rows for rows, _ in sizes)), max_broadcast)
-    is_sparse, is_full = F.col("month").isin(months[:cut]), F.col("month").isin(months[cut:])
-    fingerprint = F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE)
-    wanted = F.broadcast(batch.where(is_sparse).select(fingerprint.alias("wanted")))
-    sifted = stored.where(is_sparse).join(wanted, fingerprint == F.col("wanted"), "semi")
-    return stored.where(is_full).union(sifted)
-
-
-def deduplicate_job(
-    raw: DataFrame, path: str, max_broadcast: int = MAX_BROADCAST_FINGERPRINTS
-) -> StreamJob:
+
+def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
     """Append each distinct raw row once, however much later and in whichever file it is repeated.
 
-    The output table is also the memory, so no state store holds a second copy of every trip. A
-    batch is compared exactly with its `possible_copies` in one aggregation, which combines the
-    copies of a much-repeated row on the map side.
+    The output table, in buckets by pickup day, is also the memory. A batch probes the fingerprints
+    of the days that it touches, and reads whole rows only on the days with a hit. Those rows are
+    compared exactly, in one aggregation that combines a much-repeated row on the map side.
     """
-    spark = raw.sparkSession
-    spec = TableSpec(TRIP_COLUMNS).with_columns(month="int", batch_id="bigint")
-    table = SlicedTable(spark, f"{path}/table", spec, key="batch_id")
-    month = f"coalesce({month_number('date(tpep_pickup_datetime)')}, 0) AS month"
+    spark, day = raw.sparkSession, "date(tpep_pickup_datetime)"
+    state = BucketedState(spark, f"{path}/table", _DISTINCT_ROWS, day, fan_in=8)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch finds its own rows stored under its own id, and so replaces them.
-        first_seen = (
-            possible_copies(table.read(), batch, max_broadcast)
-            .union(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-            .groupBy(*batch.columns)
-            .agg(F.expr("min(batch_id) AS batch_id"))
-        )
-        # Sorted, a task's one file lets later scans skip months as a folder per month would.
-        table.replace(first_seen.where(f"batch_id = {batch_id}").sortWithinPartitions("month"))
-
-    arrivals = null_nans(raw.selectExpr(*TRIP_COLUMNS, month))
+        days = state.buckets_of(batch)
+        with computed_once(_possible_copies(state, batch, days)) as hits:
+            suspects = possible_matches(state.read(state.buckets_of(hits)), hits, "fingerprint")
+            unseen = (
+                batch.selectExpr("*", "false AS known")
+                .union(suspects.selectExpr("*", "true AS known"))
+                .groupBy(*batch.columns)
+                .agg(F.expr("any(known) AS known"))
+                .where("NOT known")
+            )
+            state.absorb(unseen.drop("known"), days, batch_id)
+
+    arrivals = null_nans(raw.select(*TRIP_COLUMNS)).withColumn("fingerprint", F.xxhash64(*TRIP_COLUMNS))
     writer = arrivals.writeStream.foreachBatch(append_unseen)
-    return StreamJob(spark, path, writer, lambda: table.read().select(*TRIP_COLUMNS))
+    return StreamJob(spark, path, writer, lambda: state.read().select(*TRIP_COLUMNS))
 
 
 def judge_stream(trips: DataFrame, medians: DataFrame, path: str) -> DataFrame:

@@ -1,48 +1,87 @@
-"""Event-time windows per pickup zone: sliding speeds, and episodes of delay."""
+"""Event-time windows per pickup zone: sliding speeds, and episodes of delay.
+
+Both keep mergeable totals in their result table, one bucket per day, and nowhere else. A batch
+rewrites only the days that it has trips for, each of which holds at most 48 rows per zone.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtime.functions.times import month_start
-from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of
-from curbtime.streaming.job import LARGE_STATE, StreamJob, computed_once
+from curbtime.storage.tables import empty_table, spec_of
+from curbtime.streaming.job import StreamJob, computed_once
+from curbtime.streaming.state import BucketedState
 from curbtime.streaming.trips import judge_stream
 
-# Tasks merge their own sessions before the shuffle, so a busy zone sends episodes, not trips.
-_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _daily_job(rows: DataFrame, path: str, time: str, total: Step, merge: Step, show: Step) -> StreamJob:
+    """Reduce each batch by `total`, `merge` that into the days of `time`, and `show` the table."""
+    spark = rows.sparkSession
+    spec = spec_of(merge(total(empty_table(spark, spec_of(rows)))))
+    state = BucketedState(spark, f"{path}/table", spec, f"date({time})", merge)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(total(batch)) as totals:
+            state.absorb(totals, state.buckets_of(totals), batch_id)
+
+    return StreamJob(spark, path, rows.writeStream.foreachBatch(upsert), lambda: show(state.read()))
+
+
+def _merge_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("pu_location_id", "window_start").agg(
+        F.expr("sum(trips) AS trips"),
+        F.expr("sum(speed_hundredths) AS speed_hundredths"),
+        F.expr("min(min_speed_mph) AS min_speed_mph"),
+    )
 
 
 def zone_speed_windows_job(
     trips: DataFrame, path: str, length: str = "60 minutes", slide: str = "30 minutes"
 ) -> StreamJob:
-    """Keep each pickup zone's trip count, mean speed and lowest speed per sliding window.
+    """Keep each pickup zone's trip count, mean speed and lowest speed per sliding window."""
 
-    Changed windows are upserted into a table sliced by month, so other months are not rewritten.
-    """
-    window_start = F.window("pickup_ts", length, slide).start.alias("window_start")
-    windows = (
-        trips.groupBy("pu_location_id", window_start)
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.expr("double(sum(avg_speed_mph)) / count(*) AS avg_speed_mph"),
-            F.expr("min(avg_speed_mph) AS min_speed_mph"),
+    def total(batch: DataFrame) -> DataFrame:
+        windows = batch.withColumn("window", F.window("pickup_ts", length, slide)).selectExpr(
+            "pu_location_id",
+            "window.start AS window_start",
+            "1L AS trips",
+            "bigint(avg_speed_mph * 100) AS speed_hundredths",
+            "avg_speed_mph AS min_speed_mph",
         )
-        .selectExpr("*", f"{month_start('window_start')} AS month")
+        return _merge_windows(windows)
+
+    def show(windows: DataFrame) -> DataFrame:
+        mean = "speed_hundredths / (100 * trips) AS avg_speed_mph"
+        return windows.selectExpr("pu_location_id", "window_start", "trips", mean, "min_speed_mph")
+
+    return _daily_job(trips, path, "window_start", total, _merge_windows, show)
+
+
+def _as_one_episode(episodes: DataFrame, *keys: str) -> DataFrame:
+    totals = episodes.groupBy("pu_location_id", *keys).agg(
+        F.expr("min(first_pickup) AS first_pickup"),
+        F.expr("max(last_pickup) AS last_pickup"),
+        F.expr("sum(late_trips) AS late_trips"),
+        F.expr("CAST(sum(minutes_lost) AS decimal(18,3)) AS minutes_lost"),
     )
-    spark = trips.sparkSession
-    table = SlicedTable(spark, f"{path}/table", spec_of(windows), key="month")
+    return totals.drop(*keys)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with computed_once(batch) as changed:
-            touched = changed.select("month").distinct().selectExpr("string(month)")
-            stored = table.read(month for (month,) in touched.collect())
-            unchanged = stored.join(changed, ["pu_location_id", "window_start"], "anti")
-            table.replace(unchanged.unionByName(changed).hint("rebalance", "month"))
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(spark, path, writer, lambda: table.read().drop("month"), LARGE_STATE)
+def _chain(episodes: DataFrame, gap: str, within: str) -> DataFrame:
+    """Merge the episodes of a zone that agree in `within` and lie at most `gap` apart."""
+    order = "PARTITION BY pu_location_id, scope ORDER BY first_pickup"
+    reach = f"max(last_pickup) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = (
+        episodes.selectExpr("*", f"{within} AS scope")
+        .selectExpr("*", f"first_pickup - {reach} > INTERVAL {gap} AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({order}) AS episode")
+    )
+    return _as_one_episode(numbered, "scope", "episode")
 
 
 def delay_episodes_job(
@@ -50,24 +89,29 @@ def delay_episodes_job(
 ) -> StreamJob:
     """Group each pickup zone's late trips into episodes, which a pause longer than `gap` ends.
 
-    Episodes are session windows, so a trip that arrives late and bridges two of them merges them.
-    Merging retracts rows, hence the table is replaced whole; the gap limits a zone to 48 a day.
+    A trip that arrives late and bridges two episodes merges them. Episodes are stored cut at
+    midnight, so that days are independent, and the few that lie near it are stitched when read.
     """
-    episodes = (
-        judge_stream(trips, medians, path)
-        .where("is_late")
-        .groupBy("pu_location_id", F.session_window("pickup_ts", gap))
-        .agg(
-            F.expr("min(pickup_ts) AS first_pickup"),
-            F.expr("max(pickup_ts) AS last_pickup"),
-            F.expr("count(*) AS late_trips"),
-            F.expr("CAST(sum(duration_min - median_min) AS decimal(18,3)) AS minutes_lost"),
+
+    def total(batch: DataFrame) -> DataFrame:
+        # Trips in one slot of the gap's length share an episode, so they add up on the map side.
+        singles = batch.withColumn("slot", F.window("pickup_ts", gap)).selectExpr(
+            "pu_location_id",
+            "slot",
+            "date(pickup_ts) AS day",
+            "pickup_ts AS first_pickup",
+            "pickup_ts AS last_pickup",
+            "1L AS late_trips",
+            "duration_min - median_min AS minutes_lost",
         )
-        .drop("session_window")
-    )
-    spark = trips.sparkSession
-    table = SnapshotTable(spark, f"{path}/table", spec_of(episodes))
-    writer = episodes.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: table.replace(batch)
-    )
-    return StreamJob(spark, path, writer, table.read, LARGE_STATE | _MERGE_LOCALLY)
+        return _as_one_episode(singles, "day", "slot")
+
+    def merge(episodes: DataFrame) -> DataFrame:
+        return _chain(episodes, gap, within="date(first_pickup)")
+
+    def show(episodes: DataFrame) -> DataFrame:
+        inside = f"date(first_pickup - INTERVAL {gap}) = date(last_pickup + INTERVAL {gap})"
+        return episodes.where(inside).union(_chain(episodes.where(f"NOT ({inside})"), gap, "true"))
+
+    late = judge_stream(trips, medians, path).where("is_late")
+    return _daily_job(late, path, "first_pickup", total, merge, show)

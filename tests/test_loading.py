@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,12 +9,7 @@ from curbtime.loading import runs
 from curbtime.loading.ingest import Options, ingest_months, ingest_pending
 from curbtime.loading.publishing import monthly_run
 from curbtime.loading.route_state import RouteState
-from curbtime.loading.transform import (
-    MonthlyTrips,
-    rebuild_clean_file,
-    rebuild_quarantine,
-    refresh_clean,
-)
+from curbtime.loading.transform import rebuild_clean_file, rebuild_quarantine, refresh_clean
 from curbtime.schemas import LOAD_REQUESTS
 from curbtime.session import local_table
 from curbtime.storage.registry import Registry
@@ -108,7 +102,21 @@ def overflows_the_clean_table(folder):
     deliver(folder, FEBRUARY, [trip(), trip(fare_amount=1e12)])
 
 
-@pytest.mark.parametrize("spoil", [lacks_a_column, is_not_parquet, overflows_the_clean_table])
+def has_damaged_pages(folder):
+    # The footer stays whole, and the bytes before it are deliberately corrupted for the test.
+    with (folder / FEBRUARY).open("r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 300)
+
+
+def holds_words_for_numbers(folder):
+    deliver(folder, FEBRUARY, as_delivered([trip()]).drop_columns("extra").append_column("extra", [["x"]]))
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [lacks_a_column, is_not_parquet, overflows_the_clean_table, has_damaged_pages, holds_words_for_numbers],
+)
 def test_a_run_stops_at_its_first_failure_and_earlier_months_stay(warehouse, data_dir, spoil):
     spoil(data_dir)
     results = ingest_months(warehouse, QUARTER, data_dir)
@@ -234,28 +242,6 @@ def test_rebuilds_replace_one_file_and_add_nothing_when_repeated(spark, warehous
     assert warehouse.quarantine.read().collect() == []
 
 
-def test_a_file_is_replaced_in_every_month_it_touches_and_no_other(spark, tmp_path):
-    def picked_up(month, source_file):
-        return trip(pickup=datetime(2024, month, 5), source_file=source_file)
-
-    stored = MonthlyTrips(spark, tmp_path)
-    stored.replace_files(raw_frame(spark, [picked_up(1, JANUARY), picked_up(1, FEBRUARY)]))
-    before = set(stored.read().inputFiles())
-    stored.replace_files(raw_frame(spark, [picked_up(2, FEBRUARY)]))
-    assert sorted(values(stored.read(), "month", "source_file")) == [
-        ("2024-01-01", JANUARY),
-        ("2024-02-01", FEBRUARY),
-    ]
-    assert len(before & set(stored.read().inputFiles())) == 1
-
-
-def test_stray_trips_do_not_leave_a_file_per_task_and_month(spark, tmp_path):
-    rows = [trip(pickup=datetime(2024, month, 5)) for _ in range(20) for month in (1, 2, 3)]
-    stored = MonthlyTrips(spark, tmp_path)
-    assert stored.replace_files(raw_frame(spark, rows)) == {JANUARY: 60}
-    assert sum("month=2024-01" not in path for path in stored.read().inputFiles()) == 2
-
-
 def test_route_state_rejudges_old_trips_and_lets_routes_cross_the_floor(spark, tmp_path):
     def refreshed(rows, source_file):
         state.replace_files(trips_frame(spark, rows), [source_file])

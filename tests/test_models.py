@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from curbtime.functions.filenames import monthly_file_name
 from curbtime.models import durations, late_risk, speeds
@@ -207,3 +208,19 @@ def test_anomalies_are_found_and_blamed_on_the_right_measure(spark, tmp_path):
     assert sorted(zip(flagged.source_file, flagged.main_cause)) == [
         (cause, cause) for cause in ("distance", "duration", "fare")
     ]
+
+
+def test_anomalies_planted_across_many_routes_are_caught_with_few_false_alarms(spark, small_tables):
+    trips = Tables(spark, small_tables).trips("fare_amount", "source_file")
+    # Meter faults made up for the test: one trip in 300 is charged a twentieth, or twenty times.
+    draw = "pmod(xxhash64(pickup_ts), 600)"
+    planted = trips.withColumns(
+        {
+            "source_file": F.expr(f"IF({draw} < 2 AND fare_amount > 5, 'planted', 'real')"),
+            "fare_amount": F.expr(f"fare_amount * CASE {draw} WHEN 0 THEN 20 WHEN 1 THEN 0.05 ELSE 1 END"),
+        }
+    )
+    scores = AnomalyModel.fit(planted).score(planted).toPandas()
+    flagged = scores.groupby("source_file").is_anomalous.mean()
+    assert scores[scores.source_file == "planted"].groupby(ROUTE).ngroups >= 50
+    assert flagged["planted"] >= 0.9 and flagged["real"] <= 0.02

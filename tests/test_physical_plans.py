@@ -6,12 +6,11 @@ import re
 
 import pytest
 
-from curbtime.loading.transform import MonthlyTrips
 from curbtime.operators.cleaning import clean_trips
 from curbtime.operators.gates import GATED_COLUMNS
 from curbtime.plans import network, quality, reports, routes, trends
 from curbtime.sources.tables import Tables
-from tests.builders import raw_frame, setting, trip
+from tests.builders import setting
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -76,8 +75,12 @@ def test_wide_row_expressions_stay_small_enough_to_be_compiled(spark, small_tabl
             assert max(map(int, sizes)) < JIT_LIMIT
 
 
-def test_one_pickup_month_is_read_alone(spark, tmp_path, explain):
-    stored = MonthlyTrips(spark, tmp_path)
-    stored.replace_files(raw_frame(spark, [trip()]))
-    plan = explain(stored.read().where("month = DATE '2024-01-01'"))
-    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2024-01-01", plan)
+def test_a_redelivery_shuffles_no_file_that_was_not_delivered_again(spark, small_tables, explain):
+    diff = quality.redelivery_diff(spark, small_tables)
+    scans = re.findall(r"PushedFilters: \[In\(source_file, \[(.*)\]\)\]", explain(diff))
+    assert scans == [",".join(sorted(row.source_file for row in diff.collect()))] * 2
+
+
+def test_only_the_reversals_are_scanned_a_second_time(spark, small_tables, explain):
+    filters = re.findall(r"PushedFilters: (.*)", plan := explain(quality.reversed_fares(spark, small_tables)))
+    assert plan.count("ReadSchema") == 2 and "LessThan(total_amount,0.0)" in filters[-1]

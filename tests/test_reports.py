@@ -10,17 +10,15 @@ import pytest
 
 from curbtime.operators import (
     duplicates,
-    fares,
     histograms,
     lateness,
     profiling,
     reports,
     routes,
+    sieve,
     trends,
 )
-from curbtime.plans.quality import RAW_COLUMN_PROFILE_SQL, REVERSED_FARES_SQL
 from curbtime.session import local_table
-from curbtime.sources.tables import Tables
 from tests.builders import (
     FEBRUARY,
     JANUARY,
@@ -31,7 +29,6 @@ from tests.builders import (
     values,
     zones_frame,
 )
-from tests.comparison import assert_matches_sql
 
 
 def test_the_daily_mean_weighs_hours_alike(spark):
@@ -135,12 +132,11 @@ def test_a_route_of_trillions_of_trips_is_judged_exactly(spark):
     assert values(routes, "trips", "median_min", "late_trips") == [(2 * half, "10.005", 1)]
 
 
-@pytest.mark.parametrize("max_listed_files", [0, duplicates.MAX_LISTED_FILES])
-def test_copies_are_told_apart_before_rounding_and_on_dropped_columns(spark, max_listed_files):
+def test_copies_are_told_apart_before_rounding_and_on_dropped_columns(spark):
     rows = [trip(source_file=name) for name in (MARCH, FEBRUARY, MARCH)]
     rows += [trip(fare_amount=10.001), trip(store_and_fwd_flag="n")]
     rows += [trip(11, source_file=f"resent {number:03}") for number in range(130)] * 2
-    distinct = duplicates.deduplicate_trips(raw_frame(spark, rows), max_listed_files)
+    distinct = duplicates.deduplicate_trips(raw_frame(spark, rows))
     assert sorted(values(distinct, "source_file", "copies", "files")) == [
         ("resent 000", 260, 130),
         (JANUARY, 1, 1),
@@ -149,24 +145,19 @@ def test_copies_are_told_apart_before_rounding_and_on_dropped_columns(spark, max
     ]
 
 
-@pytest.mark.parametrize("max_listed_files", [0, duplicates.MAX_LISTED_FILES])
-def test_a_redelivery_is_compared_as_a_multiset(spark, max_listed_files):
+def test_a_redelivery_is_compared_as_a_multiset(spark):
     stored = [trip()] * 3 + [trip(extra=None), trip(source_file=FEBRUARY)]
     delivered = [trip()] * 2 + [trip(extra=np.nan), trip(11), trip(source_file=MARCH)]
-    diff = duplicates.redelivery_diff(
-        raw_frame(spark, stored), raw_frame(spark, delivered), max_listed_files
-    )
+    diff = duplicates.redelivery_diff(raw_frame(spark, stored), raw_frame(spark, delivered))
     assert diff.collect() == [(JANUARY, 4, 4, 3, 1, 1, True)]
 
 
-def test_reversals_match_alike_when_too_many_to_broadcast(spark, awkward_tables):
-    restated = fares.reversed_fares(Tables(spark, awkward_tables).raw(), max_broadcast=0)
-    assert_matches_sql(restated, REVERSED_FARES_SQL, awkward_tables)
-
-
-def test_columns_are_profiled_alike_when_files_are_too_many_to_list(spark, awkward_tables):
-    profile = profiling.raw_column_profile(Tables(spark, awkward_tables).raw(), max_listed_files=0)
-    assert_matches_sql(profile, RAW_COLUMN_PROFILE_SQL, awkward_tables)
+@pytest.mark.parametrize("words, most", [(1, 20_000), (sieve.MAX_WORDS, 2_010)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, words, most):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS fingerprint")
+    marked = sieve.mark_possible_matches(rows, rows.where("id < 2000"), "fingerprint", words)
+    passed = set(values(marked.where("may_match"), "id"))
+    assert set(range(2_000)) <= passed and len(passed) <= most
 
 
 def test_lateness_is_put_down_to_distance_or_to_speed(spark):
@@ -185,3 +176,10 @@ def test_thin_and_missing_days_form_gaps(spark):
         (JANUARY, "2024-01-20", "2024-01-31", 12, 1, 8.0),
         (FEBRUARY, "2024-02-01", "2024-02-29", 29, 0, None),
     ]
+
+
+def test_a_delivery_cut_short_is_a_gap_even_if_most_days_are_thin(spark):
+    days = [*range(1, 11)] * 100 + [*range(11, 32)]
+    rows = [trip(pickup=datetime(2024, 1, day)) for day in days]
+    gaps = profiling.file_coverage_gaps(raw_frame(spark, rows))
+    assert values(gaps, *gaps.columns) == [(JANUARY, "2024-01-11", "2024-01-31", 21, 21, 100.0)]

@@ -7,7 +7,7 @@ import pytest
 
 from curbtime.loading.zones import store_first_valid_lookup, store_zones
 from curbtime.schemas import RAW_TRIPS
-from curbtime.sources.trip_files import DataFolder, read_trip_files
+from curbtime.sources.trip_files import DataFolder, UnreadableFileError, read_trip_files
 from curbtime.sources.zone_csv import MISSING_VALUE_TOKENS, read_zone_csv
 from curbtime.storage.warehouse import Warehouse
 from tests.builders import (
@@ -44,6 +44,19 @@ def test_files_of_differing_spelling_order_and_types_read_as_one_table(spark, tm
     assert not caplog.records
 
 
+def test_nan_stored_as_text_becomes_null(spark, tmp_path):
+    rows = as_delivered([trip(total_amount=math.nan), trip(total_amount=2.5)])
+    deliver(tmp_path, JANUARY, retyped(rows, total_amount=pa.string()))
+    assert values(read_trip_files(spark, tmp_path), "total_amount") == [None, 2.5]
+
+
+def test_a_truncated_file_is_an_error(spark, tmp_path):
+    deliver(tmp_path, JANUARY, [trip()])
+    (tmp_path / FEBRUARY).write_bytes((tmp_path / JANUARY).read_bytes()[:-100])
+    with pytest.raises(UnreadableFileError, match=FEBRUARY):
+        read_trip_files(spark, tmp_path)
+
+
 def test_unknown_columns_are_dropped_with_a_warning(spark, tmp_path, caplog):
     extended = as_delivered([trip()]).append_column("meter.model", [["m1"]])
     extended = extended.append_column("Ä", [[1]])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbtime.operators import distributions, hour_effects, sampling, sketches
-from curbtime.plans import estimates
+from curbtime.plans import estimates, warehouse
 from curbtime.plans.definitions import ROUTE_SQL, ROUTES_SQL, STORED_ROWS_SQL, TRIP_COLUMNS_SQL
 from tests.builders import MORNING, raw_frame, trip, trips_frame, values
 from tests.comparison import run_sql
@@ -113,8 +114,7 @@ def test_rank_stability_is_close_to_a_plain_bootstrap(spark):
 def test_a_sample_draws_copies_separately_and_ignores_partitioning(spark):
     rows = [trip(20, pickup=MORNING + timedelta(seconds=n)) for n in range(2000)]
     rows += [trip(10)] * 2000 + [trip(route=(3, 3))] * 199
-    trip_id = "row_number() OVER (ORDER BY pickup_ts, duration_min, pu_location_id) AS trip_id"
-    trips = trips_frame(spark, rows).selectExpr("*", trip_id)
+    trips = trips_frame(spark, rows)
     sample = sorted(sampling.route_trip_sample(trips).collect())
     assert {row[:3] for row in sample} == {(1, 2, 4000)} and len(sample) == 50
     assert 12 <= sum(row.duration_min == 10 for row in sample) <= 38
@@ -122,6 +122,15 @@ def test_a_sample_draws_copies_separately_and_ignores_partitioning(spark):
     assert sorted(sampling.route_trip_sample(trips, seed=1).collect()) != sample
 
 
+def test_a_sample_survives_a_renamed_file_and_a_rebuild(spark, small_tables, tmp_path):
+    (tmp_path / "raw_trips.parquet").mkdir()
+    shutil.copyfile(f"{small_tables}/raw_trips.parquet", tmp_path / "raw_trips.parquet/new.parquet")
+    warehouse.clean_trips(spark, small_tables, str(tmp_path / "stored"))
+    folders = (small_tables, tmp_path, tmp_path / "stored")
+    first, *others = (sorted(estimates.route_trip_sample(spark, f).collect()) for f in folders)
+    assert first and others == [first, first]
+
+
 def test_route_samples_are_real_trips_and_unbiased(spark, awkward_tables):
     sample = estimates.route_trip_sample(spark, awkward_tables).drop("route_trips").collect()
     query = f"SELECT {ROUTE_SQL}, pickup_ts, duration_min, source_file FROM judged"

@@ -11,7 +11,7 @@ from curbtime.schemas import LOAD_EVENTS, REGISTRY, TableSpec
 from curbtime.session import default_settings, local_table
 from curbtime.storage import scratch
 from curbtime.storage.registry import Registry
-from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of, unused_folders
+from curbtime.storage.tables import SlicedTable, SnapshotTable, spec_of
 from tests.builders import MORNING, values
 
 NOTES = TableSpec(
@@ -115,7 +115,7 @@ def test_unused_folders_are_the_replaced_and_the_abandoned(table, notes):
     table.replace(notes(("a", 1), ("b", 2)))
     table.replace(notes(("a", 3)))
     table.stage(notes(("c", 4)))
-    unused = unused_folders(table.spark, table.path)
+    unused = [table.data.child(folder) for folder in table.unused_folders()]
     assert len(unused) == 2
     assert all(Path(folder).is_dir() for folder in unused)
     live = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
@@ -136,7 +136,7 @@ def test_a_snapshot_keeps_its_rows_when_a_replacement_is_refused(spark, tmp_path
     with pytest.raises(ConstraintError, match="status is not null.*source_file is unique"):
         table.replace(local_table(spark, [("b", None, None, MORNING, None)] * 2, REGISTRY.ddl))
     assert values(table.read(), "source_file") == ["a"]
-    assert len(unused_folders(spark, table.path)) == 1
+    assert len(table.unused_folders()) == 1
 
 
 def test_the_registry_follows_a_file_through_load_reload_and_failure(spark, tmp_path):

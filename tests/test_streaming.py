@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import logging
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbtime.operators import lateness, reports
 from curbtime.operators.cleaning import clean_trips
 from curbtime.plans import streams
-from curbtime.schemas import RAW_TRIPS
+from curbtime.schemas import RAW_TRIPS, TableSpec
+from curbtime.sources.replay import replay
 from curbtime.storage.warehouse import Warehouse
 from curbtime.streaming.files import file_ingest_job
-from curbtime.streaming.job import state_partitions
+from curbtime.streaming.job import StreamJob, state_partitions
 from curbtime.streaming.reports import hourly_profile_job, monthly_trend_job, unreliable_routes_job
-from curbtime.streaming.trips import (
-    clean_trips_job,
-    deduplicate_job,
-    late_alerts_job,
-    possible_copies,
-)
+from curbtime.streaming.state import BucketedState
+from curbtime.streaming.trips import clean_trips_job, deduplicate_job, late_alerts_job
 from curbtime.streaming.windows import delay_episodes_job, zone_speed_windows_job
 from tests.builders import (
     FEBRUARY,
@@ -92,27 +92,51 @@ def test_copies_are_recognised_after_a_restart(spark, run_in_waves):
     assert_same_table(run_in_waves(deduplicate_job, EARLY, LATE).toArrow(), distinct.toArrow())
 
 
-def test_copies_are_recognised_in_months_too_full_to_broadcast(spark, run_in_waves):
+def test_rows_that_differ_in_one_value_are_no_copies(spark, run_in_waves):
     near_copies = [trip(20, tip_amount=1.0), trip(30, pickup=datetime(2037, 6, 1), extra=None)]
-    stored = run_in_waves(
-        lambda raw, path: deduplicate_job(raw, path, max_broadcast=3), EARLY, LATE + near_copies
-    )
-    distinct = raw_frame(spark, EARLY + LATE + near_copies).drop("source_file").distinct()
-    assert_same_table(stored.toArrow(), distinct.toArrow())
-
-
-@pytest.mark.parametrize("max_broadcast, compared", [(0, 20), (1, 11), (3, 11), (4, 4)])
-def test_a_late_row_does_not_bring_its_whole_month_into_the_shuffle(spark, max_broadcast, compared):
-    def rows(*days_per_month):
-        pickups = [
-            datetime(2024, month, day + 1)
-            for month, days in enumerate(days_per_month, start=1)
-            for day in range(days)
-        ]
-        raw = raw_frame(spark, [trip(pickup=pickup) for pickup in pickups])
-        return raw.selectExpr("*", "month(tpep_pickup_datetime) AS month")
-
-    assert possible_copies(rows(10, 10, 10), rows(1, 0, 3), max_broadcast).count() == compared
+    # A null adds nothing to a fingerprint, so these two have the same one.
+    first, second = trip(extra=None, mta_tax=0.5), trip(extra=0.5, mta_tax=None)
+    waves = [*EARLY, first], [*LATE, *near_copies, second, trip(20, tip_amount=-0.0)]
+    distinct = raw_frame(spark, waves[0] + waves[1]).drop("source_file").distinct()
+    assert_same_table(run_in_waves(deduplicate_job, *waves).toArrow(), distinct.toArrow())
+
+
+@pytest.mark.parametrize("kind", ["distinct rows", "speed windows", "episodes", "route counts"])
+def test_one_trip_reads_and_writes_only_its_own_bucket(spark, tmp_path, history, kind):
+    inbox, path, zones = tmp_path / "inbox", str(tmp_path / "job"), zones_frame(spark, {1: "A"})
+    inbox.mkdir()
+    raw = spark.readStream.schema(RAW_TRIPS.ddl).parquet(str(inbox))
+    job = {
+        "distinct rows": lambda: deduplicate_job(raw, path),
+        "speed windows": lambda: zone_speed_windows_job(clean_trips(raw), path),
+        "episodes": lambda: delay_episodes_job(clean_trips(raw), history, path),
+        "route counts": lambda: unreliable_routes_job(clean_trips(raw), zones, path),
+    }[kind]()
+
+    def state_after(name, rows):
+        pq.write_table(raw_arrow(rows), inbox / f"{name}.parquet")
+        job.catch_up()
+        return set(Path(path).glob("*/data/*/slice=*/*.parquet"))
+
+    own_bucket = state_after("first", [trip(20)])
+    routes = [(zone, 3) for zone in range(1, 9)] if kind == "route counts" else [(1, 2)] * 8
+    elsewhere = [trip(20, 1.0, route, MORNING + timedelta(day + 1)) for day, route in enumerate(routes)]
+    before = state_after("history", elsewhere)
+    assert len(before - own_bucket) >= 7
+    for file in before - own_bucket:
+        file.write_text("deliberately corrupted for the test: reading this file fails the batch")
+    (written,) = state_after("late", [trip(21)]) - before
+    assert pq.read_metadata(written).num_rows <= 2
+
+
+def test_small_parts_are_merged_and_large_ones_left_alone(spark, tmp_path):
+    state = BucketedState(spark, tmp_path, TableSpec({"id": "bigint"}), "'all'", fan_in=2)
+    state.absorb(spark.range(100, 1100), ["all"], 0)
+    large = set(state.read().inputFiles())
+    for batch_id in [1, 2, 3, 3, 4, 5, 6]:
+        state.absorb(spark.range(batch_id, batch_id + 1), ["all"], batch_id)
+    assert sorted(values(state.read(), "id")) == [*range(1, 7), *range(100, 1100)]
+    assert len(set(state.read().inputFiles()) ^ large) == 2
 
 
 @pytest.mark.parametrize(
@@ -175,6 +199,91 @@ def test_a_late_arrival_merges_the_episodes_it_bridges(run_in_waves, history):
     ]
 
 
+def test_an_episode_runs_on_over_midnight_and_through_whole_days(run_in_waves, history):
+    def late_at(*half_hours):
+        return [trip(20, pickup=datetime(2024, 3, 9, 23) + n * timedelta(minutes=30)) for n in half_hours]
+
+    stored = run_in_waves(
+        lambda raw, path: delay_episodes_job(clean_trips(raw), history, path),
+        late_at(-10, *range(0, 53, 2), 97, 99),
+        late_at(*range(1, 53, 2)),
+    )
+    assert values(stored.orderBy("first_pickup"), "first_pickup", "late_trips") == [
+        ("2024-03-09 18:00:00", 1),
+        ("2024-03-09 23:00:00", 53),
+        ("2024-03-11 23:30:00", 1),
+        ("2024-03-12 00:30:00", 1),
+    ]
+
+
+def file_states(warehouse):
+    return sorted(values(warehouse.inventory(), "source_file", "status", "raw_rows", "clean_rows"))
+
+
+def disturb_raw_writes(warehouse, disturbance):
+    """Make the tasks that write raw rows call `disturbance` once they have passed some on."""
+    stage = warehouse.raw.stage
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            disturbance()
+
+    warehouse.raw.stage = lambda rows, keys: stage(rows.mapInArrow(pass_on, rows.schema), keys)
+
+
+def test_a_stop_during_the_raw_write_loses_nothing(spark, tmp_path):
+    data_dir, root, writing = tmp_path / "data", tmp_path / "warehouse", tmp_path / "writing"
+    deliver(data_dir, JANUARY, [trip()] * 500)
+    stopped = Warehouse(spark, root)
+    disturb_raw_writes(stopped, lambda: (writing.touch(), time.sleep(20)))
+    query = file_ingest_job(stopped, data_dir).start(processingTime="1 second")
+    while query.isActive and not writing.exists():
+        time.sleep(0.05)
+    query.stop()
+    assert file_states(stopped) == [(JANUARY, "in_progress", 0, 0)]
+    file_ingest_job(Warehouse(spark, root), data_dir).catch_up()
+    assert file_states(stopped) == [(JANUARY, "completed", 500, 500)]
+
+
+def test_an_outage_ends_the_stream_instead_of_failing_the_file(spark, tmp_path):
+    def outage():
+        raise OSError("the storage is unreachable")
+
+    data_dir, troubled = tmp_path / "data", Warehouse(spark, tmp_path / "warehouse")
+    deliver(data_dir, JANUARY, [trip(), trip(0)])
+    disturb_raw_writes(troubled, outage)
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        file_ingest_job(troubled, data_dir).catch_up()
+    file_ingest_job(Warehouse(spark, troubled.root), data_dir).catch_up()
+    assert file_states(troubled) == [(JANUARY, "completed", 2, 1)]
+
+
+def test_a_corrected_file_and_a_late_part_are_loaded_and_others_are_not_again(spark, tmp_path):
+    data_dir, warehouse = tmp_path / "data", Warehouse(spark, tmp_path / "warehouse")
+    deliver(data_dir, JANUARY, as_delivered([trip()]).drop_columns("extra"))
+    deliver(data_dir, FEBRUARY, [trip()])
+    deliver(data_dir / MARCH, "part-0.parquet", [trip()])
+    file_ingest_job(warehouse, data_dir).catch_up()
+    february = warehouse.raw.slices()[FEBRUARY]
+    deliver(data_dir, JANUARY, [trip()] * 2)
+    deliver(data_dir / MARCH, "part-1.parquet", [trip()] * 5)
+    file_ingest_job(warehouse, data_dir).catch_up()
+    assert [state[1:3] for state in file_states(warehouse)] == [("completed", n) for n in (2, 1, 6)]
+    assert warehouse.raw.slices()[FEBRUARY] == february
+
+
+def test_over_a_hundred_batches_bounded_by_bytes_are_all_recorded(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for number in range(103):
+        pq.write_table(raw_arrow([trip(vendor_id=number)]), tmp_path / f"raw/{number}.parquet")
+    stream = replay(spark, str(tmp_path / "raw"), RAW_TRIPS, ["vendor_id"], tmp_path, max_batch_bytes=1)
+    counted = stream.observe("vendors", F.sum("vendor_id").alias("vendor"))
+    job = StreamJob(spark, str(tmp_path / "job"), counted.writeStream.format("noop"), lambda: None)
+    job.catch_up()
+    assert sorted(row.counts["vendor"] for row in job.batches().collect()) == list(range(103))
+
+
 def test_arriving_files_are_ingested_once_and_bad_ones_do_not_stop_the_stream(spark, tmp_path):
     data_dir, warehouse = tmp_path / "new files", Warehouse(spark, tmp_path / "warehouse")
     deliver(data_dir, JANUARY, as_delivered([trip()]).drop_columns("extra"))
