@@ -25,18 +25,23 @@ WORD = np.dtype("<u8")
 Fetch = Callable[[np.ndarray], np.ndarray]
 
 _BITS_PER_MARK = 1.25
+_VALUES_AT_ONCE = 1 << 17
+
+
+def _blocks(values: np.ndarray) -> list[np.ndarray]:
+    """Parts that fit a cache. All but the last fill whole words at any chunk width."""
+    return np.split(values, range(_VALUES_AT_ONCE, len(values), _VALUES_AT_ONCE))
 
 
 def best_widths(values: np.ndarray) -> list[int]:
     """The chunk widths under which the values take the least space, by dynamic programming."""
     bits = max(int(values.max(initial=0)).bit_length(), 1)
-    reaching = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, bits))]
+    longer = [[np.count_nonzero(b >> bit) for bit in range(1, bits)] for b in _blocks(values)]
+    reaching = [len(values), *np.sum(longer, axis=0)]
     best: dict[int, tuple[float, list[int]]] = {bits: (0, [])}
     for low in reversed(range(bits)):
-        best[low] = min(
-            (reaching[low] * (high - low + _BITS_PER_MARK * (high < bits)) + size, [high - low, *rest])
-            for high, (size, rest) in best.items()
-        )
+        costs = {high: reaching[low] * (high - low + _BITS_PER_MARK * (high < bits)) for high in best}
+        best[low] = min((costs[high] + size, [high - low, *rest]) for high, (size, rest) in best.items())
     return best[0][1]
 
 
@@ -53,7 +58,7 @@ def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
         wide = lane.astype(WORD)
         words[word] |= wide << shift
         words[word + 1] |= wide >> 1 >> (63 - shift)
-    return np.append(words[:width].T, WORD.type(0))
+    return words[:width].T.ravel()
 
 
 def _bitmap_and_directory(marks: np.ndarray) -> list[np.ndarray]:
@@ -71,11 +76,11 @@ def encode(values: np.ndarray, widths: list[int] | None = None) -> np.ndarray:
     header, sections = [len(widths)], []
     for level, width in enumerate(widths, start=1):
         header += [len(values), width]
-        higher = values >> width
-        sections.append(_pack(values - (higher << width), width))
+        blocks, limit = _blocks(values), (1 << width) - 1
+        sections += [*(_pack(block & limit, width) for block in blocks), np.zeros(1, WORD)]
         if level < len(widths):
-            sections += _bitmap_and_directory(higher > 0)
-        values = higher.compress(higher > 0)
+            sections += _bitmap_and_directory(values > limit)
+        values = np.concatenate([block.compress(block > limit) >> width for block in blocks])
     return np.concatenate([np.array(header, WORD), *sections])
 
 

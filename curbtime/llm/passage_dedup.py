@@ -38,7 +38,7 @@ _FINDINGS = (
     "doc_id long, first_word int, stop_word int, source_doc_id long, source_word int, "
     "similarity double, content long"
 )
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -66,24 +66,22 @@ class Passages:
         return self.words - self.shingle_words + 1
 
 
-def cartesian_nodes(values: np.ndarray, offsets: np.ndarray, min_width: int) -> np.ndarray:
+def cartesian_nodes(values: np.ndarray, stretches: np.ndarray, min_width: int) -> np.ndarray:
     """The nodes of each stretch's Cartesian tree whose subtree has `min_width` values or more.
 
-    Returns three rows: where the subtree starts, the node, and where the subtree stops. The trees
-    grow a level at a time. Equal minima form a chain to the right, which is added in one step.
+    `values` fit 32 bits, and `stretches` has a start and a stop per row. Returns per node where its
+    subtree starts, its own place, and where the subtree stops. The trees grow a level at a time,
+    and of equal minima the leftmost is the root.
     """
-    subtrees, nodes = np.stack([offsets[:-1], offsets[1:]]), [np.empty((3, 0), np.int64)]
-    while (subtrees := subtrees[:, subtrees[1] - subtrees[0] >= min_width]).size:
-        (lows, highs), sizes = subtrees, subtrees[1] - subtrees[0]
-        places, bounds = arrays.ranges(lows, sizes), arrays.offsets_of(sizes)
-        inside = values[places]
-        minima = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), sizes))
-        roots, trees = places[minima], np.searchsorted(bounds, minima, "right") - 1
-        leftmost = arrays.changes(trees)
-        level = np.stack([np.where(leftmost, lows[trees], np.roll(roots, 1) + 1), roots, highs[trees]])
-        nodes.append(level[:, level[2] - level[0] >= min_width])
-        subtrees = np.concatenate([level[:2], [roots[np.roll(leftmost, -1)] + 1, highs]], axis=1)
-    return np.concatenate(nodes, axis=1)
+    ranked = np.append(values, 0).astype(np.int64) << 32 | np.arange(len(values) + 1)
+    subtrees, nodes = stretches, [np.empty((0, 3), np.int64)]
+    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= min_width]):
+        minima = np.minimum.reduceat(ranked[: subtrees.max() + 1], subtrees.ravel())[::2]
+        level = subtrees[:, [0, 0, 1]]
+        level[:, 1] = minima & 0xFFFFFFFF
+        nodes.append(level)
+        subtrees = (level[:, [0, 1, 1, 2]] + (0, 0, 1, 0)).reshape(-1, 2)
+    return np.concatenate(nodes)
 
 
 class _Shingled:
@@ -99,23 +97,26 @@ class _Shingled:
         self.original = np.arange(len(self.shingles))
         self.original[starts] = starts[arrays.first_places(in_text)]
         self.is_echo = self.original != np.arange(len(self.shingles))
+        self.is_searched = np.zeros(len(self.shingles), bool)
+        self.is_searched[starts] = ~self.is_echo[starts]
 
     def row_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
 
 
 def _compact_windows(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    texts, windows = _Shingled(batch["text"], passages), []
-    for number in range(passages.hashes):
-        hashes = arrays.tagged(texts.shingles, number).view(np.int64)
-        lows, centers, highs = cartesian_nodes(hashes, texts.offsets, passages.span)
-        firsts = np.maximum(lows, centers - passages.span + 1)
-        windows.append([hashes[centers], centers, firsts, np.minimum(centers, highs - passages.span) + 1])
-    windows, searched = np.concatenate(windows, axis=1), arrays.offsets_of(~texts.is_echo)
-    windows = windows[:, searched[windows[3]] > searched[windows[2]]]
-    keys, *places = windows[:, np.argsort(windows[1])]
-    rows = texts.row_at(places[0])
-    return keys, batch["doc_id"].take(rows), *(place - texts.offsets[rows] for place in places)
+    """The windows under every hash function, whose trees grow together from copies of the slice."""
+    texts, tail = _Shingled(batch["text"], passages), passages.span - 1
+    functions, size = np.arange(passages.hashes)[:, None], len(texts.shingles)
+    hashes = arrays.tagged(texts.shingles, functions).view(np.int64).ravel()
+    stretches = (np.transpose(arrays.true_runs(texts.is_searched)) + (0, tail)).ravel()
+    copies = (stretches + size * functions).reshape(-1, 2)
+    lows, centers, highs = cartesian_nodes(hashes >> 32, copies, passages.span).T
+    places = centers, np.maximum(lows, centers - tail), np.minimum(centers + 1, highs - tail)
+    order = np.argsort(centers % size)
+    rows = texts.row_at(centers[order] % size)
+    origins = centers[order] // size * size + texts.offsets[rows]
+    return hashes[centers[order]], batch["doc_id"].take(rows), *(p[order] - origins for p in places)
 
 
 def _overlaps(
@@ -290,7 +291,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
         for batch in batches:
             yield from _verify(batch, passages)
 
-    checked = map_partitions(texts.join(by_doc, "doc_id", "left"), verify, _FINDINGS, _SLICE_BYTES)
+    checked = map_partitions(texts.join(by_doc, "doc_id", "left"), verify, _FINDINGS)
     findings = stored(checked, "passages")
     verified = findings.where("content IS NULL").drop("content")
     return verified.unionByName(_verbatim_repeats(findings.where("content IS NOT NULL")))

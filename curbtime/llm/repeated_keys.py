@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from curbtime.llm import arrays
 from curbtime.llm.batches import SLICE_BYTES, Columns, gathered, map_partitions
 
-_ANCHORS_AT_ONCE = 1 << 19
+_ANCHORS_AT_ONCE = 1 << 18
 
 
 def repeated_anchors(

@@ -34,6 +34,9 @@ BUCKET_SUFFIXES = 1 << 17
 _ANCHORS = "key long, doc_id long, start int, count int"
 _FRAGMENTS = f"{_ANCHORS}, bytes binary"
 _MAX_FRAGMENT_SUFFIXES = 1024
+# Every byte gets several 64-bit hashes, which stay in the cache only if slices are small.
+_HASHED_BYTES = 1 << 15
+_SUFFIXES_AT_ONCE = 40_000
 
 
 def _anchors(batch: pa.RecordBatch, min_bytes: int) -> Columns:
@@ -47,15 +50,11 @@ def _anchors(batch: pa.RecordBatch, min_bytes: int) -> Columns:
     cuts = arrays.changes(minimizers)
     borders = np.concatenate([bounds, stops])
     cuts[borders[borders < len(cuts)]] = True
-    # Suffixes of one run can equal each other only if its minimizer occurs in it twice. Such a run
-    # is cut, so that its bucket has several fragments and none of them is long.
-    starts = np.flatnonzero(cuts)
-    counts = np.diff(starts, append=len(cuts))
-    spans = counts + reach - 1
-    uses = grams[arrays.ranges(starts, spans)] == np.repeat(minimizers[starts], spans)
-    periodic = (arrays.sums_between(uses, arrays.offsets_of(spans)) > 1) & (counts > 1)
-    pieces = periodic * -((1 - counts) // _MAX_FRAGMENT_SUFFIXES)
-    cuts[np.repeat(starts + 1, pieces) + _MAX_FRAGMENT_SUFFIXES * arrays.ranges(0, pieces)] = True
+    # Suffixes of one run can equal each other only if its minimizer comes again. Such a run is cut
+    # there, so that its bucket has several fragments and none of them is long.
+    again = np.flatnonzero((grams[reach - 1 :] == minimizers) & ~cuts)
+    runs = np.searchsorted(np.flatnonzero(cuts), again)
+    cuts[again[arrays.changes(runs, again // _MAX_FRAGMENT_SUFFIXES)]] = True
 
     starts = np.flatnonzero(cuts)
     counts, rows = np.diff(starts, append=len(cuts)), np.searchsorted(bounds, starts, "right") - 1
@@ -112,7 +111,7 @@ def _sort_partition(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
         borders = np.flatnonzero(arrays.changes(batch["bucket"].to_numpy()))
         sizes = np.add.reduceat(batch["count"].to_numpy(), borders)
         borders = np.append(borders, batch.num_rows)
-        for first, stop in slice_bounds(sizes, BUCKET_SUFFIXES):
+        for first, stop in slice_bounds(sizes, _SUFFIXES_AT_ONCE):
             yield from _sort_buckets(batch[borders[first] : borders[stop]], min_bytes)
 
 
@@ -131,7 +130,7 @@ def _repeated_suffixes(fragments: DataFrame, min_bytes: int, bucket_suffixes: in
             .sortWithinPartitions("bucket", "doc_id", "start")
         )
         sort = partial(_sort_partition, min_bytes=min_bytes)
-        outcome = stored(map_partitions(buckets, sort, _FRAGMENTS), "sorted-suffixes")
+        outcome = stored(map_partitions(buckets, sort, _FRAGMENTS, 4 << 20), "sorted-suffixes")
         rounds.append(outcome.where("key IS NULL").select("doc_id", "start", "count"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, rounds)
@@ -180,7 +179,7 @@ def remove_repeated_bytes(
     texts = one_row_per_id(docs.select("doc_id", "text")).select(doc_id(), text)
 
     named = texts.where(F.col("doc_id").isNotNull())
-    anchors = repeated_anchors(named, partial(_anchors, min_bytes=min_bytes), _ANCHORS)
+    anchors = repeated_anchors(named, partial(_anchors, min_bytes=min_bytes), _ANCHORS, _HASHED_BYTES)
     wanted = F.collect_list(F.struct("key", "start", "count")).alias("anchors")
     sources = named.join(stored(anchors, "anchors").groupBy("doc_id").agg(wanted), "doc_id")
     fragments = map_slices(sources, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)

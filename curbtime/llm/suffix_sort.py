@@ -32,7 +32,7 @@ def _quicksort(order: np.ndarray, keys: np.ndarray, groups: Groups) -> Groups:
         order[arrays.ranges(*equal)] = items.compress(less == more)
         ties.append(equal.compress(equal[1] > 1, axis=1))
         items = np.concatenate([items.compress(less), items.compress(more)])
-        sides = np.block([[lows, lows + sizes - n_more], [n_less, n_more]])
+        sides = np.concatenate([lows, lows + sizes - n_more, n_less, n_more]).reshape(2, -1)
         lows, sizes = sides.compress(sides[1] > 0, axis=1)
     return tuple(np.concatenate(ties, axis=1))
 

@@ -41,7 +41,7 @@ _MAGIC = b"CURBDAC1"
 _MANIFEST = "manifest"
 _SHARDS = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _MAX_GAP_WORDS = 512
-_TOKENS_PER_READ = 1 << 16
+_TOKENS_PER_READ = 1 << 15
 _WORDS_PER_CALL = 200
 _SLICE_BYTES = 2 << 20
 

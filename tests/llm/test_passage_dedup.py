@@ -49,7 +49,7 @@ def found_words(spark, texts) -> set[tuple[int, int]]:
 @given(st.lists(st.integers(0, 6), max_size=40), st.integers(2, 8))
 @settings(deadline=None)
 def test_every_wide_stretch_lies_in_the_one_window_of_its_leftmost_minimum(values, width):
-    nodes = cartesian_nodes(np.array(values), np.array([0, len(values)]), width).T.tolist()
+    nodes = cartesian_nodes(np.array(values), np.array([[0, len(values)]]), width).tolist()
     for start in range(len(values)):
         for stop in range(start + width, len(values) + 1):
             centers = [center for low, center, high in nodes if low <= start <= center < stop <= high]
