@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
@@ -11,15 +10,24 @@ from pyspark.errors import PySparkException
 # What a failed Spark action raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-_DATA_FAULTS = re.compile(
-    r"""
-    SQLSTATE:\ 22 | USER_RAISED_EXCEPTION                               # a value that does not fit
-    | DATATYPE_MISMATCH | DATA_TYPE_MISMATCH | PARQUET_TYPE_             # a column of the wrong type
-    | COLUMN_ALREADY_EXISTS | UNABLE_TO_INFER_SCHEMA | is\ not\ a\ Parquet\ file
-    | ParquetDecodingException | TProtocolException | ZstdException      # damaged pages
-    | FAILED_TO_UNCOMPRESS | PARSING_ERROR | ZipException
-    """,
-    re.VERBOSE,
+# What Spark and Parquet say of values that do not fit, of wrong columns, and of damaged files.
+_DATA_FAULTS = (
+    "SQLSTATE: 22",
+    "USER_RAISED_EXCEPTION",
+    "DATATYPE_MISMATCH",
+    "DATA_TYPE_MISMATCH",
+    "PARQUET_TYPE_",
+    "COLUMN_ALREADY_EXISTS",
+    "UNABLE_TO_INFER_SCHEMA",
+    "is not a Parquet file",
+    "corrupted file",
+    "ParquetDecodingException",
+    "TProtocolException",
+    "FAILED_TO_UNCOMPRESS",
+    "PARSING_ERROR",
+    "ZipException",
+    "ZstdException",
+    "ZstdIOException",
 )
 
 
@@ -43,4 +51,4 @@ def is_fault_of_data(error: Exception) -> bool:
     Anything unknown counts as passing, like an interruption, a cancelled job or an outage. It is
     better to stop and try again than to set a sound file aside.
     """
-    return any(map(_DATA_FAULTS.search, _messages(error)))
+    return any(fault in message for message in _messages(error) for fault in _DATA_FAULTS)

@@ -165,7 +165,9 @@ class _Run:
         Rows that were adopted, and so came from no delivery, are not held against one.
         """
         origins = {name: part.derived_from for name, part in self.warehouse.raw.slices().items()}
-        return {name for name in files if origins.get(name) not in ("", self.folder.signature(name))}
+        return {
+            name for name in files if origins.get(name) not in ("", self.folder.signature(name))
+        }
 
     def execute(self, requests: Iterable[Request]) -> list[Result]:
         results = []
@@ -240,7 +242,8 @@ class _Run:
 
     def _stage_raw(self, loads: Sequence[Delivery]) -> Staged:
         """Write the raw rows, and hold their number against the files' own counts."""
-        spark, signatures = self.warehouse.spark, {load.source_file: load.signature for load in loads}
+        spark = self.warehouse.spark
+        signatures = {load.source_file: load.signature for load in loads}
         steps = [
             lambda: self.warehouse.raw.stage(union_rows(spark, loads), signatures),
             lambda: count_source_rows(spark, loads),

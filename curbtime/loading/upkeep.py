@@ -61,6 +61,8 @@ def reclaim_storage(warehouse: Warehouse, retention: timedelta) -> DataFrame:
     for table in (warehouse.raw, warehouse.clean):
         table.reclaim(retention)
     after = _unseen_rows(warehouse)
-    rows = [(name, count - after.get(name, 0), after.get(name, 0)) for name, count in before.items()]
+    rows = [
+        (name, count - after.get(name, 0), after.get(name, 0)) for name, count in before.items()
+    ]
     schema = "source_file string, freed_rows bigint, leftover_rows bigint"
     return local_table(warehouse.spark, rows, schema)

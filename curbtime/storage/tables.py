@@ -105,7 +105,9 @@ class Table:
         manifest = {"columns": self.spec.ddl, "contents": contents, "folders": folders}
         self._manifests.add_text(_manifest_name(version), json.dumps(manifest, indent=1))
 
-    def _scan(self, paths: Iterable[str], spec: TableSpec | None = None, **options: str) -> DataFrame:
+    def _scan(
+        self, paths: Iterable[str], spec: TableSpec | None = None, **options: str
+    ) -> DataFrame:
         spec = spec or self.spec
         reader = self.spark.read.schema(spec.ddl).options(**options)
         return reader.parquet(*map(literal_path, paths)).selectExpr(*spec.names)
@@ -183,7 +185,9 @@ class Staged:
 
     def derived_from(self, origins: Mapping[str, str]) -> Staged:
         """The same rows, noting for each key what they were computed from."""
-        slices = {key: replace(part, derived_from=origins[key]) for key, part in self.slices.items()}
+        slices = {
+            key: replace(part, derived_from=origins[key]) for key, part in self.slices.items()
+        }
         return replace(self, slices=slices)
 
 
@@ -271,7 +275,9 @@ class SlicedTable(Table):
             rows = rows.withColumn(self._identity, F.monotonically_increasing_id() + first_id)
         folder = self.data.new_child("write=")
         # Folders are named by a hash of the key, since not every text is a valid folder name.
-        hashed = rows.selectExpr(*self.spec.names, f"xxhash64({self.key}) AS slice", *self._subfolders)
+        hashed = rows.selectExpr(
+            *self.spec.names, f"xxhash64({self.key}) AS slice", *self._subfolders
+        )
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             _writer(hashed).partitionBy("slice", *self._subfolders).parquet(self.data.child(folder))
         stored = self._scan([self.data.child(folder)])
@@ -303,7 +309,9 @@ class SlicedTable(Table):
         if self.spec.primary_key and (adopted or self.spec.primary_key != self._identity):
             constraints.enforce(stored, self.spec)
         return {
-            row.slice_key: Slice(locate(row.key_hash), row.rows, adopted, row.last_id, total=row.total)
+            row.slice_key: Slice(
+                locate(row.key_hash), row.rows, adopted, row.last_id, total=row.total
+            )
             for row in census
         }
 

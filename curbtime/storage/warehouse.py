@@ -103,7 +103,7 @@ class Warehouse:
         return self.spark.sql(statement)
 
     def file_totals(self) -> DataFrame:
-        """Each stored file's rows and minutes as noted when they were committed. No trip is read."""
+        """Each stored file's rows and minutes as the manifests note them. No trip is read."""
         raw, clean, nothing = self.raw.row_counts(), self.clean.slices(), Slice("", 0)
         parts = {name: clean.get(name, nothing) for name in raw.keys() | clean.keys()}
         rows = [(name, raw.get(name, 0), p.rows, Decimal(p.total)) for name, p in parts.items()]

@@ -91,7 +91,8 @@ def unreliable_routes_job(trips: DataFrame, zones: DataFrame, path: str) -> Stre
             buckets = counts.buckets_of(arrivals)
             counts.absorb(arrivals, buckets, batch_id)
             touched = F.broadcast(arrivals.select(*ROUTE).distinct())
-            renewed = reliability_from_counts(pooled(counts.read(buckets).join(touched, ROUTE, "semi")))
+            their_counts = pooled(counts.read(buckets).join(touched, ROUTE, "semi"))
+            renewed = reliability_from_counts(their_counts)
             routes.replace(routes.read().join(touched, ROUTE, "anti").unionByName(renewed))
         report.replace(ranking())
         for table in (routes, report):

@@ -61,7 +61,9 @@ def deduplicate_job(raw: DataFrame, path: str) -> StreamJob:
             )
             state.absorb(unseen.drop("known"), days, batch_id)
 
-    arrivals = null_nans(raw.select(*TRIP_COLUMNS)).withColumn("fingerprint", F.xxhash64(*TRIP_COLUMNS))
+    arrivals = null_nans(raw.select(*TRIP_COLUMNS)).withColumn(
+        "fingerprint", F.xxhash64(*TRIP_COLUMNS)
+    )
     writer = arrivals.writeStream.foreachBatch(append_unseen)
     return StreamJob(spark, path, writer, lambda: state.read().select(*TRIP_COLUMNS))
 

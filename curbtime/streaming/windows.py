@@ -19,7 +19,9 @@ from curbtime.streaming.trips import judge_stream
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _daily_job(rows: DataFrame, path: str, time: str, total: Step, merge: Step, show: Step) -> StreamJob:
+def _daily_job(
+    rows: DataFrame, path: str, time: str, total: Step, merge: Step, show: Step
+) -> StreamJob:
     """Reduce each batch by `total`, `merge` that into the days of `time`, and `show` the table."""
     spark = rows.sparkSession
     spec = spec_of(merge(total(empty_table(spark, spec_of(rows)))))

@@ -110,12 +110,22 @@ def has_damaged_pages(folder):
 
 
 def holds_words_for_numbers(folder):
-    deliver(folder, FEBRUARY, as_delivered([trip()]).drop_columns("extra").append_column("extra", [["x"]]))
+    deliver(
+        folder,
+        FEBRUARY,
+        as_delivered([trip()]).drop_columns("extra").append_column("extra", [["x"]]),
+    )
 
 
 @pytest.mark.parametrize(
     "spoil",
-    [lacks_a_column, is_not_parquet, overflows_the_clean_table, has_damaged_pages, holds_words_for_numbers],
+    [
+        lacks_a_column,
+        is_not_parquet,
+        overflows_the_clean_table,
+        has_damaged_pages,
+        holds_words_for_numbers,
+    ],
 )
 def test_a_run_stops_at_its_first_failure_and_earlier_months_stay(warehouse, data_dir, spoil):
     spoil(data_dir)

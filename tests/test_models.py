@@ -217,7 +217,9 @@ def test_anomalies_planted_across_many_routes_are_caught_with_few_false_alarms(s
     planted = trips.withColumns(
         {
             "source_file": F.expr(f"IF({draw} < 2 AND fare_amount > 5, 'planted', 'real')"),
-            "fare_amount": F.expr(f"fare_amount * CASE {draw} WHEN 0 THEN 20 WHEN 1 THEN 0.05 ELSE 1 END"),
+            "fare_amount": F.expr(
+                f"fare_amount * CASE {draw} WHEN 0 THEN 20 WHEN 1 THEN 0.05 ELSE 1 END"
+            ),
         }
     )
     scores = AnomalyModel.fit(planted).score(planted).toPandas()

@@ -82,5 +82,6 @@ def test_a_redelivery_shuffles_no_file_that_was_not_delivered_again(spark, small
 
 
 def test_only_the_reversals_are_scanned_a_second_time(spark, small_tables, explain):
-    filters = re.findall(r"PushedFilters: (.*)", plan := explain(quality.reversed_fares(spark, small_tables)))
+    plan = explain(quality.reversed_fares(spark, small_tables))
+    filters = re.findall(r"PushedFilters: (.*)", plan)
     assert plan.count("ReadSchema") == 2 and "LessThan(total_amount,0.0)" in filters[-1]

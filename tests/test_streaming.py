@@ -120,7 +120,9 @@ def test_one_trip_reads_and_writes_only_its_own_bucket(spark, tmp_path, history,
 
     own_bucket = state_after("first", [trip(20)])
     routes = [(zone, 3) for zone in range(1, 9)] if kind == "route counts" else [(1, 2)] * 8
-    elsewhere = [trip(20, 1.0, route, MORNING + timedelta(day + 1)) for day, route in enumerate(routes)]
+    elsewhere = [
+        trip(20, 1.0, route, MORNING + timedelta(day + 1)) for day, route in enumerate(routes)
+    ]
     before = state_after("history", elsewhere)
     assert len(before - own_bucket) >= 7
     for file in before - own_bucket:
@@ -201,7 +203,10 @@ def test_a_late_arrival_merges_the_episodes_it_bridges(run_in_waves, history):
 
 def test_an_episode_runs_on_over_midnight_and_through_whole_days(run_in_waves, history):
     def late_at(*half_hours):
-        return [trip(20, pickup=datetime(2024, 3, 9, 23) + n * timedelta(minutes=30)) for n in half_hours]
+        return [
+            trip(20, pickup=datetime(2024, 3, 9, 23) + n * timedelta(minutes=30))
+            for n in half_hours
+        ]
 
     stored = run_in_waves(
         lambda raw, path: delay_episodes_job(clean_trips(raw), history, path),
@@ -277,7 +282,9 @@ def test_over_a_hundred_batches_bounded_by_bytes_are_all_recorded(spark, tmp_pat
     (tmp_path / "raw").mkdir()
     for number in range(103):
         pq.write_table(raw_arrow([trip(vendor_id=number)]), tmp_path / f"raw/{number}.parquet")
-    stream = replay(spark, str(tmp_path / "raw"), RAW_TRIPS, ["vendor_id"], tmp_path, max_batch_bytes=1)
+    stream = replay(
+        spark, str(tmp_path / "raw"), RAW_TRIPS, ["vendor_id"], tmp_path, max_batch_bytes=1
+    )
     counted = stream.observe("vendors", F.sum("vendor_id").alias("vendor"))
     job = StreamJob(spark, str(tmp_path / "job"), counted.writeStream.format("noop"), lambda: None)
     job.catch_up()

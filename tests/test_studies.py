@@ -41,8 +41,12 @@ def test_a_disrupted_day_needs_twenty_trips_and_strictly_half_as_many_again(spar
     days = {1: some(6, 20, MORNING, 1), 2: some(7, 20, MORNING, 2), 3: some(19, 19, MORNING, 3)}
     rows = [row for day in days.values() for row in day]
     for zone in days:
-        rows += some(1, 5, MORNING - timedelta(28), zone) + some(5, 5, MORNING - timedelta(29), zone)
-    zones = zones_frame(spark, {1: "A", 2: "B", 3: "C"}).drop("borough").selectExpr("*", "zone AS borough")
+        rows += some(1, 5, MORNING - timedelta(28), zone) + some(
+            5, 5, MORNING - timedelta(29), zone
+        )
+    zones = zones_frame(spark, {1: "A", 2: "B", 3: "C"}).drop("borough").selectExpr(
+        "*", "zone AS borough"
+    )
     found = network.disruption_days(judged(spark, rows), zones).where("pickup_date = '2024-01-15'")
     assert sorted(values(found, "borough", "baseline_share", "disrupted")) == [
         ("A", 0.2, False),
@@ -55,7 +59,8 @@ def test_a_trip_is_under_way_from_its_pickup_until_just_before_its_dropoff(spark
     rows = [trip(15, 5.0), trip(30, 5.0, (9, 9))]
     rows += [trip(15, 7.5, pickup=MORNING + timedelta(minutes=start)) for start in (2.49, 2.5)]
     found = network.trips_in_progress(trips_frame(spark, rows), ten_minute_medians(spark))
-    assert sorted(values(found.selectExpr("*", "round(avg_speed_mph, 2) AS mph"), "mark_ts", "in_progress", "mph", "overdue")) == [
+    rounded = found.selectExpr("*", "round(avg_speed_mph, 2) AS mph")
+    assert sorted(values(rounded, "mark_ts", "in_progress", "mph", "overdue")) == [
         ("2024-01-15 08:00:00", 2, 15.0, 0),
         ("2024-01-15 08:15:00", 3, 23.33, 1),
     ]
@@ -63,9 +68,18 @@ def test_a_trip_is_under_way_from_its_pickup_until_just_before_its_dropoff(spark
 
 def test_recent_trips_ended_at_the_pickup_or_under_an_hour_before(spark):
     def ending(minutes_before, duration, zone=1):
-        return trip(duration, 1.0, (zone, 2), MORNING - timedelta(minutes=minutes_before + duration))
-
-    rows = [trip(11), ending(0, 20), ending(59.999, 10), ending(60, 30), ending(-1, 30), ending(5, 30, 2)]
+        return trip(
+            duration, 1.0, (zone, 2), MORNING - timedelta(minutes=minutes_before + duration)
+        )
+
+    rows = [
+        trip(11),
+        ending(0, 20),
+        ending(59.999, 10),
+        ending(60, 30),
+        ending(-1, 30),
+        ending(5, 30, 2),
+    ]
     found = congestion.congestion_at_pickup(judged(spark, rows))
     columns = ["recent_trips", "recent_late_trips", "slowdown", "expected_min"]
     assert values(found.where("duration_min = 11"), *columns) == [(2, 1, 1.5, 15.0)]
@@ -132,10 +146,18 @@ def test_a_stretch_of_slow_hours_ends_at_midnight_and_the_earliest_wins(spark):
 
 
 def test_each_request_is_planned_alone(spark):
-    asked = [("2024-01", False), ("2024-01", True), ("2024-02", False), ("2024-03", True), ("2024-01 ", False)]
+    asked = [
+        ("2024-01", False),
+        ("2024-01", True),
+        ("2024-02", False),
+        ("2024-03", True),
+        ("2024-01 ", False),
+    ]
     registry = [(JANUARY, "completed", 2, MORNING, None), (MARCH, "failed", None, MORNING, None)]
     plan = loads.load_plan(
-        local_table(spark, [(n, 1, *request) for n, request in enumerate(asked)], LOAD_REQUESTS.ddl),
+        local_table(
+            spark, [(n, 1, *request) for n, request in enumerate(asked)], LOAD_REQUESTS.ddl
+        ),
         local_table(spark, registry, REGISTRY.ddl),
         local_table(spark, [(JANUARY,), (FEBRUARY,)], "source_file string"),
         raw_frame(spark, [trip(), trip(), trip(source_file=MARCH)]),

@@ -66,7 +66,9 @@ def test_a_period_reads_only_its_own_months_and_leaves_its_end_out(warehouse):
     february = warehouse.trips_between(datetime(2024, 2, 1), datetime(2024, 3, 1))
     assert february.columns == CLEAN_TRIPS.names
     assert sorted(values(february, "source_file")) == [JANUARY, FEBRUARY]
-    assert warehouse.sql("FROM clean_trips_by_month SELECT * WHERE month = '2024-02-01'").count() == 2
+    assert warehouse.sql(
+        "FROM clean_trips_by_month SELECT * WHERE month = '2024-02-01'"
+    ).count() == 2
 
 
 def test_a_reload_swaps_one_file_in_all_its_months_and_reads_no_other(warehouse, data_dir):
@@ -108,7 +110,9 @@ def test_the_lookup_is_stored_whole_and_ids_that_do_not_fit_are_reported(spark,
     assert "[40000]" in caplog.text
 
 
-def test_the_status_page_sets_registry_source_and_tables_side_by_side(spark, empty, data_dir, caplog):
+def test_the_status_page_sets_registry_source_and_tables_side_by_side(
+    spark, empty, data_dir, caplog
+):
     inherited = [("lost.parquet", "Done", 4, MORNING, None)]
     empty.registry.replace(local_table(spark, inherited, REGISTRY.ddl))
     assert "lost.parquet has the status 'Done'" in caplog.text
@@ -144,7 +148,9 @@ def test_reclaiming_frees_old_unused_rows_of_this_run_and_nothing_else(spark, wa
 
 
 def test_the_predicted_impact_is_that_of_a_real_reload(spark, empty, tmp_path):
-    stored = [trip(10 * n, source_file=name) for n, name in enumerate([JANUARY, FEBRUARY, MARCH], 1)]
+    stored = [
+        trip(10 * n, source_file=name) for n, name in enumerate([JANUARY, FEBRUARY, MARCH], 1)
+    ]
     valid, invalid = [trip(50)] * 120, [trip(7, source_file=FEBRUARY)] * 500
     deliver(tmp_path / "data", JANUARY, valid)
     deliver(tmp_path / "data", FEBRUARY, as_delivered(invalid).drop_columns("extra"))
@@ -168,7 +174,9 @@ def test_the_predicted_impact_is_that_of_a_real_reload(spark, empty, tmp_path):
     assert real == [(270, "20.000", 120 / 270)]
 
 
-def test_the_command_line_prints_every_file_and_answers_questions(spark, warehouse, data_dir, capsys):
+def test_the_command_line_prints_every_file_and_answers_questions(
+    spark, warehouse, data_dir, capsys
+):
     def printed(*command):
         assert cli.main([*command, "--warehouse", warehouse.root]) == 0
         return capsys.readouterr().out
