@@ -40,8 +40,12 @@ def best_widths(values: np.ndarray) -> list[int]:
     reaching = [len(values), *np.sum(longer, axis=0)]
     best: dict[int, tuple[float, list[int]]] = {bits: (0, [])}
     for low in reversed(range(bits)):
-        costs = {high: reaching[low] * (high - low + _BITS_PER_MARK * (high < bits)) for high in best}
-        best[low] = min((costs[high] + size, [high - low, *rest]) for high, (size, rest) in best.items())
+        costs = {
+            high: reaching[low] * (high - low + _BITS_PER_MARK * (high < bits)) for high in best
+        }
+        best[low] = min(
+            (costs[high] + size, [high - low, *rest]) for high, (size, rest) in best.items()
+        )
     return best[0][1]
 
 

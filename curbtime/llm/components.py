@@ -56,7 +56,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _contracted(links)
     while not _are_stars(links):
-        onward = links.groupBy(F.col("doc_id").alias("class_id")).agg(F.min("class_id").alias("next"))
+        onward = links.groupBy(F.col("doc_id").alias("class_id")).agg(
+            F.min("class_id").alias("next")
+        )
         joined = links.join(stored(onward, "onward-links"), "class_id", "left")
-        links = _contracted(joined.select("doc_id", F.coalesce("next", "class_id").alias("class_id")))
+        links = _contracted(
+            joined.select("doc_id", F.coalesce("next", "class_id").alias("class_id"))
+        )
     return links

@@ -18,7 +18,7 @@ import numpy as np
 from curbtime.llm import arrays
 
 # An area holds as many darts as its hash exceeds of these: a Poisson count with mean one.
-_POISSON_LIMITS = (np.cumsum([2.0**64 / math.e / math.factorial(n) for n in range(15)])).astype("u8")
+_POISSON_LIMITS = np.cumsum([2.0**64 / math.e / math.factorial(n) for n in range(15)]).astype("u8")
 
 Darts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -33,7 +33,7 @@ def _region_darts(
     rows = np.minimum(np.ceil((max_ranks - (up - 1)) / height), across).astype(np.int64)
     element = arrays.owners_of(columns * rows)
     row, column = np.divmod(arrays.ranges(0, columns * rows), columns[element])
-    areas = arrays.tagged(elements[element], (region[0] << 56 | region[1] << 48) | row << 24 | column)
+    areas = arrays.tagged(elements[element], region[0] << 56 | region[1] << 48 | row << 24 | column)
 
     thrown = np.searchsorted(_POISSON_LIMITS, areas)
     area = arrays.owners_of(thrown)
@@ -58,7 +58,9 @@ def _darts(elements: np.ndarray, weights: np.ndarray, max_ranks: np.ndarray) ->
     for weight_region, heavy in _doubling_regions(weights):
         for rank_region, places in _doubling_regions(max_ranks[heavy]):
             chosen, region = heavy[places], (weight_region, rank_region)
-            hit, *darts = _region_darts(elements[chosen], weights[chosen], max_ranks[chosen], region)
+            hit, *darts = _region_darts(
+                elements[chosen], weights[chosen], max_ranks[chosen], region
+            )
             yield chosen[hit], *darts
 
 
@@ -77,7 +79,8 @@ def signatures(
     while len(pending):
         members = arrays.ranges(offsets[pending], counts[pending])
         sets = np.repeat(pending, counts[pending])
-        for hit, ranks, darts in _darts(elements[members], weights[members], expected / totals[sets]):
+        max_ranks = expected / totals[sets]
+        for hit, ranks, darts in _darts(elements[members], weights[members], max_ranks):
             cells = sets[hit] * size + ((darts >> 32) * size >> 32).view(np.int64)
             np.minimum.at(earliest, cells, ranks)
             leading = ranks == earliest[cells]

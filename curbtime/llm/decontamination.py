@@ -128,7 +128,7 @@ class _Block:
         return (grams >> (64 - self.slot_bits)).view(np.int64)
 
     def _shared_grams(self, docs: _Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in `docs` and in the items with equal q-grams, in parts that overlap by a match."""
+        """Places in `docs` and in the items with equal q-grams, in overlapping parts."""
         grams = arrays.sliding_hash(docs.chars, self.matching.gram_chars)
         slots = self._slots(grams)
         found = np.flatnonzero(self.slot_used[slots])

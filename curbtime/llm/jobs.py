@@ -153,7 +153,8 @@ def token_stream(
     The files stay in `output`. Without it they last as long as the application.
     """
     output = output or new_workspace(spark, "tokens")
-    docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
+    docs = read_table(spark, folder, "documents")
+    tokenizer = tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
     token_files.write_tokens(docs, output, tokenizer, END_ID, by_word=True)
     return token_files.read_documents(spark, output, as_bytes=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

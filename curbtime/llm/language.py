@@ -93,9 +93,9 @@ def learn_frequencies(
 
     schema = "lang string, feature string, n long"
     words = stored(totals(map_slices(sample, count_words, schema, _SLICE_BYTES)), "word-counts")
-    grams = totals(map_slices(words, count_grams, schema, _SLICE_BYTES // 2)).where("feature != ' '")
+    grams = totals(map_slices(words, count_grams, schema, _SLICE_BYTES // 2))
     features = words.withColumn("size", F.lit(_WHOLE_WORD)).unionByName(
-        grams.withColumn("size", F.length("feature"))
+        grams.where("feature != ' '").withColumn("size", F.length("feature"))
     )
     kind = Window.partitionBy("lang", "size")
     return (

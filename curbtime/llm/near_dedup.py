@@ -59,7 +59,8 @@ def _sorted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarra
     hashes, offsets = shingles(texts, width)
     for start, stop in pairwise(offsets):
         hashes[start:stop].sort()
-    return hashes, offsets, np.flatnonzero(arrays.changes(hashes, arrays.owners_of(np.diff(offsets))))
+    is_new = arrays.changes(hashes, arrays.owners_of(np.diff(offsets)))
+    return hashes, offsets, np.flatnonzero(is_new)
 
 
 def _sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -79,7 +80,7 @@ def _sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 
 def _bag(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """Each use of a shingle as a token of its own, which turns weighted overlap into set overlap."""
+    """Each use of a shingle as a token of its own, so that weighted overlap is set overlap."""
     hashes, offsets, firsts = _sorted_shingles(batch["text"], similarity.shingle_words)
     tokens = arrays.tagged(hashes, arrays.ranges(0, np.diff(firsts, append=len(hashes))))
     return batch["doc_id"], np.diff(offsets), arrays.list_array(tokens.view(np.int64), offsets)
@@ -103,11 +104,13 @@ def _similarities(tokens: np.ndarray, sizes: np.ndarray, probes: np.ndarray) ->
 def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:
     for batch in whole_groups(batches, "tile"):
         tokens, offsets = arrays.flat_values(batch["tokens"])
-        classes, probes = batch["class_id"].to_numpy(), batch["probe"].to_numpy(zero_copy_only=False)
+        classes = batch["class_id"].to_numpy()
+        probes = batch["probe"].to_numpy(zero_copy_only=False)
         borders = [*np.flatnonzero(arrays.changes(batch["tile"].to_numpy())), batch.num_rows]
         links = []
         for start, stop in pairwise(borders):
-            bounds, members, asking = offsets[start : stop + 1], classes[start:stop], probes[start:stop]
+            members, asking = classes[start:stop], probes[start:stop]
+            bounds = offsets[start : stop + 1]
             found = _similarities(tokens[bounds[0] : bounds[-1]], np.diff(bounds), asking)
             left, right = np.nonzero(found >= threshold)
             links.append([members[asking][left], members[right]])
@@ -133,7 +136,9 @@ def _verified_links(members: DataFrame, bags: DataFrame, similarity: Similarity)
         sized.join(stored(counts.where("probing > 0"), "group-blocks"), "group")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), choices))
         .withColumn("other", F.explode(F.sequence(zero, partners - 1)))
-        .withColumn("tile", F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other")))
+        .withColumn(
+            "tile", F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other"))
+        )
         .join(bags.select("doc_id", "tokens"), "doc_id")
         .select("tile", "class_id", "probe", "tokens")
         .repartition("tile")

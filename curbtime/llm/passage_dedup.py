@@ -125,13 +125,14 @@ def _overlaps(
     """The group, first and stop of each stretch that `depth` intervals of one group cover."""
     opens, closes = groups << 33 | firsts << 1, groups << 33 | stops << 1 | 1
     events = np.sort(np.concatenate([opens, closes]))
-    begins, ends = (events[n] >> 1 for n in arrays.true_runs(np.cumsum(1 - 2 * (events & 1)) >= depth))
+    is_deep = np.cumsum(1 - 2 * (events & 1)) >= depth
+    begins, ends = (events[edges] >> 1 for edges in arrays.true_runs(is_deep))
     begins, ends = begins[ends > begins], ends[ends > begins]
     return begins >> 32, begins & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
 def _join_intervals(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[Columns]:
-    """The candidates among each document's `hits`, and without a source the mostly seen stretches."""
+    """The candidates among each document's `hits`, and the mostly seen stretches."""
     for batch in batches:
         fields = [field.to_numpy() for field in batch["hits"].flatten().flatten()]
         hits = np.stack([batch["hits"].value_parent_indices().to_numpy(), *fields])
@@ -190,7 +191,8 @@ def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarr
     times = np.concatenate([places, places, places + width, places + width])
     order = np.argsort(np.concatenate([left, right, left, right]).astype(np.int64) << 32 | times)
     gaps = np.abs(np.cumsum(np.repeat([1, -1, -1, 1], len(left))[order]))
-    unmatched = np.cumsum(np.bincount(times[order], np.diff(gaps, prepend=0)))[width - 1 : len(left)]
+    steps = np.bincount(times[order], np.diff(gaps, prepend=0))
+    unmatched = np.cumsum(steps)[width - 1 : len(left)]
     return (2 * width - unmatched) / (2 * width + unmatched)
 
 
@@ -248,7 +250,9 @@ def _shared_ends(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
     """Match the open passages by content, and join those that follow each other."""
     place = F.struct("doc_id", "first_word")
-    contents = open_passages.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    contents = open_passages.groupBy("content").agg(
+        F.min(place).alias("earliest"), F.count("*").alias("n")
+    )
     repeats = (
         open_passages.join(stored(contents.where("n > 1"), "repeated-passages"), "content")
         .where(F.col("similarity").isNull() & (place > F.col("earliest")))
@@ -256,12 +260,14 @@ def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
         .withColumn("shift", F.col("earliest.first_word") - F.col("first_word"))
     )
     pairing = ["doc_id", "source_doc_id", "shift"]
-    run = F.col("first_word") - F.row_number().over(Window.partitionBy(*pairing).orderBy("first_word"))
+    number = F.row_number().over(Window.partitionBy(*pairing).orderBy("first_word"))
     return (
-        repeats.withColumn("run", run)
+        repeats.withColumn("run", F.col("first_word") - number)
         .groupBy(*pairing, "run")
         .agg(F.min("first_word").alias("first_word"), F.max("stop_word").alias("stop_word"))
-        .withColumns({"source_word": F.col("first_word") + F.col("shift"), "similarity": F.lit(1.0)})
+        .withColumns(
+            {"source_word": F.col("first_word") + F.col("shift"), "similarity": F.lit(1.0)}
+        )
         .drop("shift", "run")
     )
 
@@ -309,12 +315,18 @@ def remove_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         firsts, stops = (origins + field.to_numpy() for field in batch["spans"].flatten().flatten())
         removed = arrays.covered(firsts, stops, len(words.starts)) > 0
         text_ends = words.text_bounds[1:] - 1
-        ends = np.minimum(np.append(words.starts[1:], len(words.data)), np.repeat(text_ends, words.counts))
+        ends = np.minimum(
+            np.append(words.starts[1:], len(words.data)), np.repeat(text_ends, words.counts)
+        )
         kept = arrays.covered(words.starts[removed], ends[removed], len(words.data)) == 0
         kept[text_ends] = False
         texts = arrays.binary_array(words.data[kept], arrays.offsets_of(kept)[words.text_bounds])
         return batch["doc_id"], texts, arrays.sums_between(removed, words.offsets)
 
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "stop_word")).alias("spans"))
+    spans = repeats.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "stop_word")).alias("spans")
+    )
     texts = ids_and_texts(one_row_per_id(docs.select("doc_id", "text")))
-    return map_slices(texts.join(spans, "doc_id", "left"), cut, "doc_id long, text string, n_removed_words long")
+    return map_slices(
+        texts.join(spans, "doc_id", "left"), cut, "doc_id long, text string, n_removed_words long"
+    )

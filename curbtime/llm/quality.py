@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from curbtime.llm import arrays
 from curbtime.llm.batches import Columns, map_slices
 from curbtime.llm.documents import ids_and_texts, whole_text
-from curbtime.llm.text import SPACE, Words, code_points, folded_words, folding_table, window_hashes
+from curbtime.llm.text import (
+    Words,
+    class_table,
+    code_points,
+    folded_words,
+    folding_table,
+    window_hashes,
+)
 from curbtime.storage.scratch import stored
 
 # A rule says of each text in a slice whether it is rejected.
@@ -101,7 +108,7 @@ def mean_word_length(least: float, most: float) -> Rule:
 
 def character_share(character_class: str, least: float = 0.0, most: float = 1.0) -> Rule:
     """Rejects texts in which a class such as `\\p{Lu}` has a share outside the limits."""
-    members = folding_table(character_class) != SPACE
+    members = class_table(character_class)
 
     def rejects(texts: pa.Array) -> np.ndarray:
         points, bounds = code_points(texts)
@@ -121,14 +128,14 @@ def duplicate_line_share(most: float) -> Rule:
     return rejects
 
 
-def blocked_words(blocked: Collection[str], least: int = 2) -> Rule:
-    """Rejects texts that use words of a lower-case list `least` times or more."""
+def blocked_words(blocked: Collection[str], least: int = 2, share: float = 0.003) -> Rule:
+    """Rejects texts in which at least `least` words, and this share, are on a lower-case list."""
     table, listed = folding_table(_LETTERS), pa.array(sorted(blocked), pa.string())
 
     def rejects(texts: pa.Array) -> np.ndarray:
         words, offsets = folded_words(texts, table)
         hits = pc.is_in(words, listed).to_numpy(zero_copy_only=False)
-        return arrays.sums_between(hits, offsets) >= least
+        return arrays.sums_between(hits, offsets) >= np.maximum(least, share * np.diff(offsets))
 
     return rejects
 
@@ -148,7 +155,7 @@ def default_rules() -> dict[str, Rule]:
 def learn_blocked_words(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS
 ) -> list[str]:
-    """Words found in a twentieth of the toxic texts, five at least, and in hardly any other.
+    """Words found in a hundredth of the toxic texts, five at least, and in hardly any other.
 
     `labels` has `doc_id` and `toxic` (0 or 1; null is no label). At most `max_rows` labelled
     documents are read, chosen by a hash of their id. Copies of a text count once.
@@ -173,7 +180,7 @@ def learn_blocked_words(
         map_slices(labelled, distinct_words, "word string, toxic boolean")
         .groupBy("word")
         .agg(*tally)
-        .where(telling & (F.col("toxic") >= max(5, total.toxic / 20)))
+        .where(telling & (F.col("toxic") >= max(5, total.toxic / 100)))
     )
     return sorted(row.word for row in counts.collect())
 

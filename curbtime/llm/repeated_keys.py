@@ -43,4 +43,5 @@ def repeated_anchors(
     ordered = texts.sortWithinPartitions("doc_id")
     anchors = map_partitions(ordered, run, f"{schema}, salt int, repeats boolean", slice_bytes)
     meets_another = F.count("*").over(Window.partitionBy("key", "salt")) > 1
-    return anchors.withColumn("repeats", F.col("repeats") | meets_another).where("repeats").select(names)
+    marked = anchors.withColumn("repeats", F.col("repeats") | meets_another)
+    return marked.where("repeats").select(names)

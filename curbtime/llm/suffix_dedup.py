@@ -179,13 +179,17 @@ def remove_repeated_bytes(
     texts = one_row_per_id(docs.select("doc_id", "text")).select(doc_id(), text)
 
     named = texts.where(F.col("doc_id").isNotNull())
-    anchors = repeated_anchors(named, partial(_anchors, min_bytes=min_bytes), _ANCHORS, _HASHED_BYTES)
+    anchors = repeated_anchors(
+        named, partial(_anchors, min_bytes=min_bytes), _ANCHORS, _HASHED_BYTES
+    )
     wanted = F.collect_list(F.struct("key", "start", "count")).alias("anchors")
     sources = named.join(stored(anchors, "anchors").groupBy("doc_id").agg(wanted), "doc_id")
     fragments = map_slices(sources, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)
 
     repeats = _repeated_suffixes(stored(fragments, "fragments"), min_bytes, bucket_suffixes)
-    by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+    by_doc = repeats.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "count")).alias("repeats")
+    )
     return map_slices(
         texts.join(by_doc, "doc_id", "left"),
         partial(_remove, min_bytes=min_bytes),

@@ -71,12 +71,22 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, arrays.offsets_of(pc.utf8_length(texts).to_numpy() + 1)
 
 
+def _every_character() -> str:
+    return np.arange(sys.maxunicode + 1, dtype=np.uint32).tobytes().decode("utf-32-le", "replace")
+
+
+def class_table(character_class: str) -> np.ndarray:
+    """For each code point, whether it is in a class of the `regex` library such as `\\p{L}`."""
+    members = np.zeros(sys.maxunicode + 1, bool)
+    for run in regex.finditer(f"[{character_class}]+", _every_character()):
+        members[run.start() : run.end()] = True
+    return members
+
+
 def folding_table(kept: str) -> np.ndarray:
     """For each code point, its lower case if it is in the character class `kept`, else a space."""
-    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    alphabet = points.tobytes().decode("utf-32-le", "replace")
-    spaced = regex.sub(f"[^{kept}]+", lambda run: " " * len(run[0]), alphabet)
-    return np.frombuffer(pc.utf8_lower(spaced).as_py().encode("utf-32-le"), np.uint32)
+    lowered = pc.utf8_lower(_every_character()).as_py().encode("utf-32-le")
+    return np.where(class_table(kept), np.frombuffer(lowered, np.uint32), SPACE)
 
 
 def folded_words(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -119,7 +119,9 @@ class _Encoder:
         if self._cache is not None:
             lists = self._cache.encode(pc.ascii_split_whitespace(texts))
         else:
-            encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+            encodings = (
+                self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist()
+            )
             lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
         ids, offsets = arrays.flat_values(lists)
         ended = np.insert(ids, offsets[1:], end_id)
@@ -144,7 +146,8 @@ def write_tokens(
     an id has no place in the order and is left out. A folder that has a manifest is refused.
     """
     spark = docs.sparkSession
-    target, definition = Folder(spark, folder).qualified_path(), Path(tokenizer_file).read_text("utf-8")
+    target = Folder(spark, folder).qualified_path()
+    definition = Path(tokenizer_file).read_text("utf-8")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, doc_ids, ids = _Encoder(definition, by_word), [], []

@@ -122,7 +122,9 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     Pages are counted per path first and every step is a sum or a join, so no task holds a host.
     """
     counted = urls.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
+        F.count("*").alias("pages"),
+        F.count("bad").alias("labelled"),
+        F.count_if("bad").alias("bad"),
     )
     paths = stored(counted, "url-paths")
     total = paths.agg(*_sums(), F.max(F.size("segments")).alias("depth")).first()

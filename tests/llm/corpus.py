@@ -26,7 +26,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING_COLUMNS = ["row", "key", "count", "lines", "kept", "class_id", "bucket", "ids", "score", "a.b"]
+CLASHING_COLUMNS = [
+    "row", "key", "count", "lines", "kept", "class_id", "bucket", "ids", "score", "a.b"
+]
 
 
 def tokenizer_path(name: str) -> str:

@@ -62,13 +62,17 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, rng, block_ch
     assert row_counts(leaks, "doc_id", "item_id", "edits") == expected
     clean = drop_contaminated(docs, benchmark(spark, enumerate(items)), block_chars=block_chars)
     assert clean.columns == docs.columns
-    assert {row.doc_id for row in clean.collect()} == {*range(len(texts))} - {e[0] for e in expected}
+    assert {row.doc_id for row in clean.collect()} == {*range(len(texts))} - {
+        e[0] for e in expected
+    }
 
 
 def test_a_leak_is_located_at_the_end_of_a_very_long_text_despite_case_and_commas(spark, rng):
     item, before = prose(rng, 30), "Größe, " + prose(rng, 200_000) + " -- "
     leak = item.upper().replace(" ", ",  ")
-    found = find_leaks(documents(spark, [(1, before + leak + "!")]), benchmark(spark, [(4, item)] * 2))
+    found = find_leaks(
+        documents(spark, [(1, before + leak + "!")]), benchmark(spark, [(4, item)] * 2)
+    )
     assert [tuple(row) for row in found.collect()] == [(1, 4, 0, len(before), len(before + leak))]
 
 
@@ -76,7 +80,9 @@ def test_rows_are_judged_alone_whatever_their_ids(spark, rng):
     item = prose(rng, 30)
     docs = documents(spark, [(None, item), (None, "fine"), (1, item), (1, item), (1, "fine")])
     items = benchmark(spark, [(None, item)])
-    assert row_counts(find_leaks(docs, items), "doc_id", "item_id") == {(None, None): 1, (1, None): 2}
+    assert row_counts(find_leaks(docs, items), "doc_id", "item_id") == {
+        (None, None): 1, (1, None): 2
+    }
     assert row_counts(drop_contaminated(docs, items), "text") == {("fine",): 2}
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 5
 
@@ -88,6 +94,11 @@ def test_settings_under_which_the_lemma_promises_nothing_are_refused():
 
 def test_the_job_finds_the_items_that_the_sample_quotes(spark, small_tables, sample_texts):
     items = pq.read_table(f"{small_tables}/benchmark.parquet").to_pylist()
-    quoted = {(key, i["item_id"]) for key, text in sample_texts.items() for i in items if i["text"] in text}
+    quoted = {
+        (key, i["item_id"])
+        for key, text in sample_texts.items()
+        for i in items
+        if i["text"] in text
+    }
     found = row_counts(jobs.benchmark_leaks(spark, small_tables), "doc_id", "item_id")
     assert quoted <= found.keys() and len(found) <= 1.1 * len(quoted)

@@ -68,6 +68,8 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_the_job_is_accurate_on_the_held_out_quarter(spark, small_tables):
     docs = jobs.read_table(spark, small_tables, "documents")
     found = jobs.language_predictions(spark, small_tables).join(docs, "doc_id")
-    shares = found.selectExpr("avg(int(held_out))", "avg(IF(held_out, int(lang = lang_pred), NULL))")
+    shares = found.selectExpr(
+        "avg(int(held_out))", "avg(IF(held_out, int(lang = lang_pred), NULL))"
+    )
     held_out, accuracy = shares.first()
     assert 0.2 < held_out < 0.3 and accuracy >= 0.99

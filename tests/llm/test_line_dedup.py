@@ -24,7 +24,9 @@ def test_winnowing_deletes_what_a_set_of_all_runs_would(spark, rng, min_lines, g
     lines = ["alpha", "beta", "gamma ", "gamma", "é", "", " \r"]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 30))) for _ in range(80)] + ODD_TEXTS * 2
     found = by_id(find_repeated_lines(documents(spark, enumerate(texts)), min_lines, gram_lines))
-    assert {key: row["text"] for key, row in found.items()} == texts_without_seen_runs(texts, min_lines)
+    assert {key: row["text"] for key, row in found.items()} == texts_without_seen_runs(
+        texts, min_lines
+    )
 
 
 def test_a_text_of_very_many_lines_takes_linear_time(spark):

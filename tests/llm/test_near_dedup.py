@@ -49,7 +49,9 @@ def test_a_signature_does_not_depend_on_the_sets_beside_it():
 
 def test_long_chains_and_large_stars_end_at_their_least_id(spark, rng):
     chain = rng.sample(range(500), 500)
-    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(n, 600) for n in range(601, 900)]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [
+        (n, 600) for n in range(601, 900)
+    ]
     found = dict(connected_components(local_table(spark, links, LINKS)).collect())
     assert found == dict.fromkeys(range(1, 500), 0) | dict.fromkeys(range(601, 900), 600)
 
@@ -70,7 +72,9 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, rng):
 
 def test_one_of_each_class_stays_and_rows_without_an_id_are_left_alone(spark, rng):
     text = prose(rng, 80)
-    docs = documents(spark, [(5, text), (5, text), (9, edited(rng, text, 1)), (None, text), (3, None)])
+    docs = documents(
+        spark, [(5, text), (5, text), (9, edited(rng, text, 1)), (None, text), (3, None)]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert row_counts(kept, "doc_id") == {(5,): 1, (None,): 1, (3,): 1}

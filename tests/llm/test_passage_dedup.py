@@ -52,7 +52,9 @@ def test_every_wide_stretch_lies_in_the_one_window_of_its_leftmost_minimum(value
     nodes = cartesian_nodes(np.array(values), np.array([[0, len(values)]]), width).tolist()
     for start in range(len(values)):
         for stop in range(start + width, len(values) + 1):
-            centers = [center for low, center, high in nodes if low <= start <= center < stop <= high]
+            centers = [
+                center for low, center, high in nodes if low <= start <= center < stop <= high
+            ]
             assert centers == [values.index(min(values[start:stop]), start)]
 
 
@@ -60,7 +62,9 @@ def test_every_wide_stretch_lies_in_the_one_window_of_its_leftmost_minimum(value
 @settings(deadline=None)
 def test_sliding_similarity_equals_counting_each_window(pairs):
     left, right = np.array(pairs, np.int32).T
-    expected = [jaccard(Counter(left[n : n + 4]), Counter(right[n : n + 4])) for n in range(len(left) - 3)]
+    expected = [
+        jaccard(Counter(left[n : n + 4]), Counter(right[n : n + 4])) for n in range(len(left) - 3)
+    ]
     assert sliding_jaccard(left, right, 4) == pytest.approx(expected)
 
 

@@ -24,7 +24,9 @@ JOBS = [
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path):
-    clean, item, footer = prose(rng, 200), prose(rng, 30), "\n".join(prose(rng, 5) for _ in range(3))
+    clean, item, footer = prose(rng, 200), prose(rng, 30), "\n".join(
+        prose(rng, 5) for _ in range(3)
+    )
     other = prose(rng, 50)
     texts = [f"{clean}\n{footer}", f"{other}\n{footer}", None, "1234 5678", footer]
     texts += [edited(rng, clean, 1), f"{prose(rng, 40)} {item}"]
@@ -47,7 +49,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     assert survivors == [{None, 0, 1, 4, 5, 6}, {None, 0, 1, 5, 6}, {None, 0, 1, 6}, {None, 0, 1}]
     assert all(row.n_chars == len(row.text) for row in docs.collect())
     encoded = by_id(encode(spark, docs, str(tmp_path)))
-    assert {key: row["text"] for key, row in encoded.items()} == {0: texts[0], 1: other, None: other}
+    assert {key: row["text"] for key, row in encoded.items()} == {
+        0: texts[0], 1: other, None: other
+    }
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

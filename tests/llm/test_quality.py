@@ -15,10 +15,14 @@ def measures_by_counting(text: str | None) -> list:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed]
+    return [
+        len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    ]
 
 
 def test_measures_equal_plain_counting(spark, rng):
@@ -67,9 +71,13 @@ def test_rules_are_ordered_by_new_rejections_per_cost_and_see_only_survivors(spa
 
     tags = ["OFTEN"] * 30 + ["SELDOM"] * 3 + [""] * 27
     docs = documents(spark, [(n, f"{prose(rng, 20)} {tag}") for n, tag in enumerate(tags)])
-    rules = {"dear": counting, "weak": containing("SELDOM", 20_000), "best": containing("OFTEN", 20_000)}
+    rules = {
+        "dear": counting, "weak": containing("SELDOM", 20_000), "best": containing("OFTEN", 20_000)
+    }
     steps = plan_cascade(docs, rules)
-    assert [(s.rule, s.rejected_share) for s in steps] == [("best", 0.5), ("weak", 0.1), ("dear", 0)]
+    assert [(s.rule, s.rejected_share) for s in steps] == [
+        ("best", 0.5), ("weak", 0.1), ("dear", 0)
+    ]
     judged, seen.value = judge_quality(docs, rules), 0
     assert row_counts(judged, "kept") == {(True,): 27, (False,): 33} and seen.value == 27
 
@@ -87,7 +95,11 @@ def test_blocked_words_are_learned_from_labels(spark, rng):
 
 def test_the_job_agrees_with_the_labels_of_the_sample(spark, small_tables):
     labels = jobs.read_table(spark, small_tables, "labels")
-    judged = jobs.quality_verdicts(spark, small_tables).where("NOT base_failed").join(labels, "doc_id")
-    kinds = judged.selectExpr("IF(quality = 0, 'junk', IF(toxic = 1, 'toxic', 'clean')) AS kind", "int(kept)")
+    judged = jobs.quality_verdicts(spark, small_tables).where("NOT base_failed").join(
+        labels, "doc_id"
+    )
+    kinds = judged.selectExpr(
+        "IF(quality = 0, 'junk', IF(toxic = 1, 'toxic', 'clean')) AS kind", "int(kept)"
+    )
     kept = dict(kinds.groupBy("kind").avg().collect())
     assert kept["clean"] >= 0.99 and kept["junk"] <= 0.05 and kept["toxic"] <= 0.25

@@ -34,12 +34,17 @@ def removals_by_a_set(texts: dict[int, str | None], size: int) -> dict[int, dict
     return results
 
 
-@given(st.lists(st.sampled_from([b"a", b"\xff", b"\0" * 9, b"ab" * 12]), max_size=25), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([b"a", b"\xff", b"\0" * 9, b"ab" * 12]), max_size=25),
+    st.integers(1, 60),
+)
 @settings(deadline=None)
 def test_suffixes_are_sorted_and_their_ties_marked(pieces, depth):
     data = b"".join(pieces) + b"a" * depth
     starts = np.arange(len(data) - depth + 1)
-    order, equal = sort_suffixes(np.frombuffer(data, np.uint8), starts, np.array([len(starts)]), depth)
+    order, equal = sort_suffixes(
+        np.frombuffer(data, np.uint8), starts, np.array([len(starts)]), depth
+    )
     prefixes = [data[start : start + depth] for start in order]
     assert sorted(order) == list(starts) and prefixes == sorted(prefixes)
     assert equal.tolist() == [False, *(left == right for left, right in pairwise(prefixes))]
@@ -52,7 +57,9 @@ def test_copies_overlaps_and_borders_equal_a_set_of_all_strings(spark, rng):
     texts += ["a" * 100, "b" * 101, "é" * 51, "xyz" * 5_000, block[:60], block[60:]]
     texts += [(prose(rng, size) + " ") * 6 for size in range(2, 25)] + [prose(rng, 60_000) + base]
     rows = dict(zip(sorted(rng.sample(range(-(2**40), 2**40), len(texts))), texts))
-    assert by_id(remove_repeated_bytes(documents(spark, rows.items()))) == removals_by_a_set(rows, 100)
+    assert by_id(
+        remove_repeated_bytes(documents(spark, rows.items()))
+    ) == removals_by_a_set(rows, 100)
 
 
 @pytest.mark.parametrize("size", [7, 24])
@@ -73,4 +80,6 @@ def test_the_job_equals_a_set_of_all_strings_on_the_sample(spark, small_tables,
     found = by_id(jobs.repeated_bytes(spark, small_tables))
     for key, row in removals_by_a_set(sample_texts, 100).items():
         digest = hashlib.sha256(row["kept"]).hexdigest()
-        assert list(found[key].values()) == [key, row["n_bytes"], row["n_removed"], len(row["spans"]), digest]
+        assert list(found[key].values()) == [
+            key, row["n_bytes"], row["n_removed"], len(row["spans"]), digest
+        ]

@@ -47,9 +47,13 @@ def test_skewed_ids_take_little_space_and_one_of_them_a_few_reads():
         codes.take([len(values)])
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(jobs.WORD_BPE_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(jobs.WORD_BPE_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_files_hold_the_ids_of_the_library_in_id_order(spark, rng, tmp_path, name, by_word):
-    every_character = " ".join(f"A{chr(n)} {chr(n)}Σ" for n in [*range(0x400), *range(0x2000, 0x2070)])
+    every_character = " ".join(
+        f"A{chr(n)} {chr(n)}Σ" for n in [*range(0x400), *range(0x2000, 0x2070)]
+    )
     texts = [*ODD_TEXTS, every_character, "a<|endoftext|>b", prose(rng, 30_000)]
     texts += [prose(rng, 80) for _ in range(60)]
     rows, folder = dict(zip(rng.sample(range(-500, 500), len(texts)), texts)), str(tmp_path / "a b")
@@ -61,8 +65,12 @@ def test_the_files_hold_the_ids_of_the_library_in_id_order(spark, rng, tmp_path,
 
     stream = [token for row in expected.values() for token in row["ids"]]
     wanted = [0, len(stream) - 1, *rng.sample(range(len(stream)), 200)]
-    positions = local_table(spark, [(n,) for n in [*wanted, -1, len(stream), None]], "position bigint")
-    assert sorted(map(tuple, tokens_at(positions, folder).collect())) == sorted((n, stream[n]) for n in wanted)
+    positions = local_table(
+        spark, [(n,) for n in [*wanted, -1, len(stream), None]], "position bigint"
+    )
+    assert sorted(map(tuple, tokens_at(positions, folder).collect())) == sorted(
+        (n, stream[n]) for n in wanted
+    )
     with pytest.raises(AnalysisException):
         write_tokens(docs, folder, tokenizer_path(name), 2)
 

@@ -14,12 +14,16 @@ from tests.llm.corpus import row_counts
 
 def pages(spark, rows):
     numbered = [(number, url, bad, "extra", "extra") for number, (url, bad) in enumerate(rows)]
-    return local_table(spark, numbered, "page_id bigint, url string, bad boolean, host string, path string")
+    return local_table(
+        spark, numbered, "page_id bigint, url string, bad boolean, host string, path string"
+    )
 
 
 def test_the_longest_rule_that_fits_a_host_or_its_parents_decides(spark):
     cases = {
-        "https://WWW.Example.com/en/1?q=/x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/1?q=/x": (
+            "www.example.com", "/en/1", "www.example.com/en/", "allow"
+        ),
         "http://a.b.example.com/en/#top": ("a.b.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -36,9 +40,13 @@ def test_the_longest_rule_that_fits_a_host_or_its_parents_decides(spark):
 
 def test_a_bad_branch_is_blocked_with_its_unlabelled_pages_and_similar_ones_merge(spark, rng):
     users = ["".join(rng.choices("ghijklmnop", k=8)) for _ in range(40)]
-    rows = [(f"http://a.org/users/{user}/offers", n % 2 == 0 or None) for n, user in enumerate(users)]
+    rows = [
+        (f"http://a.org/users/{user}/offers", n % 2 == 0 or None) for n, user in enumerate(users)
+    ]
     rows += [(f"http://a.org/users/{user}/posts", False) for user in users]
-    rows += [(f"http://b.org/{part}/{n}.html", n < 2) for part in ("news", "sport") for n in range(30)]
+    rows += [
+        (f"http://b.org/{part}/{n}.html", n < 2) for part in ("news", "sport") for n in range(30)
+    ]
     rows += [("http://c.org/only", True), ("http://d.org" + "/deep" * 50_000, None)]
     judged = filter_urls(pages(spark, rows)).cache()
     assert row_counts(judged, "host", "template", "verdict") == {
@@ -49,7 +57,9 @@ def test_a_bad_branch_is_blocked_with_its_unlabelled_pages_and_similar_ones_merg
         ("d.org", "/*" * 7, "allow"): 1,
     }
     host_purity = (1 + 10 * 25 / 121) / 11
-    assert judged.where("host = 'c.org'").first().purity == pytest.approx((1 + 10 * host_purity) / 11)
+    assert judged.where("host = 'c.org'").first().purity == pytest.approx(
+        (1 + 10 * host_purity) / 11
+    )
 
 
 def test_repeated_rows_and_null_ids_are_all_returned(spark):
