@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.llm.batches import Columns, gathered, map_partitions, whole_groups
+from curbtime.llm.joins import join_totals
 from curbtime.storage.scratch import stored
 
 LINKS = "doc_id long, class_id long"
@@ -56,11 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _contracted(links)
     while not _are_stars(links):
-        onward = links.groupBy(F.col("doc_id").alias("class_id")).agg(
-            F.min("class_id").alias("next")
-        )
-        joined = links.join(stored(onward, "onward-links"), "class_id", "left")
-        links = _contracted(
-            joined.select("doc_id", F.coalesce("next", "class_id").alias("class_id"))
-        )
+        onward = links.groupBy("doc_id").min("class_id").toDF("class_id", "next")
+        joined = join_totals(links, onward, "class_id", how="left")
+        links = _contracted(joined.selectExpr("doc_id", "coalesce(next, class_id) AS class_id"))
     return links

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.llm.documents import doc_id, one_row_per_id
+from curbtime.llm.joins import join_totals
 from curbtime.storage.scratch import stored
 
 MIN_LINES = 3
@@ -67,13 +68,13 @@ def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
         )
 
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    extended = fingerprints.join(shared, "fingerprint", "left_semi").select(
+    extended = join_totals(fingerprints, shared, "fingerprint", how="left_semi").select(
         "doc_id", F.inline(_each_window("context", min_lines, extension))
     )
     runs = stored(extended, "line-runs")
     place = F.struct("doc_id", "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"))
-    return runs.join(earliest, "run").where(place > F.col("earliest"))
+    return join_totals(runs, earliest, "run").where(place > F.col("earliest"))
 
 
 def _deletions(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:

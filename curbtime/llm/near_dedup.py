@@ -28,6 +28,7 @@ from curbtime.llm import arrays, dart_minhash
 from curbtime.llm.batches import Columns, map_partitions, map_slices, whole_groups
 from curbtime.llm.components import LINKS, connected_components, link_to_least
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
+from curbtime.llm.joins import join_totals
 from curbtime.llm.text import shingles
 from curbtime.storage.scratch import stored
 
@@ -124,29 +125,24 @@ def _verified_links(members: DataFrame, bags: DataFrame, similarity: Similarity)
     block with probes together with any block from there on.
     """
     load = F.greatest("size", F.lit(_LEAST_LOAD))
-    sized = stored(members.join(bags.select("doc_id", "size"), "doc_id"), "group-members")
-    counts = sized.groupBy("group").agg(
+    counts = members.groupBy("group").agg(
         F.ceil(F.sum(load) / similarity.block_shingles).alias("blocks"),
         F.ceil(F.sum(F.when(F.col("probe"), load)) / similarity.block_shingles).alias("probing"),
     )
-    block, zero = F.col("block"), F.lit(0).cast("long")
     choices = F.when(F.col("probe"), F.col("probing")).otherwise(F.col("blocks"))
     partners = F.when(F.col("probe"), F.col("blocks")).otherwise(F.col("probing"))
     tiles = (
-        sized.join(stored(counts.where("probing > 0"), "group-blocks"), "group")
+        join_totals(members, counts.where("probing > 0"), "group")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), choices))
-        .withColumn("other", F.explode(F.sequence(zero, partners - 1)))
-        .withColumn(
-            "tile", F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other"))
-        )
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.expr("xxhash64(group, least(block, other), greatest(block, other))"))
         .join(bags.select("doc_id", "tokens"), "doc_id")
-        .select("tile", "class_id", "probe", "tokens")
+        .select("tile", "doc_id", "class_id", "probe", "tokens")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # Which links stand for a component depends on the order, so a retry must have the same.
+        .sortWithinPartitions("tile", "doc_id")
     )
-    links = map_partitions(tiles, partial(_link_tiles, threshold=similarity.threshold), LINKS)
-    # Which links stand for a component depends on row order, so a retry must not redo only some.
-    return stored(links, "verified-links")
+    return map_partitions(tiles, partial(_link_tiles, threshold=similarity.threshold), LINKS)
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -154,7 +150,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     pivot = F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("pivot")
     shared = members.groupBy("bucket").agg(F.count("*").alias("count"), pivot).where("count > 1")
-    return members.join(stored(shared, "shared-buckets"), "bucket")
+    return join_totals(members, shared, "bucket")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -168,7 +164,7 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     largest = F.max_by("class_id", F.struct("count", -F.col("class_id"))).alias("group")
     by_class = classed.groupBy("bucket", "class_id").count()
     mixed = by_class.groupBy("bucket").agg(F.count("*").alias("classes"), largest)
-    grouped = classed.join(stored(mixed.where("classes > 1"), "mixed-buckets"), "bucket")
+    grouped = join_totals(classed, mixed.where("classes > 1"), "bucket")
     return grouped.select("group", "doc_id", "class_id").distinct()
 
 
@@ -182,18 +178,18 @@ def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> Data
     uses = docs.select("doc_id", "class_id", "size", F.explode("tokens").alias("token"))
     crossing = uses.groupBy("token").agg((F.min("class_id") < F.max("class_id")).alias("crosses"))
     shares = (
-        uses.join(stored(crossing.where("crosses"), "crossing-shingles"), "token", "left_semi")
+        join_totals(uses, crossing.where("crosses"), "token", how="left_semi")
         .groupBy("doc_id", "size")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") / F.col("size") >= threshold)
     )
     hopeful = stored(members.join(shares, "doc_id"), "hopeful-members")
-    smallest = stored(hopeful.groupBy("group").agg(F.min("size").alias("smallest")), "group-sizes")
+    smallest = hopeful.groupBy("group").agg(F.min("size").alias("smallest"))
     union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
     return (
-        hopeful.join(smallest, "group")
+        join_totals(hopeful, smallest, "group")
         .where(F.col("shared") / union >= threshold)
-        .selectExpr("group", "doc_id", "class_id", "class_id != group AS probe")
+        .selectExpr("group", "doc_id", "class_id", "size", "class_id != group AS probe")
     )
 
 
@@ -212,7 +208,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     around_pivots = members.selectExpr(
         "pivot AS group", "doc_id", "doc_id AS class_id", "doc_id = pivot AS probe"
     )
-    classes = connected_components(_verified_links(around_pivots.distinct(), bags, similarity))
+    sized = stored(around_pivots.distinct().join(bags.drop("tokens"), "doc_id"), "pivot-groups")
+    classes = connected_components(_verified_links(sized, bags, similarity))
     unsettled = stored(_unsettled(members, classes), "unsettled-members")
     rest = _verified_links(_within_reach(unsettled, bags, similarity.threshold), bags, similarity)
     merged = connected_components(rest).toDF("class_id", "merged_id")

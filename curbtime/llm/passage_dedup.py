@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from curbtime.llm import arrays
 from curbtime.llm.batches import Columns, map_partitions, map_slices
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
+from curbtime.llm.joins import join_totals
 from curbtime.llm.repeated_keys import repeated_anchors
 from curbtime.llm.text import Words, shingles
 from curbtime.storage.scratch import stored
@@ -150,9 +151,9 @@ def _candidates(texts: DataFrame, passages: Passages) -> DataFrame:
     make_windows = partial(_compact_windows, passages=passages)
     windows = stored(repeated_anchors(texts, make_windows, _WINDOWS, _SLICE_BYTES), "windows")
     place = F.struct("doc_id", "center")
-    earliest = stored(windows.groupBy("key").agg(F.min(place).alias("earliest")), "first-windows")
+    earliest = windows.groupBy("key").agg(F.min(place).alias("earliest"))
     hit = F.struct("earliest.doc_id", F.col("earliest.center") - F.col("center"), "first", "stop")
-    later = windows.join(earliest, "key").where(place > F.col("earliest"))
+    later = join_totals(windows, earliest, "key").where(place > F.col("earliest"))
     hits = later.groupBy("doc_id").agg(F.collect_list(hit).alias("hits"))
     return map_partitions(hits, partial(_join_intervals, passages=passages), _CANDIDATES)
 
@@ -254,7 +255,7 @@ def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
         F.min(place).alias("earliest"), F.count("*").alias("n")
     )
     repeats = (
-        open_passages.join(stored(contents.where("n > 1"), "repeated-passages"), "content")
+        join_totals(open_passages, contents.where("n > 1"), "content")
         .where(F.col("similarity").isNull() & (place > F.col("earliest")))
         .withColumn("source_doc_id", F.col("earliest.doc_id"))
         .withColumn("shift", F.col("earliest.first_word") - F.col("first_word"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbtime.llm.joins import join_totals
 from curbtime.storage.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -107,11 +108,10 @@ def _descend(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
     going_on = paths.where(F.col("segment").isNotNull())
     branches = going_on.groupBy(*branch).agg(*_sums(), F.max("purity").alias("purity"))
     name = F.when(_stands_out(settings), F.col("segment")).otherwise(WILDCARD)
-    named = branches.join(branches.groupBy(*parent).agg(*_sums("all_")), parent).withColumn(
-        "child", F.concat_ws("/", "template", name)
-    )
+    siblings = join_totals(branches, branches.groupBy(*parent).agg(*_sums("all_")), *parent)
+    named = siblings.withColumn("child", F.concat_ws("/", "template", name))
     children = named.groupBy("host", "child").agg(_smoothed(F.max("purity"), settings))
-    moves = named.select(*branch, "child").join(children, ["host", "child"])
+    moves = join_totals(named.select(*branch, "child"), children, "host", "child")
     moved = going_on.drop("purity").join(moves, branch).withColumn("template", F.col("child"))
     return paths.where(F.col("segment").isNull()).unionByName(moved.drop("child")).drop("segment")
 
@@ -130,7 +130,7 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     total = paths.agg(*_sums(), F.max(F.size("segments")).alias("depth")).first()
     prior = F.lit(total.bad / total.labelled if total.labelled else 0.0)
     hosts = paths.groupBy("host").agg(F.lit("").alias("template"), _smoothed(prior, settings))
-    paths = paths.join(hosts, "host")
+    paths = join_totals(paths, hosts, "host")
     for depth in range(total.depth or 0):
         paths = _descend(stored(paths, "url-templates"), depth, settings)
     return paths.select("host", "segments", "template", "purity")
