@@ -35,8 +35,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A new folder under the shared root. It is removed when the application ends."""
-    return Folder(spark, shared_root(spark)).add_temporary(f"{label}-")
+    """An unused path under the shared root. Its contents go when the application ends."""
+    return Folder(spark, shared_root(spark)).add_temporary(f"{label}-") + "/work"
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is read by column, and the planner knows its real size.
     """
     spark = rows.sparkSession
-    path = f"{new_workspace(spark, label)}/rows"
+    path = new_workspace(spark, label)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
