@@ -18,7 +18,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,7 @@ from curbtime.llm import arrays
 from curbtime.llm.batches import Columns, map_partitions, slice_bounds
 from curbtime.llm.documents import doc_id, ids_and_texts
 from curbtime.llm.word_cache import WordCache
-
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from curbtime.llm.word_split import SPLIT_PATTERN, splitter
 
 # A row knows the token after it, so pairs need no window. When a pair is contracted, its left row
 # goes, its right row becomes the new token, and the row before it learns of its new neighbour.
@@ -209,14 +206,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added or recognised. A null or empty text has no ids. Null and repeated
     ids are passed through.
     """
+    split = splitter(vocabulary.pattern)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        split = regex.compile(vocabulary.pattern).findall
         with closing(_Coder(vocabulary)) as coder:
             cache = WordCache(coder.encode_words)
             for batch in batches:
-                words = [split(text, concurrent=False) for text in batch["text"].to_pylist()]
-                yield batch["doc_id"], cache.encode(pa.array(words, pa.list_(pa.string())))
+                yield batch["doc_id"], cache.encode(split(batch["text"]))
 
     return map_partitions(ids_and_texts(docs), run, "doc_id long, ids array<int>", _SLICE_BYTES)
 

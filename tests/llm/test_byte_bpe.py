@@ -4,17 +4,22 @@ import base64
 import hashlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from curbtime.llm import jobs
-from curbtime.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from curbtime.llm.byte_bpe import Vocabulary, decode, encode
+from curbtime.llm.word_split import SPLIT_PATTERN, splitter
 from curbtime.session import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, row_counts, tokenizer_path
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +36,15 @@ def assert_round_trip(spark, texts, ranks):
         assert found[number]["decoded"] == (text or "").encode()
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+|\s"])
+def test_texts_are_split_into_the_matches_of_the_pattern(rng, pattern):
+    pieces = [*"'' stmdSé7½.\n\t\x1c\xa0🙂 ", "re", "ve", "ll", "l"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(50_000)]
+    assert splitter(pattern)(pa.array(texts)).to_pylist() == [
+        regex.findall(pattern, t) for t in texts
+    ]
+
+
 def test_odd_texts_and_very_long_words_encode_as_the_library_does(spark, rng, ranks):
     every_character = " a".join(map(chr, [*range(0x800), *range(0x2000, 0x2070), 0x3000, 0xFEFF]))
     long_words = ["a" * 50_001, "x" + "ab" * 3_000, "=" * 999, " " * 700 + "z", "東京" * 900]
