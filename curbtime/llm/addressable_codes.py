@@ -132,14 +132,18 @@ class Codes:
         places = np.asarray(positions, np.int64)
         if (np.diff(places, prepend=0, append=self._size - 1) < 0).any() and len(places):
             raise IndexError(f"Positions must ascend from 0 to at most {self._size - 1}")
-        return self._values_from(0, places)
+        return self._values_from(0, places, adjacent=(np.diff(places) == 1).all())
 
-    def _values_from(self, depth: int, places: np.ndarray) -> np.ndarray:
+    def _values_from(self, depth: int, places: np.ndarray, adjacent: bool) -> np.ndarray:
+        """Adjacent values are adjacent on the next level too, so they need only one rank."""
         level = self._levels[depth]
         values = self._chunks(level, places)
         if depth + 1 < len(self._levels):
             words = self._fetch(level.bitmap + (places >> 6))
             marked = np.flatnonzero(words >> (places & 63).view(WORD) & 1 == 1)
-            ranks = self._ranks(level, places[marked], words[marked])
-            values[marked] |= self._values_from(depth + 1, ranks) << level.width
+            if adjacent:
+                ranks = self._ranks(level, places[:1], words[:1]) + np.arange(len(marked))
+            else:
+                ranks = self._ranks(level, places[marked], words[marked])
+            values[marked] |= self._values_from(depth + 1, ranks, adjacent) << level.width
         return values

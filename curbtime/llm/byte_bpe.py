@@ -210,9 +210,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with closing(_Coder(vocabulary)) as coder:
-            cache = WordCache(coder.encode_words)
+            cache = WordCache()
             for batch in batches:
-                yield batch["doc_id"], cache.encode(split(batch["text"]))
+                yield batch["doc_id"], cache.encode(split(batch["text"]), coder.encode_words)
 
     return map_partitions(ids_and_texts(docs), run, "doc_id long, ids array<int>", _SLICE_BYTES)
 

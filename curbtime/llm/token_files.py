@@ -15,34 +15,31 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from curbtime.llm import addressable_codes, arrays
 from curbtime.llm.addressable_codes import WORD, Codes
 from curbtime.llm.batches import Columns, map_partitions, slice_bounds
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
-from curbtime.llm.word_cache import WordCache
+from curbtime.llm.tokenizing import TextEncoder, WordEncoder
 from curbtime.storage.folders import Folder, literal_path
 
 SHARD_TOKENS = 1 << 22
-TASK_TEXT_BYTES = 64 << 20
+TASK_TEXT_BYTES = 192 << 20
 
 _MAGIC = b"CURBDAC1"
 _MANIFEST = "manifest"
 _SHARDS = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _MAX_GAP_WORDS = 512
 _TOKENS_PER_READ = 1 << 15
-_WORDS_PER_CALL = 200
 _SLICE_BYTES = 2 << 20
 
 
@@ -66,6 +63,8 @@ class Shard:
 
     def _fetch(self, indexes: np.ndarray) -> np.ndarray:
         """Read only the stretches of the file in which wanted words lie close together."""
+        if len(indexes) and indexes[-1] - indexes[0] < len(indexes):
+            return self._read(indexes[0], indexes[-1] - indexes[0] + 1).take(indexes - indexes[0])
         runs = np.split(indexes, np.flatnonzero(np.diff(indexes) > _MAX_GAP_WORDS) + 1)
         parts = [self._read(run[0], run[-1] - run[0] + 1)[run - run[0]] for run in runs if len(run)]
         return np.concatenate([np.empty(0, WORD), *parts])
@@ -97,35 +96,9 @@ def _write_shard(folder: str, doc_ids: list[pa.Array], ids: list[pa.Array]) -> C
     return [name], documents[:1], documents[-1:], [len(documents)], [len(tokens)]
 
 
-class _Encoder:
-    """Calls the tokenizer on whole texts, or on each distinct word of them."""
-
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if by_word else None
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return arrays.list_array(flat, arrays.offsets_of(np.concatenate(counts)))
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        if self._cache is not None:
-            lists = self._cache.encode(pc.ascii_split_whitespace(texts))
-        else:
-            encodings = (
-                self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist()
-            )
-            lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        ids, offsets = arrays.flat_values(lists)
-        ended = np.insert(ids, offsets[1:], end_id)
-        return arrays.list_array(ended, offsets + np.arange(len(offsets)))
+def _ended(lists: pa.Array, end_id: int) -> pa.Array:
+    ids, offsets = arrays.flat_values(lists)
+    return arrays.list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
 
 def write_tokens(
@@ -139,7 +112,7 @@ def write_tokens(
     """Tokenize every whole text, append `end_id`, and write all ids in ascending `doc_id` order.
 
     `tokenizer_file` is a JSON file of the tokenizers library, needed only where the job is
-    submitted. Set `by_word` if the tokenizer drops white space and looks no further than a word:
+    submitted. Set `by_word` if the tokenizer splits at white space and drops it:
     each distinct word is then tokenized once per task, which is several times faster.
 
     A null or empty text is just the end id. Rows that share an id are one document. A row without
@@ -150,10 +123,10 @@ def write_tokens(
     definition = Path(tokenizer_file).read_text("utf-8")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder, doc_ids, ids = _Encoder(definition, by_word), [], []
+        encoder, doc_ids, ids = (WordEncoder if by_word else TextEncoder)(definition), [], []
         for batch in batches:
             doc_ids.append(pa.array(batch["doc_id"].to_numpy().copy()))
-            ids.append(encoder.encode(batch["text"], end_id))
+            ids.append(_ended(encoder.encode(batch["text"]), end_id))
             if sum(len(some.values) for some in ids) >= shard_tokens:
                 yield _write_shard(target, doc_ids, ids)
                 doc_ids, ids = [], []

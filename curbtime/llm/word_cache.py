@@ -3,48 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from curbtime.llm import arrays
 
-_MAX_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 110
+# Gives a list of ids for each of some distinct words.
+EncodeWords = Callable[[pa.Array], pa.Array]
+
+_MAX_BYTES = 96 << 20
+_SLOT_MASK = np.uint64((1 << 28) - 1)
+
+
+class _Lists:
+    """Lists of numbers, end to end in buffers that grow in place."""
+
+    def __init__(self, dtype: type) -> None:
+        self._dtype, self._values, self._offsets = np.dtype(dtype), bytearray(), bytearray(8)
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (offsets[1:] + len(self._values) // self._dtype.itemsize).tobytes()
+        self._values += values.astype(self._dtype).tobytes()
+
+    def take(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.frombuffer(self._offsets, np.int64)
+        sizes = offsets[slots + 1] - offsets[slots]
+        values = np.frombuffer(self._values, self._dtype)[arrays.ranges(offsets[slots], sizes)]
+        return values, arrays.offsets_of(sizes)
 
 
 class WordCache:
-    """Remembers the ids that `encode` gives to words. When it is full, it starts afresh."""
+    """Remembers the ids of words, found by hash and then compared. When full, it starts afresh."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = _MAX_BYTES) -> None:
-        self._encode, self._max_bytes = encode, max_bytes
+    def __init__(self, max_bytes: int = _MAX_BYTES) -> None:
+        self._max_bytes = max_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._bytes = 0
+        self._words, self._ids = _Lists(np.uint8), _Lists(np.int32)
+        # In ascending order, the upper bits of each word's hash above its slot in those lists.
+        self._index = np.empty(0, np.uint64)
 
-    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        if self._bytes > self._max_bytes:
+    def _look_up(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each word, or -1."""
+        if not len(self._index):
+            return np.full(len(words), -1)
+        order, slots = np.argsort(hashes), np.empty(len(words), np.int64)
+        entries = self._index.take(self._index.searchsorted(hashes[order]), mode="clip")
+        slots[order] = entries & _SLOT_MASK
+        same = pc.equal(arrays.binary_array(*self._words.take(slots)), words.cast(pa.binary()))
+        return np.where(same.to_numpy(zero_copy_only=False), slots, -1)
+
+    def _ids_of(self, distinct: pa.Array, encode_words: EncodeWords) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(slots < 0)
-        if len(new):
-            slots[new] = len(self._ids) + np.arange(len(new))
-            self._slots.update(zip(words[new], slots[new].tolist()))
-            new_words = distinct.take(new)
-            new_ids = self._encode(new_words)
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-            self._bytes += new_words.nbytes + new_ids.nbytes + _BYTES_PER_ENTRY * len(new)
-        return slots
-
-    def encode(self, words_by_text: pa.Array) -> pa.Array:
+        data, bounds = arrays.flat_bytes(pc.binary_join_element_wise(distinct, "", " "))
+        hashes = arrays.hash_spans(data, bounds[:-1], bounds[1:]) & ~_SLOT_MASK
+        slots = self._look_up(distinct, hashes)
+        if len(new := np.flatnonzero(slots < 0)):
+            slots[new], words = len(self._index) + np.arange(len(new)), distinct.take(new)
+            self._words.extend(*arrays.flat_bytes(words))
+            self._ids.extend(*arrays.flat_values(encode_words(words)))
+            entries = np.sort(hashes[new] | slots[new].view(np.uint64))
+            self._index = np.insert(self._index, self._index.searchsorted(entries), entries)
+        return arrays.list_array(*self._ids.take(slots))
+
+    def encode(self, words_by_text: pa.Array, encode_words: EncodeWords) -> pa.Array:
         """For each list of words, the ids of all its words in one list."""
         uses = words_by_text.flatten().dictionary_encode()
-        slots = self._slots_of(uses.dictionary)
-        ids, word_offsets = arrays.flat_values(self._ids.take(slots).take(uses.indices))
+        used_ids = self._ids_of(uses.dictionary, encode_words).take(uses.indices)
+        ids, word_offsets = arrays.flat_values(used_ids)
         text_offsets = arrays.offsets_of(words_by_text.value_lengths().to_numpy())
         return arrays.list_array(ids, word_offsets[text_offsets])

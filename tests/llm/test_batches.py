@@ -1,14 +1,20 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbtime.llm import arrays
 from curbtime.llm.batches import slices, whole_groups
 from curbtime.llm.documents import one_row_per_id
+from curbtime.llm.joins import join_totals
 from curbtime.llm.text import Words
+from curbtime.llm.word_cache import WordCache
+from curbtime.session import default_settings
 from tests.llm.corpus import documents, row_counts, words_of
 
 
@@ -44,3 +50,34 @@ def test_rows_that_share_an_id_become_one_and_rows_without_stay(spark):
     unique = one_row_per_id(docs)
     assert unique.columns == docs.columns
     assert row_counts(unique, "doc_id", "text") == {(1, "b"): 1, (2, None): 1, (None, "c"): 2}
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_when_they_meet_their_totals(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "hash(id)"
+    )
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, small_limits):
+        joined = join_totals(rows, rows.groupBy("key").count(), "key")
+        sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()", "*").collect())
+    assert sizes.total() == 30_000 and max(sizes.values()) <= 30_000 / 8
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10_000])
+def test_a_word_is_encoded_once_unless_the_cache_is_full(max_bytes):
+    cache, encoded = WordCache(max_bytes), []
+
+    def spell(words):
+        encoded.extend(words.to_pylist())
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    for texts in ([[]], [["ab", "", "é"], [], ["ab"]], [["c", "é", "ab", ""]]):
+        ids = cache.encode(pa.array(texts, pa.list_(pa.string())), spell).to_pylist()
+        assert ids == [list("".join(words).encode()) for words in texts]
+    assert len(encoded) == (4 if max_bytes else 7)

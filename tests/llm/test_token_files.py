@@ -52,7 +52,7 @@ def test_skewed_ids_take_little_space_and_one_of_them_a_few_reads():
 )
 def test_the_files_hold_the_ids_of_the_library_in_id_order(spark, rng, tmp_path, name, by_word):
     every_character = " ".join(
-        f"A{chr(n)} {chr(n)}Σ" for n in [*range(0x400), *range(0x2000, 0x2070)]
+        f"A{chr(n)}. {chr(n)}Σ {chr(n)}" for n in [*range(0x400), *range(0x2000, 0x2070)]
     )
     texts = [*ODD_TEXTS, every_character, "a<|endoftext|>b", prose(rng, 30_000)]
     texts += [prose(rng, 80) for _ in range(60)]
