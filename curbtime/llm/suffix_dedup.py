@@ -107,7 +107,15 @@ def _sort_buckets(batch: pa.RecordBatch, min_bytes: int) -> Iterator[Columns]:
 
 
 def _sort_partition(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
+    """Sort a partition's buckets. Of equal fragments in one, only the earliest need be sorted."""
     for batch in whole_groups(batches, "bucket"):
+        kinds = batch["bytes"].dictionary_encode().indices.to_numpy()
+        buckets = np.cumsum(arrays.changes(batch["bucket"].to_numpy()))
+        is_copy = arrays.first_places(buckets << 32 | kinds) != np.arange(batch.num_rows)
+        copies = batch.select(["doc_id", "start", "count"]).filter(is_copy)
+        yield pa.nulls(len(copies)), *copies.columns, pa.nulls(len(copies))
+
+        batch = batch.filter(~is_copy)
         borders = np.flatnonzero(arrays.changes(batch["bucket"].to_numpy()))
         sizes = np.add.reduceat(batch["count"].to_numpy(), borders)
         borders = np.append(borders, batch.num_rows)
@@ -115,12 +123,17 @@ def _sort_partition(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
             yield from _sort_buckets(batch[borders[first] : borders[stop]], min_bytes)
 
 
-def _repeated_suffixes(fragments: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
-    """The runs of suffixes whose first bytes also start at an earlier place."""
+def _repeated_suffixes(
+    anchors: DataFrame, fragments: DataFrame, min_bytes: int, bucket_suffixes: int
+) -> DataFrame:
+    """The runs of suffixes whose first bytes also start at an earlier place.
+
+    `anchors` are the `fragments` without their bytes, from which the buckets are sized.
+    """
     rounds = []
     while True:
         parts = F.ceil(F.sum("count") / bucket_suffixes).alias("parts")
-        crowded = stored(fragments.groupBy("key").agg(parts).where("parts > 1"), "crowded-buckets")
+        crowded = stored(anchors.groupBy("key").agg(parts).where("parts > 1"), "crowded-buckets")
         salt = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
         buckets = (
             fragments.join(crowded, "key", "left")
@@ -134,7 +147,7 @@ def _repeated_suffixes(fragments: DataFrame, min_bytes: int, bucket_suffixes: in
         rounds.append(outcome.where("key IS NULL").select("doc_id", "start", "count"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, rounds)
-        fragments = outcome.where("key IS NOT NULL")
+        anchors = fragments = outcome.where("key IS NOT NULL")
 
 
 def _remove(batch: pa.RecordBatch, min_bytes: int) -> Columns:
@@ -179,14 +192,13 @@ def remove_repeated_bytes(
     texts = one_row_per_id(docs.select("doc_id", "text")).select(doc_id(), text)
 
     named = texts.where(F.col("doc_id").isNotNull())
-    anchors = repeated_anchors(
-        named, partial(_anchors, min_bytes=min_bytes), _ANCHORS, _HASHED_BYTES
-    )
+    anchors_of = partial(_anchors, min_bytes=min_bytes)
+    anchors = stored(repeated_anchors(named, anchors_of, _ANCHORS, _HASHED_BYTES), "anchors")
     wanted = F.collect_list(F.struct("key", "start", "count")).alias("anchors")
-    sources = named.join(stored(anchors, "anchors").groupBy("doc_id").agg(wanted), "doc_id")
+    sources = named.join(anchors.groupBy("doc_id").agg(wanted), "doc_id")
     fragments = map_slices(sources, partial(_fragments, min_bytes=min_bytes), _FRAGMENTS)
 
-    repeats = _repeated_suffixes(stored(fragments, "fragments"), min_bytes, bucket_suffixes)
+    repeats = _repeated_suffixes(anchors, fragments, min_bytes, bucket_suffixes)
     by_doc = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count")).alias("repeats")
     )
