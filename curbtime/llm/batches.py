@@ -38,8 +38,18 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*cuts.tolist(), len(sizes)])
 
 
+def _keep_freed_memory() -> None:
+    """Have the allocator reuse one slice's working arrays for the next, not fault them in anew.
+
+    The GNU C library holds on to freed memory up to twice the largest block that it has seen
+    freed, counting blocks under 32 MB. This one is never touched, so it costs nothing.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `slice_bytes`. A row is never divided."""
+    _keep_freed_memory()
     for batch in batches:
         for start, stop in slice_bounds(_row_bytes(batch), slice_bytes):
             yield batch.slice(start, stop - start)
@@ -71,6 +81,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(pending)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -78,12 +92,12 @@ def map_partitions(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Give `function` the slices of each partition. It yields columns in the order of `schema`."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(slices(batches, slice_bytes)):
             if len(columns[0]):
-                yield pa.record_batch(list(columns), schema=arrow_schema)
+                yield pa.record_batch(list(columns), schema=fields)
 
     return rows.mapInArrow(run, schema)
 

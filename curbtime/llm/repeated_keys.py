@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbtime.llm import arrays
-from curbtime.llm.batches import SLICE_BYTES, Columns, gathered, map_partitions
+from curbtime.llm.batches import Columns, arrow_schema, gathered, map_partitions, whole_groups
 
-_ANCHORS_AT_ONCE = 1 << 18
+_ANCHORS_AT_ONCE = 1 << 17
+# Keys are dealt into lanes, each of which gets the anchors of about this much text.
+_TEXT_BYTES_PER_LANE = 2 << 20
+
+
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key occurs again, and whether it has occurred before."""
+    firsts = arrays.first_places(keys)
+    return np.bincount(firsts)[firsts] > 1, firsts != np.arange(len(keys))
 
 
 def repeated_anchors(
-    texts: DataFrame,
-    anchors_of: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int
 ) -> DataFrame:
-    """The rows that `anchors_of` makes of the texts, less those whose `key` no other row has.
+    """The rows that `anchors_of` makes of ids and texts, less those whose `key` no other row has.
 
     Most keys are unique, so counting and joining back would shuffle nearly every row twice.
     Instead a task counts its own rows first. Only the first row of a key has to meet those of other
-    tasks; the rest are known to repeat and are salted, so a frequent key fills no partition.
+    tasks; the rest are known to repeat and are salted, so a frequent key fills no lane. Anchors
+    are a few numbers each, so those that go to the same lane travel packed in one row.
     """
-    names = StructType.fromDDL(schema).names
+    fields = arrow_schema(schema)
+    record = np.dtype([*((f.name, f.type.to_pandas_dtype()) for f in fields), ("repeats", bool)])
+    text_bytes = texts.agg(F.sum(F.octet_length(texts.columns[1]))).first()[0]
+    lane_count = math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_LANE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        made = (pa.record_batch(list(anchors_of(batch)), names=names) for batch in batches)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        made = (pa.record_batch(list(anchors_of(batch)), names=fields.names) for batch in batches)
         for anchors in gathered(made, _ANCHORS_AT_ONCE):
-            order = np.argsort(anchors["key"].to_numpy())
-            first = arrays.changes(anchors["key"].to_numpy()[order])
-            salts, repeats = np.empty(len(order), np.int32), np.empty(len(order), bool)
-            salts[order], repeats[order] = ~first * (order + 1), ~(first & np.roll(first, -1))
-            yield *anchors.columns, salts, repeats
+            keys = anchors["key"].to_numpy().view(np.uint64)
+            repeats, follows = _repeats(keys)
+            records = np.rec.fromarrays([*anchors.columns, repeats], dtype=record)
+            lanes = arrays.tagged(keys, follows * np.arange(len(keys))) % lane_count
+            order = np.argsort(lanes << 32 | np.arange(len(keys), dtype=np.uint64))
+            starts = np.flatnonzero(arrays.changes(lanes[order]))
+            packed = np.frombuffer(records.take(order), np.uint8)
+            offsets = np.append(starts, len(keys)) * record.itemsize
+            yield lanes[order[starts]].view(np.int64), arrays.binary_array(packed, offsets)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for lanes in whole_groups(batches, "lane"):
+            records = arrays.flat_bytes(lanes["records"])[0].view(record)
+            repeated = records.compress(records["repeats"] | _repeats(records["key"].copy())[0])
+            yield [repeated[name].copy() for name in fields.names]
 
-    # In a fixed order, a task that runs again gives every row the salt that it had before.
+    # In a fixed order, a task that runs again sends every row to the lane that it had before.
     ordered = texts.sortWithinPartitions("doc_id")
-    anchors = map_partitions(ordered, run, f"{schema}, salt int, repeats boolean", slice_bytes)
-    meets_another = F.count("*").over(Window.partitionBy("key", "salt")) > 1
-    marked = anchors.withColumn("repeats", F.col("repeats") | meets_another)
-    return marked.where("repeats").select(names)
+    dealt = map_partitions(ordered, deal, "lane long, records binary", slice_bytes)
+    return map_partitions(dealt.repartition("lane").sortWithinPartitions("lane"), sift, schema)
