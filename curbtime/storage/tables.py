@@ -23,6 +23,7 @@ _WRITE_SETTINGS = {
     # Many small folders cost by their number, so even few rows are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -110,7 +111,10 @@ class Table:
     ) -> DataFrame:
         spec = spec or self.spec
         reader = self.spark.read.schema(spec.ddl).options(**options)
-        return reader.parquet(*map(literal_path, paths)).selectExpr(*spec.names)
+        # Spark would start a task for every folder, which costs far more than listing it.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+            return reader.parquet(*map(literal_path, paths)).selectExpr(*spec.names)
 
     def unused_folders(self, for_at_least: timedelta = timedelta(0)) -> list[str]:
         """The folders in `data` that hold replaced rows or abandoned writes, by relative path.

@@ -141,6 +141,18 @@ def test_small_parts_are_merged_and_large_ones_left_alone(spark, tmp_path):
     assert len(set(state.read().inputFiles()) ^ large) == 2
 
 
+def test_many_buckets_are_listed_by_no_more_tasks_than_there_are_cores(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    rows = spark.range(context.defaultParallelism + 40)
+    state = BucketedState(spark, tmp_path, TableSpec({"id": "bigint"}), "id")
+    state.absorb(rows, state.buckets_of(rows), 0)
+    earlier = set(tracker.getJobIdsForGroup())
+    stored = state.read()
+    assert stored.count() == rows.count()
+    listing = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier))
+    assert tracker.getStageInfo(listing.stageIds[0]).numTasks <= context.defaultParallelism
+
+
 @pytest.mark.parametrize(
     "job, report",
     [(hourly_profile_job, reports.hourly_profile), (monthly_trend_job, reports.monthly_trend)],
