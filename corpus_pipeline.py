@@ -2,7 +2,7 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works
 on all that the stage before it kept. All but the last return the columns of `documents`, extra
-ones included. The operators' docstrings say what becomes of nulls and repeated rows.
+ones included, whatever their names. Texts are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -16,30 +16,46 @@ from curbtime.storage.scratch import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the `lang` labels."""
+    """Drop the documents that are in none of the languages learned from the `lang` labels.
+
+    Each row is judged by its text alone, and goes if that is null or has no letter. If the labels
+    teach no language at all, there is nothing to judge by and every row stays.
+    """
     model = language.LanguageModel.of(language.learn_frequencies(docs))
-    return language.keep_identified(docs, model)
+    return language.keep_identified(docs, model) if len(model.languages) else docs
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop what that empties, and bring `n_chars` up to date."""
+    """Delete repeated runs of lines, drop what that empties, and bring `n_chars` up to date.
+
+    Null and blank texts stay, as do rows without an id. Rows that share an id become one.
+    """
     kept = line_dedup.drop_repeated_lines(docs)
     sized = [field for field in docs.schema if field.name == "n_chars"]
     return kept.withColumns({field.name: F.length("text").cast(field.dataType) for field in sized})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Null and blank texts stay, as do rows without an id. Rows that share an id become one.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the `benchmark` table."""
+    """Drop the documents that hold a passage of the `benchmark` table.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document its token `ids`, their number, and the `text` that they decode to."""
+    """Per row its token `ids`, their number, and the `text` that they decode to.
+
+    A null or empty text has no ids and decodes to the empty text.
+    """
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_BPE_FILE))
     return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
