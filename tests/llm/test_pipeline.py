@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from curbtime.llm import jobs
-from tests.llm.corpus import CLASHING_COLUMNS, by_id, edited, prose
+from tests.llm.corpus import CLASHING_COLUMNS, by_id, documents, edited, prose, row_counts
 
 JOBS = [
     jobs.near_duplicate_classes,
@@ -54,6 +56,34 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [1, 1, 4, None]),
+        ("line_dedup", [1, 2, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 1, 2, 3, 4, None]),
+        ("byte_bpe", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_gives_odd_rows_their_stated_result(spark, rng, small_tables, name, expected):
+    short = prose(rng, 60)
+    texts = {1: short, 2: None, 3: "", 4: prose(rng, 60_000), None: short}
+    docs = documents(spark, [*texts.items(), (1, short)]).selectExpr(
+        "*", "if(doc_id = 1, 'xx', NULL) AS lang", "bigint(NULL) AS n_chars"
+    )
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
+    found = Counter((row.doc_id, row.text or "") for row in result.collect())
+    assert found == Counter((key, texts[key] or "") for key in expected)
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, rng, small_tables):
+    rows = [(1, prose(rng, 30)), (2, None)]
+    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_tables)
+    assert row_counts(kept, "doc_id", "text") == Counter(rows)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, small_tables, tmp_path, job):
     for name in ("documents", "labels", "benchmark", "pages"):
