@@ -141,7 +141,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three or more lines that the corpus had before."""
+    """Every document without the lines and runs of lines that the corpus had before."""
     return line_dedup.find_repeated_lines(read_table(spark, folder, "documents"))
 
 

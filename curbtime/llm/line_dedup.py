@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive lines and keeps the
 least hash of each window of hashes. Two equal runs that span a window pick the same one, so
-joining on those fingerprints misses no repeat, and only their positions are shuffled.
+joining on those fingerprints misses no repeat, and only their positions are shuffled. Runs too
+short to span a window are their own fingerprints.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from curbtime.llm.documents import doc_id, one_row_per_id
 from curbtime.llm.joins import join_totals
 from curbtime.storage.scratch import stored
 
-MIN_LINES = 3
+WINDOW_LINES = 3
 GRAM_LINES = 2
+# A run shorter than a window is no coincidence if it has this many characters or occurrences.
+TELLING_CHARS = 20
+TELLING_COUNT = 3
 
 
 def _each_window(values: str, width: int, result: Callable[[Column, Column], Column]) -> Column:
@@ -26,14 +30,23 @@ def _each_window(values: str, width: int, result: Callable[[Column, Column], Col
     return F.transform(firsts, lambda _, index: result(F.slice(values, index + 1, width), index))
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """One row per window minimum, with the lines around it that a match can be extended over."""
-    reach = min_lines - gram_lines
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Per document the number, hash and length of its `lines` that are not blank."""
 
     def numbered(line: Column, number: Column) -> Column:
-        entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        entry = F.struct(
+            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+        )
         return F.when(line.rlike(r"\S"), entry)
 
+    lines = F.array_compact(F.transform(F.split("text", "\n"), numbered))
+    return docs.where(F.col("doc_id").isNotNull()).select(doc_id(), lines.alias("lines"))
+
+
+def _fingerprints(hashed: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+    """One row per window minimum, with the lines around it that a match can be extended over."""
+    reach = min_lines - gram_lines
+
     def leftmost_minimum(window: Column, index: Column) -> Column:
         return index + F.array_position(window, F.array_min(window)).cast("int") - 1
 
@@ -42,22 +55,17 @@ def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame
         context = F.slice("lines", first + 1, place + min_lines - first)
         return F.struct(F.get("grams", place).alias("fingerprint"), context.alias("context"))
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), numbered))
     grams = _each_window("lines", gram_lines, lambda gram, _: F.xxhash64(gram["hash"]))
     minima = F.array_distinct(_each_window("grams", reach + 1, leftmost_minimum))
-    return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(doc_id(), lines.alias("lines"))
-        .withColumn("grams", grams)
-        .select("doc_id", F.inline(F.transform(minima, with_context)))
+    return hashed.withColumn("grams", grams).select(
+        "doc_id", F.inline(F.transform(minima, with_context))
     )
 
 
-def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
-    """Every run of `min_lines` lines that also starts earlier. Longer repeats are their unions.
+def _window_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
+    """Every run of `min_lines` lines that may occur twice. Longer repeats are their unions.
 
-    A shared fingerprint is extended to the left and right in every way that makes up a run. Each
-    extension then meets only the earliest one that equals it, however many documents hold it.
+    A shared fingerprint is extended to the left and right in every way that makes up a run.
     """
 
     def extension(run: Column, _: Column) -> Column:
@@ -68,24 +76,59 @@ def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
         )
 
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    extended = join_totals(fingerprints, shared, "fingerprint", how="left_semi").select(
-        "doc_id", F.inline(_each_window("context", min_lines, extension))
+    return join_totals(fingerprints, shared, "fingerprint", how="left_semi").select(
+        "doc_id",
+        F.inline(_each_window("context", min_lines, extension)),
+        F.lit(True).alias("telling"),
     )
-    runs = stored(extended, "line-runs")
+
+
+def _short_runs(hashed: DataFrame) -> DataFrame:
+    """Every run shorter than a window that occurs twice, and whether its repeat is `telling`."""
+
+    def described(run: Column, _: Column) -> Column:
+        chars = F.aggregate(run["chars"], F.lit(0), lambda total, more: total + more)
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            F.array_min(run["number"]).alias("first_line"),
+            F.array_max(run["number"]).alias("last_line"),
+            ((chars >= TELLING_CHARS) | (F.size(run) == F.size("lines"))).alias("telling"),
+        )
+
+    by_width = (_each_window("lines", width, described) for width in range(1, WINDOW_LINES))
+    runs = hashed.select("doc_id", F.inline(F.concat(*by_width)))
+    shared = runs.groupBy("fingerprint").count().where("count > 1")
+    return join_totals(runs, shared, "fingerprint").select(
+        "doc_id",
+        F.array("fingerprint").alias("run"),
+        "first_line",
+        "last_line",
+        (F.col("telling") | (F.col("count") >= TELLING_COUNT)).alias("telling"),
+    )
+
+
+def _later_runs(docs: DataFrame, min_lines: int | None, gram_lines: int) -> DataFrame:
+    """The runs to delete. Each meets only the earliest that equals it, however many there are."""
+    window = WINDOW_LINES if min_lines is None else min_lines
+    if not 1 <= gram_lines <= window:
+        raise ValueError("gram_lines must be between 1 and min_lines")
+    hashed = stored(_hashed_lines(docs), "line-hashes")
+    fingerprints = stored(_fingerprints(hashed, window, gram_lines), "line-fingerprints")
+    runs = _window_runs(fingerprints, window)
+    if min_lines is None:
+        runs = runs.unionByName(_short_runs(hashed))
+    runs = stored(runs, "line-runs")
     place = F.struct("doc_id", "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"))
-    return join_totals(runs, earliest, "run").where(place > F.col("earliest"))
+    return join_totals(runs.where("telling"), earliest, "run").where(place > F.col("earliest"))
 
 
-def _deletions(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _deletions(docs: DataFrame, min_lines: int | None, gram_lines: int) -> DataFrame:
     """Each document as `row`, beside its `kept` text, `removed_lines` and `source_doc_ids`."""
-    if not 1 <= gram_lines <= min_lines:
-        raise ValueError("gram_lines must be between 1 and min_lines")
     docs = one_row_per_id(docs)
-    fingerprints = stored(_fingerprints(docs, min_lines, gram_lines), "line-fingerprints")
     numbers = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
     removed = (
-        _later_runs(fingerprints, min_lines)
+        _later_runs(docs, min_lines, gram_lines)
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.array_distinct(numbers)).alias("removed_lines"),
@@ -104,9 +147,13 @@ def _deletions(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
 
 
 def find_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame, min_lines: int | None = None, gram_lines: int = GRAM_LINES
 ) -> DataFrame:
-    """Delete every line in a run of `min_lines` lines that also starts earlier in the corpus.
+    """Delete every run of one or more lines that also starts earlier in the corpus.
+
+    Only a coincidence stays: a run of one or two lines that has under `TELLING_CHARS` characters,
+    occurs under `TELLING_COUNT` times and is not its whole document. If `min_lines` is given,
+    exactly the runs of that many lines or more go instead.
 
     Earlier means in a document with a smaller id, or further up in the same one. Runs are judged
     on the input and may overlap. Lines end at `\\n` and compare exactly. Blank lines neither count
@@ -128,7 +175,7 @@ def find_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame, min_lines: int | None = None, gram_lines: int = GRAM_LINES
 ) -> DataFrame:
     """`docs` with the texts that `find_repeated_lines` leaves, less the documents that it empties.
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from curbtime.llm.line_dedup import drop_repeated_lines, find_repeated_lines
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, row_counts, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, row_counts, words_of
 
 
 def texts_without_seen_runs(texts: list[str | None], size: int) -> dict[int, str | None]:
@@ -45,3 +45,24 @@ def test_emptied_documents_go_and_all_columns_stay(spark):
     assert kept.columns == docs.columns
     expected = [(1, run), (3, "x"), (None, run), (4, None), (5, "")]
     assert row_counts(kept, "doc_id", "text") == dict.fromkeys(expected, 1)
+
+
+def test_repeats_of_one_or_two_lines_go_unless_they_are_coincidences(spark, rng):
+    paragraph, pair = prose(rng, 60), "first half\n\nsecond half"
+    texts_and_kept = [
+        (f"a\n{paragraph}\nb", f"a\n{paragraph}\nb"),
+        (f"c\n{paragraph}\nd", "c\nd"),
+        ("Hi.", "Hi."),
+        ("Hi.", ""),
+        (pair, pair),
+        (f"e\n{pair}\nf", "e\nf"),
+        ("Menu\ng\nYes.", "Menu\ng\nYes."),
+        ("Menu\nh\nYes.", "h\nYes."),
+        ("i\nMenu", "i"),
+    ]
+    texts, kept = zip(*texts_and_kept)
+    docs = documents(spark, enumerate(texts))
+    found = by_id(find_repeated_lines(docs))
+    assert {key: row["text"] for key, row in found.items()} == dict(enumerate(kept))
+    assert (found[1]["removed_lines"], found[1]["source_doc_ids"]) == ([1], [0])
+    assert by_id(drop_repeated_lines(docs)).keys() == found.keys() - {3}
