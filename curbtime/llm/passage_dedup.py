@@ -11,13 +11,15 @@ passage matter (Feng and Deng, 2021; Peng, Wang and Deng, 2023).
 3. Candidates are verified against the source's shingles by exact Jaccard similarity.
 4. A passage whose windows were nearly all seen before, but led to sources that hold only pieces
    of it, is matched with the other such passages by content. So no verbatim repeat is lost.
+5. Every passage that is still unverified is searched in all earlier windows of each of its
+   min-hashes, at every shift. So one shared min-hash is enough to find a near repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbtime.llm import arrays
-from curbtime.llm.batches import Columns, map_partitions, map_slices
+from curbtime.llm.bag_search import BagSearch
+from curbtime.llm.batches import Columns, map_partitions, map_slices, whole_groups
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
 from curbtime.llm.joins import join_totals
 from curbtime.llm.repeated_keys import repeated_anchors
@@ -39,7 +42,16 @@ _FINDINGS = (
     "doc_id long, first_word int, stop_word int, source_doc_id long, source_word int, "
     "similarity double, content long"
 )
+_TILES = "tile long, doc_id long, first int, shingles binary, is_open binary"
+_MATCHES = (
+    "doc_id long, passage int, first_word int, stop_word int, source_doc_id long, shift int, "
+    "similarity double"
+)
 _SLICE_BYTES = 1 << 16
+# The windows of a min-hash are dealt into blocks of about this many, and every two blocks meet.
+_BLOCK_WINDOWS = 1 << 13
+# Windows with their shingles outweigh the texts, so the min-hashes take turns on the disk.
+_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -48,7 +60,8 @@ class Passages:
 
     A passage is `words` consecutive words, compared as the bag of its lower-cased shingles of
     `shingle_words`. It repeats an earlier one if their Jaccard similarity reaches `threshold`.
-    The pair is examined if `min_collisions` of `hashes` min-hashes lead from one to the other.
+    The pair is examined if it shares any of `hashes` min-hashes. A source in which
+    `min_collisions` of them were first seen is tried before all others.
     """
 
     words: int = 50
@@ -147,9 +160,7 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], passages: Passages) -> It
         yield batch["doc_id"].take(seen), pa.nulls(len(seen)), pa.nulls(len(seen)), *found
 
 
-def _candidates(texts: DataFrame, passages: Passages) -> DataFrame:
-    make_windows = partial(_compact_windows, passages=passages)
-    windows = stored(repeated_anchors(texts, make_windows, _WINDOWS, _SLICE_BYTES), "windows")
+def _candidates(windows: DataFrame, passages: Passages) -> DataFrame:
     place = F.struct("doc_id", "center")
     earliest = windows.groupBy("key").agg(F.min(place).alias("earliest"))
     hit = F.struct("earliest.doc_id", F.col("earliest.center") - F.col("center"), "first", "stop")
@@ -202,10 +213,12 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
 
     A stretch is trimmed to the shingles that it shares with its source. A verified passage stays
     open if that could cut it, and has a `similarity` only if it was reported whole all the same.
+    Rows with neither source nor content are the runs of passage starts that were verified: with
+    `similarity` 1 those that equal their source, and without one all of them.
     """
     texts, tail = _Shingled(batch["text"], passages), passages.span - 1
     settled, mostly_seen = texts.is_echo.copy(), np.zeros(len(texts.shingles), bool)
-    reported = np.zeros(len(texts.shingles))
+    reported, best = np.zeros((2, len(texts.shingles)))
     candidates, found = batch["candidates"].flatten(), []
     theirs, bounds = arrays.flat_values(candidates.field("shingles"))
     fields = (candidates.field(name).to_pylist() for name in ("source", "shift", "first", "stop"))
@@ -219,6 +232,7 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
         other = theirs[bounds[number] : bounds[number + 1]]
         similarity, same = sliding_jaccard(own, other, passages.span), own == other
         verified = similarity >= passages.threshold
+        best[low:high] = np.maximum(best[low:high], similarity)
         settled[low:high] |= verified & same[:-tail] & same[tail:]
         for begin, end in zip(*arrays.true_runs(verified)):
             left, right = begin + _shared_ends(own[begin : end + tail], other[begin : end + tail])
@@ -235,6 +249,12 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     words = begins - origins, ends - origins + passages.words - 1
     yield ids, *words, ids, texts.original[begins] - origins, np.ones(len(ids)), pa.nulls(len(ids))
 
+    for reached, level in ((best >= passages.threshold, None), (best == 1, 1.0)):
+        begins, ends = arrays.true_runs(reached)
+        rows, unknown = texts.row_at(begins), pa.nulls(len(begins))
+        starts = begins - texts.offsets[rows], ends - texts.offsets[rows]
+        yield batch["doc_id"].take(rows), *starts, unknown, unknown, [level] * len(rows), unknown
+
     rest = np.flatnonzero(mostly_seen & ~settled)
     rows, unknown = texts.row_at(rest), pa.nulls(len(rest))
     words = rest - texts.offsets[rows], rest - texts.offsets[rows] + passages.words
@@ -249,26 +269,136 @@ def _shared_ends(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
-    """Match the open passages by content, and join those that follow each other."""
+    """Match the open passages by content."""
     place = F.struct("doc_id", "first_word")
     contents = open_passages.groupBy("content").agg(
         F.min(place).alias("earliest"), F.count("*").alias("n")
     )
-    repeats = (
+    return (
         join_totals(open_passages, contents.where("n > 1"), "content")
         .where(F.col("similarity").isNull() & (place > F.col("earliest")))
         .withColumn("source_doc_id", F.col("earliest.doc_id"))
         .withColumn("shift", F.col("earliest.first_word") - F.col("first_word"))
+        .withColumns({"passage": F.col("first_word"), "similarity": F.lit(1.0)})
+        .drop("content", "source_word", "earliest", "n")
+    )
+
+
+def _unsettled_windows(windows: DataFrame, verified: DataFrame) -> DataFrame:
+    """The windows of the min-hashes that an unverified passage shares with an earlier window.
+
+    A window whose passages all equal earlier ones is left out, since those stand for it.
+    """
+    runs = verified.withColumnRenamed("doc_id", "holder")
+    within = F.expr("doc_id = holder AND first_word <= first AND stop <= stop_word")
+    marked = stored(
+        windows.join(runs.where("similarity = 1"), within, "left_anti")
+        .join(runs.where("similarity IS NULL"), within, "left")
+        .select("key", "doc_id", "first", "stop", F.col("holder").isNull().alias("is_open")),
+        "distinct-windows",
+    )
+    is_open, doc = F.col("is_open"), F.col("doc_id")
+    follows = F.min(F.when(~is_open, doc)) <= F.max(F.when(is_open, doc))
+    keys = marked.groupBy("key").agg(
+        F.ceil(F.count("*") / _BLOCK_WINDOWS).alias("blocks"),
+        ((F.count_if(is_open) > 1) | follows).alias("wanted"),
+    )
+    return join_totals(marked, keys.where("wanted"), "key")
+
+
+def _deal_windows(batch: pa.RecordBatch, passages: Passages) -> Columns:
+    """Each window with its shingles and its open passages, once for each of its pairs of blocks."""
+    hashes, offsets = shingles(batch["text"], passages.shingle_words)
+    origins = offsets[batch["verified"].value_parent_indices().to_numpy()]
+    runs = (origins + field.to_numpy() for field in batch["verified"].flatten().flatten())
+    is_open = arrays.covered(*runs, len(hashes)) == 0
+
+    fields = [field.to_numpy() for field in batch["windows"].flatten().flatten()]
+    rows = batch["windows"].value_parent_indices().to_numpy()
+    rows, keys, firsts, stops, blocks = (np.repeat(part, fields[-1]) for part in (rows, *fields))
+    ids = batch["doc_id"].to_numpy()[rows]
+    own = arrays.tagged(ids.view(np.uint64), firsts).view(np.int64) % blocks
+    other = arrays.ranges(0, fields[-1])
+    pairs = np.minimum(own, other) * blocks + np.maximum(own, other)
+
+    starts, counts = offsets[rows] + firsts, stops - firsts
+    sizes = counts + passages.span - 1
+    held = hashes.astype(np.int32)[arrays.ranges(starts, sizes)]
+    flags = is_open[arrays.ranges(starts, counts)]
+    return (
+        arrays.tagged(keys.view(np.uint64), pairs).view(np.int64),
+        ids,
+        firsts,
+        arrays.binary_array(held.view(np.uint8), arrays.offsets_of(sizes) * held.itemsize),
+        arrays.binary_array(flags.view(np.uint8), arrays.offsets_of(counts)),
+    )
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "tile"):
+        tiles, ids, firsts = (batch[name].to_numpy() for name in ("tile", "doc_id", "first"))
+        data, bounds = arrays.flat_bytes(batch["shingles"])
+        search = BagSearch(
+            data.view(np.int32), bounds // 4, tiles, ids, firsts, passages.span, passages.threshold
+        )
+        flags, bounds = arrays.flat_bytes(batch["is_open"])
+        starts = arrays.ranges(search.offsets[:-1], np.diff(bounds))
+        found = list(search.matches(starts[flags.view(bool)]))
+        if found:
+            own, other, similarity, left, right = map(np.concatenate, zip(*found))
+            first = search.position(own)
+            words = first + left, first + right + passages.shingle_words
+            source = ids[search.window_of[other]], search.position(other) - first
+            yield ids[search.window_of[own]], first, *words, *source, similarity
+
+
+def _near_repeats(
+    texts: DataFrame, windows: DataFrame, verified: DataFrame, passages: Passages
+) -> DataFrame:
+    """Search the passages outside the `verified` runs in the windows of their min-hashes."""
+    window = F.struct("key", "first", "stop", "blocks")
+    turn = F.pmod("key", F.lit(_TURNS)).alias("turn")
+    by_doc = _unsettled_windows(windows, verified).groupBy("doc_id", turn)
+    wanted = stored(by_doc.agg(F.collect_list(window).alias("windows")), "unsettled-windows")
+    runs = verified.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "stop_word")).alias("verified")
+    )
+    docs = texts.join(wanted.hint("merge"), "doc_id").join(runs, "doc_id", "left")
+    deal, search = (partial(step, passages=passages) for step in (_deal_windows, _search_tiles))
+
+    def matches(number: int) -> DataFrame:
+        dealt = map_slices(docs.where(F.col("turn") == number), deal, _TILES)
+        tiles = dealt.repartition("tile").sortWithinPartitions("tile", "doc_id", "first")
+        return stored(map_partitions(tiles, search, _MATCHES), "near-passages")
+
+    return reduce(DataFrame.union, map(matches, range(_TURNS)))
+
+
+def _outside(matches: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The matches whose words are not all in one of `stretches` already."""
+    known = stretches.select("doc_id", "first_word", "stop_word").toDF("holder", "low", "high")
+    within = F.expr("doc_id = holder AND low <= first_word AND stop_word <= high")
+    return matches.join(known, within, "left_anti")
+
+
+def _stretches(matches: DataFrame) -> DataFrame:
+    """Keep each passage's best match, and join the passages that follow each other in a source."""
+    choice = Window.partitionBy("doc_id", "passage").orderBy(
+        F.desc("similarity"), "source_doc_id", "shift"
     )
     pairing = ["doc_id", "source_doc_id", "shift"]
-    number = F.row_number().over(Window.partitionBy(*pairing).orderBy("first_word"))
+    number = F.row_number().over(Window.partitionBy(*pairing).orderBy("passage"))
     return (
-        repeats.withColumn("run", F.col("first_word") - number)
+        matches.withColumn("choice", F.row_number().over(choice))
+        .where("choice = 1")
+        .withColumn("run", F.col("passage") - number)
         .groupBy(*pairing, "run")
-        .agg(F.min("first_word").alias("first_word"), F.max("stop_word").alias("stop_word"))
-        .withColumns(
-            {"source_word": F.col("first_word") + F.col("shift"), "similarity": F.lit(1.0)}
+        .agg(
+            F.min("first_word").alias("first_word"),
+            F.max("stop_word").alias("stop_word"),
+            F.max("similarity").alias("similarity"),
         )
+        .withColumn("source_word", F.col("first_word") + F.col("shift"))
         .drop("shift", "run")
     )
 
@@ -279,14 +409,17 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     Earlier means in a document with a smaller id, or further up in the same one. Returns `doc_id`,
     the zero-based `first_word` and exclusive `stop_word`, `source_doc_id`, the `source_word` that
     corresponds to the first word, and the best `similarity` in the stretch. Stretches may overlap.
-    Every verbatim repeat is found. A near one must not overlap its source, and is found if enough
-    of its min-hashes were first seen there. Words are separated by ASCII white space.
+    Every verbatim repeat is found. A near one must not overlap its source, and is found if the two
+    share any min-hash, which by default fails for about two in a million pairs at the threshold.
+    Words are separated by ASCII white space.
 
     Null texts, texts shorter than a passage and rows without an id have no passages. Rows that
     share an id are one document.
     """
     texts = ids_and_texts(one_row_per_id(docs.select("doc_id", "text"))).dropna()
-    candidates = stored(_candidates(texts, passages), "passage-candidates")
+    make_windows = partial(_compact_windows, passages=passages)
+    windows = stored(repeated_anchors(texts, make_windows, _WINDOWS, _SLICE_BYTES), "windows")
+    candidates = stored(_candidates(windows, passages), "passage-candidates")
     candidate = F.struct("source", "shift", "first", "stop", "shingles")
     by_doc = (
         stored(_with_source_shingles(candidates, texts, passages), "passage-sources")
@@ -300,8 +433,11 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
     checked = map_partitions(texts.join(by_doc, "doc_id", "left"), verify, _FINDINGS)
     findings = stored(checked, "passages")
-    verified = findings.where("content IS NULL").drop("content")
-    return verified.unionByName(_verbatim_repeats(findings.where("content IS NOT NULL")))
+    verified = findings.where("content IS NULL AND source_doc_id IS NULL")
+    sourced = findings.where("source_doc_id IS NOT NULL").drop("content")
+    near = _outside(_near_repeats(texts, windows, verified, passages), sourced)
+    matches = near.unionByName(_verbatim_repeats(findings.where("content IS NOT NULL")))
+    return sourced.unionByName(_stretches(matches))
 
 
 def remove_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbtime.llm import passage_dedup
 from curbtime.llm.passage_dedup import (
     cartesian_nodes,
     find_repeated_passages,
@@ -92,6 +93,24 @@ def test_a_verbatim_repeat_is_found_although_earlier_texts_hold_all_its_pieces(s
     assert found_words(spark, texts) == {(94, word) for word in range(60, 120)}
 
 
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_near_repeats_are_found_although_earlier_texts_hold_all_their_pieces(
+    spark, rng, monkeypatch, small_blocks
+):
+    if small_blocks:
+        monkeypatch.setattr(passage_dedup, "_BLOCK_WINDOWS", 8)
+    texts, expected = [], set()
+    for replacement in (["changed"], [], None):
+        words = random_words(rng, 60)
+        pieces = [words[start : start + 30] for start in range(31)] * 3
+        middle = ["inserted", words[30]] if replacement is None else replacement
+        copy = words[:30] + middle + words[31:]
+        texts += [f"{prose(rng, 60)} {' '.join(part)} {prose(rng, 60)}" for part in pieces]
+        texts += [f"{prose(rng, 60)} {' '.join(part)} {prose(rng, 60)}" for part in (words, copy)]
+        expected |= {(len(texts) - 1, 60 + word) for word in range(len(copy))}
+    assert found_words(spark, texts) == expected
+
+
 def test_frequent_periodic_and_distant_repeats_are_all_found(spark, rng):
     passage, cycle = prose(rng, 55), prose(rng, 7) + " "
     texts = [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for _ in range(300)]
