@@ -27,7 +27,8 @@ from curbtime.storage.scratch import stored
 
 BLOCK_CHARS = 1_000_000
 
-_HITS_AT_ONCE = 1 << 17
+# A hit is counted once for each of the passages that hold it, some seventy by default.
+_HITS_AT_ONCE = 1 << 14
 _LEAKS = "doc_id long, item_id long, edits int, start long, stop long"
 
 
@@ -35,14 +36,13 @@ _LEAKS = "doc_id long, item_id long, edits int, start long, stop long"
 class Matching:
     """What counts as a leak.
 
-    An item is cut into passages of `passage_chars` characters, one starting every `stride`
-    characters and one ending with the item. A shorter item is one passage, and an item under
-    `min_chars` is too little to prove anything. A passage leaks if a document holds it with at
-    most `edit_rate` edits per character. `gram_chars` changes the work but not the result.
+    Any `passage_chars` consecutive characters of an item are a passage. A shorter item is one
+    passage, and an item under `min_chars` is too little to prove anything. A passage leaks if a
+    document holds it with at most `edit_rate` edits per character. `gram_chars` changes the work
+    but not the result.
     """
 
     passage_chars: int = 80
-    stride: int = 8
     min_chars: int = 30
     edit_rate: float = 0.05
     gram_chars: int = 11
@@ -109,12 +109,11 @@ class _Block:
         sizes = self.items.stops - self.items.starts
         usable = sizes >= matching.min_chars
         passage_sizes = np.minimum(sizes, matching.passage_chars)
-        counts = usable * (-((passage_sizes - sizes) // matching.stride) + 1)
+        counts = usable * (sizes - passage_sizes + 1)
         self.item_needs = matching.shared_grams(passage_sizes)
         self.item_of = arrays.owners_of(counts)
         self.sizes = passage_sizes[self.item_of]
-        evenly = self.items.starts[self.item_of] + matching.stride * arrays.ranges(0, counts)
-        self.starts = np.minimum(evenly, self.items.stops[self.item_of] - self.sizes)
+        self.starts = arrays.ranges(self.items.starts, counts)
 
         places = arrays.ranges(self.items.starts, usable * (sizes - matching.gram_chars + 1))
         grams = arrays.sliding_hash(self.items.chars, matching.gram_chars)[places]

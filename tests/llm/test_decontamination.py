@@ -33,7 +33,7 @@ def leaks_by_full_alignment(texts, items):
     found = {}
     for item_id, item in enumerate(map(folded, items)):
         size = min(len(item), 80)
-        starts = {*range(0, len(item) - size, 8), len(item) - size}
+        starts = range(len(item) - size + 1)
         for doc_id, text in enumerate(map(folded, texts)):
             edits = min(fewest_edits(item[start : start + size], text) for start in starts)
             if size >= 30 and edits <= size // 20:
@@ -67,6 +67,18 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, rng, block_ch
     }
 
 
+def test_a_passage_with_all_its_edits_is_found_wherever_it_starts_in_the_item(spark, rng):
+    item = prose(rng, 60).replace(" ", "")[:120]
+    # Deliberately corrupted excerpts, made up for the test.
+    texts = [
+        "".join("0" if n in typos else char for n, char in enumerate(item[start : start + 80]))
+        for typos in ({10, 30, 50, 70}, {10, 30, 40, 50, 70})
+        for start in range(41)
+    ]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert row_counts(leaks, "doc_id", "edits") == {(start, 4): 1 for start in range(41)}
+
+
 def test_a_leak_is_located_at_the_end_of_a_very_long_text_despite_case_and_commas(spark, rng):
     item, before = prose(rng, 30), "Größe, " + prose(rng, 200_000) + " -- "
     leak = item.upper().replace(" ", ",  ")
