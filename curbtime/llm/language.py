@@ -26,6 +26,7 @@ DOCS_PER_LANGUAGE = 5_000
 MAX_FEATURES = 1_000_000
 LONGEST_GRAM = 5
 MIN_SCORE = 0.5
+MIN_FAMILIARITY = 0.5
 
 _WORD_CHARACTERS = r"\p{L}\p{M}"
 _WHOLE_WORD = 0
@@ -106,6 +107,23 @@ def learn_frequencies(
     )
 
 
+def _among(features: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.is_in(features, known).to_numpy(zero_copy_only=False)
+
+
+def _means(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount(owners, values, count) / np.maximum(np.bincount(owners, minlength=count), 1)
+
+
+def _usual_share(words: pa.Array, size: int) -> float:
+    """The mean share of a word's n-grams that occur again among the distinct `words`."""
+    if not size:
+        return 0.0
+    grams, owners = _character_grams(words, size)
+    kinds = grams.dictionary_encode().indices.to_numpy()
+    return _means(np.bincount(kinds)[kinds] > 1, owners, len(words)).mean()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per size, the features that any language knows and their log frequency in each language."""
@@ -113,6 +131,7 @@ class LanguageModel:
     languages: pa.Array
     levels: dict[int, tuple[pa.Array, np.ndarray]]
     folding: np.ndarray
+    usual_shares: np.ndarray
 
     @classmethod
     def of(cls, frequencies: DataFrame) -> LanguageModel:
@@ -127,7 +146,10 @@ class LanguageModel:
             language = pc.index_in(level["lang"], languages).to_numpy()
             weights[language, known.indices.to_numpy()] = level["log_frequency"].to_numpy()
             levels[size] = known.dictionary, weights
-        return cls(languages, levels, folding_table(_WORD_CHARACTERS))
+        words = rows.filter(pc.field("size") == _WHOLE_WORD)
+        by_language = (words.filter(pc.field("lang") == name)["feature"] for name in languages)
+        usual = [_usual_share(own.combine_chunks(), max(levels)) for own in by_language]
+        return cls(languages, levels, folding_table(_WORD_CHARACTERS), np.array(usual))
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score in each language, and whether anything in the word is known."""
@@ -151,10 +173,38 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language of each text, and its score."""
+        return self._predict(texts, *self._words(texts))
+
+    def judge(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Like `predict`, and how familiar each text's words are; 1 is usual for new words.
+
+        A known word counts in full, any other by the share of its longest n-grams that are known.
+        If the language's own words share no such n-grams, nothing is unfamiliar in it.
+        """
+        distinct, offsets = self._words(texts)
+        best, score = self._predict(texts, distinct, offsets)
         if not len(self.languages):
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return best, score, np.ones(len(texts))
+        words, size = distinct.dictionary, max(self.levels)
+        shares = _among(words, self.levels[_WHOLE_WORD][0]).astype(float)
+        new = np.flatnonzero(shares == 0)
+        if size and len(new):
+            grams, owners = _character_grams(words.take(new), size)
+            shares[new] = _means(_among(grams, self.levels[size][0]), owners, len(new))
+        found = arrays.sums_between(shares[distinct.indices.to_numpy()], offsets)
+        language = pc.index_in(best, self.languages).fill_null(0).to_numpy()
+        usual = self.usual_shares[language] * np.diff(offsets)
+        return best, score, np.divide(found, usual, out=np.ones(len(texts)), where=usual > 0)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         words, offsets = folded_words(texts, self.folding)
-        distinct = words.dictionary_encode()
+        return words.dictionary_encode(), offsets
+
+    def _predict(
+        self, texts: pa.Array, distinct: pa.DictionaryArray, offsets: np.ndarray
+    ) -> tuple[pa.Array, np.ndarray]:
+        if not len(self.languages):
+            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         uses = distinct.indices.to_numpy()
         scores, scored = self._score_words(distinct.dictionary)
         totals = np.array([arrays.sums_between(row[uses], offsets) for row in scores])
@@ -186,12 +236,17 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = MIN_SCORE,
     languages: list[str] | None = None,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The unchanged rows that score at least `min_score` in one of `languages` (default: any)."""
+    """The unchanged rows that score at least `min_score` in one of `languages` (default: any).
+
+    The score only ranks the learned languages against each other. To tell them from gibberish and
+    from other languages in the same script, a text must also reach `min_familiarity`.
+    """
     wanted = model.languages if languages is None else pa.array(languages, pa.string())
 
     def accepts(texts: pa.Array) -> np.ndarray:
-        best, score = model.predict(texts)
-        return pc.is_in(best, wanted).to_numpy(zero_copy_only=False) & (score >= min_score)
+        best, score, familiarity = model.judge(texts)
+        return _among(best, wanted) & (score >= min_score) & (familiarity >= min_familiarity)
 
     return docs.where(text_condition(whole_text(), accepts, _SLICE_BYTES))

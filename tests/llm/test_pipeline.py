@@ -77,6 +77,22 @@ def test_each_stage_gives_odd_rows_their_stated_result(spark, rng, small_tables,
     assert found == Counter((key, texts[key] or "") for key in expected)
 
 
+def test_unlearned_languages_and_gibberish_go_while_clean_documents_stay(spark, rng, small_tables):
+    # Finnish, Polish and Indonesian sentences and gibberish, made up for the test.
+    foreign = [
+        "Huomenna menemme yhdessä torille ostamaan tuoreita mansikoita ja uusia perunoita.",
+        "Jutro pójdziemy razem na targ, żeby kupić świeże truskawki i młode ziemniaki.",
+        "Besok kami akan pergi bersama ke pasar untuk membeli buah segar dan kentang.",
+        prose(rng, 80),
+    ]
+    docs = jobs.read_table(spark, small_tables, "documents")
+    added = documents(spark, enumerate(foreign, -len(foreign))).select("doc_id", "text")
+    mixed = docs.unionByName(added, allowMissingColumns=True)
+    kept = by_id(corpus_pipeline.keep_known_languages(spark, mixed, small_tables).select("doc_id"))
+    clean = by_id(jobs.read_table(spark, small_tables, "labels").where("quality = 1"))
+    assert min(kept) >= 0 and clean.keys() <= kept.keys()
+
+
 def test_a_corpus_without_language_labels_is_not_emptied(spark, rng, small_tables):
     rows = [(1, prose(rng, 30)), (2, None)]
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang")
