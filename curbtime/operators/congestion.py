@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbtime.functions.times import MICROS_PER_MINUTE, to_micros
+from curbtime.functions.times import MICROS_PER_MINUTE, from_micros, to_micros
 from curbtime.schemas import ROUTE
 
 RECENT_MINUTES = 60
 
-_BLOCK_MICROS = 10 * MICROS_PER_MINUTE
+_BLOCK_MICROS = 24 * 60 * MICROS_PER_MINUTE
 # What a recent trip adds to its zone's totals, in whole numbers so that it can be taken off again.
 _SHARES = {
     "recent_trips": "1",
@@ -20,34 +20,44 @@ _SHARES = {
 }
 
 
-def _totals_at_pickups(judged: DataFrame, minutes: int) -> DataFrame:
-    """The totals of each zone's recent trips at every `instant` at which a trip left it.
+def _events_by_block(judged: DataFrame, reach: int) -> DataFrame:
+    """Each zone's pickups by `block` of time, with the dropoffs up to `reach` microseconds before.
 
-    A trip enters the totals at its dropoff and leaves them `minutes` later, so they are running
-    sums. Those are taken within ten-minute blocks and then over the blocks, so that no task
-    sorts a zone's history.
+    A trip is shuffled once, or twice if it still counts in the next block, and only then becomes
+    a pickup and a dropoff. So every block stands alone, and no task sorts a zone's history.
     """
-    pickup, dropoff = to_micros("pickup_ts"), to_micros("dropoff_ts")
-    events = f"{pickup}, 0, {dropoff}, 1, {dropoff} + {minutes * MICROS_PER_MINUTE}, -1"
-    changes = (
-        judged.selectExpr("*", f"stack(3, {events}) AS (instant, sign)")
-        .groupBy("pu_location_id", F.expr(f"instant DIV {_BLOCK_MICROS} AS block"), "instant")
-        .agg(
-            F.expr("count_if(sign = 0) AS pickups"),
-            *(F.expr(f"sum(sign * {share}) AS {name}") for name, share in _SHARES.items()),
-        )
-    )
-    over_blocks = "OVER (PARTITION BY pu_location_id ORDER BY block)"
-    in_block = "OVER (PARTITION BY pu_location_id, block ORDER BY instant)"
-    carried = changes.groupBy("pu_location_id", "block").agg(
-        *(F.expr(f"sum(sum({name})) {over_blocks} - sum({name}) AS old_{name}") for name in _SHARES)
-    )
-    totals = (f"old_{name} + sum({name}) {in_block} AS {name}" for name in _SHARES)
+    length = max(_BLOCK_MICROS, reach)
+    blocks = ", ".join(f"({at}) DIV {length}" for at in ("pickup", "dropoff", f"dropoff + {reach}"))
+    facts = [*ROUTE, "duration_min", "median_min", "is_late"]
+    times = f"{to_micros('pickup_ts')} AS pickup", f"{to_micros('dropoff_ts')} AS dropoff"
+    events = "stack(2, pickup, true, dropoff, false) AS (instant, is_pickup)"
     return (
-        changes.join(carried, ["pu_location_id", "block"])
-        .selectExpr("pu_location_id", "instant", "pickups", *totals)
-        .where("pickups > 0")
+        judged.selectExpr(*facts, *times)
+        .selectExpr("*", f"explode(array_distinct(array({blocks}))) AS block")
+        .repartition("block", "pu_location_id")
+        .selectExpr(*facts, "block", events)
+        .where(f"NOT is_pickup OR instant DIV {length} = block")
+    )
+
+
+def _totals_at_pickups(judged: DataFrame, minutes: int) -> DataFrame:
+    """Each trip with the totals of its zone's recent trips at the `instant` of its pickup.
+
+    They are the running sums of the dropoffs at that instant, less those of `minutes` earlier. A
+    sliding frame would add up all its rows again for every pickup.
+    """
+    reach = minutes * MICROS_PER_MINUTE
+
+    def ended(share: str, until: str) -> str:
+        return f"""coalesce(sum(IF(is_pickup, 0, {share})) OVER (
+            PARTITION BY block, pu_location_id ORDER BY instant
+            RANGE BETWEEN UNBOUNDED PRECEDING AND {until}), 0)"""
+
+    totals = (
+        f"{ended(share, 'CURRENT ROW')} - {ended(share, f'{reach} PRECEDING')} AS {name}"
+        for name, share in _SHARES.items()
     )
+    return _events_by_block(judged, reach).selectExpr("*", *totals).where("is_pickup")
 
 
 def congestion_at_pickup(judged: DataFrame, minutes: int = RECENT_MINUTES) -> DataFrame:
@@ -58,10 +68,9 @@ def congestion_at_pickup(judged: DataFrame, minutes: int = RECENT_MINUTES) -> Da
     `expected_min` is the trip's own median scaled by it.
     """
     return (
-        judged.selectExpr("*", f"{to_micros('pickup_ts')} AS instant")
-        .join(_totals_at_pickups(judged, minutes), ["pu_location_id", "instant"])
+        _totals_at_pickups(judged, minutes)
         .selectExpr(
-            "pickup_ts",
+            f"{from_micros('instant')} AS pickup_ts",
             *ROUTE,
             "duration_min",
             "median_min",

@@ -57,6 +57,13 @@ def test_trips_are_never_shuffled_for_a_join(spark, small_tables, explain, job):
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
 
 
+def test_congestion_shuffles_and_sorts_the_trips_once(spark, small_tables, explain):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = explain(network.congestion_at_pickup(spark, small_tables), "simple")
+    assert len(re.findall(r"Exchange hashpartitioning\(.*(?:block|instant)#", plan)) == 1
+    assert plan.count("Sort [") == 1 and "SortMergeJoin" not in plan
+
+
 def test_cleaning_needs_no_shuffle_and_subtracts_the_times_once(spark, small_tables, explain):
     plan = explain(clean_trips(Tables(spark, small_tables).raw()))
     assert "Exchange" not in plan

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from curbtime.operators import congestion, fares, lateness, loads, network, profiling, trends
 from curbtime.schemas import LOAD_REQUESTS, REGISTRY
 from curbtime.session import local_table
@@ -86,6 +88,27 @@ def test_recent_trips_ended_at_the_pickup_or_under_an_hour_before(spark):
     assert values(found.where("pu_location_id = 2"), *columns) == [(0, 0, None, 10.0)]
 
 
+@pytest.mark.parametrize("minutes", [60, 2_000])
+def test_recent_trips_count_across_midnight_and_as_often_as_they_repeat(spark, minutes):
+    midnights = datetime(1969, 12, 31), datetime(2024, 3, 10), datetime(2024, 3, 11)
+    spans = [
+        (midnight + timedelta(minutes=start), duration)
+        for midnight in midnights
+        for start in range(-150, 160, 10)
+        for duration in (10, 10, 200)
+    ]
+
+    def recent(pickup):
+        ages = [(pickup - start - timedelta(minutes=taken), taken) for start, taken in spans]
+        ended = [taken for age, taken in ages if timedelta() <= age < timedelta(minutes=minutes)]
+        return str(pickup), len(ended), ended.count(200)
+
+    rows = [trip(duration, pickup=pickup) for pickup, duration in spans]
+    found = congestion.congestion_at_pickup(judged(spark, rows), minutes)
+    counts = values(found, "pickup_ts", "recent_trips", "recent_late_trips")
+    assert sorted(counts) == sorted(recent(pickup) for pickup, _ in spans)
+
+
 def test_exactly_a_quarter_late_or_an_empty_month_ends_a_streak(spark):
     late_of_eight = {1: 3, 2: 3, 3: 2, 4: 3, 6: 3, 7: 8, 8: 4}
     rows = [row for month, late in late_of_eight.items() for row in some(late, 8, in_month(month))]
