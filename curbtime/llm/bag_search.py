@@ -2,6 +2,7 @@
 
 A passage that may lack `slack` shingles of its source shares one of any `slack + 1` with it. So
 only windows that hold one of its rarest are compared, and none if that many are new to the group.
+The passages of a window overlap, so two windows are aligned once for all of them.
 """
 
 from __future__ import annotations
@@ -9,22 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from curbtime.llm import arrays
 from curbtime.llm.batches import slice_bounds
 
-_ROWS_AT_ONCE = 1 << 11
-
-
-def _bag_overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each two rows of 32-bit values, the size of their intersection as bags."""
-
-    def numbered(rows: np.ndarray) -> np.ndarray:
-        rows, places = np.sort(rows).astype(np.int64), np.arange(rows.shape[1])
-        opens = np.diff(rows, prepend=0) != 0
-        return rows << 32 | places - np.maximum.accumulate(opens * places, axis=1)
-
-    return (np.diff(np.sort(np.hstack([numbered(left), numbered(right)]))) == 0).sum(axis=1)
+_PASSAGES_AT_ONCE = 1 << 13
+_PAIRS_AT_ONCE = 1 << 15
+_ROWS_AT_ONCE = 1 << 10
 
 
 class BagSearch:
@@ -61,6 +54,8 @@ class BagSearch:
         self.heads, self.earlier = np.empty((2, len(shingles)), np.int32)
         heads = np.maximum.accumulate(opens * numbers)
         self.heads[order], self.earlier[order] = heads, numbers - heads
+        # Per holder, a sorted key of the shingle and the window, and its first place in the window.
+        self.holdings, self.first_places = heads[distinct] << 32 | self.holders, order[distinct]
 
     def position(self, passages: np.ndarray) -> np.ndarray:
         return passages - self.origins[self.window_of[passages]]
@@ -69,27 +64,100 @@ class BagSearch:
         """One match or more, in the form of `_compare`, for each of `passages` that has any."""
         seen = arrays.offsets_of(self.earlier > 0)
         passages = passages[seen[passages + self.span] - seen[passages] >= self.needed]
-        for start in range(0, len(passages), _ROWS_AT_ONCE):
-            yield from self._search(passages[start : start + _ROWS_AT_ONCE])
+        for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+            yield from self._search(passages[start : start + _PASSAGES_AT_ONCE])
+
+    def _rarest(self, passages: np.ndarray) -> np.ndarray:
+        """The places of each passage's rarest shingles, of which any source must hold one."""
+        ranked = sliding_window_view(self.earlier, self.span)[passages].astype(np.int64)
+        ranked <<= 32
+        ranked |= np.arange(self.span)
+        ranked.sort()
+        return passages[:, None] + (ranked[:, : self.span - self.needed + 1] & 0xFFFFFFFF)
 
     def _search(self, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Try ever more holders of a passage's rarest shingles, until one fits or none is left."""
-        places = passages[:, None] + np.arange(self.span)
-        rarest = np.argsort(self.earlier[places], kind="stable")[:, : self.span - self.needed + 1]
-        probes, tried = passages[:, None] + rarest, 0
-        waiting = np.ones(len(passages), bool)
+        probes, tried = self._rarest(passages), 0
         heads, earlier = self.heads[probes], self.earlier[probes]
-        while (counts := (earlier - tried).clip(0, tried + 1) * waiting[:, None]).any():
-            for start, stop in slice_bounds(counts.sum(axis=1), _ROWS_AT_ONCE):
-                sizes = counts[start:stop]
-                holders = arrays.ranges(heads[start:stop].ravel() + tried, sizes.ravel())
-                owners = np.repeat(passages[start:stop], sizes.sum(axis=1))
-                pairs = np.unique(owners << 32 | self.holders[holders])
-                found = self._compare(pairs >> 32, pairs & 0xFFFFFFFF)
+        while len(passages):
+            counts = (earlier - tried).clip(0, tried + 1)
+            totals, waiting = counts.sum(axis=1), earlier[:, -1] > 2 * tried + 1
+            for start, stop in slice_bounds(totals, _PAIRS_AT_ONCE):
+                sizes = counts[start:stop].ravel()
+                holders = arrays.ranges(heads[start:stop].ravel() + tried, sizes)
+                owners = np.repeat(passages[start:stop], totals[start:stop])
+                pairs = np.sort(owners << 32 | self.holders[holders])
+                pairs = pairs[arrays.changes(pairs)]
+                found = self._best_matches(pairs >> 32, pairs & 0xFFFFFFFF)
                 waiting[np.searchsorted(passages, found[0])] = False
                 yield found
+            passages, heads, earlier = passages[waiting], heads[waiting], earlier[waiting]
             tried += tried + 1
 
+    def _align(self, passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Look up the shingles of each passage in its window, once for all passages that overlap.
+
+        Returns the places of the shingles that were found, their first places in the windows, and
+        where each passage's share of those two lists starts and stops.
+        """
+        opens = arrays.changes(windows) | (np.diff(passages, prepend=0) > self.span)
+        runs, lows = np.cumsum(opens) - 1, passages[opens]
+        sizes = passages[np.roll(opens, -1)] + self.span - lows
+        places = arrays.ranges(lows, sizes)
+        wanted = self.heads[places].astype(np.int64) << 32 | np.repeat(windows[opens], sizes)
+        # A window is only held against earlier ones, so its own entry keeps this within bounds.
+        entries = np.searchsorted(self.holdings, wanted)
+        is_held = self.holdings[entries] == wanted
+        held = arrays.offsets_of(is_held)
+        starts = passages + (arrays.offsets_of(sizes)[:-1] - lows)[runs]
+        theirs = self.first_places[entries[is_held]]
+        return places[is_held], theirs, held[starts], held[starts + self.span]
+
+    def _best_matches(self, passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What `_compare` returns, without trying every shift where the alignment tells the best.
+
+        If the shared shingles lie in the same order within one passage of the window, the first
+        such passage is the best. Only repeated, reordered or scattered ones leave that open.
+        """
+        has_room = self._are_apart(passages, self.offsets[windows])
+        pairs = np.sort((windows << 32 | passages)[has_room])
+        passages, windows = pairs & 0xFFFFFFFF, pairs >> 32
+        own, theirs, lows, highs = self._align(passages, windows)
+        enough = np.flatnonzero(highs - lows >= self.needed)
+        passages, windows = passages[enough], windows[enough]
+        first, last = lows[enough], highs[enough] - 1
+
+        steps_back = arrays.offsets_of(np.diff(theirs) <= 0)
+        sources = np.maximum(theirs[last] - self.span + 1, self.offsets[windows])
+        is_plain = (steps_back[first] == steps_back[last]) & (sources <= theirs[first])
+        is_plain &= self._are_apart(passages, sources)
+        ends = own[first] - passages, own[last] - passages
+        aligned = passages, sources, self.similarities[last - first + 1], *ends
+        found, rest = [[column[is_plain] for column in aligned]], np.flatnonzero(~is_plain)
+        for start in range(0, len(rest), _ROWS_AT_ONCE):
+            rows = rest[start : start + _ROWS_AT_ONCE]
+            found.append(self._compare(passages[rows], windows[rows]))
+
+        passages, sources, similarities, *ends = map(np.concatenate, zip(*found))
+        order = np.lexsort([sources, -similarities, passages])
+        best = order[arrays.changes(passages[order])]
+        return tuple(column[best] for column in (passages, sources, similarities, *ends))
+
+    def _are_apart(self, passages: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Whether each passage shares no place of its document with its source."""
+        apart = self.docs[self.window_of[passages]] != self.docs[self.window_of[sources]]
+        return apart | (self.position(passages) - self.position(sources) >= self.span)
+
+    def _overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each two passages, the size of their intersection as bags."""
+        passages, rows = np.unique(np.stack([left, right], axis=1), return_inverse=True)
+        bags = np.sort(sliding_window_view(self.shingles, self.span)[passages]).astype(np.int64)
+        opens, steps = np.diff(bags, prepend=0) != 0, np.arange(self.span)
+        numbered = bags << 32 | steps - np.maximum.accumulate(opens * steps, axis=1)
+        both = numbered[rows].reshape(len(left), 2 * self.span)
+        both.sort()
+        return np.count_nonzero(both[:, 1:] == both[:, :-1], axis=1)
+
     def _compare(self, passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hold each passage against a window at every shift at which the two do not overlap.
 
@@ -99,19 +167,21 @@ class BagSearch:
         steps = np.arange(self.span)
         places = self.offsets[windows, None] + np.arange(2 * self.span - 1)
         own = self.shingles[passages[:, None] + steps]
-        equal = own[:, :, None] == self.shingles.take(places, mode="clip")[:, None]
+        # With the pairs along the last axis, every comparison runs over contiguous memory.
+        theirs = self.shingles.take(places, mode="clip").T.copy()
+        is_shared = np.zeros(theirs.shape, bool)
+        for shingles in own.T.copy():
+            is_shared |= theirs == shingles
         held = np.zeros((len(places), 2 * self.span), np.int32)
-        np.cumsum(equal.any(axis=1), axis=1, out=held[:, 1:])
+        np.cumsum(is_shared.T, axis=1, dtype=np.int32, out=held[:, 1:])
         inside = places[:, self.span - 1 :] < self.offsets[windows + 1, None]
-        possible = inside & (held[:, self.span :] - held[:, steps] >= self.needed)
-        possible &= equal.any(axis=2).sum(axis=1, keepdims=True) >= self.needed
+        possible = inside & (held[:, self.span :] - held[:, : self.span] >= self.needed)
         pairs, starts = np.nonzero(possible)
 
         passages, sources = passages[pairs], places[pairs, starts]
-        apart = self.docs[self.window_of[passages]] != self.docs[windows[pairs]]
-        apart |= self.position(passages) - self.position(sources) >= self.span
+        apart = self._are_apart(passages, sources)
         pairs, passages, sources = pairs[apart], passages[apart], sources[apart]
-        overlaps = _bag_overlaps(own[pairs], self.shingles[sources[:, None] + steps])
+        overlaps = self._overlaps(passages, sources)
         fits = np.flatnonzero(overlaps >= self.needed)
         fits = fits[np.lexsort([sources[fits], -overlaps[fits], passages[fits]])]
         best = fits[arrays.changes(passages[fits])]

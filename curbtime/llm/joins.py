@@ -1,10 +1,15 @@
-"""Joining rows to totals of their own keys, one of which may hold a large share of them."""
+"""Joins in which one key may hold a large share of the rows, or most rows have no partner."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbtime.operators.sieve import mark_possible_matches
+
+# Bounds the broadcast. With four million ids, about one row in thirty passes by mistake.
+_SIEVE_WORDS = 1 << 19
+
 
 def join_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate by `keys`, in a form in which Spark splits a frequent key.
@@ -15,3 +20,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inne
     """
     restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(totals.withColumns(restated), list(keys), how)
+
+
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is in `ids`, and a few others, chosen without shuffling them."""
+    marked = mark_possible_matches(rows, ids, "xxhash64(doc_id)", _SIEVE_WORDS)
+    return marked.where("may_match").drop("may_match")

@@ -30,7 +30,7 @@ from curbtime.llm import arrays
 from curbtime.llm.bag_search import BagSearch
 from curbtime.llm.batches import Columns, map_partitions, map_slices, whole_groups
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
-from curbtime.llm.joins import join_totals
+from curbtime.llm.joins import join_totals, possibly_among
 from curbtime.llm.repeated_keys import repeated_anchors
 from curbtime.llm.text import Words, shingles
 from curbtime.storage.scratch import stored
@@ -48,6 +48,8 @@ _MATCHES = (
     "similarity double"
 )
 _SLICE_BYTES = 1 << 16
+# Shingles travel as 32-bit hashes packed into bytes, which Spark copies without decoding them.
+_SHINGLE_BYTES = 4
 # The windows of a min-hash are dealt into blocks of about this many, and every two blocks meet.
 _BLOCK_WINDOWS = 1 << 13
 # Windows with their shingles outweigh the texts, so the min-hashes take turns on the disk.
@@ -87,15 +89,17 @@ def cartesian_nodes(values: np.ndarray, stretches: np.ndarray, min_width: int) -
     subtree starts, its own place, and where the subtree stops. The trees grow a level at a time,
     and of equal minima the leftmost is the root.
     """
-    ranked = np.append(values, 0).astype(np.int64) << 32 | np.arange(len(values) + 1)
-    subtrees, nodes = stretches, [np.empty((0, 3), np.int64)]
-    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= min_width]):
+    ranked = np.arange(len(values) + 1)
+    ranked[:-1] |= values.astype(np.int64, copy=False) << 32
+    subtrees, nodes = stretches, [np.empty((0, 4), np.int64)]
+    while len(subtrees := subtrees.compress(subtrees[:, 1] - subtrees[:, 0] >= min_width, axis=0)):
         minima = np.minimum.reduceat(ranked[: subtrees.max() + 1], subtrees.ravel())[::2]
-        level = subtrees[:, [0, 0, 1]]
-        level[:, 1] = minima & 0xFFFFFFFF
-        nodes.append(level)
-        subtrees = (level[:, [0, 1, 1, 2]] + (0, 0, 1, 0)).reshape(-1, 2)
-    return np.concatenate(nodes)
+        sides = subtrees.repeat(2).reshape(-1, 4)
+        sides[:, 1] = minima & 0xFFFFFFFF
+        sides[:, 2] = sides[:, 1] + 1
+        nodes.append(sides)
+        subtrees = sides.reshape(-1, 2)
+    return np.concatenate(nodes)[:, [0, 1, 3]]
 
 
 class _Shingled:
@@ -165,7 +169,8 @@ def _candidates(windows: DataFrame, passages: Passages) -> DataFrame:
     earliest = windows.groupBy("key").agg(F.min(place).alias("earliest"))
     hit = F.struct("earliest.doc_id", F.col("earliest.center") - F.col("center"), "first", "stop")
     later = join_totals(windows, earliest, "key").where(place > F.col("earliest"))
-    hits = later.groupBy("doc_id").agg(F.collect_list(hit).alias("hits"))
+    # A task has few windows of any one document, so collecting before the shuffle gains nothing.
+    hits = later.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(hit).alias("hits"))
     return map_partitions(hits, partial(_join_intervals, passages=passages), _CANDIDATES)
 
 
@@ -177,17 +182,21 @@ def _with_source_shingles(candidates: DataFrame, texts: DataFrame, passages: Pas
 
     def short_shingles(batch: pa.RecordBatch) -> Columns:
         hashes, offsets = shingles(batch["text"], passages.shingle_words)
-        return batch["doc_id"], arrays.list_array(hashes.astype(np.int32), offsets)
+        packed = hashes.astype(np.int32).view(np.uint8)
+        return batch["doc_id"], arrays.binary_array(packed, offsets * _SHINGLE_BYTES)
 
-    sources = map_slices(texts, short_shingles, "source long, shingles array<int>")
+    quoted = possibly_among(texts, candidates.selectExpr("source AS doc_id"))
+    sources = map_slices(quoted, short_shingles, "source long, shingles binary")
     first, stop, shift, tail = F.col("first"), F.col("stop"), F.col("shift"), passages.span - 1
+    size = F.expr(f"int(length(shingles) DIV {_SHINGLE_BYTES})")
+    cut = (first + shift) * _SHINGLE_BYTES + 1, (stop - first + tail) * _SHINGLE_BYTES
     return (
         candidates.where((F.col("source") != F.col("doc_id")) | (-shift > tail))
         .join(sources, "source")
         .withColumn("first", F.greatest(first, -shift))
-        .withColumn("stop", F.least(stop, F.size("shingles") - tail - shift))
+        .withColumn("stop", F.least(stop, size - tail - shift))
         .where(stop > first)
-        .withColumn("shingles", F.slice("shingles", first + shift + 1, stop - first + tail))
+        .withColumn("shingles", F.substring("shingles", *cut))
         .unionByName(candidates.where("source IS NULL"), allowMissingColumns=True)
     )
 
@@ -196,18 +205,24 @@ def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarr
     """The Jaccard similarity, as bags, of every `width` consecutive values of two equal lengths.
 
     Each value enters and leaves the window once, and moves the difference of its counts by one.
+    Equal values at the same place cancel out.
     """
-    if (left == right).all():
-        return np.ones(len(left) - width + 1)
-    places = np.arange(len(left))
+    places = np.flatnonzero(left != right)
     times = np.concatenate([places, places, places + width, places + width])
-    order = np.argsort(np.concatenate([left, right, left, right]).astype(np.int64) << 32 | times)
-    gaps = np.abs(np.cumsum(np.repeat([1, -1, -1, 1], len(left))[order]))
-    steps = np.bincount(times[order], np.diff(gaps, prepend=0))
+    values = np.concatenate([left[places], right[places]] * 2)
+    order = np.argsort(values.astype(np.int64) << 32 | times)
+    gaps = np.abs(np.cumsum(np.repeat([1, -1, -1, 1], len(places))[order]))
+    steps = np.bincount(times[order], np.diff(gaps, prepend=0), minlength=len(left))
     unmatched = np.cumsum(steps)[width - 1 : len(left)]
     return (2 * width - unmatched) / (2 * width + unmatched)
 
 
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in a binary array, and the offsets of its values."""
+    data, bounds = arrays.flat_bytes(packed)
+    return data.view(np.int32), bounds // _SHINGLE_BYTES
+
+
 def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     """The verified stretches, the echoes, and the `content` of the passages that are left open.
 
@@ -219,30 +234,34 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     texts, tail = _Shingled(batch["text"], passages), passages.span - 1
     settled, mostly_seen = texts.is_echo.copy(), np.zeros(len(texts.shingles), bool)
     reported, best = np.zeros((2, len(texts.shingles)))
-    candidates, found = batch["candidates"].flatten(), []
-    theirs, bounds = arrays.flat_values(candidates.field("shingles"))
-    fields = (candidates.field(name).to_pylist() for name in ("source", "shift", "first", "stop"))
-    rows = batch["candidates"].value_parent_indices().to_pylist()
-    for number, (row, source, shift, first, stop) in enumerate(zip(rows, *fields)):
-        low, high = texts.offsets[row] + first, texts.offsets[row] + stop
-        if source is None:
-            mostly_seen[low:high] = True
-            continue
-        own = texts.shingles[low : high + tail].astype(np.int32)
-        other = theirs[bounds[number] : bounds[number + 1]]
+    candidates = batch["candidates"].flatten()
+    rows = batch["candidates"].value_parent_indices().to_numpy()
+    firsts, stops = (candidates.field(name).to_numpy() for name in ("first", "stop"))
+    other, bounds = _unpacked(candidates.field("shingles").fill_null(b""))
+    lows, sizes = texts.offsets[rows] + firsts, np.diff(bounds)
+    mostly_seen[arrays.ranges(lows, (stops - firsts) * (sizes == 0))] = True
+    if len(other):
+        # The candidates lie end to end, and no passage starts in the tail of one.
+        places = arrays.ranges(lows, sizes)
+        own = texts.shingles[places].astype(np.int32)
         similarity, same = sliding_jaccard(own, other, passages.span), own == other
-        verified = similarity >= passages.threshold
-        best[low:high] = np.maximum(best[low:high], similarity)
-        settled[low:high] |= verified & same[:-tail] & same[tail:]
-        for begin, end in zip(*arrays.true_runs(verified)):
-            left, right = begin + _shared_ends(own[begin : end + tail], other[begin : end + tail])
-            whole = slice(left, max(right - tail + 1, left))
-            reported[low:high][whole] = similarity[whole]
-            words = first + left, first + right + passages.shingle_words
-            found.append((row, *words, source, words[0] + shift, similarity[begin:end].max()))
-    if found:
-        rows, *columns = map(list, zip(*found))
-        yield batch["doc_id"].take(rows), *columns, pa.nulls(len(found))
+        verified = np.append(similarity >= passages.threshold, np.zeros(tail, bool))
+        verified[arrays.ranges(bounds[1:] - tail, tail * (sizes > 0))] = False
+        starts = np.flatnonzero(verified)
+        np.maximum.at(best, places[starts], similarity[starts])
+        settled[places[starts[same[starts] & same[starts + tail]]]] = True
+
+        begins, ends = arrays.true_runs(verified)
+        left, right = _shared_ends(own, other, begins, ends + tail)
+        whole = arrays.ranges(left, np.maximum(right - tail + 1 - left, 0))
+        reported[places[whole]] = similarity[whole]
+        found = np.searchsorted(bounds, begins, "right") - 1
+        origins = bounds[found] - firsts[found]
+        words = left - origins, right - origins + passages.shingle_words
+        sources, shifts = (candidates.field(name).take(found) for name in ("source", "shift"))
+        peaks = np.maximum.reduceat(similarity[starts], arrays.offsets_of(ends - begins)[:-1])
+        ids = batch["doc_id"].take(rows[found])
+        yield ids, *words, sources, words[0] + shifts.to_numpy(), peaks, pa.nulls(len(ids))
 
     begins, ends = arrays.true_runs(texts.is_echo)
     ids, origins = batch["doc_id"].take(texts.row_at(begins)), texts.offsets[texts.row_at(begins)]
@@ -262,10 +281,18 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     yield batch["doc_id"].take(rows), *words, unknown, unknown, known, contents.view(np.int64)
 
 
-def _shared_ends(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The first and the last place in `own` of a value that `other` has too."""
-    ordered = np.sort(other)
-    return np.flatnonzero(ordered.take(np.searchsorted(ordered, own), mode="clip") == own)[[0, -1]]
+def _shared_ends(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per stretch, the first and the last place in `own` of a value that `other` has there too."""
+    places, stretches = arrays.ranges(starts, stops - starts), arrays.owners_of(stops - starts)
+    wanted, held = ((stretches << 32) + values[places] for values in (own, other))
+    is_shared, moved = wanted == held, wanted[wanted != held]
+    held.sort()
+    is_shared[~is_shared] = held.take(np.searchsorted(held, moved), mode="clip") == moved
+    shared = np.flatnonzero(is_shared)
+    bounds = np.searchsorted(shared, arrays.offsets_of(stops - starts))
+    return places[shared[bounds[:-1]]], places[shared[bounds[1:] - 1]]
 
 
 def _verbatim_repeats(open_passages: DataFrame) -> DataFrame:
@@ -337,10 +364,8 @@ def _deal_windows(batch: pa.RecordBatch, passages: Passages) -> Columns:
 def _search_tiles(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[Columns]:
     for batch in whole_groups(batches, "tile"):
         tiles, ids, firsts = (batch[name].to_numpy() for name in ("tile", "doc_id", "first"))
-        data, bounds = arrays.flat_bytes(batch["shingles"])
-        search = BagSearch(
-            data.view(np.int32), bounds // 4, tiles, ids, firsts, passages.span, passages.threshold
-        )
+        held = _unpacked(batch["shingles"])
+        search = BagSearch(*held, tiles, ids, firsts, passages.span, passages.threshold)
         flags, bounds = arrays.flat_bytes(batch["is_open"])
         starts = arrays.ranges(search.offsets[:-1], np.diff(bounds))
         found = list(search.matches(starts[flags.view(bool)]))
@@ -358,7 +383,7 @@ def _near_repeats(
     """Search the passages outside the `verified` runs in the windows of their min-hashes."""
     window = F.struct("key", "first", "stop", "blocks")
     turn = F.pmod("key", F.lit(_TURNS)).alias("turn")
-    by_doc = _unsettled_windows(windows, verified).groupBy("doc_id", turn)
+    by_doc = _unsettled_windows(windows, verified).repartition("doc_id").groupBy("doc_id", turn)
     wanted = stored(by_doc.agg(F.collect_list(window).alias("windows")), "unsettled-windows")
     runs = verified.groupBy("doc_id").agg(
         F.collect_list(F.struct("first_word", "stop_word")).alias("verified")

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbtime.llm import passage_dedup
+from curbtime.llm import arrays, passage_dedup
+from curbtime.llm.bag_search import BagSearch
 from curbtime.llm.passage_dedup import (
     cartesian_nodes,
     find_repeated_passages,
@@ -69,6 +70,41 @@ def test_sliding_similarity_equals_counting_each_window(pairs):
     assert sliding_jaccard(left, right, 4) == pytest.approx(expected)
 
 
+def search_in(windows, docs, positions, span, threshold) -> tuple[BagSearch, np.ndarray]:
+    """A search in one group of windows, and all their passages."""
+    offsets = arrays.offsets_of([len(window) for window in windows])
+    places = np.zeros(len(windows)), np.array(docs), np.array(positions)
+    search = BagSearch(np.concatenate(windows).astype(np.int32), offsets, *places, span, threshold)
+    return search, arrays.ranges(offsets[:-1], np.diff(offsets) - span + 1)
+
+
+def matches_of(search, passages) -> list[tuple]:
+    return sorted(row for found in search.matches(passages) for row in zip(*found))
+
+
+@given(
+    st.lists(st.lists(st.integers(-4, 4), min_size=5, max_size=9), min_size=2, max_size=12),
+    st.integers(1, 4),
+    st.sampled_from([0.2, 0.4, 0.6, 1.0]),
+)
+@settings(deadline=None, max_examples=300)
+def test_aligning_windows_gives_the_matches_of_trying_every_shift(windows, per_doc, threshold):
+    numbers = np.arange(len(windows))
+    search, passages = search_in(windows, numbers // per_doc, 3 * numbers, 5, threshold)
+    aligned = matches_of(search, passages)
+    search._best_matches = search._compare
+    assert aligned == matches_of(search, passages)
+
+
+def test_edited_copies_and_overlapping_windows_are_not_compared_shift_by_shift(monkeypatch):
+    source = np.arange(80)
+    windows = [source, source + 1, np.where(source // 5 == 8, -source, source)]
+    search, passages = search_in(windows, [1, 1, 2], [0, 1, 0], 46, 0.8)
+    monkeypatch.setattr(search, "_compare", lambda *pairs: pytest.fail("Every shift was tried"))
+    found = matches_of(search, passages)
+    assert [row[:3] for row in found] == [(160 + start, start, 41 / 51) for start in range(35)]
+
+
 def test_found_words_are_those_that_comparing_all_passages_finds(spark, rng):
     sources = [prose(rng, 75) for _ in range(4)]
     quotes = [edited(rng, rng.choice(sources), rng.randint(0, 3)) for _ in range(10)]
