@@ -28,7 +28,7 @@ from curbtime.llm import arrays, dart_minhash
 from curbtime.llm.batches import Columns, map_partitions, map_slices, whole_groups
 from curbtime.llm.components import LINKS, connected_components, link_to_least
 from curbtime.llm.documents import ids_and_texts, one_row_per_id
-from curbtime.llm.joins import join_totals
+from curbtime.llm.joins import join_totals, possibly_among
 from curbtime.llm.text import shingles
 from curbtime.storage.scratch import stored
 
@@ -153,6 +153,12 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return join_totals(members, shared, "bucket")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of `members`. Most documents share no bucket, and are never shuffled."""
+    ids = stored(members.select("doc_id").distinct(), "candidates")
+    return possibly_among(texts, ids).join(ids, "doc_id", "left_semi")
+
+
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     own_class = F.coalesce("class_id", "doc_id")
     return rows.join(classes, "doc_id", "left").withColumn("class_id", own_class)
@@ -201,7 +207,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals = stored(copies.agg(F.min("doc_id").alias("doc_id")), "originals")
 
     members = stored(_shared_buckets(originals), "bucket-members")
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = _texts_of(members, texts)
     schema = "doc_id long, size long, tokens array<long>"
     bags = stored(map_slices(candidates, partial(_bag, similarity=similarity), schema), "bags")
 

@@ -9,6 +9,7 @@ from curbtime.llm import arrays, dart_minhash
 from curbtime.llm.components import LINKS, connected_components
 from curbtime.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from curbtime.session import local_table
+from tests.builders import setting
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -70,6 +71,24 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, rng):
     assert all(row["is_duplicate"] == (row["class_id"] != key) for key, row in found.items())
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_texts_that_share_no_bucket_are_not_shuffled(spark, rng, tmp_path):
+    texts = [prose(rng, 5_000) for _ in range(100)]
+    texts.append(edited(rng, texts[0], 5))
+    documents(spark, enumerate(texts)).write.parquet(path := str(tmp_path / "documents"))
+    before = shuffled_bytes(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        duplicates = find_near_duplicates(spark.read.parquet(path)).where("is_duplicate")
+        assert row_counts(duplicates, "doc_id", "class_id") == {(100, 0): 1}
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts)) / 4
+
+
 def test_one_of_each_class_stays_and_rows_without_an_id_are_left_alone(spark, rng):
     text = prose(rng, 80)
     docs = documents(
