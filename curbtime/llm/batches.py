@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -47,6 +49,17 @@ def _keep_freed_memory() -> None:
     np.empty(31 << 20, np.uint8)
 
 
+def _release_freed_memory() -> None:
+    """Give the system back what Arrow and the C library have kept for reuse.
+
+    Spark keeps a Python worker alive after its task. Whatever the worker still holds counts
+    against the executor all through the later stages, even those that run no Python.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(ctypes.c_size_t(0))
+
+
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `slice_bytes`. A row is never divided."""
     _keep_freed_memory()
@@ -112,13 +125,28 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(function, batches), schema, slice_bytes)
 
 
+def map_column(
+    column: Column,
+    function: Callable[[Iterator[pa.Array]], Iterable[pa.Array]],
+    data_type: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Give `function` the slices of `column` in each partition. It yields a value for each row.
+
+    Such columns that feed each other run in one Python worker, whereas every `map_partitions`
+    takes a worker of its own. The working memory is released at the end of the partition.
+    """
+
+    def run(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"value": chunk}) for chunk in chunks)
+        yield from function(part["value"] for part in slices(batches, slice_bytes))
+        _release_freed_memory()
+
+    return F.arrow_udf(run, data_type)(column)
+
+
 def text_condition(
     text: Column, test: Callable[[pa.Array], np.ndarray], slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A test on slices of texts as a boolean column, to filter rows without shuffling them."""
-
-    def run(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], slice_bytes)
-        return pa.array(np.concatenate([test(part["text"]) for part in parts]))
-
-    return F.arrow_udf(run, "boolean")(text)
+    return map_column(text, lambda parts: map(pa.array, map(test, parts)), "boolean", slice_bytes)

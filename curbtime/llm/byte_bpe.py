@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbtime.llm import arrays
-from curbtime.llm.batches import Columns, map_partitions, slice_bounds
-from curbtime.llm.documents import doc_id, ids_and_texts
+from curbtime.llm.batches import map_column, slice_bounds
+from curbtime.llm.documents import doc_id, whole_text
 from curbtime.llm.word_cache import WordCache
 from curbtime.llm.word_split import SPLIT_PATTERN, splitter
 
@@ -208,13 +208,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     split = splitter(vocabulary.pattern)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Coder(vocabulary)) as coder:
             cache = WordCache()
-            for batch in batches:
-                yield batch["doc_id"], cache.encode(split(batch["text"]), coder.encode_words)
+            for texts in parts:
+                yield cache.encode(split(texts), coder.encode_words)
 
-    return map_partitions(ids_and_texts(docs), run, "doc_id long, ids array<int>", _SLICE_BYTES)
+    ids = map_column(whole_text(), run, "array<int>", _SLICE_BYTES)
+    return docs.select(doc_id(), ids.alias("ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -223,10 +224,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Coder(vocabulary)) as coder:
-            for batch in batches:
-                yield batch["doc_id"], batch["ids"], coder.decode(batch["ids"])
+            for ids in parts:
+                yield pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
 
-    rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
-    return map_partitions(rows, run, "doc_id long, ids array<int>, decoded binary", 1 << 20)
+    # The ids come back with their bytes. Used only once, they can be encoded in the same worker.
+    ids = F.col("ids").cast("array<int>")
+    both = map_column(ids, run, "struct<ids: array<int>, decoded: binary>", 1 << 20)
+    return encoded.select(doc_id(), both.alias("both")).select("doc_id", "both.*")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbtime.llm import arrays
-from curbtime.llm.batches import slices, whole_groups
+from curbtime.llm.batches import slices, text_condition, whole_groups
 from curbtime.llm.documents import one_row_per_id
 from curbtime.llm.joins import join_totals
 from curbtime.llm.text import Words
@@ -45,6 +47,31 @@ def test_no_batch_border_falls_inside_a_group(keys, slice_bytes):
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 
 
+def test_an_idle_worker_does_not_keep_the_working_memory_of_a_filter(spark, tmp_path):
+    def resident_bytes(pid):
+        return int(Path(f"/proc/{pid}/statm").read_text().split()[1]) * os.sysconf("SC_PAGESIZE")
+
+    def accepts(texts):
+        blocks = [np.ones(1 << 20, np.uint8) for _ in range(48)]
+        (tmp_path / str(os.getpid())).write_text(str(resident_bytes(os.getpid())))
+        return np.full(len(texts), all(block.all() for block in blocks))
+
+    docs = spark.range(1, numPartitions=1).selectExpr("string(id) AS text")
+    assert len(docs.where(text_condition(docs["text"], accepts)).collect()) == 1
+    (while_busy,) = tmp_path.iterdir()
+    assert int(while_busy.read_text()) - resident_bytes(while_busy.name) > 32 << 20
+
+
+def test_two_conditions_in_slices_of_different_sizes_judge_the_same_rows(spark):
+    def divisible_by(number):
+        return lambda texts: texts.cast(pa.int64()).to_numpy() % number == 0
+
+    docs = spark.range(25_000, numPartitions=2).selectExpr("id", "string(id) AS text")
+    even = docs.where(text_condition(docs["text"], divisible_by(2), slice_bytes=1_000))
+    kept = even.where(text_condition(docs["text"], divisible_by(3)))
+    assert [row.id for row in kept.collect()] == list(range(0, 25_000, 6))
+
+
 def test_rows_that_share_an_id_become_one_and_rows_without_stay(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (None, "c"), (None, "c")])
     unique = one_row_per_id(docs)

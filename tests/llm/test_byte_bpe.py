@@ -68,6 +68,15 @@ def test_unknown_ids_decode_to_null_and_odd_document_ids_pass_through(spark):
     assert row_counts(encoded, "doc_id") == {(None,): 1, (1,): 2}
 
 
+def test_a_round_trip_takes_one_python_worker_per_task(spark):
+    vocabulary = Vocabulary.of({bytes([byte]): byte for byte in range(256)})
+    decoded = decode(encode(documents(spark, [(1, "hi")]), vocabulary), vocabulary)
+    result = decoded.selectExpr("doc_id", "size(ids)", "ids", "decoded")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert len(regex.findall("MapInArrow|EvalPython", plan)) == 1
+    assert result.collect() == [(1, 2, [104, 105], b"hi")]
+
+
 def test_the_job_gives_the_digests_of_the_library(spark, small_tables, sample_texts, ranks):
     found, library = by_id(jobs.byte_bpe_round_trip(spark, small_tables)), library_encoding(ranks)
     for key, text in sample_texts.items():
