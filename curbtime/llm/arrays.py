@@ -93,6 +93,8 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def sliding_hash(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive values."""
     hashes = values.astype(np.uint64)
+    # Zero would pass the steps unscrambled, so that 0 0 1 0 and 0 1 0 0 had the same hash.
+    hashes[values == 0] = GOLDEN
     for step in _doubling_steps(width):
         left = hashes[:-step] * GOLDEN
         left ^= left >> 29
